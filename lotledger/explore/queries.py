@@ -33,6 +33,16 @@ def dashboard_overview(spark: SparkSession, data_dir: str, choice: ListingFilter
     return figures.overview(Tables(spark, data_dir).latest("observed_at", *FILTERED_COLUMNS), choice)
 
 
+def overview_text(spark: SparkSession, data_dir: str, choice: ListingFilter = AFFORDABLE_BARGAINS) -> DataFrame:
+    """The explorer's first page as display text."""
+    return figures.overview_text(dashboard_overview(spark, data_dir, choice))
+
+
+def filter_listings(spark: SparkSession, data_dir: str, choice: ListingFilter = AFFORDABLE_BARGAINS) -> DataFrame:
+    """The current listings under a filter, with all their columns."""
+    return filters.filter_listings(Tables(spark, data_dir).latest(), choice)
+
+
 def export_filtered_csv(spark: SparkSession, data_dir: str, choice: ListingFilter = SOUTHEAST_DISCOUNTS) -> DataFrame:
     """Export the filtered listings as semicolon CSV, and read the files back."""
     folder = scratch_folder(spark, "export")

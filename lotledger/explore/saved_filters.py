@@ -81,11 +81,12 @@ def _with_checked_search(saved_filters: DataFrame) -> DataFrame:
     """Add `pattern` and `search_valid`. One invalid pattern would fail the whole query inside Spark."""
     filters = saved_filters.withColumn("pattern", non_empty(F.lower(strip(F.col("busca")))))
     patterns = filters.select("pattern").dropna().distinct().toLocalIterator()
-    invalid = [pattern for (pattern,) in patterns if not _compiles(filters.sparkSession, pattern)]
+    invalid = [pattern for (pattern,) in patterns if not is_valid_pattern(filters.sparkSession, pattern)]
     return filters.withColumn("search_valid", F.col("pattern").isNull() | ~F.col("pattern").isin(invalid))
 
 
-def _compiles(spark: SparkSession, pattern: str) -> bool:
+def is_valid_pattern(spark: SparkSession, pattern: str) -> bool:
+    """Whether Spark accepts the text as a regular expression."""
     try:
         spark._jvm.java.util.regex.Pattern.compile(pattern)
     except IllegalArgumentException:

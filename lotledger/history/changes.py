@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.history.timeline import along_timeline, asset_groups, offer
 from lotledger.operators.ordered import previous
 from lotledger.operators.ranking import first_per_key
-from lotledger.schema import HISTORY_COLUMNS, KEY, TRACKED
+from lotledger.schema import HISTORY_COLUMNS, KEY, LISTING_COLUMNS, TRACKED
 
 
 def last_known_state(history: DataFrame) -> DataFrame:
@@ -27,6 +27,26 @@ def compare_snapshot(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The assets that were `added`, `removed` or `edited` between two snapshots, with the fields that differ."""
+    old, new = F.col("old"), F.col("new")
+    sides = [side.select(KEY, F.struct(*LISTING_COLUMNS).alias(name)) for side, name in ((earlier, "old"), (later, "new"))]
+    edited = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in LISTING_COLUMNS))
+    return (
+        sides[0]
+        .join(sides[1], KEY, "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            KEY,
+            F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("edited").alias("difference"),
+            F.when(old != new, edited).alias("edited_fields"),
+            F.coalesce(new, old)["uf"].alias("uf"),
+            old["preco"].alias("preco_before"),
+            new["preco"].alias("preco_after"),
+        )
+    )
+
+
 def judge_sightings(snapshots: DataFrame, history: DataFrame, assets: DataFrame) -> DataFrame:
     """Decide what tracking does with every distinct row of any number of snapshots.
 

@@ -1,9 +1,12 @@
 """History queries over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.history import changes, integrity, rebuild, versions
+from lotledger.ingest.legacy import type_legacy_snapshots
 from lotledger.schema import TRACKED
+from lotledger.sources.snapshots import latest_snapshot, newest_time
 from lotledger.sources.store import Store
 from lotledger.sources.tables import Tables
 
@@ -19,6 +22,26 @@ def compare_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.compare_snapshot(tables.latest(*TRACKED), tables.history)
 
 
+def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of tracking: the rows that the untracked snapshots would append to the history."""
+    tables = Tables(spark, data_dir)
+    return changes.appended_rows(changes.judge_sightings(tables.snapshots, tables.history, tables.assets))
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that were added, removed or edited between the last two snapshots."""
+    snapshots = Tables(spark, data_dir).snapshots
+    earlier = snapshots.where(F.col("observed_at") < newest_time(snapshots))
+    return changes.snapshot_diff(latest_snapshot(earlier), latest_snapshot(snapshots))
+
+
+def backfill_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one change log over all periods: the legacy snapshots, the stored history and the new snapshots."""
+    tables = Tables(spark, data_dir)
+    snapshots = type_legacy_snapshots(tables.legacy_snapshots).unionByName(tables.snapshots)
+    return Store.scratch(spark).publish_table("price_history", rebuild.merge_late_snapshots(tables.history, snapshots))
+
+
 def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a change log rebuilt from the snapshots alone."""
     rebuilt = rebuild.replay_history(Tables(spark, data_dir).snapshots)

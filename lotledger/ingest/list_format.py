@@ -42,7 +42,9 @@ _SOUND_FIELDS = rf'(?:(?:{_QUOTED}|(?!")[^;\n]*+);)*+'
 _REST_OF_LINE = r"(?:[^\r\n]++|\r(?!\n))*+"
 _LAST_FIELD = rf'(?:{_QUOTED}{_REST_OF_LINE}|"(?s:.*+)|{_REST_OF_LINE})'
 _BLANK_LINES = rf"(?:[{_SPACE}&&[^\n]]*+\n)*+(?!{_SPACE}*+\z)"
-_RECORD = rf"(?U)\G{_BLANK_LINES}({_SOUND_FIELDS}{_LAST_FIELD})(?:\r?\n|\z)"
+_HEADER = rf"(?U)\A{_BLANK_LINES}({_REST_OF_LINE})"
+_PAST_HEADER = rf"(?:(?!\A)|{_BLANK_LINES}[^\n]*+\n)"
+_RECORD = rf"(?U)\G{_PAST_HEADER}{_BLANK_LINES}({_SOUND_FIELDS}{_LAST_FIELD})(?:\r?\n|\z)"
 _FIELD = rf"\G({_QUOTED}|[^;]*+);"
 
 
@@ -87,14 +89,14 @@ def column_named(label: Column) -> Column:
     return F.coalesce(*(F.when(label.rlike(pattern), name) for name, pattern in LABEL_PATTERNS.items()))
 
 
-def first_record(text: Column) -> Column:
-    """The first record of a text; empty if the text is blank."""
-    return F.regexp_extract(text, _RECORD, 1)
+def header_of(body: Column) -> Column:
+    """The first line that is not blank, whatever quotes it leaves open; empty if there is none."""
+    return F.regexp_extract(body, _HEADER, 1)
 
 
-def all_records(text: Column) -> Column:
-    """The records of a text: its non-blank lines, joined where a quoted field spans several."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+def records_of(body: Column) -> Column:
+    """The non-blank lines after the header, joined where a quoted field spans several."""
+    return F.regexp_extract_all(body, F.lit(_RECORD), 1)
 
 
 def has_broken_quote(record: Column) -> Column:
@@ -110,8 +112,8 @@ def raw_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
-    inner = F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
 
 
 def field_value(field: Column) -> Column:

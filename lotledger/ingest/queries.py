@@ -2,14 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.ingest import audits, snapshots
-from lotledger.schema import KEY
+from lotledger.ingest import audits, records, snapshots
+from lotledger.schema import KEY, LISTING_COLUMNS
 from lotledger.sources.landing import land_files, scan_landed_files
 from lotledger.sources.scratch import scratch_folder
 from lotledger.sources.store import Store
 from lotledger.sources.tables import Tables
 
 
+def parse_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every keyed record, typed but not de-duplicated, with the file and place that it came from."""
+    listings = records.read_listings(records.accepted_files(Tables(spark, data_dir).fetches))
+    return listings.select("run_id", "source_uf", "file_id", "record_no", *LISTING_COLUMNS)
+
+
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each state's list failed or could not be parsed in each run, and how many rows it gave."""
     tables = Tables(spark, data_dir)

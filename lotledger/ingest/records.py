@@ -45,7 +45,7 @@ def locate_headers(texts: DataFrame) -> DataFrame:
         .withColumn("_position", list_format.header_position(lines))
         .withColumns({"header_found": position > 0, "header_line": F.greatest(position - 1, F.lit(0))})
         .withColumn("body", F.array_join(from_header, "\n"))
-        .withColumn("_header", list_format.first_record(F.col("body")))
+        .withColumn("_header", list_format.header_of(F.col("body")))
         .withColumn("labels", F.when(header != "", labels).otherwise(F.array()))
         .withColumn("columns", F.transform("labels", list_format.column_named))
         .withColumn("has_key", F.array_position("columns", KEY) > 0)
@@ -64,7 +64,6 @@ def read_records(files: DataFrame, encoding: str = "cp1252", keep_empty_files: b
     """
     carried = [name for name in files.columns if name != "payload"]
     slots = F.struct(*((F.array_position("columns", name) - 1).cast("int").alias(name) for name in LISTING_COLUMNS))
-    after_header = F.slice("_records", 2, F.size("_records"))
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
     per_file = (
         locate_headers(decode_files(files, encoding))
@@ -72,15 +71,15 @@ def read_records(files: DataFrame, encoding: str = "cp1252", keep_empty_files: b
             {
                 "_slots": slots,
                 "_width": F.size("labels"),
-                "_records": F.when(F.col("has_key"), list_format.all_records(F.col("body"))),
+                "_records": F.when(F.col("has_key"), list_format.records_of(F.col("body"))),
             }
         )
-        .withColumn("backfilled", (F.col("_slots.uf") < 0) | ~F.exists(after_header, _names_a_state))
+        .withColumn("backfilled", (F.col("_slots.uf") < 0) | ~F.exists("_records", _names_a_state))
     )
 
     record, fields = F.col("record_text"), F.col("_fields")
     records = per_file.select(
-        *carried, "has_key", "backfilled", "_slots", "_width", explode(after_header).alias("_index", "record_text")
+        *carried, "has_key", "backfilled", "_slots", "_width", explode("_records").alias("_index", "record_text")
     )
     # Coming out of a generator, the fields are split once; a later filter would repeat a projection.
     split = records.select("*", F.inline(_split(record)))

@@ -1,6 +1,6 @@
 """Which assets and states were present from one snapshot to the next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.history.timeline import along_timeline, asset_groups
@@ -74,7 +74,7 @@ def inventory_flow(snapshots: DataFrame) -> DataFrame:
 
 def source_outages(snapshots: DataFrame, states: DataFrame) -> DataFrame:
     """The stretches of snapshots from which a state is missing: the gaps between its appearances."""
-    counts = materialize(sightings(snapshots, "uf").groupBy("observed_at", "uf").agg(F.count("*").alias("listings")))
+    counts = materialize(_state_volumes(snapshots))
     calendar = run_calendar(counts)
     appearances = counts.join(states.select("uf"), "uf").join(calendar, "observed_at")
 
@@ -94,3 +94,22 @@ def source_outages(snapshots: DataFrame, states: DataFrame) -> DataFrame:
         F.col("after.listings").alias("listings_after"),
     )
     return gaps.where(F.col("missed_runs") > 0)
+
+
+def source_volume_trend(snapshots: DataFrame, days: int = 7, tolerance: float = 0.25) -> DataFrame:
+    """Per snapshot and state, its listings beside the mean of the state's runs in the days before.
+
+    `finding` is `shrunk` or `swollen` if the two differ by more than the tolerated share.
+    """
+    volumes = materialize(_state_volumes(snapshots)).withColumn("day", F.unix_date(F.col("observed_at").cast("date")))
+    daily = volumes.groupBy("uf", "day").agg(F.sum("listings").alias("total"), F.count("*").alias("runs"))
+    recent = Window.partitionBy("uf").orderBy("day").rangeBetween(-days, -1)
+    levels = daily.select("uf", "day", (F.sum("total").over(recent) / F.sum("runs").over(recent)).alias("usual_listings"))
+    ratio = F.col("listings") / F.col("usual_listings")
+    finding = F.when(ratio < 1 - tolerance, "shrunk").when(ratio > 1 + tolerance, "swollen")
+    compared = lookup_join(volumes, levels, ["uf", "day"], null_safe=True)
+    return compared.select("observed_at", "uf", "listings", "usual_listings", finding.alias("finding"))
+
+
+def _state_volumes(snapshots: DataFrame) -> DataFrame:
+    return sightings(snapshots, "uf").groupBy("observed_at", "uf").agg(F.count("*").alias("listings"))

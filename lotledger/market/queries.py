@@ -34,6 +34,11 @@ def stage_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.stage_mix(Tables(spark, data_dir).snapshots)
 
 
+def stage_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of the sale stages, with the usual stage that each one means."""
+    return stages.stage_name_variants(Tables(spark, data_dir).history)
+
+
 def direct_sale_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and stage, the chance that an asset lasts until direct sale."""
     tables = Tables(spark, data_dir)
@@ -110,6 +115,11 @@ def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.source_outages(tables.snapshots, tables.states)
 
 
+def source_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's listings per run against its recent level, to catch lists that arrive only in part."""
+    return presence.source_volume_trend(Tables(spark, data_dir).snapshots)
+
+
 def snapshot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of every snapshot."""
     return quality.column_profile(Tables(spark, data_dir).snapshots)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import percent_of, positive
+from lotledger.functions.text import fold
 from lotledger.history.timeline import along_timeline, asset_groups
 from lotledger.operators.ordered import group_sum, previous, running_count, scan_by
 from lotledger.operators.summaries import summarize
@@ -92,6 +93,25 @@ def stage_mix(snapshots: DataFrame) -> DataFrame:
     return counts.withColumn("other_stage", F.col("listings") - sum(map(F.col, STAGES)))
 
 
+def stage_name_variants(history: DataFrame) -> DataFrame:
+    """Each spelling of a stage with its rows, its dates and the usual stage that folds alike, if any.
+
+    The other stage reports match text exactly; this shows how many rows they count as another stage.
+    """
+    spellings = (
+        history.dropna(subset="modalidade")
+        .groupBy("modalidade")
+        .agg(
+            F.count("*").alias("history_rows"),
+            F.min("observed_date").alias("first_used"),
+            F.max("observed_date").alias("last_used"),
+        )
+    )
+    folded = fold(F.col("modalidade"))
+    usual = F.coalesce(*(F.when(folded == fold(F.lit(stage)), stage) for stage in STAGES.values()))
+    return spellings.withColumn("usual_stage", usual)
+
+
 def _in_stage(stage: str) -> Column:
     return F.col("modalidade") == STAGES[stage]
 

@@ -1,104 +1,118 @@
 """Splitting free-text Brazilian addresses into their parts, in one spelling."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import fold, non_empty
 
-# Street types and their usual abbreviations.
-STREET_TYPES = {
-    "RUA": ("R",),
-    "AVENIDA": ("AV", "AVE", "AVDA"),
-    "ALAMEDA": ("AL",),
-    "TRAVESSA": ("TV", "TRAV"),
-    "ESTRADA": ("EST", "ESTR"),
-    "PRACA": ("PC", "PCA"),
-    "RODOVIA": ("ROD",),
-    "LARGO": ("LG", "LGO"),
-    "VIELA": (),
-    "BECO": (),
-}
-
-# The numbered parts that may follow the street, and the words that announce each; the first is standard.
-PART_MARKERS = {
-    "city_block": ("QUADRA", "QDA", "QD"),
-    "lot": ("LOTE", "LT"),
-    "block": ("BLOCO", "BLC", "BL", "TORRE"),
-    "unit": ("APTO", "APARTAMENTO", "APT", "AP", "UNIDADE", "CASA", "SALA", "LOJA"),
-}
-
+# The words of an address, each in its standard spelling followed by its usual other forms.
+STREET_TYPES = (
+    ("RUA", "R"),
+    ("AVENIDA", "AV", "AVE", "AVDA"),
+    ("ALAMEDA", "AL"),
+    ("TRAVESSA", "TV", "TRAV"),
+    ("ESTRADA", "EST", "ESTR"),
+    ("PRACA", "PC", "PCA"),
+    ("PRAIA",),
+    ("RODOVIA", "ROD"),
+    ("LARGO", "LG", "LGO"),
+    ("VIELA",),
+    ("VILA", "VL"),
+    ("BECO",),
+)
+UNIT_TYPES = (("APTO", "APARTAMENTO", "APT", "AP"), ("CASA", "CS"), ("SALA", "SL"), ("LOJA", "LJ"), ("UNIDADE", "UNID"))
+PLOT_PARTS = {"city_block": ("QUADRA", "QDA", "QD"), "lot": ("LOTE", "LT"), "block": ("BLOCO", "BLC", "BL", "TORRE")}
+NUMBER_WORDS = ("NUMERO", "NUM", "NR", "NO", "N")
+
+_UNIT_WORDS = [word for words in UNIT_TYPES for word in words]
+_PART_WORDS = [*_UNIT_WORDS, *(word for words in PLOT_PARTS.values() for word in words)]
 _NO_NUMBER = r"\b(?:S ?NO?|SEM NUMERO)\b"
-_NUMBER_MARKER = r"(?:NUMERO|NUM|NR|NO|NN?)"
-_PART_VALUE = r"(?: ?0*(\d+[A-Z]?)| ([A-Z]\d*))\b"
+
+# The ways to read "street, number, complement", in order of preference.
+_ANNOUNCED_NUMBER = rf"\A(.*?)\b(?:{'|'.join(NUMBER_WORDS)}) ?0*(\d+[A-Z]?)\b(.*)"
+_BARE_NUMBER = r"\A([^,]+?) 0*(\d+[A-Z]?)\b(?! D[AEO]S? )(.*)"
+_WITHOUT_NUMBER = r"\A([^,]*)()(.*)"
 
 
 def standardize_addresses(rows: DataFrame, column: str = "endereco") -> DataFrame:
     """Add the parts of an address and `standard_address`, in capitals without accents or abbreviations.
 
-    The parts are `street_type`, `street_name`, `house_number`, `city_block`, `lot`, `block`, `unit`
-    and any `complement`. A street type with one wrong letter is corrected. `address_status` is
-    `complete` if the parts single out a plot, `street_only` if only the street is known, and
-    otherwise `unreadable` or `missing`.
+    The parts are `street_type`, `street_name`, `house_number`, `city_block`, `lot`, `block`,
+    `unit_type`, `unit` and any `complement`. A street type with one wrong letter is corrected.
+    `address_status` is `complete` if the parts single out a plot, `street_only` if only the street is
+    known, and otherwise `unreadable` or `missing`.
     """
     words, rest = F.col("_words"), F.col("_rest")
-    without_grouping = F.regexp_replace(column, r"(?<=\d)\.(?=\d{3}\b)", "")
-    parts = {name: _numbered_part(words, markers) for name, markers in PART_MARKERS.items()}
-    any_part = _part_pattern([marker for markers in PART_MARKERS.values() for marker in markers])
-
-    first_word = F.substring_index(words, " ", 1)
     after_type = F.when(F.col("street_type").isNull(), words).otherwise(F.regexp_replace(words, r"\A\S+ ?", ""))
     # Commas take the place of what has been read, and so separate the street from the complement.
-    unread = F.regexp_replace(after_type, f"{any_part}|{_NO_NUMBER}", ",")
-    marked = rf"\A(.*?) ?\b{_NUMBER_MARKER} ?0*(\d+[A-Z]?)\b(.*)"
-    # Without its marker, the number is the street's last one; a stray letter before it is a mistyped marker.
-    unmarked = r"\A([^,]+?)(?: [A-Z]{1,2})? 0*(\d+[A-Z]?)\b(?! D[AEO]S? |[^,]*\d)(.*)"
-    unnumbered = r"\A([^,]*)()(.*)"
-
-    def piece(group: int) -> Column:
-        text = (
-            F.when(words.rlike(_NO_NUMBER), F.regexp_extract(rest, unnumbered, group))
-            .when(rest.rlike(marked), F.regexp_extract(rest, marked, group))
-            .when(rest.rlike(unmarked), F.regexp_extract(rest, unmarked, group))
-            .otherwise(F.regexp_extract(rest, unnumbered, group))
-        )
-        return non_empty(F.trim(F.regexp_replace(text, "[ ,]+", " ")))
-
-    has_street = F.col("street_name").isNotNull()
-    has_lot = F.col("city_block").isNotNull() & F.col("lot").isNotNull()
-    status = (
-        F.when(words.isNull(), "missing")
-        .when(has_lot | (has_street & F.col("house_number").isNotNull()), "complete")
-        .when(has_street, "street_only")
-        .otherwise("unreadable")
-    )
+    unread = F.regexp_replace(after_type, f"{_part_pattern(_PART_WORDS)}|{_NO_NUMBER}", ",")
+    street_name, house_number, complement = (_street_piece(words, rest, group) for group in (1, 2, 3))
+    parts = {
+        "street_name": street_name,
+        "house_number": house_number,
+        **{name: _part_value(words, spellings) for name, spellings in PLOT_PARTS.items()},
+        "unit_type": F.coalesce(*(F.when(words.rlike(_part_pattern(kind)), kind[0]) for kind in UNIT_TYPES)),
+        "unit": _part_value(words, _UNIT_WORDS),
+        "complement": complement,
+    }
     return (
-        rows.withColumn("_words", non_empty(F.upper(fold(without_grouping))))
-        .withColumn("street_type", _street_type(first_word))
+        rows.withColumn("_words", _plain_words(F.col(column)))
+        .withColumn("street_type", _street_type(F.substring_index(words, " ", 1)))
         .withColumn("_rest", unread)
-        .withColumns({"street_name": piece(1), "house_number": piece(2), **parts, "complement": piece(3)})
-        .withColumns({"standard_address": _standard_form(), "address_status": status})
+        .withColumns(parts)
+        .withColumns({"standard_address": _standard_form(), "address_status": _status(words)})
         .drop("_words", "_rest")
     )
 
 
+def _plain_words(address: Column) -> Column:
+    """The address folded, after two repairs that need its punctuation: `1.200`, and a mistyped `N.`."""
+    ungrouped = F.regexp_replace(address, r"(?<=\d)\.(?=\d{3}\b)", "")
+    other_words = "|".join([*_PART_WORDS, "KM"])
+    repaired = F.regexp_replace(ungrouped, rf"(?i), ?(?!(?:{other_words})\.)[a-z]{{1,2}}\. ?(?=\d)", ", N ")
+    return non_empty(F.upper(fold(repaired)))
+
+
 def _street_type(word: Column) -> Column:
-    known = (F.when(word.isin(name, *short), name) for name, short in STREET_TYPES.items())
-    # "VILA" is a word of its own, however close it is to "VIELA".
-    mistyped = (F.when((F.levenshtein(word, F.lit(name), 1) == 1) & (word != "VILA"), name) for name in STREET_TYPES)
+    known = (F.when(word.isin(*spellings), spellings[0]) for spellings in STREET_TYPES)
+    mistyped = (F.when(F.levenshtein(word, F.lit(name), 1) == 1, name) for name, *_ in STREET_TYPES)
     return F.coalesce(*known, *mistyped)
 
 
-def _part_pattern(markers) -> str:
-    return rf"\b(?:{'|'.join(markers)}){_PART_VALUE}"
+def _street_piece(words: Column, rest: Column, group: int) -> Column:
+    piece = (
+        F.when(words.rlike(_NO_NUMBER), F.regexp_extract(rest, _WITHOUT_NUMBER, group))
+        .when(rest.rlike(_ANNOUNCED_NUMBER), F.regexp_extract(rest, _ANNOUNCED_NUMBER, group))
+        .when(rest.rlike(_BARE_NUMBER), F.regexp_extract(rest, _BARE_NUMBER, group))
+        .otherwise(F.regexp_extract(rest, _WITHOUT_NUMBER, group))
+    )
+    return non_empty(F.trim(F.regexp_replace(piece, "[ ,]+", " ")))
+
 
+def _part_pattern(spellings: Sequence[str]) -> str:
+    """One of the words, followed by a value such as `12`, `12B` or `C`."""
+    return rf"\b(?:{'|'.join(spellings)})(?: |(?=\d))0*(\d+[A-Z]?|[A-Z]\d*)\b"
 
-def _numbered_part(words: Column, markers: tuple[str, ...]) -> Column:
-    pattern = _part_pattern(markers)
-    return non_empty(F.concat(F.regexp_extract(words, pattern, 1), F.regexp_extract(words, pattern, 2)))
+
+def _part_value(words: Column, spellings: Sequence[str]) -> Column:
+    return non_empty(F.regexp_extract(words, _part_pattern(spellings), 1))
 
 
 def _standard_form() -> Column:
     street = non_empty(F.concat_ws(" ", "street_type", "street_name"))
-    number = F.when(street.isNotNull(), F.coalesce("house_number", F.lit("S/N")))
-    parts = (F.concat(F.lit(f"{markers[0]} "), name) for name, markers in PART_MARKERS.items())
-    return non_empty(F.concat_ws(", ", street, number, *parts, "complement"))
+    number = F.coalesce("house_number", F.when(street.isNotNull(), "S/N"))
+    plot = (F.concat(F.lit(f"{spellings[0]} "), name) for name, spellings in PLOT_PARTS.items())
+    return non_empty(F.concat_ws(", ", street, number, *plot, F.concat("unit_type", F.lit(" "), "unit"), "complement"))
+
+
+def _status(words: Column) -> Column:
+    has_street = F.col("street_name").isNotNull()
+    has_lot = F.col("city_block").isNotNull() & F.col("lot").isNotNull()
+    return (
+        F.when(words.isNull(), "missing")
+        .when(has_lot | (has_street & F.col("house_number").isNotNull()), "complete")
+        .when(has_street, "street_only")
+        .otherwise("unreadable")
+    )

@@ -1,5 +1,6 @@
 """The daily job from end to end: ingest, archive, track and publish."""
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -63,8 +64,8 @@ def current_release(store: Store) -> Release:
     A snapshot that is archived but not tracked yet stays out of sight.
     """
     store = store.pinned()
-    observed_at = store.read(TRACKING_LOG).agg(F.max("observed_at").cast("string")).first()[0]
-    return Release(archive_of(store).at(observed_at or ""), store.read(HISTORY), store.read(ASSETS))
+    tracked_until = store.read(TRACKING_LOG).agg(F.max("observed_at")).first()[0] or datetime.min
+    return Release(archive_of(store).as_of(tracked_until), store.read(HISTORY), store.read(ASSETS))
 
 
 def _label(run_id: int) -> str:

@@ -3,7 +3,7 @@
 import re
 import uuid
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +67,10 @@ class SnapshotArchive:
         """The snapshot of the newest day, or an empty table."""
         return self._read(self._complete()[-1:])
 
-    def at(self, observed_at: str) -> DataFrame:
-        """The snapshot of one run, such as `2024-03-22 08:00:28`, even if a rerun has replaced it."""
-        wanted = re.sub(r"\D", "", observed_at).ljust(20, "0")
-        return self._read([path for path in self._complete() if _time_digits(path) == wanted][-1:])
+    def as_of(self, moment: datetime) -> DataFrame:
+        """The newest snapshot up to a wall-clock time, even if a later rerun has replaced it."""
+        limit = re.sub(r"\D", "", moment.isoformat(timespec="microseconds"))
+        return self._read([path for path in self._complete() if _time_digits(path) <= limit][-1:])
 
     def superseded(self) -> list[str]:
         """Folders of replaced runs, which a retention policy may expire."""
