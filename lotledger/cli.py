@@ -19,6 +19,7 @@ from lotledger.session import build_session
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
 from lotledger.sources.csv_export import export_csv
 from lotledger.sources.landing import scan_landed_files
+from lotledger.sources.scratch import temporary_tables
 from lotledger.sources.store import Store
 from lotledger.sources.tables import Tables
 from lotledger.streaming import alerts as live_alerts
@@ -223,12 +224,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if search and not options.literal_search and not is_valid_pattern(spark, search.strip().lower()):
         parser.error(f"{search!r} is not a regular expression; add --literal-search to find it as plain text")
     try:
-        result = options.method_to_run(Commands(spark, options))
+        with temporary_tables(spark):
+            result = options.method_to_run(Commands(spark, options))
+            if result is not None and options.output:
+                result.write.parquet(options.output)
+            elif result is not None:
+                result.show(options.rows, truncate=False)
     except NoSnapshotError as error:
         print(f"lotledger: {error}", file=sys.stderr)
         return 1
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(options.rows, truncate=False)
     return 0

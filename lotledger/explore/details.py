@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.display import money_text, percent_text, time_text
 from lotledger.functions.text import or_empty
 from lotledger.history.timeline import along_timeline, asset_groups
-from lotledger.operators.ordered import position
+from lotledger.operators.ordered import following, position
 from lotledger.schema import DESCRIPTIVE, KEY, TRACKED
 from lotledger.sources.scratch import materialize
 
@@ -47,17 +47,11 @@ def asset_timeline(history: DataFrame, number: str) -> DataFrame:
     return history.where(F.col(KEY) == number).orderBy("observed_at").select("observed_date", *TRACKED)
 
 
-def timelines(assets: DataFrame, history: DataFrame, step: str) -> DataFrame:
-    """The history rows of `assets`, beside its columns and numbered from 1 in column `step`."""
-    groups = asset_groups(history)
-    rows = along_timeline(groups.join(history, assets), groups, **{step: position()})
-    return rows.withColumn(step, F.col(step).cast("int"))
-
-
 def price_series(listings: DataFrame, history: DataFrame) -> DataFrame:
     """The chart points of price and appraisal for each listing: one per history row."""
-    points = timelines(listings.select(KEY), history, "point_no")
-    return points.select(KEY, "point_no", "observed_date", "preco", "valor_avaliacao")
+    groups = asset_groups(history)
+    points = along_timeline(groups.join(history, listings.select(KEY)), groups, point_no=position())
+    return points.select(KEY, F.col("point_no").cast("int"), "observed_date", "preco", "valor_avaliacao")
 
 
 def lookup_assets(snapshot: DataFrame, picks: DataFrame) -> DataFrame:
@@ -68,11 +62,21 @@ def lookup_assets(snapshot: DataFrame, picks: DataFrame) -> DataFrame:
 def asset_drilldown(snapshot: DataFrame, history: DataFrame, picks: DataFrame) -> DataFrame:
     """Current details and the whole timeline of each picked asset; step 0 marks one without history."""
     current = {name: f"current_{name}" for name in TRACKED}
-    details = materialize(lookup_assets(snapshot, picks).select(KEY, *DESCRIPTIVE, *TRACKED).withColumnsRenamed(current))
-    tracked = history.groupBy(KEY).agg(F.count("*").alias("steps"))
-    untracked = details.join(tracked, KEY, "left").where(F.col("steps").isNull()).withColumn("step_no", F.lit(0))
-    steps = timelines(details, history, "step_no").unionByName(untracked, allowMissingColumns=True)
-    return steps.select(KEY, "step_no", "observed_date", *TRACKED, *DESCRIPTIVE, *current.values())
+    picked = lookup_assets(snapshot, picks).select(KEY, *DESCRIPTIVE, *TRACKED)
+    details = materialize(picked.withColumnsRenamed(current))
+
+    # Every timeline opens with a blank row, which stays only if nothing follows it.
+    groups = asset_groups(history)
+    rows = groups.join(history.unionByName(details.select(KEY), allowMissingColumns=True), details)
+    steps = along_timeline(rows, groups, place=position(), after=following("observed_at"))
+    return steps.where((F.col("place") > 1) | F.col("after").isNull()).select(
+        KEY,
+        (F.col("place") - 1).cast("int").alias("step_no"),
+        "observed_date",
+        *TRACKED,
+        *DESCRIPTIVE,
+        *current.values(),
+    )
 
 
 def _number_texts(grouped: bool) -> dict[str, Column]:

@@ -13,7 +13,8 @@ def parse_number(text: Column) -> Column:
     thousands separators; without one, the dot is the decimal point. Anything else gives null.
     """
     signs = F.regexp_replace(text, "[^0-9,.-]+", "")
-    number = F.when(signs.contains(","), F.translate(signs, ",.", ".")).otherwise(signs).try_cast("double")
+    with_point = F.replace(F.replace(signs, F.lit(".")), F.lit(","), F.lit("."))
+    number = F.when(signs.contains(","), with_point).otherwise(signs).try_cast("double")
     return F.when(F.abs(number) < math.inf, number)
 
 

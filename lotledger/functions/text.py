@@ -32,7 +32,9 @@ def all_filled(*texts: str | Column) -> Column:
 
 def fold(text: Column) -> Column:
     """Reduce text to unaccented lower-case letters and digits, with single spaces between words."""
-    unaccented = F.regexp_replace(F.translate(F.lower(text), *_accent_table()), r"\p{M}", "")
+    lowered = F.lower(text)
+    without_marks = F.regexp_replace(F.translate(lowered, *_accent_table()), r"\p{M}", "")
+    unaccented = F.when(F.length(lowered) == F.octet_length(lowered), lowered).otherwise(without_marks)
     return F.trim(F.regexp_replace(unaccented, "[^a-z0-9]+", " "))
 
 

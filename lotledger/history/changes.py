@@ -1,12 +1,12 @@
 """Comparing snapshots with the last known state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.history.timeline import along_timeline, asset_groups, offer
 from lotledger.operators.ordered import previous
 from lotledger.operators.ranking import first_per_key
-from lotledger.schema import HISTORY_COLUMNS, KEY, LISTING_COLUMNS, TRACKED
+from lotledger.schema import HISTORY_COLUMNS, KEY, LISTING_COLUMNS, OBSERVED, TRACKED
 
 
 def last_known_state(history: DataFrame) -> DataFrame:
@@ -72,15 +72,26 @@ def judge_sightings(snapshots: DataFrame, history: DataFrame, assets: DataFrame)
 
 def appended_rows(judged: DataFrame) -> DataFrame:
     """The sightings that enter the history, with their `change_kind`."""
-    return judged.where(F.col("verdict").isin("new", "changed")).withColumnRenamed("verdict", "change_kind")
+    return judged.where(_is_appended()).select(*HISTORY_COLUMNS, F.col("verdict").alias("change_kind"))
 
 
-def change_report(judged: DataFrame) -> DataFrame:
+def condense(judged: DataFrame) -> DataFrame:
+    """Keep the appended rows, and reduce the many others to a count of `sightings` per time and verdict."""
+    details = (F.when(_is_appended(), F.col(name)).alias(name) for name in (KEY, *TRACKED))
+    return judged.groupBy(*OBSERVED, "verdict", *details).agg(F.count("*").alias("sightings"))
+
+
+def change_report(condensed: DataFrame) -> DataFrame:
     """Per snapshot: the assets seen, and how many were late, new or changed."""
-    verdict = F.col("verdict")
-    return judged.groupBy("observed_at").agg(
-        F.count("*").alias("assets_seen"),
-        F.count_if(verdict == "late").alias("skipped_late"),
-        F.count_if(verdict == "new").alias("new_assets"),
-        F.count_if(verdict == "changed").alias("changed_assets"),
+    counted = {"skipped_late": "late", "new_assets": "new", "changed_assets": "changed"}
+    return condensed.groupBy("observed_at").agg(
+        F.sum("sightings").alias("assets_seen"),
+        *(
+            F.sum(F.when(F.col("verdict") == verdict, F.col("sightings")).otherwise(0)).alias(name)
+            for name, verdict in counted.items()
+        ),
     )
+
+
+def _is_appended() -> Column:
+    return F.col("verdict").isin("new", "changed")

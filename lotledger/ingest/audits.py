@@ -6,15 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.numbers import parse_number
 from lotledger.functions.text import strip
 from lotledger.ingest import list_format
-from lotledger.ingest.records import (
-    accepted_files,
-    decode_files,
-    is_accepted,
-    keyed_records,
-    locate_headers,
-    read_listings,
-    read_records,
-)
+from lotledger.ingest.records import accepted_files, decode_files, is_keyed, locate_headers, read_records
 from lotledger.ingest.snapshots import READING_ORDER
 from lotledger.operators.skew import salted_join
 from lotledger.schema import KEY, NUMBERS, TRACKED
@@ -23,22 +15,19 @@ from lotledger.sources.scratch import materialize
 REPORT_COUNTS = ("fetches", "accepted_files", "keyless_files", "malformed_records", "listing_rows")
 
 
-def ingest_report(fetches: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
+def ingest_report(records: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
     """For every fetched run and every state: `failed`, `parse_error` or `ok`, with the counts behind it."""
-    files = fetches.withColumns({"accepted": is_accepted(), "payload": F.when(is_accepted(), F.col("payload"))})
     opens_file = F.coalesce("record_no", F.lit(1)) == 1
-    counts = (
-        read_records(files, keep_empty_files=True)
-        .groupBy("run_id", F.col("source_uf").alias("uf"))
-        .agg(
+    counts = materialize(
+        records.groupBy("run_id", F.col("source_uf").alias("uf")).agg(
             F.count_if(opens_file).alias("fetches"),
             F.count_if(opens_file & F.col("accepted")).alias("accepted_files"),
             F.count_if(F.col("accepted") & ~F.col("has_key")).alias("keyless_files"),
             F.count_if(F.col("reason").isin("broken_quote", "too_many_fields")).alias("malformed_records"),
-            F.count_if(F.col("record_no").isNotNull() & F.col("reason").isNull()).alias("listing_rows"),
+            F.count_if(is_keyed()).alias("listing_rows"),
         )
     )
-    fetched_runs = runs.join(fetches.select("run_id").distinct(), "run_id")
+    fetched_runs = runs.join(counts, "run_id", "left_semi")
     with_states = fetched_runs.select("run_id", states.agg(F.collect_list("uf")).scalar().alias("ufs"))
     expected = with_states.select("run_id", F.explode("ufs").alias("uf"))
     status = (
@@ -81,15 +70,15 @@ def header_drift(fetches: DataFrame) -> DataFrame:
     )
 
 
-def rejected_records(fetches: DataFrame) -> DataFrame:
+def rejected_records(records: DataFrame) -> DataFrame:
     """The records that ingest drops, each with its reason and its text."""
-    records = read_records(accepted_files(fetches)).where(F.col("reason").isNotNull())
-    return records.select("file_id", "record_no", "run_id", "source_uf", "reason", "field_count", "record_text")
+    rejected = records.dropna(subset="reason")
+    return rejected.select("file_id", "record_no", "run_id", "source_uf", "reason", "field_count", "record_text")
 
 
-def number_formats(fetches: DataFrame) -> DataFrame:
+def number_formats(records: DataFrame) -> DataFrame:
     """Per number column and shape of text, such as `R$ 9.9,9`: how many fields parse, and to what."""
-    texts = keyed_records(accepted_files(fetches)).select(*(f"raw.{name}" for name in NUMBERS))
+    texts = records.where(is_keyed()).select(*(f"raw.{name}" for name in NUMBERS))
     fields = texts.unpivot([], list(NUMBERS), "column_name", "text").select(
         "column_name",
         F.regexp_replace(strip(F.col("text")), "[0-9]+", "9").alias("shape"),
@@ -103,19 +92,19 @@ def number_formats(fetches: DataFrame) -> DataFrame:
     )
 
 
-def state_backfills(fetches: DataFrame) -> DataFrame:
+def state_backfills(records: DataFrame) -> DataFrame:
     """Per file: whether its state was filled in, and how many records name none or another."""
-    uf = strip(F.when(F.col("backfilled"), F.col("source_uf")).otherwise(F.col("raw.uf")))
-    counts = (
-        keyed_records(accepted_files(fetches))
-        .groupBy("file_id", "run_id", "source_uf", "backfilled")
+    uf = F.col("uf")
+    return (
+        records.where(is_keyed())
+        .groupBy("file_id", "run_id", "source_uf")
         .agg(
             F.count("*").alias("listing_rows"),
+            F.bool_and("backfilled").alias("backfilled"),
             F.count_if(uf.isNull()).alias("null_uf_rows"),
             F.count_if(~F.col("backfilled") & (uf != F.col("source_uf"))).alias("foreign_uf_rows"),
         )
     )
-    return counts.select("file_id", "run_id", "source_uf", "listing_rows", "backfilled", "null_uf_rows", "foreign_uf_rows")
 
 
 def duplicate_keys(listings: DataFrame) -> DataFrame:
@@ -142,7 +131,7 @@ def duplicate_keys(listings: DataFrame) -> DataFrame:
 
 def recover_utf8(fetches: DataFrame) -> DataFrame:
     """The typed records of the files that are really UTF-8, which the usual decoding garbles."""
-    return read_listings(accepted_files(fetches).where(list_format.is_utf8(F.col("payload"))), "utf-8")
+    return read_records(fetches.where(list_format.is_utf8(F.col("payload"))), "utf-8").where(is_keyed())
 
 
 def redelivered_files(fetches: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Spark's CSV reader wants one encoding, one header position and one column order
 every list file has its own. These expressions decide all three per file, inside the JVM.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,7 @@ _HEADER = rf"(?U)\A{_BLANK_LINES}({_REST_OF_LINE})"
 _PAST_HEADER = rf"(?:(?!\A)|{_BLANK_LINES}[^\n]*+\n)"
 _RECORD = rf"(?U)\G{_PAST_HEADER}{_BLANK_LINES}({_SOUND_FIELDS}{_LAST_FIELD})(?:\r?\n|\z)"
 _FIELD = rf"\G({_QUOTED}|[^;]*+);"
+_NULL_FIELD = r'\A("?)(?:' + "|".join(map(re.escape, NULL_TOKENS)) + r")\1\z"
 
 
 def is_latin1(payload: Column) -> Column:
@@ -56,8 +59,11 @@ def is_latin1(payload: Column) -> Column:
 def decode_windows(payload: Column) -> Column:
     """Decode as Windows-1252, or wholly as Latin-1 where that is impossible."""
     latin1 = F.decode(payload, "ISO-8859-1")
-    windows = F.translate(latin1, "".join(_REDEFINED), "".join(_REDEFINED.values()))
-    return F.when(is_latin1(payload), latin1).otherwise(windows)
+    # `translate` is slow per character, so it sees only the rare ones that need it.
+    pieces = F.regexp_extract_all(latin1, F.lit(r"(?s)[^\x80-\x9f]++|."), 0)
+    table = "".join(_REDEFINED), "".join(_REDEFINED.values())
+    windows = F.transform(pieces, lambda piece: F.when(F.octet_length(piece) == 2, F.translate(piece, *table)).otherwise(piece))
+    return F.when(is_latin1(payload), latin1).otherwise(F.array_join(windows, ""))
 
 
 def is_utf8(payload: Column) -> Column:
@@ -118,5 +124,4 @@ def unquote(field: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """The text of a record's field; null for a null token, quoted or not."""
-    spellings = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
-    return F.when(~field.isin(spellings), unquote(field))
+    return F.when(~field.rlike(_NULL_FIELD), unquote(field))

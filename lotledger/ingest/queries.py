@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.ingest import audits, records, snapshots
+from lotledger.ingest import audits, snapshots
+from lotledger.ingest.records import is_keyed, read_records
 from lotledger.schema import KEY, LISTING_COLUMNS
 from lotledger.sources.landing import land_files, scan_landed_files
 from lotledger.sources.scratch import scratch_folder
@@ -12,14 +13,14 @@ from lotledger.sources.tables import Tables
 
 def parse_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every keyed record, typed but not de-duplicated, with the file and place that it came from."""
-    listings = records.read_listings(records.accepted_files(Tables(spark, data_dir).fetches))
+    listings = read_records(Tables(spark, data_dir).fetches).where(is_keyed())
     return listings.select("run_id", "source_uf", "file_id", "record_no", *LISTING_COLUMNS)
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each state's list failed or could not be parsed in each run, and how many rows it gave."""
     tables = Tables(spark, data_dir)
-    return audits.ingest_report(tables.fetches, tables.runs, tables.states)
+    return audits.ingest_report(read_records(tables.fetches), tables.runs, tables.states)
 
 
 def list_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,29 +37,30 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records that ingest drops to a quarantine table."""
-    return Store.scratch(spark).publish_table("quarantine", audits.rejected_records(Tables(spark, data_dir).fetches))
+    rejected = audits.rejected_records(read_records(Tables(spark, data_dir).fetches))
+    return Store.scratch(spark).publish_table("quarantine", rejected)
 
 
 def number_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number formats in use and how each is parsed, to find silent nulls and mis-scaled prices."""
-    return audits.number_formats(Tables(spark, data_dir).fetches)
+    return audits.number_formats(read_records(Tables(spark, data_dir).fetches))
 
 
 def state_backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files whose state column had to be filled in or disagrees with the state asked for."""
-    return audits.state_backfills(Tables(spark, data_dir).fetches)
+    return audits.state_backfills(read_records(Tables(spark, data_dir).fetches))
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets that a run's files name more than once."""
     tables = Tables(spark, data_dir)
-    return audits.duplicate_keys(snapshots.ranked_listings(tables.fetches, tables.states))
+    return audits.duplicate_keys(snapshots.ranked_listings(read_records(tables.fetches), tables.states))
 
 
 def snapshot_best_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's listings, de-duplicated by highest discount instead of first record."""
     tables = Tables(spark, data_dir)
-    return snapshots.best_discount_listings(snapshots.ranked_listings(tables.fetches, tables.states))
+    return snapshots.best_discount_listings(snapshots.ranked_listings(read_records(tables.fetches), tables.states))
 
 
 def recover_utf8_files(spark: SparkSession, data_dir: str) -> DataFrame:

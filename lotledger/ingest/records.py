@@ -53,18 +53,18 @@ def locate_headers(texts: DataFrame) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame, encoding: str = "cp1252", keep_empty_files: bool = False) -> DataFrame:
-    """One row per record of the files whose header names an asset number.
-
-    Beside the file's own columns, a row has `record_no` (from 1), `record_text`, `field_count`, the
-    struct `raw` with the unstripped text of each listing column, and the `reason` for which ingest
-    drops the record, which is null for a keyed record. `backfilled` tells that no keyed record of the
-    file names a state. With `keep_empty_files`, a file without records gives one row whose
-    `record_no` is null.
+def read_records(fetches: DataFrame, encoding: str = "cp1252") -> DataFrame:
+    """One row per record of the accepted files whose header names an asset number.
+
+    A row has the fetch's own columns, `accepted`, `has_key`, `record_no` (from 1), `field_count`, the
+    typed listing columns, and their unstripped texts in the struct `raw`. A record that ingest drops
+    has a `reason` and its `record_text`. `backfilled` tells that no keyed record of the file names a
+    state, so that all take the one asked for. A fetch without records gives one row whose `record_no`
+    is null. Spark computes only the columns that a caller goes on to use.
     """
-    carried = [name for name in files.columns if name != "payload"]
+    carried = [*(name for name in fetches.columns if name != "payload"), "accepted", "has_key", "backfilled"]
+    files = fetches.withColumns({"accepted": is_accepted(), "payload": F.when(is_accepted(), F.col("payload"))})
     slots = F.struct(*((F.array_position("columns", name) - 1).cast("int").alias(name) for name in LISTING_COLUMNS))
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
     per_file = (
         locate_headers(decode_files(files, encoding))
         .withColumns(
@@ -77,36 +77,28 @@ def read_records(files: DataFrame, encoding: str = "cp1252", keep_empty_files: b
         .withColumn("backfilled", (F.col("_slots.uf") < 0) | ~F.exists("_records", _names_a_state))
     )
 
-    record, fields = F.col("record_text"), F.col("_fields")
-    records = per_file.select(
-        *carried, "has_key", "backfilled", "_slots", "_width", explode("_records").alias("_index", "record_text")
-    )
-    # Coming out of a generator, the fields are split once; a later filter would repeat a projection.
-    split = records.select("*", F.inline(_split(record)))
-    return split.select(
+    # A filter repeats the projections that it is pushed through, but stops at a generator. So the
+    # fields come out of one, and the records out of an outer one, for which Spark infers no filter.
+    record, fields = F.col("_record"), F.col("_fields")
+    split = per_file.select(*carried, "_slots", "_width", F.posexplode_outer("_records").alias("_index", "_record"))
+    reason = F.when(record.isNotNull(), _reason(F.col("_broken"), fields))
+    records = split.select("*", F.inline(_split(record))).select(
         *carried,
-        "has_key",
-        "backfilled",
         (F.col("_index") + 1).alias("record_no"),
-        "record_text",
         F.when(~F.col("_broken"), F.size(fields)).alias("field_count"),
-        F.when(record.isNotNull(), _reason(F.col("_broken"), fields)).alias("reason"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), record).alias("record_text"),
         F.struct(*(_value(fields, name).alias(name) for name in LISTING_COLUMNS)).alias("raw"),
     )
 
-
-def keyed_records(files: DataFrame, encoding: str = "cp1252") -> DataFrame:
-    """The well-formed records that have an asset number."""
-    return read_records(files, encoding).where(F.col("reason").isNull())
+    texts = {name: F.col("raw")[name] for name in LISTING_COLUMNS}
+    texts["uf"] = F.when(F.col("backfilled"), F.col("source_uf")).otherwise(texts["uf"])
+    return records.withColumns({name: (parse_number if name in NUMBERS else strip)(text) for name, text in texts.items()})
 
 
-def read_listings(files: DataFrame, encoding: str = "cp1252") -> DataFrame:
-    """Keyed records with all listing columns typed: text stripped, numbers parsed, the state filled in."""
-    raw = {name: F.col("raw")[name] for name in LISTING_COLUMNS}
-    raw["uf"] = F.when(F.col("backfilled"), F.col("source_uf")).otherwise(raw["uf"])
-    typed = {name: parse_number(text) if name in NUMBERS else strip(text) for name, text in raw.items()}
-    records = keyed_records(files, encoding)
-    return records.withColumns(typed).drop("has_key", "backfilled", "record_text", "field_count", "reason", "raw")
+def is_keyed() -> Column:
+    """Whether a row of `read_records` is a well-formed record with an asset number."""
+    return F.col("record_no").isNotNull() & F.col("reason").isNull()
 
 
 def _split(record: Column) -> Column:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.times import observation_time
-from lotledger.ingest.records import accepted_files, read_listings
+from lotledger.ingest.records import is_keyed
 from lotledger.operators.ranking import first_per_key
-from lotledger.schema import KEY, OBSERVED, SNAPSHOT_COLUMNS, TRACKED
+from lotledger.schema import KEY, LISTING_COLUMNS, OBSERVED, SNAPSHOT_COLUMNS, TRACKED
 
 READING_ORDER = ("source_rank", "file_id", "record_no")
 
@@ -17,26 +17,21 @@ def stamp_runs(runs: DataFrame) -> DataFrame:
     return runs.withColumns({"observed_at": observed_at, "observed_date": observed_at.cast("date")})
 
 
-def ranked_listings(fetches: DataFrame, states: DataFrame) -> DataFrame:
-    """The typed records of the known states' accepted files, with the columns of `READING_ORDER`."""
-    ranks = states.select(F.col("uf").alias("source_uf"), "source_rank")
-    return read_listings(accepted_files(fetches)).join(ranks, "source_uf")
+def ranked_listings(records: DataFrame, states: DataFrame) -> DataFrame:
+    """The keyed records of the known states, with the columns of `READING_ORDER`."""
+    return records.where(is_keyed()).join(states.select(F.col("uf").alias("source_uf"), "source_rank"), "source_uf")
 
 
-def first_listings(listings: DataFrame) -> DataFrame:
-    """Keep the record that is read first for each run and asset."""
-    return first_per_key(listings, ["run_id", KEY], READING_ORDER)
-
-
-def stamped_listings(fetches: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
-    """The first record of each run and asset, with the run's time and the place it was read from."""
+def first_listings(records: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
+    """The record that is read first for each known run and asset, stamped with the run's time."""
+    listings = ranked_listings(records, states).select("run_id", "source_uf", *READING_ORDER, *LISTING_COLUMNS)
     times = stamp_runs(runs).select("run_id", *OBSERVED)
-    return first_listings(ranked_listings(fetches, states)).join(times, "run_id")
+    return first_per_key(listings, ["run_id", KEY], READING_ORDER).join(times, "run_id")
 
 
-def build_snapshots(fetches: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
-    """The snapshots of all fetched runs, as `run_id` and the 13 snapshot columns."""
-    return stamped_listings(fetches, runs, states).select("run_id", *SNAPSHOT_COLUMNS)
+def build_snapshots(records: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
+    """The snapshots of all parsed runs, as `run_id` and the 13 snapshot columns."""
+    return first_listings(records, runs, states).select("run_id", *SNAPSHOT_COLUMNS)
 
 
 def best_discount_listings(listings: DataFrame) -> DataFrame:

@@ -43,12 +43,12 @@ def misspelt_pairs(texts: DataFrame, keys: Sequence[str], column: str) -> DataFr
     signed = (
         members.withColumn("later", F.explode(later))
         .withColumn("earlier", F.explode(earlier))
-        .select(*bucket, text, F.xxhash64(F.when(F.col("is_crowded"), remainder)).alias("signature"))
+        .select(*bucket, text, F.xxhash64(*bucket, F.when(F.col("is_crowded"), remainder)).alias("signature"))
     )
 
     text_a, text_b = F.col("text_a"), F.col("text_b")
     longest = signed.where(is_longest).withColumnRenamed("text", "text_b")
-    candidates = signed.withColumnRenamed("text", "text_a").join(longest.hint("merge"), [*bucket, "signature"])
+    candidates = signed.withColumnRenamed("text", "text_a").join(longest.hint("merge"), ["signature", *bucket])
     return (
         candidates.where((F.length(text_a) < length) | (text_a < text_b))
         .select(*keys, text_a, text_b, F.levenshtein(text_a, text_b, MAX_EDITS).alias("edit_distance"))

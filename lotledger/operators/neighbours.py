@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.numbers import clamp
 from lotledger.operators.ranking import top_per_key
-from lotledger.operators.skew import salted_join
+from lotledger.operators.skew import lookup_join, salted_join
 from lotledger.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -47,7 +48,7 @@ def nearest(
     circles = materialize(_search_radii(probes.select("site").distinct(), eligible, wanted, extent, reach))
 
     details = F.struct(identifier, *(name for name in targets.columns if name not in (identifier, "site")))
-    found = _targets_in_circles(circles, eligible).select(
+    found = _targets_in_circles(circles, eligible, extent).select(
         F.col("centre").alias("site"), distance(F.col("centre"), F.col("site")).alias("distance"), details.alias("neighbour")
     )
     closest = top_per_key(
@@ -104,19 +105,21 @@ def _z_order(site: Column, extent: float) -> Column:
     return F.struct(site["group"], *words)
 
 
-def _targets_in_circles(circles: DataFrame, targets: DataFrame) -> DataFrame:
+def _targets_in_circles(circles: DataFrame, targets: DataFrame, extent: float) -> DataFrame:
     """Join each circle with the targets inside it, on the finest grid whose cells span its radius."""
-    side, radius = F.col("side"), F.col("radius")
-    circles = circles.withColumn("side", F.pow(_CELL_GROWTH, F.ceil(F.log(_CELL_GROWTH, radius))))
-    sides = [row.side for row in circles.select(side).distinct().collect()]
+    site, centre, radius = F.col("site"), F.col("centre"), F.col("radius")
 
-    filed = targets.withColumn("side", F.explode(F.lit(sides).cast("array<double>")))
-    filed = filed.withColumns({"group": F.col("site.group"), **{axis: F.floor(F.col("site")[axis] / side) for axis in AXES}})
-    visits = circles.withColumn("group", F.col("centre.group"))
+    def cell(coordinate: Column) -> Column:
+        return F.floor((clamp(coordinate, -extent, extent) + extent) / F.col("side"))
+
+    side = F.pow(_CELL_GROWTH, F.ceil(F.log(_CELL_GROWTH, radius)))
+    visits = circles.withColumns({"group": centre["group"], "side": side})
+    grids = visits.select("group", "side").distinct()
     for axis in AXES:
-        centre = F.col("centre")[axis]
-        visits = visits.withColumn(axis, F.explode(F.sequence(F.floor((centre - radius) / side), F.floor((centre + radius) / side))))
+        visits = visits.withColumn(axis, F.explode(F.sequence(cell(centre[axis] - radius), cell(centre[axis] + radius))))
+    filed = lookup_join(targets.withColumn("group", site["group"]), grids, ["group"])
+    filed = filed.withColumns({axis: cell(site[axis]) for axis in AXES})
 
-    # Exploding multiplies both sides beyond the optimizer's size estimate, so neither may be broadcast.
-    pairs = salted_join(filed, visits.hint("merge"), ["group", "side", *AXES])
-    return pairs.where(straight_distance(F.col("centre"), F.col("site")) <= radius)
+    # Both sides have been multiplied beyond the optimizer's size estimate, so neither may be broadcast.
+    pairs = salted_join(filed, visits.hint("merge"), [*AXES, "side", "group"])
+    return pairs.where(straight_distance(centre, site) <= radius)

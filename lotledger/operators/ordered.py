@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lotledger.operators.skew import MAX_PIECES, Groups, join_on
+from lotledger.operators.skew import DEFAULT_GROUP_ROWS, MAX_PIECES, Groups, join_on
 from lotledger.sources.scratch import materialize
 
 _SAMPLED_ROWS_PER_SLICE = 16
@@ -102,7 +102,8 @@ def scan(rows: DataFrame, groups: Groups, order: Sequence[str], **measures: Meas
     if not groups.heavy:
         return _within(rows, groups.keys, order, measures)
     ordinary = _within(rows.where(~groups.is_heavy), groups.keys, order, measures)
-    return ordinary.unionByName(_in_slices(materialize(rows.where(groups.is_heavy)), groups, order, measures))
+    heavy = materialize(rows.where(groups.is_heavy), rows_per_file=max(DEFAULT_GROUP_ROWS, int(groups.piece_rows)))
+    return ordinary.unionByName(_in_slices(heavy, groups, order, measures))
 
 
 def scan_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:

@@ -7,13 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.ingest.audits import REPORT_COUNTS, ingest_report
+from lotledger.ingest.audits import REPORT_COUNTS, ingest_report, rejected_records
 from lotledger.ingest.legacy import type_legacy_snapshots, unreadable_times
+from lotledger.ingest.records import read_records
 from lotledger.ingest.snapshots import build_snapshots
-from lotledger.schema import LEGACY_SNAPSHOT, LONG, TEXT, schema_of
+from lotledger.schema import INT, LEGACY_SNAPSHOT, LONG, TEXT, schema_of
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
 from lotledger.sources.scratch import materialize
-from lotledger.sources.store import Store, Table
+from lotledger.sources.store import Step, Store, Table
 
 log = logging.getLogger(__name__)
 
@@ -22,14 +23,29 @@ INGEST_LOG = Table(
     schema_of(run_id=LONG, uf=TEXT, status=TEXT, **dict.fromkeys(REPORT_COUNTS, LONG)),
     keys=("run_id", "uf"),
 )
+QUARANTINE = Table(
+    "quarantine",
+    schema_of(run_id=LONG, file_id=LONG, record_no=INT, source_uf=TEXT, reason=TEXT, field_count=INT, record_text=TEXT),
+    keys=("run_id", "file_id", "record_no"),
+)
 LEGACY_REJECTS = Table("legacy_rejects", LEGACY_SNAPSHOT)
 
 
 class ParsedRuns(NamedTuple):
-    """The snapshots of some runs, and a report with one row per run and state."""
+    """The snapshots of some runs, a report per run and state, and the records that were dropped."""
 
     snapshots: DataFrame
     report: DataFrame
+    rejected: DataFrame
+
+    def of_run(self, run_id: int) -> "ParsedRuns":
+        """The share of one run."""
+        return ParsedRuns(*(table.where(F.col("run_id") == run_id) for table in self))
+
+    def record(self, step: Step) -> None:
+        """Keep the report and the dropped records in the store."""
+        step.upsert(INGEST_LOG, self.report)
+        step.upsert(QUARANTINE, self.rejected)
 
 
 def archive_of(store: Store) -> SnapshotArchive:
@@ -37,15 +53,19 @@ def archive_of(store: Store) -> SnapshotArchive:
     return SnapshotArchive(store.spark, f"{store.root}/snapshots")
 
 
-def parse_runs(fetches: DataFrame, runs: DataFrame, states: DataFrame, run_ids: Sequence[int] | None = None) -> ParsedRuns:
-    """Parse the files of the given runs, or of all. A failed state is logged and stops nothing."""
+def parse_runs(
+    fetches: DataFrame, runs: DataFrame, states: DataFrame, run_ids: Sequence[int] | None = None
+) -> ParsedRuns:
+    """Parse the files of the given runs, or of all, once. A failed state is logged and stops nothing."""
     if run_ids is not None:
         fetches = fetches.where(F.col("run_id").isin(list(run_ids)))
-    report = materialize(ingest_report(fetches, runs, states))
+    records = materialize(read_records(fetches).drop("raw"))
+    report = ingest_report(records, runs, states)
     failures = report.where(F.col("status") != "ok").groupBy("run_id", "status").agg(F.collect_list("uf"))
     for run_id, status, failed_states in sorted(failures.collect()):
         log.warning("Run %s: %s for %s", run_id, status, ", ".join(sorted(failed_states)))
-    return ParsedRuns(materialize(build_snapshots(fetches, runs, states), partition_by="run_id"), report)
+    snapshots = materialize(build_snapshots(records, runs, states), partition_by="run_id")
+    return ParsedRuns(snapshots, report, rejected_records(records))
 
 
 def ingest(
@@ -54,7 +74,7 @@ def ingest(
     """Parse list files, from the fetch table or a landing folder, and archive their snapshots."""
     parsed = parse_runs(fetches, runs, states, run_ids)
     with store.step() as step:
-        step.upsert(INGEST_LOG, parsed.report)
+        parsed.record(step)
     archive_if_any(store, parsed.snapshots)
     return parsed
 

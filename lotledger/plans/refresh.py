@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.times import time_literal
 from lotledger.ingest.snapshots import stamp_runs
-from lotledger.plans.ingestion import INGEST_LOG, ParsedRuns, archive_if_any, archive_of, parse_runs
+from lotledger.plans.ingestion import ParsedRuns, archive_if_any, archive_of, parse_runs
 from lotledger.plans.tracking import ASSETS, HISTORY, TRACKING_LOG, append_changes, merge_assets
 from lotledger.schema import LONG, TEXT, TIME, schema_of
 from lotledger.sources.folders import empty_table
@@ -46,7 +46,7 @@ def refresh(fetches: DataFrame, runs: DataFrame, states: DataFrame, store: Store
         parsed = parse_runs(fetches, runs, states, [run.run_id for run in pending])
         for run in pending:
             with store.step(_label(run.run_id)) as step:
-                _apply_run(step, run, parsed)
+                _apply_run(step, run, parsed.of_run(run.run_id))
     return store.read(RUN_LOG)
 
 
@@ -73,9 +73,8 @@ def _label(run_id: int) -> str:
 
 
 def _apply_run(step: Step, run: Row, parsed: ParsedRuns) -> None:
-    of_run = F.col("run_id") == run.run_id
-    snapshot = parsed.snapshots.where(of_run)
-    step.upsert(INGEST_LOG, parsed.report.where(of_run))
+    parsed.record(step)
+    snapshot = parsed.snapshots
     if archive_if_any(step.store, snapshot):
         status, report = "published", append_changes(step, snapshot)
         merge_assets(step, snapshot)

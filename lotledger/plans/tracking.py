@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger import schema
 from lotledger.history.assets import asset_updates, sighted_assets
-from lotledger.history.changes import appended_rows, change_report, judge_sightings
+from lotledger.history.changes import appended_rows, change_report, condense, judge_sightings
 from lotledger.operators.ordered import running_sum, scan_by
 from lotledger.schema import HISTORY_COLUMNS, KEY, LONG, TEXT, schema_of
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
@@ -43,7 +43,7 @@ def replace_history(step: Step, history: DataFrame) -> None:
 
 def append_changes(step: Step, snapshots: DataFrame) -> DataFrame:
     """The first write of a tracking run. Returns the change report, one row per snapshot."""
-    judged = materialize(judge_sightings(snapshots, step.store.read(HISTORY), step.store.read(ASSETS)))
+    judged = materialize(condense(judge_sightings(snapshots, step.store.read(HISTORY), step.store.read(ASSETS))))
     report = change_report(judged)
     totals = report.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in REPORT_COUNTS)).first()
     log.info("Tracking step %s: %s", step.name, totals.asDict())

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as Hadoop knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted paths below `folder`, relative to it, that match a glob pattern."""
-    file_system, location = _open(spark, f"{folder}/{pattern}")
+    file_system, location = locate(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1
     paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
@@ -20,13 +21,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, as the cluster's default file system resolves it."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Fails if the file exists."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 

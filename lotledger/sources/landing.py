@@ -15,7 +15,7 @@ def land_files(fetches: DataFrame, folder: str) -> int:
     Executors write straight to `folder`, so all of them must reach it. A file's name depends on its
     row alone, which lets a repeated task write the same file again.
     """
-    target = folders.qualified(fetches.sparkSession, folder)
+    target = folders.qualified(fetches.sparkSession, folder).replace("s3a://", "s3://")
 
     def write_files(batches):
         import pyarrow as pa

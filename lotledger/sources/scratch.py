@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.sources import folders
+
+_written_in_block: ContextVar[list[str] | None] = ContextVar("written_in_block", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder below `spark.checkpoint.dir`, inside one folder per application."""
@@ -12,17 +19,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/lotledger-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, rows_per_file: int = 0) -> DataFrame:
     """Compute `rows` once and continue from the written copy.
 
     Unlike an RDD checkpoint, a Parquet copy lets later steps prune columns and gives the optimizer
     a measured size to plan joins with.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy=partition_by)
+    if (written := _written_in_block.get()) is not None:
+        written.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the copies that `materialize` wrote in it, and nothing else."""
+    written: list[str] = []
+    token = _written_in_block.set(written)
+    try:
+        yield
+    finally:
+        _written_in_block.reset(token)
+        for folder in written:
+            file_system, location = folders.locate(spark, folder)
+            file_system.delete(location, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

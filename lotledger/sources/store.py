@@ -102,7 +102,7 @@ class Store:
         label = label or uuid.uuid4().hex[:12]
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"A step label holds only letters, digits, '_' and '-', unlike {label!r}.")
-        return Step(self, len(self.steps()) + 1, label)
+        return Step(self.pinned(), label)
 
     @contextmanager
     def step(self, label: str | None = None) -> Iterator["Step"]:
@@ -134,12 +134,15 @@ class Store:
 
 @dataclass(frozen=True)
 class Step:
-    """Writes that are published together; at most one per table."""
+    """Writes that are published together, at most one per table, on top of the view `store`."""
 
     store: Store
-    number: int
     label: str
 
+    @property
+    def number(self) -> int:
+        return len(self.store.steps()) + 1
+
     @property
     def name(self) -> str:
         return f"{self.number:09d}.{self.label}"
@@ -172,7 +175,7 @@ class Step:
 
     def publish(self) -> None:
         """Show the step's writes to readers."""
-        if len(self.store.steps()) != self.number - 1:
+        if Store(self.store.spark, self.store.root).steps() != self.store.steps():
             raise RuntimeError(f"Another job published to {self.store.root} during step {self.name}.")
         folders.touch(self.store.spark, f"{self.store.root}/_published/{self.name}")
 

@@ -23,10 +23,9 @@ LIVE_OUTBOX = Table(
 def raise_price_alerts(snapshots: DataFrame, filters: FilterIndex, store: Store, every: str | None = None) -> StreamingQuery:
     """Queue a notice for each filter and sighting that is cheaper than the one before. Snapshots come oldest first."""
 
-    def apply(step: Step, batch: DataFrame) -> None:
-        rows = batch.select(KEY, "observed_at", *FILTERED_COLUMNS)
+    def apply(step: Step, rows: DataFrame) -> None:
         assets = asset_groups(rows)
-        known = store.read(LAST_PRICES).select(KEY, F.struct("observed_at", "preco").alias("known"))
+        known = step.store.read(LAST_PRICES).select(KEY, F.struct("observed_at", "preco").alias("known"))
         unseen = assets.join(assets.distinct(rows), known, "left").where(
             F.col("known").isNull() | (F.col("observed_at") > F.col("known.observed_at"))
         )
@@ -39,4 +38,4 @@ def raise_price_alerts(snapshots: DataFrame, filters: FilterIndex, store: Store,
         newest = sightings.groupBy(KEY).agg(F.max("observed_at").alias("observed_at"), F.max_by("preco", "observed_at").alias("preco"))
         step.upsert(LAST_PRICES, newest)
 
-    return start_steps(snapshots, store, "alerts", apply, every)
+    return start_steps(snapshots.select(KEY, "observed_at", *FILTERED_COLUMNS), store, "alerts", apply, every)

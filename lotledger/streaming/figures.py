@@ -33,9 +33,8 @@ def keep_daily_kpis(snapshots: DataFrame, store: Store, every: str | None = None
     """Keep totals per day and state; a late row corrects its own day. Read them with `daily_kpis`."""
 
     def apply(step: Step, batch: DataFrame) -> None:
-        rows = batch.select(KEY, *OBSERVED, "uf", "preco", "desconto")
         partials = (
-            first_deliveries(step, COUNTED_SIGHTINGS, rows, "observed_date")
+            first_deliveries(step, COUNTED_SIGHTINGS, batch, "observed_date")
             .groupBy(*DAILY_TOTALS.keys)
             .agg(
                 F.count("*").alias("sightings"),
@@ -50,7 +49,7 @@ def keep_daily_kpis(snapshots: DataFrame, store: Store, every: str | None = None
         sums = dict.fromkeys(("sightings", "priced", "discounted", "price_sum", "discount_sum"), F.sum)
         accumulate(step, DAILY_TOTALS, partials, {**sums, "min_price": F.min, "max_price": F.max})
 
-    return start_steps(snapshots, store, "daily", apply, every)
+    return start_steps(snapshots.select(KEY, *OBSERVED, "uf", "preco", "desconto"), store, "daily", apply, every)
 
 
 def daily_kpis(store: Store) -> DataFrame:

@@ -27,18 +27,18 @@ def keep_listing_sessions(snapshots: DataFrame, store: Store, every: str | None
     """
 
     def apply(step: Step, batch: DataFrame) -> None:
-        fresh = first_deliveries(step, SESSION_SIGHTINGS, batch.select(KEY, *OBSERVED, "preco"), "observed_date")
+        fresh = first_deliveries(step, SESSION_SIGHTINGS, batch, "observed_date")
         days = fresh.groupBy(KEY, "observed_date").agg(
             F.min("observed_at").alias("first_at"),
             F.max("observed_at").alias("last_at"),
             F.count("*").alias("sightings"),
             F.min("preco").alias("min_preco"),
         )
-        stored = store.read(ASSET_PERIODS).join(fresh.select(KEY).distinct(), KEY).select(KEY, F.inline("periods"))
+        stored = step.store.read(ASSET_PERIODS).join(fresh.select(KEY).distinct(), KEY).select(KEY, F.inline("periods"))
         periods = _merge_pieces(days.drop("observed_date").unionByName(stored))
         step.upsert(ASSET_PERIODS, periods.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct(*_PERIOD.names))).alias("periods")))
 
-    return start_steps(snapshots, store, "sessions", apply, every)
+    return start_steps(snapshots.select(KEY, *OBSERVED, "preco"), store, "sessions", apply, every)
 
 
 def listing_sessions(store: Store) -> DataFrame:

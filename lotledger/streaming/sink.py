@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.operators.skew import join_on
-from lotledger.sources.scratch import materialize
+from lotledger.sources.scratch import materialize, temporary_tables
 from lotledger.sources.store import Step, Store, Table
 
 
@@ -32,7 +32,7 @@ def start_steps(
             # Stateful operators commit their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.step(label) as step:
+        with temporary_tables(store.spark), store.step(label) as step:
             apply(step, batch)
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.history.assets import asset_updates, sighted_assets
-from lotledger.ingest.snapshots import READING_ORDER, stamped_listings
+from lotledger.ingest.records import read_records
+from lotledger.ingest.snapshots import READING_ORDER, first_listings
 from lotledger.plans.tracking import ASSETS, append_changes, changed_assets
 from lotledger.schema import INT, KEY, LONG, SNAPSHOT_COLUMNS, TEXT, schema_of
 from lotledger.sources.scratch import materialize
@@ -28,7 +29,7 @@ def track_changes(snapshots: DataFrame, store: Store, every: str | None = None)
 
     def apply(step: Step, batch: DataFrame) -> None:
         append_changes(step, batch)
-        step.upsert(ASSETS, changed_assets(store, batch))
+        step.upsert(ASSETS, changed_assets(step.store, batch))
 
     return start_steps(snapshots, store, "changes", apply, every)
 
@@ -55,10 +56,10 @@ def ingest_files(fetches: DataFrame, runs: DataFrame, states: DataFrame, store:
     """
 
     def apply(step: Step, batch: DataFrame) -> None:
-        arrived = materialize(stamped_listings(batch, runs, states))
+        arrived = materialize(first_listings(read_records(batch), runs, states))
         run_ids = [row.run_id for row in arrived.select("run_id").distinct().collect()]
         place = F.struct(*READING_ORDER)
-        stored = store.read(RUN_LISTINGS).where(F.col("run_id").isin(run_ids))
+        stored = step.store.read(RUN_LISTINGS).where(F.col("run_id").isin(run_ids))
         contested = arrived.join(stored.select(*RUN_LISTINGS.keys, place.alias("kept")), list(RUN_LISTINGS.keys), "left")
         step.upsert(RUN_LISTINGS, contested.where(F.col("kept").isNull() | (place < F.col("kept"))))
 

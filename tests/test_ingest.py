@@ -7,7 +7,7 @@ import pytest
 
 from lotledger import schema
 from lotledger.ingest import queries
-from lotledger.ingest.records import read_listings, read_records
+from lotledger.ingest.records import is_keyed, read_records
 from lotledger.plans import queries as jobs
 from lotledger.schema import KEY, NUMBERS, TRACKED
 from lotledger.sources.landing import land_files, scan_landed_files
@@ -37,7 +37,13 @@ SAMPLE_FILE = "\r\n".join(
 
 
 def fetch_of(spark, payload):
-    return frame(spark, schema.FETCHES, [{"file_id": 1, "run_id": 1, "source_uf": "MG", "payload": payload}])
+    long_enough = b" " * 200 + b"\n" + payload
+    fetch = {"file_id": 1, "run_id": 1, "source_uf": "MG", "http_status": 200, "payload": long_enough}
+    return frame(spark, schema.FETCHES, [fetch])
+
+
+def read_listings(fetches):
+    return read_records(fetches).where(is_keyed())
 
 
 def assert_same_dicts(result, expected):

@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from lotledger.schema import KEY, LONG, SNAPSHOT, SNAPSHOT_COLUMNS, TEXT, schema
 from lotledger.sources import store as store_module
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
 from lotledger.sources.csv_export import export_csv, read_export
-from lotledger.sources.scratch import materialize
+from lotledger.sources.scratch import materialize, temporary_tables
 from lotledger.sources.store import Table
 from tests.support import day, frame, listing, moment, settings, tuples
 
@@ -72,6 +73,14 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all((configured or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in path for path in files)
 
 
+def test_only_the_copies_of_a_block_are_removed_at_its_end(spark):
+    kept = materialize(spark.range(3))
+    with temporary_tables(spark):
+        passing = materialize(kept).inputFiles()
+    assert not any(Path(urlparse(path).path).exists() for path in passing)
+    assert kept.count() == 3
+
+
 def test_a_rerun_replaces_only_its_day(spark, archive):
     assert archive.latest().collect() == []
     assert archive.store(frame(spark, SNAPSHOT, [listing("a", 2), listing("a", 3), listing("b", 3)])) == [day(2), day(3)]
