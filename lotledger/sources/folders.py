@@ -31,6 +31,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path on the same file system."""
+    file_system, destination = locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to have no rows."""
     return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)

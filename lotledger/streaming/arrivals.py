@@ -1,6 +1,6 @@
 """Reading an inbox of Parquet files as a stream, and replaying a stored table through one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from lotledger.functions.times import time_literal
 from lotledger.schema import KEY
+from lotledger.sources import folders
 from lotledger.sources.scratch import scratch_folder
 
 DELIVERIES = 3
@@ -22,25 +23,29 @@ def read_arrivals(spark: SparkSession, inbox: str, schema: StructType, files_per
     return reader.parquet(inbox)
 
 
-def replay(deliveries: Sequence[DataFrame], start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Backfill a streaming job: land each delivery, let the job catch up and stop, and start it anew."""
-    spark = deliveries[0].sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    for delivery in deliveries:
-        delivery.write.parquet(inbox, mode="append")
-        start(read_arrivals(spark, inbox, delivery.schema)).awaitTermination()
+def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Backfill a streaming job with rows that carry a `delivery` number.
 
+    The rows are written once. Each delivery is then moved into the inbox, and the job is started
+    from its checkpoint, catches up and stops.
+    """
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "replay")
+    staging, inbox = f"{folder}/staging", f"{folder}/inbox"
+    rows.write.parquet(staging, partitionBy="delivery")
+    for number in sorted(int(name.partition("=")[2]) for name in folders.find(spark, staging, "delivery=*")):
+        folders.move(spark, f"{staging}/delivery={number}", f"{inbox}/{number}")
+        start(read_arrivals(spark, inbox, rows.drop("delivery").schema)).awaitTermination()
 
-def in_any_order(rows: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    """All rows, dealt at random into deliveries of about equal size."""
-    return rows.randomSplit([1.0] * deliveries, seed=0)
 
+def in_any_order(rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Deal all rows at random into deliveries of about equal size."""
+    return rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
 
-def oldest_first(snapshots: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    """All rows in time order, in deliveries whose borders run through the middle of a snapshot."""
-    shares = [index / deliveries for index in range(1, deliveries)]
-    times = snapshots.agg(F.percentile_approx("observed_at", shares).cast("array<string>")).first()[0] if shares else None
+
+def oldest_first(snapshots: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Divide all rows by time into deliveries, whose borders run through the middle of a snapshot."""
+    shares = [index / deliveries for index in range(deliveries)]
+    starts = snapshots.agg(F.percentile_approx("observed_at", shares).cast("array<string>")).first()[0] or []
     place = F.struct(F.col("observed_at").alias("time"), F.hash(KEY).alias("lot"))
-    borders = (F.struct(time_literal(time).alias("time"), F.lit(0).alias("lot")) for time in times or ())
-    delivery = sum(((place >= border).cast("int") for border in borders), F.lit(0))
-    return [snapshots.where(delivery == index) for index in range(deliveries)]
+    borders = (F.struct(time_literal(time).alias("time"), F.lit(0).alias("lot")) for time in starts[1:])
+    return snapshots.withColumn("delivery", sum(((place >= border).cast("int") for border in borders), F.lit(0)))

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, asset, day, frame, listing, moment,
 
 
 def deliveries(spark, *batches):
-    return [frame(spark, SNAPSHOT, rows) for rows in batches]
+    rows = [row | {"delivery": number} for number, batch in enumerate(batches) for row in batch]
+    return frame(spark, schema.schema_of(*SNAPSHOT.names, delivery=schema.INT), rows)
 
 
 @pytest.mark.parametrize(
@@ -60,8 +61,8 @@ def test_crashes_just_before_and_just_after_publishing(spark, messy_dir, monkeyp
 
 def test_pieces_of_snapshots_in_one_run_and_a_late_one(spark, store, tmp_path):
     rows, inbox = snapshot_rows(1, 2, 3), str(tmp_path / "inbox")
-    for piece in deliveries(spark, rows[:3], rows[2:16], rows[14:], snapshot_rows(2)):
-        piece.coalesce(1).write.parquet(inbox, mode="append")
+    for piece in (rows[:3], rows[2:16], rows[14:], snapshot_rows(2)):
+        frame(spark, SNAPSHOT, piece).coalesce(1).write.parquet(inbox, mode="append")
     tracking.track_changes(read_arrivals(spark, inbox, SNAPSHOT, files_per_batch=1), store).awaitTermination()
     assert len(store.steps()) == 4
     assert sorted(tuples(store.read(HISTORY), KEY, "observed_date")) == sorted(
