@@ -117,7 +117,9 @@ class Commands:
             "assets": lambda: live_tracking.upsert_assets(rows, store, every),
             "daily": lambda: live_figures.keep_daily_kpis(rows, store, every),
             "sessions": lambda: live_sessions.keep_listing_sessions(rows, store, every),
-            "alerts": lambda: live_alerts.raise_price_alerts(rows, FilterIndex.build(tables.saved_filters), store, every),
+            "alerts": lambda: live_alerts.raise_price_alerts(
+                rows, FilterIndex.build(tables.saved_filters), store, every
+            ),
             "trending": lambda: live_figures.keep_trending_cities(rows, tables.assets, store, every),
         }
         jobs[job]().awaitTermination()
@@ -196,7 +198,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.archive, data, store)
     command(Commands.import_tables, data, store)
     command(Commands.import_legacy, data, store)
-    command(Commands.rebuild_history, store, backlog).add_argument("method", choices=["compact", "merge-late", "replay"])
+    rebuilding = command(Commands.rebuild_history, store, backlog)
+    rebuilding.add_argument("method", choices=["compact", "merge-late", "replay"])
     command(Commands.overview, store, release, choice, result)
     command(Commands.listings, store, release, choice, result)
     command(Commands.export, store, release, choice).add_argument("folder")

@@ -13,7 +13,9 @@ from lotledger.sources.store import Store, Table
 
 OUTBOX = Table(
     "outbox",
-    schema_of(KEY, "observed_at", "preco", "link", filter_id=LONG, previous_preco=DOUBLE, drop_brl=DOUBLE, alert_rank=INT),
+    schema_of(
+        KEY, "observed_at", "preco", "link", filter_id=LONG, previous_preco=DOUBLE, drop_brl=DOUBLE, alert_rank=INT
+    ),
 )
 
 
@@ -23,10 +25,8 @@ def price_drop_alerts(snapshot: DataFrame, history: DataFrame, saved_filters: Da
     drop = F.col("previous_preco") - F.col("preco")
     dropped = snapshot.join(earlier.select(KEY, F.col("preco").alias("previous_preco")), KEY).where(drop > 0)
     matches = FilterIndex.build(saved_filters).match(dropped, has_prices(snapshot))
-    alerts = matches.select(
-        "filter_id", KEY, "observed_at", "previous_preco", "preco", drop.alias("drop_brl"), (-drop).alias("rise"), "link"
-    )
-    return numbered(alerts, ["filter_id"], ["rise", KEY], "alert_rank").drop("rise")
+    alerts = matches.select("filter_id", KEY, "observed_at", "previous_preco", "preco", drop.alias("drop_brl"), "link")
+    return numbered(alerts.withColumn("rise", -drop), ["filter_id"], ["rise", KEY], "alert_rank").drop("rise")
 
 
 def queue_alerts(store: Store, snapshot: DataFrame, history: DataFrame, saved_filters: DataFrame) -> None:

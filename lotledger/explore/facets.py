@@ -26,7 +26,8 @@ def city_facet(snapshot: DataFrame, saved_filters: DataFrame) -> DataFrame:
     states = F.transform(F.array_distinct("ufs"), lambda uf: F.concat(F.lit("="), uf))
     scopes = F.when(F.size("ufs") > 0, states).otherwise(F.array(everywhere))
     chosen = saved_filters.select("filter_id", F.explode(scopes).alias("scope"))
-    counts = lookup_join(offered, chosen, ["scope"]).groupBy("filter_id", "cidade").agg(F.sum("listings").alias("listings"))
+    choices = lookup_join(offered, chosen, ["scope"])
+    counts = choices.groupBy("filter_id", "cidade").agg(F.sum("listings").alias("listings"))
     return numbered(counts, ["filter_id"], ["cidade"], "sort_position")
 
 
@@ -38,7 +39,9 @@ def slider_counts(snapshot: DataFrame) -> DataFrame:
     """
     whole_price = F.ceil(F.coalesce("preco", F.lit(0.0)))
     lowest_limit = whole_price + F.pmod(-whole_price, F.lit(PRICE_STEP))
-    passing = {str(floor): F.count_if(F.col("desconto") >= floor) if floor else F.count("*") for floor in DISCOUNT_FLOORS}
+    passing = {
+        str(floor): F.count_if(F.col("desconto") >= floor) if floor else F.count("*") for floor in DISCOUNT_FLOORS
+    }
     entering = (
         snapshot.where(F.col("preco").isNull() | (F.col("preco") >= 0))
         .groupBy(lowest_limit.alias("price_limit"))

@@ -32,7 +32,9 @@ class ListingFilter:
         tests = [F.col(name).isin(*allowed) for name, allowed in choices.items() if allowed]
         if test_price:
             price = F.col("preco")
-            in_range = price >= self.min_price if self.max_price is None else price.between(self.min_price, self.max_price)
+            in_range = price >= self.min_price
+            if self.max_price is not None:
+                in_range &= price <= self.max_price
             tests.append(in_range | price.isNull())
         if self.min_discount > 0:
             tests.append(F.col("desconto") >= self.min_discount)

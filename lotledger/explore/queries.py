@@ -109,7 +109,8 @@ def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_series(spark: SparkSession, data_dir: str, choice: ListingFilter = DEEP_DISCOUNTS) -> DataFrame:
     """The chart points of all listings under a filter, whatever their price."""
     tables = Tables(spark, data_dir)
-    return details.price_series(tables.latest(*FILTERED_COLUMNS).where(choice.condition(test_price=False)), tables.history)
+    listings = tables.latest(*FILTERED_COLUMNS).where(choice.condition(test_price=False))
+    return details.price_series(listings, tables.history)
 
 
 def bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +123,7 @@ def bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue a notice for each saved filter and listing that became cheaper, and read the outbox."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
-    alerts.queue_alerts(store, tables.latest(*FILTERED_COLUMNS, "link", "observed_at"), tables.history, tables.saved_filters)
+    snapshot = tables.latest(*FILTERED_COLUMNS, "link", "observed_at")
+    alerts.queue_alerts(store, snapshot, tables.history, tables.saved_filters)
     outbox = store.read(alerts.OUTBOX)
     return outbox.select("filter_id", KEY, "previous_preco", "preco", "drop_brl", "alert_rank", "link")

@@ -31,7 +31,8 @@ class FilterIndex:
     def build(cls, saved_filters: DataFrame) -> "FilterIndex":
         """Index the filters. One with an invalid search is left out, so it matches nothing."""
         filters = _with_checked_search(saved_filters)
-        anchors = F.coalesce(*(_anchors(name, column) for name, column in _LISTS.items()), F.array(F.lit(_UNRESTRICTED)))
+        by_list = (_anchors(name, column) for name, column in _LISTS.items())
+        anchors = F.coalesce(*by_list, F.array(F.lit(_UNRESTRICTED)))
         settings = F.struct("ufs", "modalidades", "preco_min", "preco_max", "desconto_min", "pattern")
         entries = filters.where("search_valid").select(
             F.explode(anchors).alias("_anchor"), "filter_id", settings.alias("_filter")

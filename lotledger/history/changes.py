@@ -30,11 +30,11 @@ def compare_snapshot(snapshot: DataFrame, history: DataFrame) -> DataFrame:
 def snapshot_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The assets that were `added`, `removed` or `edited` between two snapshots, with the fields that differ."""
     old, new = F.col("old"), F.col("new")
-    sides = [side.select(KEY, F.struct(*LISTING_COLUMNS).alias(name)) for side, name in ((earlier, "old"), (later, "new"))]
+    listing = F.struct(*LISTING_COLUMNS)
     edited = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in LISTING_COLUMNS))
     return (
-        sides[0]
-        .join(sides[1], KEY, "full")
+        earlier.select(KEY, listing.alias("old"))
+        .join(later.select(KEY, listing.alias("new")), KEY, "full")
         .where(~old.eqNullSafe(new))
         .select(
             KEY,

@@ -58,11 +58,11 @@ def _changed_rows(compared: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
 def _tracked_change(name: str) -> Column:
     old, new = F.col("before")[name], F.col(name)
-    kind = F.when(old.eqNullSafe(new), None).when(old.isNull(), "filled").when(new.isNull(), "cleared").otherwise("changed")
+    kind = F.when(old.isNull(), "filled").when(new.isNull(), "cleared").otherwise("changed")
     no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     values = (old, new, no_text, no_text) if name in NUMBERS else (no_number, no_number, old, new)
     return F.struct(
         F.lit(name).alias("field_name"),
-        kind.alias("change_kind"),
+        F.when(~old.eqNullSafe(new), kind).alias("change_kind"),
         *(value.alias(label) for label, value in zip(("old_number", "new_number", "old_text", "new_text"), values)),
     )

@@ -10,6 +10,8 @@ from lotledger.operators.skew import Groups, salted_join
 from lotledger.schema import ADDRESS, KEY
 from lotledger.sources.scratch import materialize
 
+_CITY = ("uf", "cidade")
+
 
 def property_marks() -> Column:
     """What ties an asset to a property, as up to two texts: its whole address and its link."""
@@ -20,27 +22,18 @@ def property_marks() -> Column:
 
 def near_duplicate_addresses(assets: DataFrame) -> DataFrame:
     """All pairs of assets in one city whose addresses have the same numbers and differ by one or two edits."""
-    city = ["uf", "cidade"]
-    folded = assets.dropna(subset=ADDRESS).select(KEY, *city, fold(F.col("endereco")).alias("text"))
+    folded = assets.dropna(subset=ADDRESS).select(KEY, *_CITY, fold(F.col("endereco")).alias("text"))
     residents = materialize(folded).where(F.col("text") != "")
-    numbers = F.trim(F.regexp_replace("text", "[^0-9]+", " "))
-    spellings = residents.select(*city, "text").distinct().withColumn("numbers", numbers)
-    pairs = misspelt_pairs(spellings, [*city, "numbers"], "text")
+    spellings = residents.groupBy(*_CITY, "text").agg(F.count("*").alias("assets"))
+    spellings = materialize(spellings.withColumn("numbers", F.trim(F.regexp_replace("text", "[^0-9]+", " "))))
+    pairs = _rarer_first(misspelt_pairs(spellings, [*_CITY, "numbers"], "text"), spellings)
 
     # Either spelling may have very many assets. Expanding the rarer one first leaves the other to a
     # join that is salted by asset.
-    address = [*city, "text"]
-    sizes = residents.groupBy(*address).agg(F.count("*").alias("assets"))
-    for end in ("a", "b"):
-        pairs = pairs.join(sizes.withColumnsRenamed({"text": f"text_{end}", "assets": f"assets_{end}"}), [*city, f"text_{end}"])
-    ends = F.sort_array(F.array(*(F.struct(F.col(f"assets_{end}").alias("assets"), F.col(f"text_{end}").alias("text")) for end in "ab")))
-    pairs = pairs.select(*city, ends[0]["text"].alias("text"), ends[1]["text"].alias("commoner"), "edit_distance")
-
-    addresses = Groups.measure(residents, address)
-    halves = addresses.join(residents, pairs).select(*city, F.col("commoner").alias("text"), F.col(KEY).alias("partner"), "edit_distance")
-    return addresses.join(residents, halves).select(
-        F.least(KEY, "partner").alias("imovel_a"), F.greatest(KEY, "partner").alias("imovel_b"), *city, "edit_distance"
-    )
+    addresses = Groups.measure(residents, [*_CITY, "text"])
+    halves = addresses.join(residents, pairs).drop("text").withColumnsRenamed({KEY: "partner", "commoner": "text"})
+    numbers = F.least(KEY, "partner").alias("imovel_a"), F.greatest(KEY, "partner").alias("imovel_b")
+    return addresses.join(residents, halves).select(*numbers, *_CITY, "edit_distance")
 
 
 def same_property_groups(assets: DataFrame) -> DataFrame:
@@ -54,11 +47,25 @@ def same_property_groups(assets: DataFrame) -> DataFrame:
     hubs = marks.groupBy("mark").agg(F.min("b").alias("a"), F.count("*").alias("assets")).where(F.col("assets") > 1)
     roots = connected_components(salted_join(marks, hubs, ["mark"])).withColumnRenamed("node", KEY)
 
-    labelled = assets.join(roots, KEY, "left")
-    members = materialize(labelled.select(KEY, F.coalesce("root", KEY).alias("group_imovel"), "first_seen", "last_seen"))
+    labelled = assets.join(roots, KEY, "left").withColumn("group_imovel", F.coalesce("root", KEY))
+    members = materialize(labelled.select(KEY, "group_imovel", "first_seen", "last_seen"))
     groups = members.groupBy("group_imovel").agg(
         F.count("*").alias("group_size"),
         F.min("first_seen").alias("group_first_seen"),
         F.max("last_seen").alias("group_last_seen"),
     )
     return salted_join(members.select(KEY, "group_imovel"), groups, ["group_imovel"]).select(KEY, *groups.columns)
+
+
+def _rarer_first(pairs: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each pair of spellings as `text`, the one with fewer assets, and `commoner`."""
+    for end in ("a", "b"):
+        sizes = spellings.select(*_CITY, F.col("text").alias(f"text_{end}"), F.col("assets").alias(f"assets_{end}"))
+        pairs = pairs.join(sizes, [*_CITY, f"text_{end}"])
+    a, b, a_is_rarer = F.col("text_a"), F.col("text_b"), F.col("assets_a") <= F.col("assets_b")
+    return pairs.select(
+        *_CITY,
+        F.when(a_is_rarer, a).otherwise(b).alias("text"),
+        F.when(a_is_rarer, b).otherwise(a).alias("commoner"),
+        "edit_distance",
+    )

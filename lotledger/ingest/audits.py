@@ -66,7 +66,10 @@ def header_drift(fetches: DataFrame) -> DataFrame:
     return (
         labels.withColumn("column_name", list_format.column_named(label))
         .groupBy("run_id", label, column)
-        .agg(F.sum("files").alias("file_count"), F.sum(F.when(shadowed, F.col("files")).otherwise(0)).alias("shadowed_files"))
+        .agg(
+            F.sum("files").alias("file_count"),
+            F.sum(F.when(shadowed, F.col("files")).otherwise(0)).alias("shadowed_files"),
+        )
     )
 
 
@@ -149,8 +152,10 @@ def redelivered_files(fetches: DataFrame) -> DataFrame:
             F.unhex(F.sha2("payload", 512)).alias("digest"),
         )
     )
-    originals = files.groupBy(*content).agg(F.min(F.struct("run_id", "file_id")).alias("original"), F.count("*").alias("n"))
-    copies = salted_join(files, originals.where(F.col("n") > 1), content)
+    originals = files.groupBy(*content).agg(
+        F.min(F.struct("run_id", "file_id")).alias("original"), F.count("*").alias("deliveries")
+    )
+    copies = salted_join(files, originals.where(F.col("deliveries") > 1), content)
     return copies.where(F.col("file_id") != F.col("original.file_id")).select(
         "file_id",
         "run_id",

@@ -59,11 +59,8 @@ def is_latin1(payload: Column) -> Column:
 def decode_windows(payload: Column) -> Column:
     """Decode as Windows-1252, or wholly as Latin-1 where that is impossible."""
     latin1 = F.decode(payload, "ISO-8859-1")
-    # `translate` is slow per character, so it sees only the rare ones that need it.
     pieces = F.regexp_extract_all(latin1, F.lit(r"(?s)[^\x80-\x9f]++|."), 0)
-    table = "".join(_REDEFINED), "".join(_REDEFINED.values())
-    windows = F.transform(pieces, lambda piece: F.when(F.octet_length(piece) == 2, F.translate(piece, *table)).otherwise(piece))
-    return F.when(is_latin1(payload), latin1).otherwise(F.array_join(windows, ""))
+    return F.when(is_latin1(payload), latin1).otherwise(F.array_join(F.transform(pieces, _redefine), ""))
 
 
 def is_utf8(payload: Column) -> Column:
@@ -125,3 +122,9 @@ def unquote(field: Column) -> Column:
 def field_value(field: Column) -> Column:
     """The text of a record's field; null for a null token, quoted or not."""
     return F.when(~field.rlike(_NULL_FIELD), unquote(field))
+
+
+def _redefine(piece: Column) -> Column:
+    """`translate` is slow per character, so it gets only the pieces that can be a redefined character."""
+    translated = F.translate(piece, "".join(_REDEFINED), "".join(_REDEFINED.values()))
+    return F.when(F.octet_length(piece) == 2, translated).otherwise(piece)

@@ -66,7 +66,8 @@ def snapshot_best_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_utf8_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of files that were sent as UTF-8, read in that encoding."""
     listings = audits.recover_utf8(Tables(spark, data_dir).fetches)
-    return listings.select("file_id", "record_no", KEY, "cidade", "bairro", "endereco", "preco", "modalidade", "descricao")
+    shown = ("cidade", "bairro", "endereco", "preco", "modalidade", "descricao")
+    return listings.select("file_id", "record_no", KEY, *shown)
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:

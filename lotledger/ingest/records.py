@@ -93,7 +93,8 @@ def read_records(fetches: DataFrame, encoding: str = "cp1252") -> DataFrame:
 
     texts = {name: F.col("raw")[name] for name in LISTING_COLUMNS}
     texts["uf"] = F.when(F.col("backfilled"), F.col("source_uf")).otherwise(texts["uf"])
-    return records.withColumns({name: (parse_number if name in NUMBERS else strip)(text) for name, text in texts.items()})
+    typed = {name: parse_number(text) if name in NUMBERS else strip(text) for name, text in texts.items()}
+    return records.withColumns(typed)
 
 
 def is_keyed() -> Column:

@@ -55,9 +55,11 @@ def daily_inventory(assets: DataFrame) -> DataFrame:
         .agg(F.count_if("is_addition").alias("added"), F.count_if(~F.col("is_addition")).alias("removed"))
     )
     first, last = (F.lit(day).cast("date") for day in assets.agg(F.min("first_seen"), F.max("last_seen")).first())
-    offsets = assets.select("uf").distinct().withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff(last, first))))
+    offset = F.explode(F.sequence(F.lit(0), F.datediff(last, first)))
+    offsets = assets.select("uf").distinct().withColumn("offset", offset)
     calendar = offsets.select("uf", F.date_add(first, "offset").alias("calendar_day"))
 
+    # A state has one row per calendar day here, however many assets it has.
     days = Window.partitionBy("uf").orderBy("calendar_day")
     return (
         calendar.unionByName(movements, allowMissingColumns=True)
@@ -82,6 +84,7 @@ def survival_curves(assets: DataFrame) -> DataFrame:
         .groupBy("uf", F.datediff("last_seen", "first_seen").alias("days_listed"))
         .agg(F.count_if("has_left").alias("delisted"), F.count_if(~F.col("has_left")).alias("still_listed"))
     )
+    # A state has at most one row per day of duration here.
     state = Window.partitionBy("uf")
     at_risk = F.sum(F.col("delisted") + F.col("still_listed")).over(state.orderBy(F.desc("days_listed")))
     survival = F.product(1 - F.col("delisted") / F.col("at_risk")).over(state.orderBy("days_listed"))
@@ -99,7 +102,8 @@ def month_end_market(history: DataFrame, assets: DataFrame) -> DataFrame:
         .where(F.col("month_end") <= F.col("last_seen"))
         .select(KEY, "uf", end_of_day(F.col("month_end")).alias("closing_time"))
     )
-    offers = asof_join(listed, history.select(KEY, "observed_at", "preco", "desconto"), [KEY], "closing_time", "observed_at")
+    versions = history.select(KEY, "observed_at", "preco", "desconto")
+    offers = asof_join(listed, versions, [KEY], "closing_time", "observed_at")
     figures = summarize(
         offers.select(F.col("closing_time").cast("date").alias("month_end"), "uf", "current.preco", "current.desconto"),
         ["month_end", "uf"],

@@ -50,7 +50,8 @@ def inventory_flow(snapshots: DataFrame) -> DataFrame:
     """Per snapshot and state, the assets that stayed, returned, entered and departed."""
     rows = snapshots.select(KEY, "observed_at", "uf")
     assets = asset_groups(rows)
-    sighted = along_timeline(assets.distinct(rows), assets, before=previous("observed_at"), after=following("observed_at"))
+    neighbours = {"before": previous("observed_at"), "after": following("observed_at")}
+    sighted = along_timeline(assets.distinct(rows), assets, **neighbours)
     arrival = (
         F.when(F.col("before").isNull(), "entered")
         .when(F.col("before.observed_at") == F.col("previous_at"), "stayed")
@@ -79,7 +80,9 @@ def source_outages(snapshots: DataFrame, states: DataFrame) -> DataFrame:
     appearances = counts.join(states.select("uf"), "uf").join(calendar, "observed_at")
 
     # Two appearances without listings, just outside the calendar, close the gaps at either end.
-    span = calendar.agg(F.struct(F.min("observed_at").alias("first"), F.max("observed_at").alias("last"), F.count("*").alias("runs")))
+    span = calendar.agg(
+        F.struct(F.min("observed_at").alias("first"), F.max("observed_at").alias("last"), F.count("*").alias("runs"))
+    )
     edges = states.select("uf", span.scalar().alias("span"))
     opening = edges.select("uf", F.lit(0).alias("run_no"), F.col("span.first").alias("next_at"))
     closing = edges.select("uf", (F.col("span.runs") + 1).alias("run_no"), F.col("span.last").alias("previous_at"))
@@ -104,7 +107,8 @@ def source_volume_trend(snapshots: DataFrame, days: int = 7, tolerance: float =
     volumes = materialize(_state_volumes(snapshots)).withColumn("day", F.unix_date(F.col("observed_at").cast("date")))
     daily = volumes.groupBy("uf", "day").agg(F.sum("listings").alias("total"), F.count("*").alias("runs"))
     recent = Window.partitionBy("uf").orderBy("day").rangeBetween(-days, -1)
-    levels = daily.select("uf", "day", (F.sum("total").over(recent) / F.sum("runs").over(recent)).alias("usual_listings"))
+    usual = F.sum("total").over(recent) / F.sum("runs").over(recent)
+    levels = daily.select("uf", "day", usual.alias("usual_listings"))
     ratio = F.col("listings") / F.col("usual_listings")
     finding = F.when(ratio < 1 - tolerance, "shrunk").when(ratio > 1 + tolerance, "swollen")
     compared = lookup_join(volumes, levels, ["uf", "day"], null_safe=True)

@@ -38,8 +38,9 @@ def repeat_price_index(history: DataFrame, assets: DataFrame) -> DataFrame:
         free = np.flatnonzero(connected)[1:]
 
         normal_matrix = np.diag(counts.sum(axis=0)) - counts
+        net_changes = changes.sum(axis=0) - changes.sum(axis=1)
         levels = np.where(connected, 0.0, np.nan)
-        levels[free] = np.linalg.solve(normal_matrix[np.ix_(free, free)], (changes.sum(axis=0) - changes.sum(axis=1))[free])
+        levels[free] = np.linalg.solve(normal_matrix[np.ix_(free, free)], net_changes[free])
         return pd.DataFrame(
             {
                 "uf": state["uf"].iloc[0],

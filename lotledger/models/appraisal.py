@@ -21,7 +21,8 @@ MIN_EXAMPLES = 10
 _PRIOR_EXAMPLES = 1.0
 # Larger residuals of the logarithm are mostly misread separators, and are cut off.
 _MAX_RESIDUAL = 1.5
-_MAX_LOG_AREA = 20.0
+_TYPICAL_AREA_M2 = 70.0
+_MAX_LOG_AREA = 10.0
 _MAX_LOG_VALUE = 700.0
 
 
@@ -37,7 +38,7 @@ def estimate_appraisals(snapshot: DataFrame) -> Scored:
     if len(fold_sizes) < 2 or sum(fold_sizes.values()) < MIN_EXAMPLES:
         estimated = listings.withColumn("estimated_value", F.lit(None).cast("double"))
     else:
-        listings = materialize(_with_building_values(listings))
+        listings = materialize(_with_building_values(listings, penalty=0.2 / sum(fold_sizes.values())))
         log_value = F.col("building_values")[F.col("fold")] + F.col("premium")
         estimated = listings.join(_place_premiums(listings), KEY).withColumn(
             "estimated_value", F.exp(clamp(log_value, -_MAX_LOG_VALUE, _MAX_LOG_VALUE))
@@ -48,7 +49,7 @@ def estimate_appraisals(snapshot: DataFrame) -> Scored:
 
 def _described(snapshot: DataFrame) -> DataFrame:
     text = F.col("descricao")
-    log_area = clamp(F.log(area_m2(text)), 0.0, _MAX_LOG_AREA)
+    log_area = clamp(F.log(area_m2(text) / _TYPICAL_AREA_M2), -_MAX_LOG_AREA, _MAX_LOG_AREA)
     names = [F.col("uf"), F.col("cidade"), F.col("bairro"), F.regexp_extract("endereco", r"\A[^,;]*", 0)]
     described = snapshot.select(
         KEY,
@@ -57,20 +58,19 @@ def _described(snapshot: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64(KEY), F.lit(FOLDS)).cast("int").alias("fold"),
         F.coalesce(log_area, F.lit(0.0)).alias("log_area"),
         *categories({"kind": F.concat_ws("/", property_kind(text), log_area.isNull()), "bedrooms": bedrooms(text)}),
-        log_area.isNull().alias("lacks_area"),
         F.array(*(F.coalesce(fold(name), F.lit("")) for name in names)).alias("path"),
     )
     places = F.array(*(F.xxhash64(F.slice("path", 1, depth + 1)) for depth in range(len(names))))
     return described.withColumn("places", places).drop("path")
 
 
-def _with_building_values(listings: DataFrame) -> DataFrame:
-    """Add an array with the regression's estimate under each fold's model."""
-    hasher = FeatureHasher(inputCols=["log_area", "lacks_area", "kind", "bedrooms"], outputCol="features", numFeatures=256)
+def _with_building_values(listings: DataFrame, penalty: float) -> DataFrame:
+    """Add an array with the ridge regression's estimate under each fold's model."""
+    hasher = FeatureHasher(inputCols=["log_area", "kind", "bedrooms"], outputCol="features", numFeatures=256)
     rows = hasher.transform(listings)
     examples = rows.dropna(subset="label")
     for held_out in range(FOLDS):
-        learner = LinearRegression(solver="normal", regParam=1e-4, predictionCol=f"value_{held_out}")
+        learner = LinearRegression(regParam=penalty, standardization=False, predictionCol=f"value_{held_out}")
         rows = learner.fit(examples.where(F.col("fold") != held_out)).transform(rows)
     values = F.array(*(f"value_{held_out}" for held_out in range(FOLDS)))
     return rows.select(KEY, "valor_avaliacao", "label", "fold", "places", values.alias("building_values"))

@@ -44,7 +44,7 @@ def predict_delistings(assets: DataFrame, history: DataFrame) -> Scored:
     described = asof_join(listed, offers, [KEY], "known_until", "observed_at")
     examples = materialize(described.select(KEY, cutoff, "period", delisted.alias("delisted"), *categories(features)))
 
-    is_last = F.col("period") == 1
-    scored = predict_chance(examples.where(~is_last), examples.where(is_last), list(features), "delisted", "delisting_chance")
+    earlier, last = examples.where(F.col("period") > 1), examples.where(F.col("period") == 1)
+    scored = predict_chance(earlier, last, list(features), "delisted", "delisting_chance")
     predictions = materialize(scored.select(KEY, cutoff, "delisted", "delisting_chance"))
     return Scored(predictions, chance_quality(predictions, "delisted", "delisting_chance"))

@@ -35,7 +35,8 @@ def predict_price_drops(history: DataFrame) -> Scored:
         "discount_band": band(F.col("desconto"), 10, -1, 7),
         "wait_band": band(F.datediff("observed_date", "before.observed_date"), 20, 0, 4),
     }
-    is_cut = (F.col("after.preco") < F.col("preco")) & (F.datediff("after.observed_date", "observed_date") <= HORIZON_DAYS)
+    wait = F.datediff("after.observed_date", "observed_date")
+    is_cut = (F.col("after.preco") < F.col("preco")) & (wait <= HORIZON_DAYS)
     last_day = history.agg(F.max("observed_date")).scalar()
     offers = materialize(
         rows.where(F.col("preco") > 0).select(

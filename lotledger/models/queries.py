@@ -22,7 +22,8 @@ def price_drop_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def delisting_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each listed asset leaves the list within 60 days."""
     tables = Tables(spark, data_dir)
-    return delisting.predict_delistings(tables.assets, tables.history).publish(Store.scratch(spark), "delisting_chances")
+    scored = delisting.predict_delistings(tables.assets, tables.history)
+    return scored.publish(Store.scratch(spark), "delisting_chances")
 
 
 def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:

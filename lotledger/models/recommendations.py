@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.descriptions import area_m2, bedrooms, property_kind
-from lotledger.functions.numbers import clamp
+from lotledger.functions.numbers import clamp, positive
 from lotledger.functions.text import all_filled, fold
 from lotledger.history.changes import last_known_state
 from lotledger.operators.neighbours import AXES, nearest
@@ -38,13 +38,14 @@ def similar_listings(
     """
     listings = materialize(_profiles(snapshot))
     wanted = materialize(_profiles(_picked_assets(picks, snapshot, assets, history)))
-    typical = listings.agg(*(F.coalesce(F.round(F.avg(axis), 2), F.lit(0.0)).alias(axis) for axis in AXES)).first().asDict()
+    means = (F.coalesce(F.round(F.avg(axis), 2), F.lit(0.0)).alias(axis) for axis in AXES)
+    typical = listings.agg(*means).first().asDict()
 
-    found = nearest(_in_scopes(wanted.fillna(typical)), _in_scopes(listings.fillna(typical)).select(KEY, "preco", "site"), KEY, count, _EXTENT)
+    probes, targets = (_in_scopes(profiles.fillna(typical)) for profiles in (wanted, listings))
+    found = nearest(probes, targets.select(KEY, "preco", "site"), KEY, count, _EXTENT)
+    suggestion = F.col("neighbour")[KEY].alias("suggested_imovel"), F.col("neighbour.preco").alias("suggested_preco")
     match = F.struct((F.col("distance") + F.col("charge")).alias("dissimilarity"), "shared")
-    candidates = found.groupBy(
-        KEY, "preco", F.col("neighbour")[KEY].alias("suggested_imovel"), F.col("neighbour.preco").alias("suggested_preco")
-    ).agg(F.min(match).alias("match"))
+    candidates = found.groupBy(KEY, "preco", *suggestion).agg(F.min(match).alias("match"))
     return top_per_key(candidates, [KEY], ["match.dissimilarity", "suggested_imovel"], count, "suggestion_rank").select(
         KEY,
         "suggestion_rank",
@@ -66,7 +67,7 @@ def _picked_assets(picks: DataFrame, snapshot: DataFrame, assets: DataFrame, his
         .join(snapshot.select(KEY, "preco", described.alias("listed")), KEY, "left")
         .join(assets.select(KEY, described.alias("stored")), KEY, "left")
         .join(last_prices, KEY, "left")
-        .select(KEY, F.coalesce(F.when(F.col("preco") > 0, F.col("preco")), "last_preco").alias("preco"), F.coalesce("listed", "stored").alias("known"))
+        .withColumns({"preco": F.coalesce(positive("preco"), "last_preco"), "known": F.coalesce("listed", "stored")})
         .dropna(subset="known")
         .select(KEY, "preco", "known.*")
     )
@@ -92,4 +93,5 @@ def _in_scopes(profiles: DataFrame) -> DataFrame:
         return F.struct(group.alias("group"), F.lit(name).alias("shared"), F.lit(charge).alias("charge"))
 
     scoped = profiles.select("*", F.inline(F.array(*(scope(name, *terms) for name, terms in SCOPES.items()))))
-    return scoped.dropna(subset="group").select(KEY, "preco", "shared", "charge", F.struct("group", *AXES).alias("site"))
+    site = F.struct("group", *AXES)
+    return scoped.dropna(subset="group").select(KEY, "preco", "shared", "charge", site.alias("site"))

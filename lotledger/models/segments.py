@@ -34,7 +34,8 @@ def segment_listings(snapshot: DataFrame, segments: int = 8, seed: int = 1) -> D
 
 def _standardized(points: DataFrame) -> DataFrame:
     """Every axis at mean 0 and standard deviation 1; a constant axis becomes 0."""
-    moments = points.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in _AXES)).first()
+    summaries = (F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in _AXES)
+    moments = points.agg(*summaries).first()
     scaled = {
         axis: (F.col(axis) - mean) / deviation if varies and deviation else F.lit(0.0)
         for axis, (mean, deviation, varies) in zip(_AXES, moments)

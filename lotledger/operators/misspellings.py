@@ -22,7 +22,7 @@ def misspelt_pairs(texts: DataFrame, keys: Sequence[str], column: str) -> DataFr
     """
     text, length = F.col("text"), F.col("length")
     bucket = [*keys, "length"]
-    members = materialize(texts.select(*keys, F.col(column).alias("text"))).withColumn(
+    members = texts.select(*keys, F.col(column).alias("text")).withColumn(
         "length", F.explode(F.sequence(F.length(text), F.length(text) + MAX_EDITS))
     )
     is_longest = F.length(text) == length

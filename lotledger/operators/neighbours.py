@@ -49,7 +49,9 @@ def nearest(
 
     details = F.struct(identifier, *(name for name in targets.columns if name not in (identifier, "site")))
     found = _targets_in_circles(circles, eligible, extent).select(
-        F.col("centre").alias("site"), distance(F.col("centre"), F.col("site")).alias("distance"), details.alias("neighbour")
+        F.col("centre").alias("site"),
+        distance(F.col("centre"), F.col("site")).alias("distance"),
+        details.alias("neighbour"),
     )
     closest = top_per_key(
         found.where(F.col("distance") <= reach), ["site"], ["distance", f"neighbour.{identifier}"], wanted, "_rank"
@@ -69,7 +71,8 @@ def _search_radii(sites: DataFrame, targets: DataFrame, wanted: int, extent: flo
     Any set of targets gives a radius that is large enough; the curve only makes it a tight one. So it
     does not matter where partitions and batches end.
     """
-    points = sites.withColumn("is_probe", F.lit(True)).unionByName(targets.select("site", F.lit(False).alias("is_probe")))
+    probes = sites.withColumn("is_probe", F.lit(True))
+    points = probes.unionByName(targets.select("site", F.lit(False).alias("is_probe")))
     points = points.withColumn("curve", _z_order(F.col("site"), extent))
     along_curve = points.repartitionByRange("curve").sortWithinPartitions("curve").drop("curve")
 
@@ -92,7 +95,8 @@ def _search_radii(sites: DataFrame, targets: DataFrame, wanted: int, extent: flo
 
     result = sites.select(F.col("site").alias("centre"), F.lit(0.0).alias("radius")).schema.toNullable()
     rounding_slack = extent * 1e-12
-    return along_curve.mapInArrow(bound_radii, result).withColumn("radius", F.least("radius", F.lit(reach)) + rounding_slack)
+    radius = F.least("radius", F.lit(reach)) + rounding_slack
+    return along_curve.mapInArrow(bound_radii, result).withColumn("radius", radius)
 
 
 def _z_order(site: Column, extent: float) -> Column:
@@ -116,7 +120,8 @@ def _targets_in_circles(circles: DataFrame, targets: DataFrame, extent: float) -
     visits = circles.withColumns({"group": centre["group"], "side": side})
     grids = visits.select("group", "side").distinct()
     for axis in AXES:
-        visits = visits.withColumn(axis, F.explode(F.sequence(cell(centre[axis] - radius), cell(centre[axis] + radius))))
+        touched = F.sequence(cell(centre[axis] - radius), cell(centre[axis] + radius))
+        visits = visits.withColumn(axis, F.explode(touched))
     filed = lookup_join(targets.withColumn("group", site["group"]), grids, ["group"])
     filed = filed.withColumns({axis: cell(site[axis]) for axis in AXES})
 

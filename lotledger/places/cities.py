@@ -14,6 +14,8 @@ def city_name_variants(assets: DataFrame) -> DataFrame:
     spellings = materialize(counts.withColumn("folded_name", fold(F.col("cidade")))).where(F.col("folded_name") != "")
     city = ["uf", "folded_name"]
     cities = spellings.groupBy(*city).agg(
-        F.min_by("cidade", F.struct(-F.col("assets"), "cidade")).alias("usual_name"), F.sum("assets").alias("city_assets")
+        F.min_by("cidade", F.struct(-F.col("assets"), "cidade")).alias("usual_name"),
+        F.sum("assets").alias("city_assets"),
     )
-    return salted_join(spellings, cities, city).select("uf", "cidade", "folded_name", "usual_name", "assets", "city_assets")
+    named = salted_join(spellings, cities, city)
+    return named.select("uf", "cidade", "folded_name", "usual_name", "assets", "city_assets")

@@ -75,7 +75,7 @@ def ingest(
     parsed = parse_runs(fetches, runs, states, run_ids)
     with store.step() as step:
         parsed.record(step)
-    archive_if_any(store, parsed.snapshots)
+    archive_if_any(store, parsed.snapshots, redo=True)
     return parsed
 
 
@@ -90,10 +90,10 @@ def import_legacy(legacy: DataFrame, store: Store) -> DataFrame:
     return typed
 
 
-def archive_if_any(store: Store, snapshots: DataFrame) -> bool:
+def archive_if_any(store: Store, snapshots: DataFrame, redo: bool = False) -> bool:
     """Archive snapshots, or log that they have no rows and keep what is there."""
     try:
-        archive_of(store).store(snapshots)
+        archive_of(store).store(snapshots, redo)
     except NoSnapshotError as refusal:
         log.warning("%s", refusal)
         return False

@@ -45,17 +45,17 @@ def refresh(fetches: DataFrame, runs: DataFrame, states: DataFrame, store: Store
     if pending:
         parsed = parse_runs(fetches, runs, states, [run.run_id for run in pending])
         for run in pending:
-            with store.step(_label(run.run_id)) as step:
+            # If more files have landed since a stop, the label differs and the run starts afresh.
+            with store.step(f"run-{run.run_id}-{run.files}-files") as step:
                 _apply_run(step, run, parsed.of_run(run.run_id))
     return store.read(RUN_LOG)
 
 
 def pending_runs(fetches: DataFrame, runs: DataFrame, store: Store) -> list[Row]:
-    """The `run_id` and `observed_at`, as text, of the unfinished runs that have fetches, in order."""
-    fetched = stamp_runs(runs).join(fetches.select("run_id").distinct(), "run_id").orderBy("started_utc", "run_id")
-    published = store.pinned()
-    candidates = fetched.select("run_id", F.col("observed_at").cast("string")).collect()
-    return [run for run in candidates if not published.has_published(_label(run.run_id))]
+    """The fetched runs that the run log lacks, in order: `run_id`, `observed_at` as text, and `files`."""
+    fetched = stamp_runs(runs).join(fetches.groupBy("run_id").agg(F.count("*").alias("files")), "run_id")
+    pending = fetched.join(store.read(RUN_LOG), "run_id", "left_anti").orderBy("started_utc", "run_id")
+    return pending.select("run_id", F.col("observed_at").cast("string"), "files").collect()
 
 
 def current_release(store: Store) -> Release:
@@ -68,14 +68,10 @@ def current_release(store: Store) -> Release:
     return Release(archive_of(store).as_of(tracked_until), store.read(HISTORY), store.read(ASSETS))
 
 
-def _label(run_id: int) -> str:
-    return f"run-{run_id}"
-
-
 def _apply_run(step: Step, run: Row, parsed: ParsedRuns) -> None:
     parsed.record(step)
     snapshot = parsed.snapshots
-    if archive_if_any(step.store, snapshot):
+    if archive_if_any(step.store, snapshot, redo=True):
         status, report = "published", append_changes(step, snapshot)
         merge_assets(step, snapshot)
     else:

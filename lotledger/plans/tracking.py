@@ -77,8 +77,9 @@ def track(store: Store, snapshots: DataFrame, label: str | None = None) -> DataF
 
 def snapshot_label(snapshot: DataFrame) -> str:
     """The label under which a stopped run for this snapshot is taken up again."""
-    observed_at = snapshot.agg(F.max("observed_at").cast("string")).first()[0]
-    return "snapshot-" + re.sub(r"\D", "", observed_at or "")
+    observed_at, rows = snapshot.agg(F.max("observed_at").cast("string"), F.count("*")).first()
+    digits = re.sub(r"\D", "", observed_at or "")
+    return f"snapshot-{digits}-{rows}-rows"
 
 
 def track_latest(archive: SnapshotArchive, store: Store) -> DataFrame:

@@ -1,9 +1,9 @@
 """The daily snapshot archive."""
 
+import operator
 import re
-import uuid
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ class NoSnapshotError(ValueError):
 
 @dataclass(frozen=True)
 class SnapshotArchive:
-    """One snapshot per day, in `observed_date=<day>/run=<time>_<attempt>/`.
+    """One snapshot per day, in `observed_date=<day>/run=<time observed>_<time written>/`.
 
     A rerun replaces its day by adding a newer run folder, and readers take only the newest complete
     folder of each day. A failed write therefore never damages a stored day, and a query that is
@@ -28,8 +28,11 @@ class SnapshotArchive:
     spark: SparkSession
     root: str
 
-    def store(self, snapshots: DataFrame) -> list[date]:
-        """Store each day's newest snapshot unless one as new is there. Returns the days written."""
+    def store(self, snapshots: DataFrame, redo: bool = False) -> list[date]:
+        """Store each day's newest snapshot unless one as new is there. Returns the days written.
+
+        With `redo`, a snapshot also replaces the stored one of the very same run.
+        """
         rows = snapshots.select(*SNAPSHOT_COLUMNS)
         digits = F.rpad(F.regexp_replace(F.col("observed_at").cast("string"), r"\D", ""), 20, "0")
         newest = rows.groupBy("observed_date").agg(F.max("observed_at").alias("observed_at"))
@@ -38,11 +41,12 @@ class SnapshotArchive:
             raise NoSnapshotError(f"The snapshot has no rows; {self.root} stays as it is.")
 
         stored = {day: _time_digits(folder) for day, folder in self._current().items()}
-        due = {day: time for day, time in offered.items() if time > stored.get(day, "")}
+        replaces = operator.ge if redo else operator.gt
+        due = {day: time for day, time in offered.items() if replaces(time, stored.get(day, ""))}
         if not due:
             return []
 
-        attempt = f"_{uuid.uuid4().hex[:12]}"
+        attempt = f"_{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}"
         rows = rows.where(F.col("observed_date").isin(*due) & digits.isin(*due.values())).distinct()
         if len(due) > 1:
             rows = rows.repartitionByRange("observed_date", KEY)

@@ -16,11 +16,15 @@ from lotledger.streaming.sink import start_steps
 LAST_PRICES = Table("last_prices", schema_of(KEY, "observed_at", "preco"), keys=(KEY,))
 LIVE_OUTBOX = Table(
     "live_outbox",
-    schema_of(filter_id=LONG, numero_imovel=TEXT, observed_at=TIME, previous_preco=DOUBLE, preco=DOUBLE, drop_brl=DOUBLE),
+    schema_of(
+        filter_id=LONG, numero_imovel=TEXT, observed_at=TIME, previous_preco=DOUBLE, preco=DOUBLE, drop_brl=DOUBLE
+    ),
 )
 
 
-def raise_price_alerts(snapshots: DataFrame, filters: FilterIndex, store: Store, every: str | None = None) -> StreamingQuery:
+def raise_price_alerts(
+    snapshots: DataFrame, filters: FilterIndex, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Queue a notice for each filter and sighting that is cheaper than the one before. Snapshots come oldest first."""
 
     def apply(step: Step, rows: DataFrame) -> None:
@@ -30,12 +34,15 @@ def raise_price_alerts(snapshots: DataFrame, filters: FilterIndex, store: Store,
             F.col("known").isNull() | (F.col("observed_at") > F.col("known.observed_at"))
         )
         compared = along_timeline(unseen, assets, before=previous("observed_at", "preco"))
-        sightings = materialize(compared.select(*rows.columns, F.coalesce("before", "known")["preco"].alias("previous_preco")))
+        earlier_price = F.coalesce("before", "known")["preco"]
+        sightings = materialize(compared.select(*rows.columns, earlier_price.alias("previous_preco")))
 
         drop = F.col("previous_preco") - F.col("preco")
         drops = sightings.where((F.col("preco") > 0) & (drop > 0)).withColumn("drop_brl", drop)
         step.append(LIVE_OUTBOX, filters.match(drops))
-        newest = sightings.groupBy(KEY).agg(F.max("observed_at").alias("observed_at"), F.max_by("preco", "observed_at").alias("preco"))
+        newest = sightings.groupBy(KEY).agg(
+            F.max("observed_at").alias("observed_at"), F.max_by("preco", "observed_at").alias("preco")
+        )
         step.upsert(LAST_PRICES, newest)
 
     return start_steps(snapshots.select(KEY, "observed_at", *FILTERED_COLUMNS), store, "alerts", apply, every)

@@ -65,7 +65,9 @@ def daily_kpis(store: Store) -> DataFrame:
     )
 
 
-def keep_trending_cities(lookups: DataFrame, assets: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def keep_trending_cities(
+    lookups: DataFrame, assets: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Count the lookups per city in seven-day periods that start at every midnight."""
     cities = assets.select(KEY, "uf", "cidade").dropna()
     combine = {"lookups": F.sum, "last_picked_at": F.max}

@@ -34,7 +34,8 @@ def stream_asset_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's de-duplicated listings after its files have landed in any order."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
-    replay(in_any_order(tables.fetches), lambda stream: tracking.ingest_files(stream, tables.runs, tables.states, store))
+    fetches = in_any_order(tables.fetches)
+    replay(fetches, lambda stream: tracking.ingest_files(stream, tables.runs, tables.states, store))
     listings = store.read(tracking.RUN_LISTINGS)
     return listings.select("run_id", KEY, "file_id", "source_uf", "cidade", *TRACKED, "observed_at")
 
@@ -57,7 +58,8 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_listing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's periods on the list, closed by four days of silence."""
     store = Store.scratch(spark)
-    replay(in_any_order(Tables(spark, data_dir).snapshots), lambda stream: sessions.keep_listing_sessions(stream, store))
+    snapshots = in_any_order(Tables(spark, data_dir).snapshots)
+    replay(snapshots, lambda stream: sessions.keep_listing_sessions(stream, store))
     return sessions.listing_sessions(store)
 
 

@@ -36,7 +36,8 @@ def keep_listing_sessions(snapshots: DataFrame, store: Store, every: str | None
         )
         stored = step.store.read(ASSET_PERIODS).join(fresh.select(KEY).distinct(), KEY).select(KEY, F.inline("periods"))
         periods = _merge_pieces(days.drop("observed_date").unionByName(stored))
-        step.upsert(ASSET_PERIODS, periods.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct(*_PERIOD.names))).alias("periods")))
+        in_order = F.sort_array(F.collect_list(F.struct(*_PERIOD.names)))
+        step.upsert(ASSET_PERIODS, periods.groupBy(KEY).agg(in_order.alias("periods")))
 
     return start_steps(snapshots.select(KEY, *OBSERVED, "preco"), store, "sessions", apply, every)
 

@@ -55,6 +55,7 @@ def first_deliveries(step: Step, ledger: Table, rows: DataFrame, day: str) -> Da
 
 def accumulate(step: Step, table: Table, partials: DataFrame, combine: Mapping[str, Callable[[str], Column]]) -> None:
     """Fold a batch's partial aggregates, one row per key, into the stored rows with those keys."""
+    partials = materialize(partials)
     stored = join_on(step.store.read(table), partials.select(*table.keys), table.keys, "left_semi", null_safe=True)
-    totals = stored.unionByName(partials).groupBy(*table.keys).agg(*(fold(name).alias(name) for name, fold in combine.items()))
-    step.upsert(table, totals)
+    totals = (fold(name).alias(name) for name, fold in combine.items())
+    step.upsert(table, stored.unionByName(partials).groupBy(*table.keys).agg(*totals))

@@ -49,7 +49,9 @@ def upsert_assets(snapshots: DataFrame, store: Store, every: str | None = None)
     return start_steps(sighted_assets(snapshots), store, name, apply, every, output_mode="update")
 
 
-def ingest_files(fetches: DataFrame, runs: DataFrame, states: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    fetches: DataFrame, runs: DataFrame, states: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Parse list files as they land, in any order, into the table `run_listings`.
 
     A record is written only if no stored record of its run and asset comes earlier in reading order.
@@ -60,7 +62,7 @@ def ingest_files(fetches: DataFrame, runs: DataFrame, states: DataFrame, store:
         run_ids = [row.run_id for row in arrived.select("run_id").distinct().collect()]
         place = F.struct(*READING_ORDER)
         stored = step.store.read(RUN_LISTINGS).where(F.col("run_id").isin(run_ids))
-        contested = arrived.join(stored.select(*RUN_LISTINGS.keys, place.alias("kept")), list(RUN_LISTINGS.keys), "left")
+        contested = arrived.join(stored.select("run_id", KEY, place.alias("kept")), ["run_id", KEY], "left")
         step.upsert(RUN_LISTINGS, contested.where(F.col("kept").isNull() | (place < F.col("kept"))))
 
     return start_steps(fetches, store, "files", apply, every)

@@ -40,9 +40,9 @@ LABELS = [
     "Modalidade", "Link", "Link do imóvel", "Outro", "Outro", "", " ",
 ]
 FIELDS = [
-    "1", "2", "01", " 3 ", "4\t", '"5"', "SP", " RJ\xa0", "R$ 1.200,50", "1.234", "1,234.56", "1.234.567", ",5", "10-20",
-    "40%", "-", "-3,", "Casa – “boa”", "", "", " ", "NA", " NA", '"N/A"', '""', '"a;b"', '"linha 1\r\n\r\nlinha 2"',
-    '"diz ""oi"""', 'meio " solto', ' "depois', "a\rb", "\x1c", "…",
+    "1", "2", "01", " 3 ", "4\t", '"5"', "SP", " RJ\xa0", "R$ 1.200,50", "1.234", "1,234.56", "1.234.567", ",5",
+    "10-20", "40%", "-", "-3,", "Casa – “boa”", "", "", " ", "NA", " NA", '"N/A"', '""', '"a;b"',
+    '"linha 1\r\n\r\nlinha 2"', '"diz ""oi"""', 'meio " solto', ' "depois', "a\rb", "\x1c", "…",
 ]
 BROKEN_FIELDS = ['"fechou" e mais', '"a"\r', '"nunca fecha', '"a""']
 
@@ -118,7 +118,8 @@ def _history(rng, numbers, times):
 def _assets(rng, numbers, end):
     rows = []
     for number in numbers:
-        last_seen = rng.choice([end, end + timedelta(days=2), date(2024, 1, 31), end - timedelta(days=rng.randrange(300))])
+        some_day = end - timedelta(days=rng.randrange(300))
+        last_seen = rng.choice([end, end + timedelta(days=2), date(2024, 1, 31), some_day])
         first_seen = last_seen - timedelta(days=rng.choice([-3, 0, 1, 30, 30, 61, 200]))
         rows.append({"numero_imovel": number, "first_seen": first_seen, "last_seen": last_seen, **_pick(rng, TEXTS)})
     return rows
@@ -206,9 +207,10 @@ def _list_file(rng):
     labels += rng.choice([["UF"], [" uf "], ["UF"], []])
     rng.shuffle(labels)
     blank_state = rng.random() < 0.3
-    lines = rng.choice([[], [], ["Lista de Imóveis;;", ""], ['"Aviso', " "], ["título"] * 14, ["título"] * 15]) + [";".join(labels)]
+    titles = rng.choice([[], [], ["Lista de Imóveis;;", ""], ['"Aviso', " "], ["título"] * 14, ["título"] * 15])
+    lines = [*titles, ";".join(labels)]
     for _ in range(rng.randint(8, 20)):
-        fields = [rng.choice(["", "NA"]) if blank_state and "uf" in label.lower() else rng.choice(FIELDS) for label in labels]
+        fields = [rng.choice(["", "NA"] if blank_state and "uf" in label.lower() else FIELDS) for label in labels]
         if rng.random() < 0.08:
             fields[rng.randrange(len(fields))] = rng.choice(BROKEN_FIELDS)
         lines.append(rng.choice([";".join(fields)] * 8 + [";".join(fields[:-1]), ";".join([*fields, ""]), "", " \xa0"]))

@@ -108,7 +108,8 @@ def parse_file(fetch, encoding=None):
 
 
 def accepted(folder):
-    return [row for row in read_table(folder, "raw_files") if row["http_status"] == 200 and len(row["payload"] or "") > 200]
+    fetches = read_table(folder, "raw_files")
+    return [row for row in fetches if row["http_status"] == 200 and len(row["payload"] or "") > 200]
 
 
 def parse_files(folder):

@@ -38,7 +38,8 @@ def moment(day_number, hour=8):
 
 def listing(number, day_number=1, hour=8, **fields):
     """A snapshot or history row; fields that are not given are null."""
-    return {"numero_imovel": number, "observed_at": moment(day_number, hour), "observed_date": day(day_number), **fields}
+    observed = {"observed_at": moment(day_number, hour), "observed_date": day(day_number)}
+    return {"numero_imovel": number, **observed, **fields}
 
 
 def asset(number, first_day=1, last_day=1, **fields):

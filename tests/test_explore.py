@@ -55,7 +55,8 @@ def test_saved_searches_use_java_syntax_and_a_bad_one_harms_no_other(spark, snap
     searches = ["centro(?! rua a)", "a++v", r"\p{L}", "*"]
     filters = frame(spark, schema.SAVED_FILTERS, [{"filter_id": n, "busca": text} for n, text in enumerate(searches)])
     result = saved_filters.saved_filter_kpis(snapshot, filters)
-    assert tuples(result, "filter_id", "search_valid", "listings") == [(0, True, 1), (1, True, 2), (2, False, 0), (3, False, 0)]
+    expected = [(0, True, 1), (1, True, 2), (2, False, 0), (3, False, 0)]
+    assert tuples(result, "filter_id", "search_valid", "listings") == expected
 
 
 def test_alerts_are_queued_once(spark, snapshot, store):

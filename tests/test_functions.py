@@ -35,8 +35,8 @@ def evaluate(spark, function, kind, values):
                 **dict.fromkeys(["1.234.567", "1,2,3", "10-20", "-", ".", "a combinar", "9" * 400, "", None]),
             },
         ),
-        (text.strip, TEXT, {"\t a b\xa0\r": "a b", "\x1f　": "", "​a": "​a", None: None}),
-        (text.fold, TEXT, {" São  JOÃO-d'Oeste ": "sao joao d oeste", "José 1º": "jose 1", "ßø": "", None: None}),
+        (text.strip, TEXT, {"\t a b\xa0\r": "a b", "\x1f\u3000": "", "\u200ba": "\u200ba", None: None}),
+        (text.fold, TEXT, {" São  JOÃO-d'Oeste ": "sao joao d oeste", "Jose\u0301 1º": "jose 1", "ßø": "", None: None}),
         (
             display.money_text,
             DOUBLE,

@@ -53,7 +53,8 @@ def assert_same_dicts(result, expected):
 
 def test_typed_records_of_a_flawed_file(spark):
     files = fetch_of(spark, SAMPLE_FILE)
-    assert tuples(read_listings(files), KEY, "uf", "cidade", "bairro", "endereco", "preco", "desconto", "descricao") == [
+    shown = (KEY, "uf", "cidade", "bairro", "endereco", "preco", "desconto", "descricao")
+    assert tuples(read_listings(files), *shown) == [
         ("001", "SP", "SANTOS", None, "RUA A; 10", 120000.5, 40.0, "Casa – 2 quartos"),
         ("002", None, "SANTOS", None, "RUA B", None, None, None),
         ("004", "SP", "CAMPINAS", None, None, None, None, None),
@@ -131,7 +132,8 @@ def test_header_drift(spark, data_dir):
             key = (file.fetch["run_id"], label, column)
             held[key] += 1
             shadowed[key] += bool(column) and file.columns.index(column) < file.labels.index(label)
-    assert_same_rows(queries.header_drift(spark, data_dir).collect(), [(*key, held[key], shadowed[key]) for key in held])
+    expected = [(*key, held[key], shadowed[key]) for key in held]
+    assert_same_rows(queries.header_drift(spark, data_dir).collect(), expected)
 
 
 def test_rejected_records(spark, data_dir):
@@ -220,7 +222,8 @@ def test_daily_refresh_equals_tracking_row_by_row(spark, data_dir):
             if not before or (time > before["observed_at"] and any(row[name] != before[name] for name in TRACKED)):
                 known[row[KEY]], size, new, changed = row, size + 1, new + (not before), changed + bool(before)
         if run in fetched:
-            expected.append((run, time, "published" if rows else "aborted", len(rows), new, changed, size, len(last_seen)))
+            status = "published" if rows else "aborted"
+            expected.append((run, time, status, len(rows), new, changed, size, len(last_seen)))
     with splitting(spark):
         assert_same_rows(jobs.daily_refresh(spark, data_dir).collect(), expected)
 

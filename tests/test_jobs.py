@@ -111,6 +111,15 @@ def test_ingest_reports_failed_states_and_refuses_an_empty_run(spark, messy_dir,
     assert set(tuples(store.read(ingestion.INGEST_LOG).where("run_id = 4"), "status")) == {("failed",)}
 
 
+def test_ingesting_a_run_again_takes_in_files_that_landed_late(spark, messy_dir, store):
+    tables = Tables(spark, messy_dir)
+    early = ingestion.ingest(tables.fetches.where("source_uf <> 'SP'"), tables.runs, tables.states, store, run_ids=[1])
+    whole = ingestion.ingest(tables.fetches, tables.runs, tables.states, store, run_ids=[1])
+    assert tuples(early.snapshots) != tuples(whole.snapshots)
+    assert tuples(ingestion.archive_of(store).latest()) == tuples(whole.snapshots.drop("run_id"))
+    assert store.read(ingestion.QUARANTINE).count() == whole.rejected.count()
+
+
 def test_legacy_import_sets_unreadable_rows_aside(spark, messy_dir, store):
     typed = ingestion.import_legacy(Tables(spark, messy_dir).legacy_snapshots, store)
     rejected = {time for (time,) in tuples(store.read(ingestion.LEGACY_REJECTS), "observed_at")}

@@ -71,9 +71,9 @@ def test_direct_sale_odds_equal_a_long_walk(spark, data_dir):
 @pytest.mark.parametrize("max_dense_stages", [100, 1])
 def test_odds_with_a_cycle_and_a_trap(spark, max_dense_stages):
     walks = {"0": ["A", "B", "A", odds.GOAL], "1": ["A", "C", "D", "C"], "2": ["B", odds.GOAL], "3": ["B"], "4": ["B"]}
-    history = [listing(number, seen, modalidade=stage) for number, walk in walks.items() for seen, stage in enumerate(walk)]
-    assets = [asset(number, 1, 5 if number in "34" else 9, uf="SP") for number in walks]
-    result = odds.direct_sale_odds(frame(spark, schema.HISTORY, history), frame(spark, schema.ASSETS, assets), max_dense_stages)
+    rows = [listing(key, seen, modalidade=stage) for key, walk in walks.items() for seen, stage in enumerate(walk)]
+    assets = frame(spark, schema.ASSETS, [asset(key, 1, 5 if key in "34" else 9, uf="SP") for key in walks])
+    result = odds.direct_sale_odds(frame(spark, schema.HISTORY, rows), assets, max_dense_stages)
     assert_same_rows(result.drop("uf").collect(), [("A", 3, 5 / 11), ("B", 4, 4 / 11), ("C", 1, 0.0), ("D", 1, 0.0)])
 
 

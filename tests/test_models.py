@@ -54,7 +54,7 @@ def test_an_estimate_ignores_the_assets_own_appraisal(spark, messy_dir):
     tampered = snapshot.withColumn("valor_avaliacao", F.when(is_chosen, 1e9).otherwise(F.col("valor_avaliacao")))
     before, after = (appraisal.estimate_appraisals(rows).predictions for rows in (snapshot, tampered))
     assert all(0 < row.estimated_value < math.inf for row in before.collect())
-    assert after.where(is_chosen).first().estimated_value == pytest.approx(before.where(is_chosen).first().estimated_value)
+    assert_same_rows(*(tuples(rows.where(is_chosen), "estimated_value") for rows in (before, after)))
 
 
 @pytest.mark.parametrize(("examples", "estimate"), [(9, None), (12, pytest.approx(5.0))])
@@ -110,7 +110,8 @@ def test_delisting_chances_ignore_what_followed_the_cutoff(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     end = tables.assets.agg(F.max("last_seen")).first()[0]
     cutoff = end - timedelta(days=delisting.HORIZON_DAYS)
-    all_stay = tables.assets.withColumn("last_seen", F.when(F.col("last_seen") < cutoff, F.col("last_seen")).otherwise(end))
+    known_end = F.when(F.col("last_seen") < cutoff, F.col("last_seen")).otherwise(end)
+    all_stay = tables.assets.withColumn("last_seen", known_end)
     blind = delisting.predict_delistings(all_stay, tables.history.where(F.col("observed_date") <= cutoff))
     usual = delisting.predict_delistings(tables.assets, tables.history)
     assert_same_rows(blind.predictions.drop("delisted").collect(), usual.predictions.drop("delisted").collect())

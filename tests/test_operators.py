@@ -28,7 +28,7 @@ def table(spark, rows, **types):
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("total").alias("count")).collect()]
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count("total")).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -126,9 +126,8 @@ def test_asof_join(spark, any_group_size):
     rng = random.Random(3)
     events = [(number, rng.choice(SKEWED_KEYS), rng.randrange(30)) for number in range(200)]
     versions = {(rng.choice(["hot", "hot", "a", "b"]), rng.randrange(5, 25)) for _ in range(30)}
-    joined = asof_join(
-        table(spark, events, id=LONG, key=TEXT, at=LONG), table(spark, versions, key=TEXT, since=LONG), ["key"], "at", "since"
-    )
+    sides = table(spark, events, id=LONG, key=TEXT, at=LONG), table(spark, versions, key=TEXT, since=LONG)
+    joined = asof_join(*sides, ["key"], "at", "since")
     expected = [
         (
             number,
@@ -194,4 +193,5 @@ def test_nearest_across_very_different_densities(spark, any_group_size, reach):
         others = sorted((math.dist(place, p[2:]), p[0]) for p in points if p[1] == group and p[0] != number)
         close = [other for other in others[:4] if other[0] <= (reach or math.inf)]
         expected += [(number, rank, other, gap) for rank, (gap, other) in enumerate(close, 1)]
-    assert_same_rows(tuples(nearest(rows, rows, "id", 4, 8.0, reach), "id", "rank", "neighbour.id", "distance"), expected)
+    found = nearest(rows, rows, "id", 4, 8.0, reach)
+    assert_same_rows(tuples(found, "id", "rank", "neighbour.id", "distance"), expected)

@@ -44,7 +44,8 @@ def test_nearly_all_sample_addresses_are_understood(spark, sample_dir):
 def test_the_work_list_holds_each_address_never_asked_for(spark):
     place = {"uf": "SP", "cidade": "SANTOS"}
     streets = ["found", "failed", "new", "new", "", None]
-    listings = frame(spark, schema.SNAPSHOT, [listing(str(n), endereco=street, **place) for n, street in enumerate(streets)])
+    rows = [listing(str(number), endereco=street, **place) for number, street in enumerate(streets)]
+    listings = frame(spark, schema.SNAPSHOT, rows)
     cache = [
         {"entry_id": 1, "endereco": "found", "lat": 1.0, "lon": 2.0, "geocoded_at": moment(1), **place},
         {"entry_id": 2, "endereco": "failed", "geocoded_at": moment(1), **place},

@@ -1,17 +1,36 @@
 """Every query that plain SQL can state must return what DuckDB computes from that SQL."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lotledger.catalog import all_queries, plain_sql
-from tests.support import assert_same_rows, run_sql, splitting, write_tables
+from tests.support import assert_same_rows, plan_of, run_sql, splitting, write_tables
 
 QUERIES = all_queries()
 STATED_IN_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def assert_sound_plan(rows):
+    plan = plan_of(rows)
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+
+
+@pytest.fixture(autouse=True)
+def check_the_plan_of_every_write(monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_sound_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
 
 
 def check(spark, name, folder):
     result = QUERIES[name](spark, folder)
     columns, expected = run_sql(folder, plain_sql(QUERIES[name]))
+    assert_sound_plan(result)
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
     return expected

@@ -83,7 +83,8 @@ def test_only_the_copies_of_a_block_are_removed_at_its_end(spark):
 
 def test_a_rerun_replaces_only_its_day(spark, archive):
     assert archive.latest().collect() == []
-    assert archive.store(frame(spark, SNAPSHOT, [listing("a", 2), listing("a", 3), listing("b", 3)])) == [day(2), day(3)]
+    mornings = frame(spark, SNAPSHOT, [listing("a", 2), listing("a", 3), listing("b", 3)])
+    assert archive.store(mornings) == [day(2), day(3)]
     evening = frame(spark, SNAPSHOT, [listing("c", 3, hour=20, cidade="")] * 2)
     assert archive.store(evening) == [day(3)]
     assert archive.store(evening) == []
@@ -112,7 +113,7 @@ def test_export_bytes_and_round_trip(spark, tmp_path):
     export_csv(frame(spark, SNAPSHOT, [row]), str(folder))
     (file,) = Path(folder).glob("*.csv")
     assert file.read_bytes().decode() == (
-        f"﻿{';'.join(SNAPSHOT_COLUMNS)}\n"
+        f"\ufeff{';'.join(SNAPSHOT_COLUMNS)}\n"
         '007; SP ;;;"RUA ""A""; 1";12345678.9;;;;"São\r\nJoão";;2024-01-01 08:00:00;2024-01-01\n'
     )
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
