@@ -1,4 +1,4 @@
-"""From fetched bytes to typed records. Files are parsed side by side, and no record is shuffled."""
+"""From fetched bytes to typed records. Files are parsed side by side, inside the JVM."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from lotledger.operators.skew import spread
 from lotledger.schema import KEY, LISTING_COLUMNS, NUMBERS
 
 MIN_FILE_BYTES = 201
+SMALL_FILE_BYTES = 1 << 20
 
 _DECODERS = {"cp1252": list_format.decode_windows, "utf-8": list_format.decode_utf8}
 
@@ -81,6 +82,8 @@ def read_records(fetches: DataFrame, encoding: str = "cp1252") -> DataFrame:
     # fields come out of one, and the records out of an outer one, for which Spark infers no filter.
     record, fields = F.col("_record"), F.col("_fields")
     split = per_file.select(*carried, "_slots", "_width", F.posexplode_outer("_records").alias("_index", "_record"))
+    if _has_outsized_file(fetches):
+        split = split.repartition(fetches.sparkSession.sparkContext.defaultParallelism, "file_id", "_index")
     reason = F.when(record.isNotNull(), _reason(F.col("_broken"), fields))
     records = split.select("*", F.inline(_split(record))).select(
         *carried,
@@ -102,6 +105,18 @@ def is_keyed() -> Column:
     return F.col("record_no").isNotNull() & F.col("reason").isNull()
 
 
+def _has_outsized_file(fetches: DataFrame) -> bool:
+    """Whether one file would keep its task busy long after the others have finished.
+
+    An input of many splits per core is not measured: no single file can be much of it.
+    """
+    cores = fetches.sparkSession.sparkContext.defaultParallelism
+    if fetches.rdd.getNumPartitions() > 8 * cores:
+        return False
+    largest, total = fetches.agg(F.max(F.octet_length("payload")), F.sum(F.octet_length("payload"))).first()
+    return bool(total) and largest > max(SMALL_FILE_BYTES, total / cores)
+
+
 def _split(record: Column) -> Column:
     """An array of one struct with the record's fields and whether its quoting is broken."""
     return F.array(

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.skew import salted_join
+from lotledger.operators.skew import salted_join, spread
 from lotledger.sources.scratch import materialize
 
 MAX_EDITS = 2
 
+_TEXTS_PER_SHARE = 500
+
 
 def misspelt_pairs(texts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Among distinct texts with equal `keys`, every pair (`text_a`, `text_b`) with its `edit_distance`.
@@ -17,43 +19,54 @@ def misspelt_pairs(texts: DataFrame, keys: Sequence[str], column: str) -> DataFr
     A pair is sought in the bucket of its longer text's length n. Two texts within two edits share a
     subsequence of n - 2 characters, so in a crowded bucket only texts with such a subsequence in
     common are compared. Listing a text's subsequences takes about n² / 2 rows, so a bucket with fewer
-    members than that is compared directly. Either way a text's work is bounded by its own length,
-    and no pair is missed.
+    members than that is compared directly, in shares. Either way a text's work is bounded by its own
+    length, and no pair is missed.
     """
-    text, length = F.col("text"), F.col("length")
     bucket = [*keys, "length"]
-    members = texts.select(*keys, F.col(column).alias("text")).withColumn(
-        "length", F.explode(F.sequence(F.length(text), F.length(text) + MAX_EDITS))
+    text, share, shares = F.col("text"), F.col("share"), F.col("shares")
+    variants = _with_subsequences(_bucket_members(texts.select(*keys, F.col(column).alias("text")), bucket))
+    signature = F.xxhash64(*bucket, "subsequence", share).alias("signature")
+    everyone = variants.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    longest = variants.where(F.length(text) == F.col("length")).withColumn("share", F.pmod(F.xxhash64(text), shares))
+
+    # Both sides have been multiplied beyond the optimizer's size estimate, so neither may be broadcast.
+    candidates = everyone.select(signature, *bucket, text.alias("text_a")).join(
+        longest.select(signature, *bucket, text.alias("text_b")).hint("merge"), ["signature", *bucket]
+    )
+    text_a, text_b = F.col("text_a"), F.col("text_b")
+    return (
+        candidates.where((F.length(text_a) < F.length(text_b)) | (text_a < text_b))
+        .select(*keys, text_a, text_b, F.levenshtein(text_a, text_b, MAX_EDITS).alias("edit_distance"))
+        .where(F.col("edit_distance") > 0)
+        .distinct()
     )
-    is_longest = F.length(text) == length
-    buckets = (
-        members.groupBy(*bucket)
-        .agg(F.count("*").alias("members"), F.bool_or(is_longest).alias("is_used"))
-        .where(F.col("is_used") & (F.col("members") > 1))
-        .select(*bucket, (F.col("members") > F.pow(length, 2) / 2).alias("is_crowded"))
+
+
+def _bucket_members(texts: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Each text in the buckets of its own and the next two lengths, with how that bucket is searched."""
+    own_length, size = F.length("text"), F.count("*")
+    members = texts.withColumn("length", F.explode(F.sequence(own_length, own_length + MAX_EDITS)))
+    is_crowded = size > F.pow("length", 2) / 2
+    buckets = members.groupBy(*bucket).agg(
+        ((size > 1) & F.bool_or(own_length == F.col("length"))).alias("may_hold_pairs"),
+        is_crowded.alias("is_crowded"),
+        F.when(is_crowded, 1).otherwise(F.ceil(size / _TEXTS_PER_SHARE)).alias("shares"),
     )
-    members = materialize(salted_join(members, buckets, bucket))
+    return spread(materialize(salted_join(members, buckets.where("may_hold_pairs"), bucket)), "text")
 
+
+def _with_subsequences(members: DataFrame) -> DataFrame:
+    """In crowded buckets, one row per way to shorten a text to n - 2 characters; elsewhere one row with null."""
+    text, is_crowded = F.col("text"), F.col("is_crowded")
+    deletions = F.when(is_crowded, F.length(text) - F.greatest(F.col("length") - MAX_EDITS, F.lit(0))).otherwise(0)
     # Position 0 stands for "delete nothing".
-    deletions = F.when(F.col("is_crowded"), F.length(text) - F.greatest(length - MAX_EDITS, F.lit(0))).otherwise(0)
     nothing = F.array(F.lit(0))
     later = F.when(deletions > 0, F.sequence(deletions, F.length(text))).otherwise(nothing)
     earlier = F.when(deletions > 1, F.sequence(F.lit(1), F.col("later") - 1)).otherwise(nothing)
-    remainder = _without(_without(text, F.col("later")), F.col("earlier"))
-    signed = (
+    return (
         members.withColumn("later", F.explode(later))
         .withColumn("earlier", F.explode(earlier))
-        .select(*bucket, text, F.xxhash64(*bucket, F.when(F.col("is_crowded"), remainder)).alias("signature"))
-    )
-
-    text_a, text_b = F.col("text_a"), F.col("text_b")
-    longest = signed.where(is_longest).withColumnRenamed("text", "text_b")
-    candidates = signed.withColumnRenamed("text", "text_a").join(longest.hint("merge"), ["signature", *bucket])
-    return (
-        candidates.where((F.length(text_a) < length) | (text_a < text_b))
-        .select(*keys, text_a, text_b, F.levenshtein(text_a, text_b, MAX_EDITS).alias("edit_distance"))
-        .where(F.col("edit_distance") > 0)
-        .distinct()
+        .withColumn("subsequence", F.when(is_crowded, _without(_without(text, F.col("later")), F.col("earlier"))))
     )
 
 

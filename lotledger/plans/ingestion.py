@@ -11,6 +11,7 @@ from lotledger.ingest.audits import REPORT_COUNTS, ingest_report, rejected_recor
 from lotledger.ingest.legacy import type_legacy_snapshots, unreadable_times
 from lotledger.ingest.records import read_records
 from lotledger.ingest.snapshots import build_snapshots
+from lotledger.plans.concurrency import side_by_side
 from lotledger.schema import INT, LEGACY_SNAPSHOT, LONG, TEXT, schema_of
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
 from lotledger.sources.scratch import materialize
@@ -42,10 +43,15 @@ class ParsedRuns(NamedTuple):
         """The share of one run."""
         return ParsedRuns(*(table.where(F.col("run_id") == run_id) for table in self))
 
-    def record(self, step: Step) -> None:
-        """Keep the report and the dropped records in the store."""
-        step.upsert(INGEST_LOG, self.report)
-        step.upsert(QUARANTINE, self.rejected)
+    def save(self, step: Step) -> bool:
+        """Archive the snapshots and store the report and the dropped records. False if no snapshot has rows."""
+        is_archived, *_ = side_by_side(
+            step.store.spark,
+            lambda: archive_if_any(step.store, self.snapshots, redo=True),
+            lambda: step.upsert(INGEST_LOG, self.report),
+            lambda: step.upsert(QUARANTINE, self.rejected),
+        )
+        return is_archived
 
 
 def archive_of(store: Store) -> SnapshotArchive:
@@ -74,8 +80,7 @@ def ingest(
     """Parse list files, from the fetch table or a landing folder, and archive their snapshots."""
     parsed = parse_runs(fetches, runs, states, run_ids)
     with store.step() as step:
-        parsed.record(step)
-    archive_if_any(store, parsed.snapshots, redo=True)
+        parsed.save(step)
     return parsed
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.times import time_literal
 from lotledger.ingest.snapshots import stamp_runs
-from lotledger.plans.ingestion import ParsedRuns, archive_if_any, archive_of, parse_runs
-from lotledger.plans.tracking import ASSETS, HISTORY, TRACKING_LOG, append_changes, merge_assets
+from lotledger.plans.ingestion import ParsedRuns, archive_of, parse_runs
+from lotledger.plans.tracking import ASSETS, HISTORY, TRACKING_LOG, apply_snapshots
 from lotledger.schema import LONG, TEXT, TIME, schema_of
 from lotledger.sources.folders import empty_table
 from lotledger.sources.store import Step, Store, Table
@@ -69,20 +69,16 @@ def current_release(store: Store) -> Release:
 
 
 def _apply_run(step: Step, run: Row, parsed: ParsedRuns) -> None:
-    parsed.record(step)
-    snapshot = parsed.snapshots
-    if archive_if_any(step.store, snapshot, redo=True):
-        status, report = "published", append_changes(step, snapshot)
-        merge_assets(step, snapshot)
-    else:
-        status, report = "aborted", empty_table(step.store.spark, TRACKING_LOG.schema)
+    spark = step.store.spark
+    is_archived = parsed.save(step)
+    report = apply_snapshots(step, parsed.snapshots) if is_archived else empty_table(spark, TRACKING_LOG.schema)
 
     after = step.preview()
     counts = report.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _CHANGE_COUNTS))
     outcome = {
         "run_id": F.lit(run.run_id),
         "observed_at": time_literal(run.observed_at),
-        "status": F.lit(status),
+        "status": F.lit("published" if is_archived else "aborted"),
         "history_rows": after.read(HISTORY).agg(F.count("*")).scalar(),
         "known_assets": after.read(ASSETS).agg(F.count("*")).scalar(),
     }

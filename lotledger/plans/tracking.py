@@ -10,6 +10,7 @@ from lotledger import schema
 from lotledger.history.assets import asset_updates, sighted_assets
 from lotledger.history.changes import appended_rows, change_report, condense, judge_sightings
 from lotledger.operators.ordered import running_sum, scan_by
+from lotledger.plans.concurrency import side_by_side
 from lotledger.schema import HISTORY_COLUMNS, KEY, LONG, TEXT, schema_of
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
 from lotledger.sources.scratch import materialize
@@ -42,7 +43,7 @@ def replace_history(step: Step, history: DataFrame) -> None:
 
 
 def append_changes(step: Step, snapshots: DataFrame) -> DataFrame:
-    """The first write of a tracking run. Returns the change report, one row per snapshot."""
+    """Append the new and changed rows to the history. Returns the change report, one row per snapshot."""
     judged = materialize(condense(judge_sightings(snapshots, step.store.read(HISTORY), step.store.read(ASSETS))))
     report = change_report(judged)
     totals = report.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in REPORT_COUNTS)).first()
@@ -59,10 +60,18 @@ def changed_assets(store: Store, snapshots: DataFrame) -> DataFrame:
 
 
 def merge_assets(step: Step, snapshots: DataFrame) -> None:
-    """The second write of a tracking run: a new version of the whole asset table."""
+    """Write a new version of the whole asset table."""
     step.merge(ASSETS, changed_assets(step.store, snapshots))
 
 
+def apply_snapshots(step: Step, snapshots: DataFrame) -> DataFrame:
+    """Both writes of a tracking run. Each reads only published tables, so neither waits for the other."""
+    report, _ = side_by_side(
+        step.store.spark, lambda: append_changes(step, snapshots), lambda: merge_assets(step, snapshots)
+    )
+    return report
+
+
 def track(store: Store, snapshots: DataFrame, label: str | None = None) -> DataFrame:
     """Apply one snapshot or a whole backlog, publish both tables together, and return the change report.
 
@@ -70,9 +79,7 @@ def track(store: Store, snapshots: DataFrame, label: str | None = None) -> DataF
     creates the tables, and applying the same snapshots again changes neither.
     """
     with store.step(label) as step:
-        report = append_changes(step, snapshots)
-        merge_assets(step, snapshots)
-    return report
+        return apply_snapshots(step, snapshots)
 
 
 def snapshot_label(snapshot: DataFrame) -> str:

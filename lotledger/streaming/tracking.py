@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotledger.history.assets import asset_updates, sighted_assets
 from lotledger.ingest.records import read_records
 from lotledger.ingest.snapshots import READING_ORDER, first_listings
+from lotledger.plans.concurrency import side_by_side
 from lotledger.plans.tracking import ASSETS, append_changes, changed_assets
 from lotledger.schema import INT, KEY, LONG, SNAPSHOT_COLUMNS, TEXT, schema_of
 from lotledger.sources.scratch import materialize
@@ -28,8 +29,11 @@ def track_changes(snapshots: DataFrame, store: Store, every: str | None = None)
     """
 
     def apply(step: Step, batch: DataFrame) -> None:
-        append_changes(step, batch)
-        step.upsert(ASSETS, changed_assets(step.store, batch))
+        side_by_side(
+            store.spark,
+            lambda: append_changes(step, batch),
+            lambda: step.upsert(ASSETS, changed_assets(step.store, batch)),
+        )
 
     return start_steps(snapshots, store, "changes", apply, every)
 

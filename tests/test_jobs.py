@@ -2,7 +2,7 @@ import pytest
 
 from lotledger.history.rebuild import replay_history
 from lotledger.plans import ingestion, refresh, tracking
-from lotledger.plans.tracking import ASSETS, HISTORY
+from lotledger.plans.tracking import ASSETS, HISTORY, merge_assets
 from lotledger.schema import HISTORY_COLUMNS, KEY, SNAPSHOT
 from lotledger.sources.archive import NoSnapshotError
 from lotledger.sources.store import Store
@@ -82,10 +82,10 @@ def test_a_stopped_refresh_goes_on_with_the_first_unfinished_run(spark, messy_di
     def stop_in_second_run(step, snapshot):
         if step.number == 2:
             raise InterruptedError
-        tracking.merge_assets(step, snapshot)
+        merge_assets(step, snapshot)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "merge_assets", stop_in_second_run)
+        patch.setattr(tracking, "merge_assets", stop_in_second_run)
         refresh.refresh(*inputs, store)
     (first_run,) = store.read(refresh.RUN_LOG).collect()
     release = refresh.current_release(store)

@@ -163,8 +163,9 @@ def test_misspelt_pairs_in_sparse_and_crowded_buckets(spark, any_group_size):
     rng = random.Random(5)
     crowded = {("crowded", "".join(rng.choices("abç ", k=rng.randint(1, 8)))) for _ in range(900)}
     sparse = {("sparse", "rua das flores " + "".join(rng.choices("ab", k=rng.randint(0, 5)))) for _ in range(30)}
+    shared = {("in shares", "avenida " * 6 + "".join(rng.choices("abcdef", k=6))) for _ in range(700)}
     columns = schema_of(key=TEXT, name=TEXT)
-    rows = [dict(zip(columns.names, row)) for row in crowded | sparse]
+    rows = [dict(zip(columns.names, row)) for row in crowded | sparse | shared]
     expected = duckdb.from_arrow(arrow_table(columns, rows)).query(
         "texts",
         """SELECT key, a.name, b.name, levenshtein(replace(a.name, 'ç', 'c'), replace(b.name, 'ç', 'c')) AS edits
