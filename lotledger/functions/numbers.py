@@ -15,7 +15,7 @@ def parse_number(text: Column) -> Column:
     signs = F.regexp_replace(text, "[^0-9,.-]+", "")
     with_point = F.replace(F.replace(signs, F.lit(".")), F.lit(","), F.lit("."))
     number = F.when(signs.contains(","), with_point).otherwise(signs).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def plain_decimal(number: Column) -> Column:

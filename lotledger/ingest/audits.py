@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.numbers import parse_number
 from lotledger.functions.text import strip
 from lotledger.ingest import list_format
 from lotledger.ingest.records import accepted_files, decode_files, is_keyed, locate_headers, read_records
@@ -81,12 +80,15 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def number_formats(records: DataFrame) -> DataFrame:
     """Per number column and shape of text, such as `R$ 9.9,9`: how many fields parse, and to what."""
-    texts = records.where(is_keyed()).select(*(f"raw.{name}" for name in NUMBERS))
-    fields = texts.unpivot([], list(NUMBERS), "column_name", "text").select(
-        "column_name",
-        F.regexp_replace(strip(F.col("text")), "[0-9]+", "9").alias("shape"),
-        parse_number(F.col("text")).alias("number"),
+    cells = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.regexp_replace(strip(F.col("raw")[name]), "[0-9]+", "9").alias("shape"),
+            F.col(name).alias("number"),
+        )
+        for name in NUMBERS
     )
+    fields = records.where(is_keyed()).select(F.inline(F.array(*cells)))
     return fields.groupBy("column_name", "shape").agg(
         F.count("*").alias("field_count"),
         F.count("number").alias("parsed_count"),

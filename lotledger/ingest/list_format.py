@@ -4,8 +4,6 @@ Spark's CSV reader wants one encoding, one header position and one column order
 every list file has its own. These expressions decide all three per file, inside the JVM.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,7 +46,6 @@ _HEADER = rf"(?U)\A{_BLANK_LINES}({_REST_OF_LINE})"
 _PAST_HEADER = rf"(?:(?!\A)|{_BLANK_LINES}[^\n]*+\n)"
 _RECORD = rf"(?U)\G{_PAST_HEADER}{_BLANK_LINES}({_SOUND_FIELDS}{_LAST_FIELD})(?:\r?\n|\z)"
 _FIELD = rf"\G({_QUOTED}|[^;]*+);"
-_NULL_FIELD = r'\A("?)(?:' + "|".join(map(re.escape, NULL_TOKENS)) + r")\1\z"
 
 
 def is_latin1(payload: Column) -> Column:
@@ -107,21 +104,20 @@ def has_broken_quote(record: Column) -> Column:
     return record.contains('"') & ~F.concat(record, F.lit(";")).rlike(rf"\A{_SOUND_FIELDS}\z")
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
+def fields_of(record: Column) -> Column:
+    """The fields of a record, out of their quotes. Most records have none and are simply split."""
     quote_aware = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ";"))
+    return F.when(record.contains('"'), F.transform(quote_aware, _unquote)).otherwise(F.split(record, ";"))
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+def field_value(field: Column) -> Column:
+    """The text of a record's field; null for a null token."""
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
-def field_value(field: Column) -> Column:
-    """The text of a record's field; null for a null token, quoted or not."""
-    return F.when(~field.rlike(_NULL_FIELD), unquote(field))
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
 
 
 def _redefine(piece: Column) -> Column:

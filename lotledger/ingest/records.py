@@ -40,7 +40,7 @@ def locate_headers(texts: DataFrame) -> DataFrame:
     """
     lines, position, header = F.col("_lines"), F.col("_position"), F.col("_header")
     from_header = F.slice(lines, F.col("header_line") + 1, list_format.HEADER_SEARCH_LINES + 1)
-    labels = F.transform(list_format.raw_fields(header), lambda field: F.lower(strip(list_format.unquote(field))))
+    labels = F.transform(list_format.fields_of(header), lambda field: F.lower(strip(field)))
     return (
         texts.withColumn("_lines", list_format.leading_lines(F.col("text")))
         .withColumn("_position", list_format.header_position(lines))
@@ -120,7 +120,7 @@ def _has_outsized_file(fetches: DataFrame) -> bool:
 def _split(record: Column) -> Column:
     """An array of one struct with the record's fields and whether its quoting is broken."""
     return F.array(
-        F.struct(list_format.raw_fields(record).alias("_fields"), list_format.has_broken_quote(record).alias("_broken"))
+        F.struct(list_format.fields_of(record).alias("_fields"), list_format.has_broken_quote(record).alias("_broken"))
     )
 
 

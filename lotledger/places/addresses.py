@@ -48,12 +48,12 @@ def standardize_addresses(rows: DataFrame, column: str = "endereco") -> DataFram
     after_type = F.when(F.col("street_type").isNull(), words).otherwise(F.regexp_replace(words, r"\A\S+ ?", ""))
     # Commas take the place of what has been read, and so separate the street from the complement.
     unread = F.regexp_replace(after_type, f"{_part_pattern(_PART_WORDS)}|{_NO_NUMBER}", ",")
-    street_name, house_number, complement = (_street_piece(words, rest, group) for group in (1, 2, 3))
+    street_name, house_number, complement = (non_empty(F.trim(F.col("_pieces")[index])) for index in range(3))
     parts = {
         "street_name": street_name,
         "house_number": house_number,
         **{name: _part_value(words, spellings) for name, spellings in PLOT_PARTS.items()},
-        "unit_type": F.coalesce(*(F.when(words.rlike(_part_pattern(kind)), kind[0]) for kind in UNIT_TYPES)),
+        "unit_type": _standard_word(F.regexp_extract(words, _part_pattern(_UNIT_WORDS), 1), UNIT_TYPES),
         "unit": _part_value(words, _UNIT_WORDS),
         "complement": complement,
     }
@@ -61,6 +61,7 @@ def standardize_addresses(rows: DataFrame, column: str = "endereco") -> DataFram
         rows.withColumn("_words", _plain_words(F.col(column)))
         .withColumn("street_type", _street_type(F.substring_index(words, " ", 1)))
         .withColumn("_rest", unread)
+        .withColumn("_pieces", _street_pieces(words, rest))
         .withColumns(parts)
         .withColumns({"standard_address": _standard_form(), "address_status": _status(words)})
         .drop("_words", "_rest")
@@ -75,29 +76,34 @@ def _plain_words(address: Column) -> Column:
     return non_empty(F.upper(fold(repaired)))
 
 
+def _standard_word(word: Column, vocabulary: Sequence[Sequence[str]]) -> Column:
+    entries = ",".join(f"{spelling}:{spellings[0]}" for spellings in vocabulary for spelling in spellings)
+    return F.try_element_at(F.str_to_map(F.lit(entries)), word)
+
+
 def _street_type(word: Column) -> Column:
-    known = (F.when(word.isin(*spellings), spellings[0]) for spellings in STREET_TYPES)
     mistyped = (F.when(F.levenshtein(word, F.lit(name), 1) == 1, name) for name, *_ in STREET_TYPES)
-    return F.coalesce(*known, *mistyped)
+    return F.coalesce(_standard_word(word, STREET_TYPES), *mistyped)
 
 
-def _street_piece(words: Column, rest: Column, group: int) -> Column:
-    piece = (
-        F.when(words.rlike(_NO_NUMBER), F.regexp_extract(rest, _WITHOUT_NUMBER, group))
-        .when(rest.rlike(_ANNOUNCED_NUMBER), F.regexp_extract(rest, _ANNOUNCED_NUMBER, group))
-        .when(rest.rlike(_BARE_NUMBER), F.regexp_extract(rest, _BARE_NUMBER, group))
-        .otherwise(F.regexp_extract(rest, _WITHOUT_NUMBER, group))
+def _street_pieces(words: Column, rest: Column) -> Column:
+    """An array of street name, house number and complement."""
+    reading = (
+        F.when(words.rlike(_NO_NUMBER), _WITHOUT_NUMBER)
+        .when(rest.rlike(_ANNOUNCED_NUMBER), _ANNOUNCED_NUMBER)
+        .when(rest.rlike(_BARE_NUMBER), _BARE_NUMBER)
+        .otherwise(_WITHOUT_NUMBER)
     )
-    return non_empty(F.trim(F.regexp_replace(piece, "[ ,]+", " ")))
+    return F.split(F.regexp_replace(F.regexp_replace(rest, reading, F.lit("$1;$2;$3")), "[ ,]+", " "), ";")
 
 
 def _part_pattern(spellings: Sequence[str]) -> str:
     """One of the words, followed by a value such as `12`, `12B` or `C`."""
-    return rf"\b(?:{'|'.join(spellings)})(?: |(?=\d))0*(\d+[A-Z]?|[A-Z]\d*)\b"
+    return rf"\b({'|'.join(spellings)})(?: |(?=\d))0*(\d+[A-Z]?|[A-Z]\d*)\b"
 
 
 def _part_value(words: Column, spellings: Sequence[str]) -> Column:
-    return non_empty(F.regexp_extract(words, _part_pattern(spellings), 1))
+    return non_empty(F.regexp_extract(words, _part_pattern(spellings), 2))
 
 
 def _standard_form() -> Column:
