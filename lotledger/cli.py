@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger import schema
 from lotledger.catalog import all_queries
@@ -18,7 +19,7 @@ from lotledger.plans import ingestion, refresh, tracking
 from lotledger.session import build_session
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
 from lotledger.sources.csv_export import export_csv
-from lotledger.sources.landing import scan_landed_files
+from lotledger.sources.landing import default_states, landed_runs, scan_landed_files
 from lotledger.sources.scratch import temporary_tables
 from lotledger.sources.store import Store
 from lotledger.sources.tables import Tables
@@ -56,7 +57,7 @@ class Commands:
 
     def ingest(self) -> DataFrame:
         """Parse list files and archive their snapshots."""
-        parsed = ingestion.ingest(self._fetches, self._tables.runs, self._tables.states, self._store, self.options.runs)
+        parsed = ingestion.ingest(*self._deliveries, self._store, self.options.runs)
         if parsed.snapshots.isEmpty():
             raise NoSnapshotError("No list gave any rows.")
         return parsed.report.orderBy("run_id", "uf")
@@ -71,7 +72,7 @@ class Commands:
 
     def refresh(self) -> DataFrame:
         """The daily job: ingest, archive, track and publish every pending run."""
-        run_log = refresh.refresh(self._fetches, self._tables.runs, self._tables.states, self._store)
+        run_log = refresh.refresh(*self._deliveries, self._store)
         return run_log.orderBy("observed_at", ascending=False)
 
     def rebuild_history(self) -> None:
@@ -99,6 +100,11 @@ class Commands:
         """Write the filtered listings to a new folder of CSV files."""
         export_csv(filter_listings(self._snapshot, self._filter), self.options.folder)
 
+    def card(self) -> DataFrame:
+        """Show one asset's current details."""
+        listing = self._snapshot.where(F.col(schema.KEY) == self.options.asset)
+        return details.listing_cards(listing, "modalidade", "descricao", "link")
+
     def timeline(self) -> DataFrame:
         """Show one asset's changes."""
         return details.asset_timeline(self._store.read(tracking.HISTORY), self.options.asset)
@@ -109,18 +115,18 @@ class Commands:
 
     def stream(self) -> None:
         """Run a streaming job on an inbox of Parquet files."""
-        tables, store, job, every = self._tables, self._store, self.options.job, self.options.every
+        store, job, every = self._store, self.options.job, self.options.every
         rows = read_arrivals(self.spark, self.options.inbox, _STREAM_INPUTS[job], self.options.files_per_batch)
         jobs = {
-            "files": lambda: live_tracking.ingest_files(rows, tables.runs, tables.states, store, every),
+            "files": lambda: live_tracking.ingest_files(rows, self._tables.runs, self._tables.states, store, every),
             "changes": lambda: live_tracking.track_changes(rows, store, every),
             "assets": lambda: live_tracking.upsert_assets(rows, store, every),
             "daily": lambda: live_figures.keep_daily_kpis(rows, store, every),
             "sessions": lambda: live_sessions.keep_listing_sessions(rows, store, every),
             "alerts": lambda: live_alerts.raise_price_alerts(
-                rows, FilterIndex.build(tables.saved_filters), store, every
+                rows, FilterIndex.build(self._tables.saved_filters), store, every
             ),
-            "trending": lambda: live_figures.keep_trending_cities(rows, tables.assets, store, every),
+            "trending": lambda: live_figures.keep_trending_cities(rows, self._tables.assets, store, every),
         }
         jobs[job]().awaitTermination()
 
@@ -134,6 +140,8 @@ class Commands:
 
     @property
     def _tables(self) -> Tables:
+        if not self.options.data:
+            raise argparse.ArgumentError(None, "this command needs --data")
         return Tables(self.spark, self.options.data)
 
     @property
@@ -142,8 +150,13 @@ class Commands:
         return SnapshotArchive(self.spark, elsewhere) if elsewhere else ingestion.archive_of(self._store)
 
     @property
-    def _fetches(self) -> DataFrame:
-        return scan_landed_files(self.spark, self.options.landed) if self.options.landed else self._tables.fetches
+    def _deliveries(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The fetches, runs and states."""
+        landed = self.options.landed
+        fetches = scan_landed_files(self.spark, landed) if landed else self._tables.fetches
+        if self.options.data:
+            return fetches, self._tables.runs, self._tables.states
+        return fetches, landed_runs(self.spark, landed), default_states(self.spark)
 
     @property
     def _snapshots(self) -> DataFrame:
@@ -164,6 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     store, data, files, backlog, release, choice, result = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     store.add_argument("--store", required=True, help="folder of the stored tables and the snapshot archive")
     data.add_argument("--data", required=True, help="folder of the input tables")
+    files.add_argument("--data", help="folder of the input tables; with --landed, only runs and states are taken")
     files.add_argument("--landed", help="read the list files from this landing folder instead of raw_files")
     backlog.add_argument("--data", help="take the snapshots from this folder's listing_snapshots, not the archive")
     release.add_argument("--untracked", action="store_true", help="use the latest snapshot even if it is not tracked")
@@ -191,8 +205,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(method_to_run=method)
         return sub
 
-    command(Commands.refresh, data, store, files, result)
-    command(Commands.ingest, data, store, files, result).add_argument("--runs", type=int, nargs="+", help="run ids")
+    command(Commands.refresh, store, files, result)
+    command(Commands.ingest, store, files, result).add_argument("--runs", type=int, nargs="+", help="run ids")
     command(Commands.track, store, result).add_argument("--archive", help="an archive other than the store's own")
     command(Commands.catch_up, store, backlog, result)
     command(Commands.archive, data, store)
@@ -203,9 +217,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.overview, store, release, choice, result)
     command(Commands.listings, store, release, choice, result)
     command(Commands.export, store, release, choice).add_argument("folder")
+    command(Commands.card, store, release, result).add_argument("asset", help="the asset number")
     command(Commands.timeline, store, result).add_argument("asset", help="the asset number")
     command(Commands.alerts, data, store, release)
-    stream = command(Commands.stream, data, store)
+    stream = command(Commands.stream, store)
+    stream.add_argument("--data", help="folder of the input tables, for the jobs files, alerts and trending")
     stream.add_argument("job", choices=_STREAM_INPUTS)
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
@@ -233,6 +249,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 result.write.parquet(options.output)
             elif result is not None:
                 result.show(options.rows, truncate=False)
+    except argparse.ArgumentError as error:
+        parser.error(str(error))
     except NoSnapshotError as error:
         print(f"lotledger: {error}", file=sys.stderr)
         return 1

@@ -31,15 +31,15 @@ def listing_table(listings: DataFrame, labelled: bool = False) -> DataFrame:
     return table.withColumnsRenamed(TABLE_LABELS) if labelled else table
 
 
-def listing_cards(listings: DataFrame) -> DataFrame:
-    """The lines of each listing's detail card."""
+def listing_cards(listings: DataFrame, *extra_columns: str) -> DataFrame:
+    """The lines of each listing's detail card, followed by any columns to show as they are."""
     lines = {
         "place_text": F.concat(or_empty("cidade"), F.lit(" / "), or_empty("uf")),
         "address_text": F.concat(or_empty("endereco"), F.lit(" — "), or_empty("bairro")),
         **_number_texts(grouped=True),
         "updated_text": time_text(F.col("observed_at")),
     }
-    return listings.withColumns(lines).select(KEY, *lines)
+    return listings.withColumns(lines).select(KEY, *lines, *extra_columns)
 
 
 def asset_timeline(history: DataFrame, number: str) -> DataFrame:

@@ -10,6 +10,7 @@ from lotledger.explore.figures import listing_kpis
 from lotledger.explore.filters import has_prices, searched_text
 from lotledger.functions.text import non_empty, strip
 from lotledger.operators.skew import LookupTable
+from lotledger.sources.scratch import materialize
 
 # Each list of a filter and the listing column that it restricts, the most selective first.
 _LISTS = {"cidades": "cidade", "ufs": "uf", "modalidades": "modalidade"}
@@ -37,7 +38,7 @@ class FilterIndex:
         entries = filters.where("search_valid").select(
             F.explode(anchors).alias("_anchor"), "filter_id", settings.alias("_filter")
         )
-        return cls(filters, LookupTable.measure(entries))
+        return cls(filters, LookupTable.measure(materialize(entries)))
 
     def match(self, listings: DataFrame, test_price: bool = True) -> DataFrame:
         """One row per filter and listing that passes it: `filter_id` and the listing's columns."""

@@ -47,10 +47,10 @@ def snapshot_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
-def judge_sightings(snapshots: DataFrame, history: DataFrame, assets: DataFrame) -> DataFrame:
+def classify_sightings(snapshots: DataFrame, history: DataFrame, assets: DataFrame) -> DataFrame:
     """Decide what tracking does with every distinct row of any number of snapshots.
 
-    The `verdict` is `late` for a row dated before its asset's `last_seen`, `tracked` for one that is
+    The `outcome` is `late` for a row dated before its asset's `last_seen`, `tracked` for one that is
     no newer than the asset's history, and otherwise `new`, `changed` or `unchanged`. It equals what
     applying the snapshots one by one would give: an unchanged row repeats the newest history row,
     so the previous sighting can stand in for that row.
@@ -67,18 +67,18 @@ def judge_sightings(snapshots: DataFrame, history: DataFrame, assets: DataFrame)
     rows = along_timeline(rows, groups, before=previous(F.when(skipped.isNull(), offer()).alias("offer")))
     baseline = F.coalesce("before.offer", "known")
     compared = F.when(baseline.isNull(), "new").when(baseline == offer(), "unchanged").otherwise("changed")
-    return rows.select(*HISTORY_COLUMNS, F.coalesce(skipped, compared).alias("verdict"))
+    return rows.select(*HISTORY_COLUMNS, F.coalesce(skipped, compared).alias("outcome"))
 
 
-def appended_rows(judged: DataFrame) -> DataFrame:
+def appended_rows(classified: DataFrame) -> DataFrame:
     """The sightings that enter the history, with their `change_kind`."""
-    return judged.where(_is_appended()).select(*HISTORY_COLUMNS, F.col("verdict").alias("change_kind"))
+    return classified.where(_is_appended()).select(*HISTORY_COLUMNS, F.col("outcome").alias("change_kind"))
 
 
-def condense(judged: DataFrame) -> DataFrame:
-    """Keep the appended rows, and reduce the many others to a count of `sightings` per time and verdict."""
+def condense(classified: DataFrame) -> DataFrame:
+    """Keep the appended rows, and reduce the many others to a count of `sightings` per time and outcome."""
     details = (F.when(_is_appended(), F.col(name)).alias(name) for name in (KEY, *TRACKED))
-    return judged.groupBy(*OBSERVED, "verdict", *details).agg(F.count("*").alias("sightings"))
+    return classified.groupBy(*OBSERVED, "outcome", *details).agg(F.count("*").alias("sightings"))
 
 
 def change_report(condensed: DataFrame) -> DataFrame:
@@ -87,11 +87,11 @@ def change_report(condensed: DataFrame) -> DataFrame:
     return condensed.groupBy("observed_at").agg(
         F.sum("sightings").alias("assets_seen"),
         *(
-            F.sum(F.when(F.col("verdict") == verdict, F.col("sightings")).otherwise(0)).alias(name)
-            for name, verdict in counted.items()
+            F.sum(F.when(F.col("outcome") == outcome, F.col("sightings")).otherwise(0)).alias(name)
+            for name, outcome in counted.items()
         ),
     )
 
 
 def _is_appended() -> Column:
-    return F.col("verdict").isin("new", "changed")
+    return F.col("outcome").isin("new", "changed")

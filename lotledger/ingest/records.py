@@ -64,28 +64,36 @@ def read_records(fetches: DataFrame, encoding: str = "cp1252") -> DataFrame:
     is null. Spark computes only the columns that a caller goes on to use.
     """
     carried = [*(name for name in fetches.columns if name != "payload"), "accepted", "has_key", "backfilled"]
+    # For an inner explode Spark would infer a filter, in which it decodes every file again.
+    numbered = F.posexplode_outer("_records").alias("_index", "_record")
+    records = _cut_into_records(fetches, encoding).select(*carried, "_slots", "_width", numbered)
+    if _has_outsized_file(fetches):
+        records = records.repartition(fetches.sparkSession.sparkContext.defaultParallelism, "file_id", "_index")
+    return _with_listing_columns(_cut_into_fields(records, carried))
+
+
+def is_keyed() -> Column:
+    """Whether a row of `read_records` is a well-formed record with an asset number."""
+    return F.col("record_no").isNotNull() & F.col("reason").isNull()
+
+
+def _cut_into_records(fetches: DataFrame, encoding: str) -> DataFrame:
+    """Per fetch: its records, the header's width, and the field index of each listing column or -1."""
     files = fetches.withColumns({"accepted": is_accepted(), "payload": F.when(is_accepted(), F.col("payload"))})
-    slots = F.struct(*((F.array_position("columns", name) - 1).cast("int").alias(name) for name in LISTING_COLUMNS))
-    per_file = (
+    slots = ((F.array_position("columns", name) - 1).cast("int").alias(name) for name in LISTING_COLUMNS)
+    return (
         locate_headers(decode_files(files, encoding))
-        .withColumns(
-            {
-                "_slots": slots,
-                "_width": F.size("labels"),
-                "_records": F.when(F.col("has_key"), list_format.records_of(F.col("body"))),
-            }
-        )
+        .withColumns({"_slots": F.struct(*slots), "_width": F.size("labels")})
+        .withColumn("_records", F.when(F.col("has_key"), list_format.records_of(F.col("body"))))
         .withColumn("backfilled", (F.col("_slots.uf") < 0) | ~F.exists("_records", _names_a_state))
     )
 
-    # A filter repeats the projections that it is pushed through, but stops at a generator. So the
-    # fields come out of one, and the records out of an outer one, for which Spark infers no filter.
+
+def _cut_into_fields(records: DataFrame, carried: list[str]) -> DataFrame:
+    """The fields come out of a generator, so that later filters reuse them instead of splitting again."""
     record, fields = F.col("_record"), F.col("_fields")
-    split = per_file.select(*carried, "_slots", "_width", F.posexplode_outer("_records").alias("_index", "_record"))
-    if _has_outsized_file(fetches):
-        split = split.repartition(fetches.sparkSession.sparkContext.defaultParallelism, "file_id", "_index")
     reason = F.when(record.isNotNull(), _reason(F.col("_broken"), fields))
-    records = split.select("*", F.inline(_split(record))).select(
+    return records.select("*", F.inline(_split(record))).select(
         *carried,
         (F.col("_index") + 1).alias("record_no"),
         F.when(~F.col("_broken"), F.size(fields)).alias("field_count"),
@@ -94,17 +102,14 @@ def read_records(fetches: DataFrame, encoding: str = "cp1252") -> DataFrame:
         F.struct(*(_value(fields, name).alias(name) for name in LISTING_COLUMNS)).alias("raw"),
     )
 
+
+def _with_listing_columns(records: DataFrame) -> DataFrame:
     texts = {name: F.col("raw")[name] for name in LISTING_COLUMNS}
     texts["uf"] = F.when(F.col("backfilled"), F.col("source_uf")).otherwise(texts["uf"])
     typed = {name: parse_number(text) if name in NUMBERS else strip(text) for name, text in texts.items()}
     return records.withColumns(typed)
 
 
-def is_keyed() -> Column:
-    """Whether a row of `read_records` is a well-formed record with an asset number."""
-    return F.col("record_no").isNotNull() & F.col("reason").isNull()
-
-
 def _has_outsized_file(fetches: DataFrame) -> bool:
     """Whether one file would keep its task busy long after the others have finished.
 

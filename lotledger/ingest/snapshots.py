@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.times import observation_time
 from lotledger.ingest.records import is_keyed
 from lotledger.operators.ranking import first_per_key
+from lotledger.operators.skew import LookupTable
 from lotledger.schema import KEY, LISTING_COLUMNS, OBSERVED, SNAPSHOT_COLUMNS, TRACKED
 
 READING_ORDER = ("source_rank", "file_id", "record_no")
@@ -19,14 +20,15 @@ def stamp_runs(runs: DataFrame) -> DataFrame:
 
 def ranked_listings(records: DataFrame, states: DataFrame) -> DataFrame:
     """The keyed records of the known states, with the columns of `READING_ORDER`."""
-    return records.where(is_keyed()).join(states.select(F.col("uf").alias("source_uf"), "source_rank"), "source_uf")
+    ranks = LookupTable.measure(states.select(F.col("uf").alias("source_uf"), "source_rank"))
+    return ranks.join(records.where(is_keyed()), ["source_uf"])
 
 
 def first_listings(records: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
     """The record that is read first for each known run and asset, stamped with the run's time."""
     listings = ranked_listings(records, states).select("run_id", "source_uf", *READING_ORDER, *LISTING_COLUMNS)
-    times = stamp_runs(runs).select("run_id", *OBSERVED)
-    return first_per_key(listings, ["run_id", KEY], READING_ORDER).join(times, "run_id")
+    times = LookupTable.measure(stamp_runs(runs).select("run_id", *OBSERVED))
+    return times.join(first_per_key(listings, ["run_id", KEY], READING_ORDER), ["run_id"])
 
 
 def build_snapshots(records: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:

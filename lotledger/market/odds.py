@@ -28,7 +28,7 @@ def direct_sale_odds(history: DataFrame, assets: DataFrame, max_dense_stages: in
     crowded = sizes.where(F.col("stages") > max_dense_stages).select("uf")
     if crowded.isEmpty():
         return _solve_directly(moves)
-    states = LookupTable.measure(crowded)
+    states = LookupTable.measure(materialize(crowded))
     iterated = _solve_by_iteration(materialize(states.join(moves, ["uf"], "left_semi")))
     return _solve_directly(states.join(moves, ["uf"], "left_anti")).unionByName(iterated)
 

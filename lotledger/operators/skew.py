@@ -103,22 +103,21 @@ def salted_join(
 def lookup_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
-    """Join with a table that is usually small: broadcast if its measured size allows, else salted."""
-    return LookupTable.measure(other).join(rows, keys, how, null_safe)
+    """Join with a derived table that is usually small: broadcast if its measured size allows, else salted."""
+    return LookupTable.measure(materialize(other)).join(rows, keys, how, null_safe)
 
 
 @dataclass(frozen=True)
 class LookupTable:
-    """A written table whose size has been checked, for joining once or many times."""
+    """A table whose size has been checked, for joining once or many times."""
 
     rows: DataFrame
     is_small: bool
 
     @classmethod
     def measure(cls, rows: DataFrame) -> "LookupTable":
-        """Compute `rows` and compare their size with `spark.lotledger.maxBroadcastBytes`."""
+        """Compare the size of a stored or materialized table with `spark.lotledger.maxBroadcastBytes`."""
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        rows = materialize(rows)
         size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         return cls(rows, size <= limit)
 

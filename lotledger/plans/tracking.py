@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger import schema
 from lotledger.history.assets import asset_updates, sighted_assets
-from lotledger.history.changes import appended_rows, change_report, condense, judge_sightings
+from lotledger.history.changes import appended_rows, change_report, condense, classify_sightings
 from lotledger.operators.ordered import running_sum, scan_by
 from lotledger.plans.concurrency import side_by_side
 from lotledger.schema import HISTORY_COLUMNS, KEY, LONG, TEXT, schema_of
@@ -44,12 +44,13 @@ def replace_history(step: Step, history: DataFrame) -> None:
 
 def append_changes(step: Step, snapshots: DataFrame) -> DataFrame:
     """Append the new and changed rows to the history. Returns the change report, one row per snapshot."""
-    judged = materialize(condense(judge_sightings(snapshots, step.store.read(HISTORY), step.store.read(ASSETS))))
-    report = change_report(judged)
+    history, assets = step.store.read(HISTORY), step.store.read(ASSETS)
+    classified = materialize(condense(classify_sightings(snapshots, history, assets)))
+    report = change_report(classified)
     totals = report.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in REPORT_COUNTS)).first()
     log.info("Tracking step %s: %s", step.name, totals.asDict())
     if totals.new_assets or totals.changed_assets:
-        step.append(HISTORY, appended_rows(judged).sortWithinPartitions(KEY, "observed_at"))
+        step.append(HISTORY, appended_rows(classified).sortWithinPartitions(KEY, "observed_at"))
     step.append(TRACKING_LOG, report.withColumn("step", F.lit(step.name)))
     return report
 

@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.functions.times import time_literal
 from lotledger.schema import FETCHES
 from lotledger.sources import folders
 
-_LANDED_PATH = r"/run_(-?\d+)/[^/]*?_([^_/]*)(?:_(-?\d+))?\.csv$"
+# The codes of Brazil's 27 federative units, in the alphabetical order of their names.
+STATE_ORDER = (
+    "AC", "AL", "AP", "AM", "BA", "CE", "DF", "ES", "GO", "MA", "MT", "MS", "MG", "PA",
+    "PB", "PR", "PE", "PI", "RJ", "RN", "RS", "RO", "RR", "SC", "SP", "SE", "TO",
+)
+
+_LANDED_PATH = r"/run_-?\d+/[^/]*?_([^_/]*)(?:_(-?\d+))?\.csv$"
 
 
 def land_files(fetches: DataFrame, folder: str) -> int:
@@ -43,15 +50,33 @@ def scan_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A file without a number in its name gets an identifier from a hash of its path.
     """
+    return _scan(spark, folder).drop("landed_utc")
+
+
+def landed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """A run table for a landing folder that has none: each run started when its first file landed."""
+    return _scan(spark, folder).groupBy("run_id").agg(F.min("landed_utc").alias("started_utc"))
+
+
+def default_states(spark: SparkSession) -> DataFrame:
+    """A state table in the order of `STATE_ORDER`."""
+    states = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(STATE_ORDER))).alias("index", "uf"))
+    return states.select("uf", (F.col("index") + 1).alias("source_rank"))
+
+
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
     if not folders.find(spark, folder, "run_*"):
-        return folders.empty_table(spark, FETCHES)
+        return folders.empty_table(spark, FETCHES).withColumn("landed_utc", time_literal(None))
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    name, run, state, number = (F.regexp_extract("path", _LANDED_PATH, group) for group in range(4))
+    # Filters on this metadata column skip whole files, so the bytes of other runs are never read.
+    path = F.col("_metadata.file_path")
+    name, state, number = (F.regexp_extract("path", _LANDED_PATH, group) for group in (0, 1, 2))
     return files.where(F.col("path").rlike(_LANDED_PATH)).select(
         F.coalesce(number.try_cast("long"), F.xxhash64(name)).alias("file_id"),
-        run.try_cast("long").alias("run_id"),
+        F.regexp_extract(path, r"/run_(-?\d+)/[^/]*$", 1).try_cast("long").alias("run_id"),
         F.try_url_decode(state).alias("source_uf"),
         F.col("path").alias("file_path"),
         F.lit(200).alias("http_status"),
         F.col("content").alias("payload"),
+        F.timestamp_add("SECOND", F.unix_seconds("modificationTime"), time_literal("1970-01-01")).alias("landed_utc"),
     )

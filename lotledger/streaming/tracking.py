@@ -41,8 +41,8 @@ def track_changes(snapshots: DataFrame, store: Store, every: str | None = None)
 def upsert_assets(snapshots: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the asset table current from snapshot rows in any order.
 
-    Spark's state holds each asset's newest row, so an older one never overwrites it. Rows are judged
-    against the table as it was before this stream first wrote to it.
+    Spark's state holds each asset's newest row, so an older one never overwrites it. Rows are compared
+    with the table as it was before this stream first wrote to it.
     """
     name = "assets"
     original = store.before(f"{name}-0").read(ASSETS)

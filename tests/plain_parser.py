@@ -25,7 +25,7 @@ class ListFile:
         index = self.columns.index(name) if name in self.columns else len(fields)
         return fields[index] if index < len(fields) and fields[index] not in NULL_TOKENS else None
 
-    def judged(self):
+    def classified(self):
         """Each record's number, fields and reason for rejection."""
         for number, fields in enumerate(self.records if KEY in self.columns else [], 1):
             if fields is None:
@@ -38,7 +38,7 @@ class ListFile:
     def keyed(self):
         return [
             {"record_no": number, **{name: self.value(fields, name) for name in LISTING_COLUMNS}}
-            for number, fields, reason in self.judged()
+            for number, fields, reason in self.classified()
             if reason is None
         ]
 

@@ -1,3 +1,5 @@
+import os
+from datetime import timezone
 from pathlib import Path
 
 import pytest
@@ -47,12 +49,23 @@ def test_from_landed_files_to_figures_export_and_timeline(spark, run, store, tmp
     assert all(text in page for text in ("31/01/2024 08:00", "R$ 1,234,568", "40%"))
     assert "No listing passes" in run("overview", "--max-price", 10)
     assert "Preço (R$)" in run("listings")
+    assert "RUA (A) — " in run("card", "01")
     assert run("timeline", "01").count("2024-01-3") == 2
 
     run("export", tmp_path / "export")
     assert tuples(read_export(spark, str(tmp_path / "export"))) == tuples(archive_of(store).latest())
 
 
+def test_a_landing_folder_alone_is_enough(run, store, tmp_path):
+    for uf in ("SE", "SP"):
+        land(tmp_path, 1, uf, "01;;RUA A;1,00;0")
+    for path in tmp_path.glob("run_1/*"):
+        landed_at = moment(5, hour=2).replace(tzinfo=timezone.utc).timestamp()
+        os.utime(path, (landed_at, landed_at))
+    run("refresh", "--landed", tmp_path)
+    assert tuples(archive_of(store).latest(), KEY, "uf", "observed_at") == [("01", "SP", moment(4, hour=23))]
+
+
 def test_missing_data_is_reported(run):
     assert "There is no snapshot" in run("overview")
     assert "There is no snapshot" in run("track", status=1)

@@ -44,6 +44,11 @@ def test_overview(snapshot):
     assert tuples(figures.overview(snapshot, ListingFilter())) == [(moment(2), 6, 3, 1000.0, 5, 400.0, 250.0, 20.0)]
 
 
+def test_overview_text(snapshot):
+    page = figures.overview_text(figures.overview(snapshot, ListingFilter(min_discount=50)))
+    assert tuples(page) == [("02/01/2024 08:00", "6", "3", "R$ 1,000", "1", None, None, "50%", None)]
+
+
 def test_price_ranges_are_off_without_a_positive_price(spark, snapshot):
     unpriced = snapshot.where("preco IS NULL OR preco < 0")
     assert tuples(filter_listings(unpriced, ListingFilter(min_price=10)), KEY) == [("3",), ("6",)]

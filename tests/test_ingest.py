@@ -99,7 +99,7 @@ def test_ingest_report(spark, data_dir):
         for uf in (state["uf"] for state in read_table(data_dir, "state_sources")):
             own = [file for file in files if (file.fetch["run_id"], file.fetch["source_uf"]) == (run, uf)]
             keyless = sum(KEY not in file.columns for file in own)
-            reasons = Counter(reason for file in own for _, _, reason in file.judged())
+            reasons = Counter(reason for file in own for _, _, reason in file.classified())
             status = "failed" if not own else "parse_error" if keyless == len(own) else "ok"
             asked = sum((fetch["run_id"], fetch["source_uf"]) == (run, uf) for fetch in fetches)
             malformed = reasons["broken_quote"] + reasons["too_many_fields"]
@@ -140,7 +140,7 @@ def test_rejected_records(spark, data_dir):
     expected = [
         file.fetch | {"record_no": number, "reason": reason, "field_count": fields and len(fields)}
         for file in plain.parse_files(data_dir)
-        for number, fields, reason in file.judged()
+        for number, fields, reason in file.classified()
         if reason
     ]
     assert_same_dicts(queries.rejected_records(spark, data_dir).drop("record_text"), expected)
