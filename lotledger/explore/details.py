@@ -7,6 +7,7 @@ from lotledger.functions.display import money_text, percent_text, time_text
 from lotledger.functions.text import or_empty
 from lotledger.history.timeline import along_timeline, asset_groups
 from lotledger.operators.ordered import following, position
+from lotledger.operators.skew import lookup_join
 from lotledger.schema import DESCRIPTIVE, KEY, TRACKED
 from lotledger.sources.scratch import materialize
 
@@ -50,7 +51,7 @@ def asset_timeline(history: DataFrame, number: str) -> DataFrame:
 def price_series(listings: DataFrame, history: DataFrame) -> DataFrame:
     """The chart points of price and appraisal for each listing: one per history row."""
     groups = asset_groups(history)
-    points = along_timeline(groups.join(history, listings.select(KEY)), groups, point_no=position())
+    points = along_timeline(lookup_join(history, listings.select(KEY), [KEY]), groups, point_no=position())
     return points.select(KEY, F.col("point_no").cast("int"), "observed_date", "preco", "valor_avaliacao")
 
 

@@ -1,7 +1,7 @@
 """Finding groups that are too large for one task, and joining without sending them to one."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -128,6 +128,15 @@ class LookupTable:
         return salted_join(rows, self.rows, keys, how, null_safe)
 
 
+def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that spares a large table's other rows the shuffle of a coming join with these keys.
+
+    It keeps just the rows with one of the keys if those are few enough to broadcast, else all rows.
+    """
+    wanted = LookupTable.measure(materialize(keys.distinct()))
+    return lambda rows: wanted.join(rows, keys.columns, "left_semi") if wanted.is_small else rows
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of costly per-row work when the input lies in just a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -60,11 +60,11 @@ def resume_interrupted_tracking(spark: SparkSession, data_dir: str) -> DataFrame
     Returns each stored asset with the size and the end of its stored history.
     """
     tables = Tables(spark, data_dir)
-    root = tracking.import_tables(Store.scratch(spark), tables.history, tables.assets).root
+    stopped = tracking.import_tables(Store.scratch(spark), tables.history, tables.assets)
     snapshot = latest_rows(tables.snapshots)
-    tracking.append_changes(Store(spark, root).begin(tracking.snapshot_label(snapshot)), snapshot)
+    tracking.append_changes(stopped.begin(tracking.snapshot_label(snapshot)), snapshot, *tracking.known_tables(stopped))
 
-    store = Store(spark, root)
+    store = Store(spark, stopped.root)
     tracking.track(store, snapshot, tracking.snapshot_label(snapshot))
     changes = (
         store.read(HISTORY)

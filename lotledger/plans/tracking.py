@@ -42,9 +42,13 @@ def replace_history(step: Step, history: DataFrame) -> None:
     step.replace(HISTORY, history.withColumn("change_kind", F.lit(None)))
 
 
-def append_changes(step: Step, snapshots: DataFrame) -> DataFrame:
+def known_tables(store: Store) -> tuple[DataFrame, DataFrame]:
+    """The stored history and asset table."""
+    return store.read(HISTORY), store.read(ASSETS)
+
+
+def append_changes(step: Step, snapshots: DataFrame, history: DataFrame, assets: DataFrame) -> DataFrame:
     """Append the new and changed rows to the history. Returns the change report, one row per snapshot."""
-    history, assets = step.store.read(HISTORY), step.store.read(ASSETS)
     classified = materialize(condense(classify_sightings(snapshots, history, assets)))
     report = change_report(classified)
     totals = report.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in REPORT_COUNTS)).first()
@@ -55,20 +59,17 @@ def append_changes(step: Step, snapshots: DataFrame) -> DataFrame:
     return report
 
 
-def changed_assets(store: Store, snapshots: DataFrame) -> DataFrame:
-    """The rows of the stored asset table that the snapshots add or replace."""
-    return asset_updates(sighted_assets(snapshots), store.read(ASSETS))
-
-
 def merge_assets(step: Step, snapshots: DataFrame) -> None:
     """Write a new version of the whole asset table."""
-    step.merge(ASSETS, changed_assets(step.store, snapshots))
+    step.merge(ASSETS, asset_updates(sighted_assets(snapshots), step.store.read(ASSETS)))
 
 
 def apply_snapshots(step: Step, snapshots: DataFrame) -> DataFrame:
     """Both writes of a tracking run. Each reads only published tables, so neither waits for the other."""
     report, _ = side_by_side(
-        step.store.spark, lambda: append_changes(step, snapshots), lambda: merge_assets(step, snapshots)
+        step.store.spark,
+        lambda: append_changes(step, snapshots, *known_tables(step.store)),
+        lambda: merge_assets(step, snapshots),
     )
     return report
 

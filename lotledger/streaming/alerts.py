@@ -8,6 +8,7 @@ from lotledger.explore.filters import FILTERED_COLUMNS
 from lotledger.explore.saved_filters import FilterIndex
 from lotledger.history.timeline import along_timeline, asset_groups
 from lotledger.operators.ordered import previous
+from lotledger.operators.skew import prefilter
 from lotledger.schema import DOUBLE, KEY, LONG, TEXT, TIME, schema_of
 from lotledger.sources.scratch import materialize
 from lotledger.sources.store import Step, Store, Table
@@ -29,7 +30,8 @@ def raise_price_alerts(
 
     def apply(step: Step, rows: DataFrame) -> None:
         assets = asset_groups(rows)
-        known = step.store.read(LAST_PRICES).select(KEY, F.struct("observed_at", "preco").alias("known"))
+        stored = step.store.read(LAST_PRICES).transform(prefilter(rows.select(KEY)))
+        known = stored.select(KEY, F.struct("observed_at", "preco").alias("known"))
         unseen = assets.join(assets.distinct(rows), known, "left").where(
             F.col("known").isNull() | (F.col("observed_at") > F.col("known.observed_at"))
         )

@@ -34,7 +34,8 @@ def keep_listing_sessions(snapshots: DataFrame, store: Store, every: str | None
             F.count("*").alias("sightings"),
             F.min("preco").alias("min_preco"),
         )
-        stored = step.store.read(ASSET_PERIODS).join(fresh.select(KEY).distinct(), KEY).select(KEY, F.inline("periods"))
+        touched = step.store.read(ASSET_PERIODS).join(fresh.select(KEY).distinct(), KEY, "left_semi")
+        stored = touched.select(KEY, F.inline("periods"))
         periods = _merge_pieces(days.drop("observed_date").unionByName(stored))
         in_order = F.sort_array(F.collect_list(F.struct(*_PERIOD.names)))
         step.upsert(ASSET_PERIODS, periods.groupBy(KEY).agg(in_order.alias("periods")))

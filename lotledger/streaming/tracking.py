@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lotledger.history.assets import asset_updates, sighted_assets
 from lotledger.ingest.records import read_records
 from lotledger.ingest.snapshots import READING_ORDER, first_listings
+from lotledger.operators.skew import prefilter
 from lotledger.plans.concurrency import side_by_side
-from lotledger.plans.tracking import ASSETS, append_changes, changed_assets
+from lotledger.plans.tracking import ASSETS, append_changes, known_tables
 from lotledger.schema import INT, KEY, LONG, SNAPSHOT_COLUMNS, TEXT, schema_of
 from lotledger.sources.scratch import materialize
 from lotledger.sources.store import Step, Store, Table
@@ -29,10 +30,11 @@ def track_changes(snapshots: DataFrame, store: Store, every: str | None = None)
     """
 
     def apply(step: Step, batch: DataFrame) -> None:
+        history, assets = map(prefilter(batch.select(KEY)), known_tables(step.store))
         side_by_side(
             store.spark,
-            lambda: append_changes(step, batch),
-            lambda: step.upsert(ASSETS, changed_assets(step.store, batch)),
+            lambda: append_changes(step, batch, history, assets),
+            lambda: step.upsert(ASSETS, asset_updates(sighted_assets(batch), assets)),
         )
 
     return start_steps(snapshots, store, "changes", apply, every)

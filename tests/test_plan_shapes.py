@@ -7,8 +7,11 @@ import pytest
 from lotledger.explore import details
 from lotledger.explore import queries as explore
 from lotledger.history import queries as history
+from lotledger.history.changes import last_known_state
 from lotledger.ingest import queries as ingest
 from lotledger.market import queries as market
+from lotledger.operators.skew import prefilter
+from lotledger.schema import KEY
 from lotledger.sources.tables import Tables
 from tests.support import plan_of, settings
 
@@ -39,6 +42,12 @@ def test_timeline_steps_share_one_shuffle(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("Exchange hashpartitioning") == 1
 
 
+def test_a_few_keys_filter_the_history_before_its_shuffle(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    known = last_known_state(tables.history.transform(prefilter(tables.lookups.select(KEY))))
+    assert "BroadcastHashJoin" in plan_of(known).partition("Exchange hashpartitioning")[2]
+
+
 def test_files_are_decoded_and_split_once(spark, sample_dir):
     operators = plan_of(ingest.parse_list_files(spark, sample_dir)).split("+- ")
     assert sum("ISO-8859-1" in operator for operator in operators) == 1
