@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = relabelled.withColumn(end, F.coalesce("root", end)).drop("root")
         edges = _distinct_edges(edges)
     if len(forests) > 1:
-        roots = follow_to_root(reduce(lambda left, right: left.unionByName(right), forests))
+        roots = follow_to_root(reduce(DataFrame.unionByName, forests))
     return roots.select("node", "root")
 
 

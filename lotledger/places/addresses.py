@@ -69,11 +69,22 @@ def standardize_addresses(rows: DataFrame, column: str = "endereco") -> DataFram
 
 
 def _plain_words(address: Column) -> Column:
-    """The address folded, after two repairs that need its punctuation: `1.200`, and a mistyped `N.`."""
-    ungrouped = F.regexp_replace(address, r"(?<=\d)\.(?=\d{3}\b)", "")
+    """The address folded, after the repairs that need its punctuation: `1.200`, a mistyped `N.` or `APTO`."""
     other_words = "|".join([*_PART_WORDS, "KM"])
-    repaired = F.regexp_replace(ungrouped, rf"(?i), ?(?!(?:{other_words})\.)[a-z]{{1,2}}\. ?(?=\d)", ", N ")
-    return non_empty(F.upper(fold(repaired)))
+    repairs = {
+        r"(?<=\d)\.(?=\d{3}\b)": "",
+        rf"(?i), ?(?!(?:{other_words})\.)[a-z]{{1,2}}\. ?(?=\d)": ", N ",
+        rf"(?i)(?<=\d), ?(?:{_with_one_typo('APTO')}) (?=\d)": ", APTO ",
+    }
+    for pattern, replacement in repairs.items():
+        address = F.regexp_replace(address, pattern, replacement)
+    return non_empty(F.upper(fold(address)))
+
+
+def _with_one_typo(word: str) -> str:
+    """A pattern for the word with one letter added, dropped or replaced."""
+    cuts = [(word[:index], word[index:]) for index in range(len(word) + 1)]
+    return "|".join(f"{start}[a-z]{end}|{start}[a-z]?{end[1:]}" for start, end in cuts)
 
 
 def _standard_word(word: Column, vocabulary: Sequence[Sequence[str]]) -> Column:

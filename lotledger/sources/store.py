@@ -184,4 +184,5 @@ class Step:
             return
         folder = f"write={self.name}.{extent}.{uuid.uuid4().hex[:12]}"
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in table.schema.toNullable()])
-        typed.write.parquet(f"{self.store.root}/{table.name}/{folder}")
+        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.store.root}/{table.name}/{folder}")

@@ -8,6 +8,7 @@ from tests.support import frame, listing, moment, tuples
 ADDRESSES = {
     "R. São João, N. 025, APTO 101 BL 1": "RUA SAO JOAO, 25, BLOCO 1, APTO 101",
     "rua sao joao nº 25 bloco 01 ap. 101": "RUA SAO JOAO, 25, BLOCO 1, APTO 101",
+    "RUA SÃO JOÃO, N. 25, APTTO 101 BL 1": "RUA SAO JOAO, 25, BLOCO 1, APTO 101",
     "AAVENIDA BRASIL, Z. 1.200 FUNDOS": "AVENIDA BRASIL, 1200, FUNDOS",
     "Av. Brasil, 1200 - Fundos": "AVENIDA BRASIL, 1200, FUNDOS",
     "PRAÇA DA SÉ, S/N; QD 3 LT 52": "PRACA DA SE, S/N, QUADRA 3, LOTE 52",
