@@ -26,6 +26,19 @@ class ListingFilter:
     search: str = ""
     literal_search: bool = False
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The listing columns that the active tests read."""
+        is_read = {
+            "uf": self.states,
+            "cidade": self.cities,
+            "modalidade": self.stages,
+            "preco": True,
+            "desconto": self.min_discount > 0,
+            **dict.fromkeys(("bairro", "endereco"), self.search.strip()),
+        }
+        return tuple(name for name, active in is_read.items() if active)
+
     def condition(self, test_price: bool = True) -> Column:
         """The active tests as constants that Spark can push into a scan. Null prices always pass."""
         choices = {"uf": self.states, "cidade": self.cities, "modalidade": self.stages}

@@ -30,7 +30,8 @@ _PLACE = ("uf", "cidade", "bairro", "endereco")
 
 def dashboard_overview(spark: SparkSession, data_dir: str, choice: ListingFilter = AFFORDABLE_BARGAINS) -> DataFrame:
     """The explorer's first page: header, price bound and the four key figures under a filter."""
-    return figures.overview(Tables(spark, data_dir).latest("observed_at", *FILTERED_COLUMNS), choice)
+    snapshot = Tables(spark, data_dir).latest("observed_at", "uf", "preco", "desconto", *choice.columns)
+    return figures.overview(snapshot, choice)
 
 
 def overview_text(spark: SparkSession, data_dir: str, choice: ListingFilter = AFFORDABLE_BARGAINS) -> DataFrame:
@@ -109,7 +110,7 @@ def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_series(spark: SparkSession, data_dir: str, choice: ListingFilter = DEEP_DISCOUNTS) -> DataFrame:
     """The chart points of all listings under a filter, whatever their price."""
     tables = Tables(spark, data_dir)
-    listings = tables.latest(*FILTERED_COLUMNS).where(choice.condition(test_price=False))
+    listings = tables.latest(*choice.columns).where(choice.condition(test_price=False))
     return details.price_series(listings, tables.history)
 
 

@@ -80,7 +80,11 @@ def _allows(allowed: Column, column: str) -> Column:
 
 
 def _with_checked_search(saved_filters: DataFrame) -> DataFrame:
-    """Add `pattern` and `search_valid`. One invalid pattern would fail the whole query inside Spark."""
+    """Add `pattern` and `search_valid`.
+
+    Spark has no way to try a pattern, and an invalid one fails the whole query. So the distinct
+    patterns are streamed through Java's compiler first, and only the invalid ones are kept.
+    """
     filters = saved_filters.withColumn("pattern", non_empty(F.lower(strip(F.col("busca")))))
     patterns = filters.select("pattern").dropna().distinct().toLocalIterator()
     invalid = [pattern for (pattern,) in patterns if not is_valid_pattern(filters.sparkSession, pattern)]

@@ -8,7 +8,7 @@ from lotledger.market.inventory import sound_assets
 from lotledger.operators.asof import asof_join
 from lotledger.operators.graphs import follow_to_root
 from lotledger.operators.ranking import first_per_key
-from lotledger.operators.skew import salted_join
+from lotledger.operators.skew import Groups, salted_join
 from lotledger.schema import KEY
 from lotledger.sources.scratch import materialize
 
@@ -17,7 +17,8 @@ def previous_listings(assets: DataFrame, max_gap_days: int = 90) -> DataFrame:
     """For each relisted asset, `previous_imovel`: the last to end before it with its link or address."""
     marks = assets.select(KEY, "first_seen", "last_seen", F.explode(property_marks()).alias("mark")).dropna()
     endings = marks.groupBy("mark", F.date_add("last_seen", 1).alias("free_from")).agg(F.min(KEY).alias("number"))
-    starts = asof_join(marks.drop("last_seen"), endings, ["mark"], "first_seen", "free_from")
+    groups = Groups.measure(marks, ["mark"])
+    starts = asof_join(marks.drop("last_seen"), endings, ["mark"], "first_seen", "free_from", groups)
     recent = starts.where(F.datediff("first_seen", "current.free_from") < max_gap_days)
     closest = first_per_key(recent.select(KEY, "current.*"), [KEY], [F.desc("free_from"), "number"])
     return closest.select(KEY, F.col("number").alias("previous_imovel"))

@@ -28,7 +28,7 @@ def ingest_report(records: DataFrame, runs: DataFrame, states: DataFrame) -> Dat
     )
     fetched_runs = runs.join(counts, "run_id", "left_semi")
     with_states = fetched_runs.select("run_id", states.agg(F.collect_list("uf")).scalar().alias("ufs"))
-    expected = with_states.select("run_id", F.explode("ufs").alias("uf"))
+    expected = with_states.select("run_id", F.explode_outer("ufs").alias("uf")).dropna()
     status = (
         F.when(F.col("accepted_files") == 0, "failed")
         .when(F.col("keyless_files") == F.col("accepted_files"), "parse_error")

@@ -10,14 +10,19 @@ from lotledger.operators.skew import Groups
 
 
 def asof_join(
-    events: DataFrame, versions: DataFrame, keys: Sequence[str], event_time: str, version_time: str
+    events: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    event_time: str,
+    version_time: str,
+    groups: Groups | None = None,
 ) -> DataFrame:
     """Give each event the version that held at its time, and the one after that.
 
     The struct `current` is the key's newest version at or before the event, and `next` is its
     earliest later one; either may be null. A key has at most one version per time, and no version
     has a null key. Both inputs are sorted into one sequence, so the cost is the sum of a key's
-    events and versions, where a range join would cost their product.
+    events and versions, where a range join would cost their product. `groups` saves measuring the keys.
     """
     values = [name for name in versions.columns if name not in keys]
     sequence = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)}).unionByName(
@@ -33,7 +38,7 @@ def asof_join(
     sequence = sequence.withColumn("_tie", F.xxhash64(*events.columns))
     matched = scan(
         sequence,
-        Groups.measure(sequence, keys),
+        groups or Groups.measure(sequence, keys),
         ["_time", "_is_event", "_tie"],
         current=last_known(F.col("_version")),
         next=next_known(F.col("_version")),

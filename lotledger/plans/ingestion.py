@@ -66,11 +66,14 @@ def parse_runs(
     if run_ids is not None:
         fetches = fetches.where(F.col("run_id").isin(list(run_ids)))
     records = materialize(read_records(fetches).drop("raw"))
-    report = ingest_report(records, runs, states)
+    report, snapshots = side_by_side(
+        records.sparkSession,
+        lambda: materialize(ingest_report(records, runs, states)),
+        lambda: materialize(build_snapshots(records, runs, states), partition_by="run_id"),
+    )
     failures = report.where(F.col("status") != "ok").groupBy("run_id", "status").agg(F.collect_list("uf"))
     for run_id, status, failed_states in sorted(failures.collect()):
         log.warning("Run %s: %s for %s", run_id, status, ", ".join(sorted(failed_states)))
-    snapshots = materialize(build_snapshots(records, runs, states), partition_by="run_id")
     return ParsedRuns(snapshots, report, rejected_records(records))
 
 

@@ -21,7 +21,7 @@ def latest_rows(snapshots: DataFrame) -> DataFrame:
 def latest_snapshot(snapshots: DataFrame, *columns: str) -> DataFrame:
     """One row per asset of the newest run. Naming `columns` keeps the others out of the shuffle."""
     rows = latest_rows(snapshots)
-    return (rows.select(KEY, *columns) if columns else rows).distinct()
+    return (rows.select(*dict.fromkeys((KEY, *columns))) if columns else rows).distinct()
 
 
 def sightings(snapshots: DataFrame, *columns: str) -> DataFrame:

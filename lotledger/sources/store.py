@@ -38,7 +38,9 @@ class Table(NamedTuple):
     keys: tuple[str, ...] = ()
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """One folder of a table. A full write replaces all earlier ones."""
+
     step: str
     is_full: bool
     path: str
@@ -118,16 +120,16 @@ class Store:
             step.replace(table, rows)
         return self.read(table)
 
-    def complete_writes(self, name: str) -> list[_Write]:
+    def complete_writes(self, name: str) -> list[Write]:
         """Every write to a table that Spark finished, whether or not its step is published."""
         writes = []
         for marker in folders.find(self.spark, f"{self.root}/{name}", "write=*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
             step, extent, _ = folder.removeprefix("write=").rsplit(".", 2)
-            writes.append(_Write(step, extent == "full", f"{self.root}/{name}/{folder}"))
+            writes.append(Write(step, extent == "full", f"{self.root}/{name}/{folder}"))
         return writes
 
-    def _published_writes(self, name: str) -> list[_Write]:
+    def _published_writes(self, name: str) -> list[Write]:
         published = set(self.steps())
         return [write for write in self.complete_writes(name) if write.step in published]
 

@@ -14,6 +14,8 @@ from lotledger.sources.scratch import materialize
 from lotledger.sources.store import Step, Store, Table
 from lotledger.streaming.sink import start_steps
 
+ALERT_INPUT = (KEY, "observed_at", *FILTERED_COLUMNS)
+
 LAST_PRICES = Table("last_prices", schema_of(KEY, "observed_at", "preco"), keys=(KEY,))
 LIVE_OUTBOX = Table(
     "live_outbox",
@@ -47,4 +49,4 @@ def raise_price_alerts(
         )
         step.upsert(LAST_PRICES, newest)
 
-    return start_steps(snapshots.select(KEY, "observed_at", *FILTERED_COLUMNS), store, "alerts", apply, every)
+    return start_steps(snapshots.select(*ALERT_INPUT), store, "alerts", apply, every)

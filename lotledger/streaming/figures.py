@@ -9,6 +9,7 @@ from lotledger.sources.store import Step, Store, Table
 from lotledger.streaming.sink import accumulate, first_deliveries, start_steps
 
 PERIOD_DAYS = 7
+DAILY_INPUT = (KEY, *OBSERVED, "uf", "preco", "desconto")
 
 COUNTED_SIGHTINGS = Table("counted_sightings", schema_of(KEY, *OBSERVED))
 DAILY_TOTALS = Table(
@@ -49,7 +50,7 @@ def keep_daily_kpis(snapshots: DataFrame, store: Store, every: str | None = None
         sums = dict.fromkeys(("sightings", "priced", "discounted", "price_sum", "discount_sum"), F.sum)
         accumulate(step, DAILY_TOTALS, partials, {**sums, "min_price": F.min, "max_price": F.max})
 
-    return start_steps(snapshots.select(KEY, *OBSERVED, "uf", "preco", "desconto"), store, "daily", apply, every)
+    return start_steps(snapshots.select(*DAILY_INPUT), store, "daily", apply, every)
 
 
 def daily_kpis(store: Store) -> DataFrame:

@@ -43,7 +43,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily key figures per state after snapshot rows have arrived late and twice."""
     store = Store.scratch(spark)
-    replay(in_any_order(Tables(spark, data_dir).snapshots), lambda stream: figures.keep_daily_kpis(stream, store))
+    snapshots = in_any_order(Tables(spark, data_dir).snapshots.select(*figures.DAILY_INPUT))
+    replay(snapshots, lambda stream: figures.keep_daily_kpis(stream, store))
     return figures.daily_kpis(store)
 
 
@@ -51,14 +52,15 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices raised whenever an arriving snapshot lowered a price within a saved filter."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
     filters = FilterIndex.build(tables.saved_filters)
-    replay(oldest_first(tables.snapshots), lambda stream: alerts.raise_price_alerts(stream, filters, store))
+    snapshots = oldest_first(tables.snapshots.select(*alerts.ALERT_INPUT))
+    replay(snapshots, lambda stream: alerts.raise_price_alerts(stream, filters, store))
     return store.read(alerts.LIVE_OUTBOX)
 
 
 def stream_listing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's periods on the list, closed by four days of silence."""
     store = Store.scratch(spark)
-    snapshots = in_any_order(Tables(spark, data_dir).snapshots)
+    snapshots = in_any_order(Tables(spark, data_dir).snapshots.select(*sessions.SESSION_INPUT))
     replay(snapshots, lambda stream: sessions.keep_listing_sessions(stream, store))
     return sessions.listing_sessions(store)
 

@@ -11,6 +11,7 @@ from lotledger.sources.store import Step, Store, Table
 from lotledger.streaming.sink import first_deliveries, start_steps
 
 SILENCE_HOURS = 96
+SESSION_INPUT = (KEY, *OBSERVED, "preco")
 
 _PERIOD = schema_of(first_at=TIME, last_at=TIME, sightings=LONG, min_preco=DOUBLE)
 
@@ -40,7 +41,7 @@ def keep_listing_sessions(snapshots: DataFrame, store: Store, every: str | None
         in_order = F.sort_array(F.collect_list(F.struct(*_PERIOD.names)))
         step.upsert(ASSET_PERIODS, periods.groupBy(KEY).agg(in_order.alias("periods")))
 
-    return start_steps(snapshots.select(KEY, *OBSERVED, "preco"), store, "sessions", apply, every)
+    return start_steps(snapshots.select(*SESSION_INPUT), store, "sessions", apply, every)
 
 
 def listing_sessions(store: Store) -> DataFrame:

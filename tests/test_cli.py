@@ -25,6 +25,7 @@ def run(spark, store, capsys):
 
 
 def land(folder, run_id, uf, *records):
+    """Write a list file that is made up for the test."""
     path = Path(folder, f"run_{run_id}", f"Lista_imoveis_{uf}.csv")
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(HEADER + "".join(f"{record};{'x' * 200}\n" for record in records), encoding="cp1252")

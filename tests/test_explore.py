@@ -37,7 +37,8 @@ def snapshot(spark):
     ],
 )
 def test_filters(snapshot, choice, numbers):
-    assert tuples(filter_listings(snapshot, choice), KEY) == [(number,) for number in numbers]
+    needed = snapshot.select(KEY, *choice.columns)
+    assert tuples(filter_listings(needed, choice), KEY) == [(number,) for number in numbers]
 
 
 def test_overview(snapshot):

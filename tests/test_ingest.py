@@ -37,6 +37,7 @@ SAMPLE_FILE = "\r\n".join(
 
 
 def fetch_of(spark, payload):
+    """A fetch of bytes that are made up for the test."""
     long_enough = b" " * 200 + b"\n" + payload
     fetch = {"file_id": 1, "run_id": 1, "source_uf": "MG", "http_status": 200, "payload": long_enough}
     return frame(spark, schema.FETCHES, [fetch])
