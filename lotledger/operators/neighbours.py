@@ -1,4 +1,4 @@
-"""Exact nearest neighbours in three dimensions, at a cost that does not depend on how dense points lie."""
+"""Exact nearest neighbours in three dimensions, on grids that adapt to how dense the points lie."""
 
 from collections.abc import Callable
 

@@ -27,13 +27,15 @@ TRACKING_LOG = Table("tracking_log", schema_of("observed_at", **dict.fromkeys(RE
 
 
 def import_tables(store: Store, history: DataFrame | None = None, assets: DataFrame | None = None) -> Store:
-    """Start a store from copies of existing tables. A store that has been started is left alone."""
-    if not store.steps():
-        with store.step("import") as step:
-            if history is not None:
-                replace_history(step, history)
-            if assets is not None:
-                step.replace(ASSETS, assets)
+    """Start tracking from copies of existing tables. A store that has either table is left alone."""
+    if store.paths(HISTORY.name) or store.paths(ASSETS.name):
+        log.warning("%s has a history or an asset table already; nothing was imported.", store.root)
+        return store
+    with store.step("import") as step:
+        if history is not None:
+            replace_history(step, history)
+        if assets is not None:
+            step.replace(ASSETS, assets)
     return store
 
 

@@ -35,9 +35,19 @@ def test_daily_runs_a_backlog_and_a_replay_agree(spark, store, tmp_path):
         (*report, size) for report, size in zip(reports, (7, 10, 14))
     ]
     assert contents(backlog) == contents(store)
+    tracking.catch_up(backlog, snapshots(spark, 1, 2, 3))
+    assert contents(backlog) == contents(store)
     assert tuples(replay_history(snapshots(spark, 3, 1, 2, 2))) == tuples(store.read(HISTORY), *HISTORY_COLUMNS)
 
 
+def test_tables_are_imported_once_also_after_other_jobs(spark, store, caplog):
+    store.publish_table("other", spark.range(1))
+    tracking.import_tables(store, history=snapshots(spark, 1))
+    tracking.import_tables(store, history=snapshots(spark, 2))
+    assert set(tuples(store.read(HISTORY), "observed_date")) == {(day(1),)}
+    assert "nothing was imported" in caplog.text
+
+
 def test_repeated_and_late_snapshots_change_nothing(spark, store):
     tracking.track(store, snapshots(spark, 1, 3))
     before, folders = contents(store), store.paths(HISTORY.name)
