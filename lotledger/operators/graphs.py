@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.skew import salted_join
+from lotledger.operators.skew import Groups
 from lotledger.sources.scratch import materialize
 
 
@@ -19,12 +19,13 @@ def follow_to_root(links: DataFrame) -> DataFrame:
         links.select("node", F.col("parent").alias("root"), F.lit(1).alias("steps"), F.lit(False).alias("arrived"))
     )
     settled = pending.limit(0)
-    while not pending.isEmpty():
+    while remaining := pending.count():
         known = settled.unionByName(pending).select(
             F.col("node").alias("root"), F.struct("root", "steps", "arrived").alias("jump")
         )
+        ahead = Groups.measure(pending, ["root"], remaining).join(pending, known, "left")
         jumped = materialize(
-            salted_join(pending, known, ["root"], "left").select(
+            ahead.select(
                 "node",
                 F.coalesce("jump.root", "root").alias("root"),
                 (F.col("steps") + F.coalesce("jump.steps", F.lit(0))).alias("steps"),
@@ -44,11 +45,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _distinct_edges(edges)
     forests = []
-    while not forests or not edges.isEmpty():
+    while (remaining := edges.count()) or not forests:
         roots = follow_to_root(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
         forests.append(roots.select("node", F.col("root").alias("parent")))
         for end in ("a", "b"):
-            relabelled = salted_join(edges, roots.select(F.col("node").alias(end), "root"), [end], "left")
+            labels = roots.select(F.col("node").alias(end), "root")
+            relabelled = Groups.measure(edges, [end], remaining).join(edges, labels, "left")
             edges = relabelled.withColumn(end, F.coalesce("root", end)).drop("root")
         edges = _distinct_edges(edges)
     if len(forests) > 1:

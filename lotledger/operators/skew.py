@@ -33,9 +33,14 @@ class Groups:
     max_rows: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
-        """Sample the key columns and keep the largest groups above `spark.lotledger.maxGroupRows`."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], row_count: float = math.inf) -> "Groups":
+        """Sample the key columns and keep the largest groups above `spark.lotledger.maxGroupRows`.
+
+        A table whose `row_count` is known to be within that limit needs no sample.
+        """
         max_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+        if row_count <= max_rows:
+            return cls(tuple(keys), {}, max_rows)
         fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / max_rows)
         sizes = (
             rows.select(*keys)
