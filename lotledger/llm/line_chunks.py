@@ -66,19 +66,25 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Only chunks whose hash repeats are compared by their bytes. Both steps are aggregations that combine before
     the shuffle, so a chunk that most documents hold costs one row per task. The texts are shuffled once.
     """
-    found = spare_name(docs, "found")
+    spans = spare_name(docs, "spans")
+    removed_lines = F.aggregate(spans, F.lit(0), lambda total, span: total + span["n_lines"])
+    cleaned = _cleaned(docs, chunking, spans)
+    return cleaned.withColumns({"removed_spans": F.col(spans), "removed_lines": removed_lines}).drop(spans)
+
+
+def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """Like `remove_repeated_chunks`, but no column is added, and rows that it leaves blank are dropped."""
+    spans = spare_name(docs, "spans")
+    return _cleaned(docs, chunking, spans).where((F.size(spans) == 0) | F.col("text").rlike(r"\S")).drop(spans)
+
+
+def _cleaned(docs: DataFrame, chunking: Chunking, name: str) -> DataFrame:
+    """The documents without their repeated chunks, whose spans are added as the column `name`."""
     suspects = materialize(_suspects(materialize(line_chunks(docs, chunking))))
-    firsts = _first_occurrences(attach(docs, _by_document(suspects), found, "inner").select("text", f"{found}.*"))
-    judged = attach(docs, _by_document(_other_than(suspects, firsts)), found)
-
-    removed = F.coalesce(F.col(found)["spans"], F.array())
-    return judged.withColumns(
-        {
-            "text": F.when(F.size(removed) > 0, _without(removed)).otherwise(F.col("text")),
-            "removed_spans": removed,
-            "removed_lines": F.aggregate(removed, F.lit(0), lambda total, span: total + span["n_lines"]),
-        }
-    ).drop(found)
+    firsts = _first_occurrences(attach(docs, _by_document(suspects), name, "inner").select("text", f"{name}.*"))
+    judged = attach(docs, _by_document(_other_than(suspects, firsts)), name)
+    spans = F.coalesce(F.col(name)["spans"], F.array())
+    return judged.withColumns({"text": F.when(F.size(spans) > 0, _without(spans)).otherwise(F.col("text")), name: spans})
 
 
 def _lines() -> Column:

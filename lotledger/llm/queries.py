@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm import bpe
+from lotledger.llm.jaccard.join import similar_groups
+from lotledger.llm.language import identify_languages, train_language_model
 from lotledger.llm.line_chunks import remove_repeated_chunks
 from lotledger.llm.mixing import Mix, plan_mix, weights_in_turn
+from lotledger.llm.quality import score_quality, train_quality_model
 from lotledger.llm.sharding import write_shards
-from lotledger.llm.tables import read_table
+from lotledger.llm.tables import in_fold, read_table
 from lotledger.llm.texts import utf8
 from lotledger.llm.top_k import quantize, top_k
+from lotledger.llm.toxicity import score_toxicity, train_toxicity_model
+from lotledger.llm.training import labelled_examples
 from lotledger.operators.skew import spread
 from lotledger.sources.scratch import scratch_folder
 
@@ -56,12 +61,44 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, from a model that never sees the quarter of them that is held out."""
+    docs, held_out = _spread_documents(spark, folder), in_fold(2, 4)
+    identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five others with the highest quantized inner product."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize("embedding").alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors)
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, good from 0.3, learned without the labels of a held-out fifth."""
+    docs, held_out = _spread_documents(spark, folder), in_fold(0, 5)
+    examples = labelled_examples(docs, read_table(spark, folder, "labels").where(~held_out), "quality")
+    return _verdicts(score_quality(docs, train_quality_model(examples)), held_out, F.col("quality.score"), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, toxic from 0.5, learned without the labels of a held-out fifth."""
+    docs, held_out = _spread_documents(spark, folder), in_fold(0, 5)
+    examples = labelled_examples(docs, read_table(spark, folder, "labels").where(~held_out), "toxic", "lang")
+    return _verdicts(score_toxicity(docs, train_toxicity_model(examples)), held_out, F.col("toxicity.score"), 0.5)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 75% Jaccard similarity between sets of five-word shingles."""
+    groups = similar_groups(_spread_documents(spark, folder).select("doc_id", "text"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def _verdicts(scored: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    predicted = (score >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted"))
+
+
 def _spread_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"), "doc_id")
 

@@ -1,17 +1,15 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder.
+
+`documents` has `doc_id`, `text`, `lang`, `source` and `n_chars`; `labels` has `doc_id` and the marks `quality` and
+`toxic`, each 0, 1 or null; `embeddings` has `vec_id` and an array of numbers, `embedding`.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>",
-}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet file or directory `<name>.parquet`, which has at least the columns in `SCHEMAS`."""
+    """The Parquet file or directory `<name>.parquet`."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -1,17 +1,19 @@
 """Handing texts to NumPy code in Arrow batches."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _SLICE_ROWS = 256
+_SECTION = re.compile(rb".{1,262144}\S*", re.DOTALL)
 
 
 def utf8(text: Column | str) -> Column:
@@ -30,12 +32,33 @@ def map_texts(text: Column | str, compute: Callable[[bytes], Any], returns: pa.D
     return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()(utf8(text))
 
 
+def tally_texts(rows: DataFrame, size: int, add: Callable[..., None], *columns: str) -> np.ndarray:
+    """An array of `size` sums over all rows, to which `add(sums, text bytes, *columns)` adds each row's part."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            for row in zip(*batch.columns):
+                add(sums, *(value.as_py() for value in row))
+        used = np.flatnonzero(sums)
+        yield pa.record_batch({"slot": used, "amount": sums[used]})
+
+    parts = rows.select(utf8("text").alias("text"), *columns).mapInArrow(tally, "slot long, amount double")
+    summed = parts.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
+    return np.bincount(summed["slot"].to_numpy(), summed["amount"].to_numpy(), size)
+
+
+def sections(data: bytes) -> Iterator[bytes]:
+    """A whole text in one or more parts that end between words, so that working arrays stay small."""
+    return (match[0] for match in _SECTION.finditer(data.rstrip() or b" "))
+
+
 def code_points(text: str) -> np.ndarray:
     """A text as an array of its Unicode code points."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def hash_words(words: Sequence[bytes]) -> np.ndarray:
+def hash_words(words: Sequence[bytes | str]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
@@ -46,6 +69,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    begins = np.ones(len(ordered), bool)
+    begins[1:] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(begins)
+
+
 def flat_lists(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of a column of lists, end to end, and the length of each list."""
     whole = lists.combine_chunks()

@@ -1,14 +1,17 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import zlib
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from lotledger.catalog import plain_sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_table
 
 ARROW_SCHEMAS = {
     "documents": pa.schema(
@@ -59,3 +62,23 @@ def assert_equals_its_sql(spark, query, folder):
         result = query(spark, folder)
         assert result.columns == expected.columns
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def assert_gradient(loss, values, gradient):
+    """Compare a gradient with central differences of `loss`, which reads the array `values`."""
+    for place in np.ndindex(values.shape):
+        original, losses = values[place], []
+        for step in (1e-6, -1e-6):
+            values[place] = original + step
+            losses.append(loss())
+        values[place] = original
+        assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
+
+
+def held_out_outcomes(result, folder, column):
+    """(label, row) for the labelled rows that a query holds out, after checking which rows those are."""
+    labels = {row["doc_id"]: row[column] for row in read_table(folder, "labels")}
+    rows = result.collect()
+    assert len(rows) == len(read_table(folder, "documents"))
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) and 0 <= row.score <= 1 for row in rows)
+    return [(labels[row.doc_id], row) for row in rows if row.held_out and row.doc_id in labels]
