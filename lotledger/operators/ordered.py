@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lotledger.operators.skew import DEFAULT_GROUP_ROWS, MAX_PIECES, Groups, join_on
+from lotledger.operators.skew import DEFAULT_GROUP_ROWS, Groups
 from lotledger.sources.scratch import materialize
 
 _SAMPLED_ROWS_PER_SLICE = 16
@@ -101,8 +101,9 @@ def scan(rows: DataFrame, groups: Groups, order: Sequence[str], **measures: Meas
     """Add `measures`, computed over each group's rows in ascending `order`."""
     if not groups.heavy:
         return _within(rows, groups.keys, order, measures)
-    ordinary = _within(rows.where(~groups.is_heavy), groups.keys, order, measures)
-    heavy = materialize(rows.where(groups.is_heavy), rows_per_file=max(DEFAULT_GROUP_ROWS, int(groups.piece_rows)))
+    marked, file_rows = groups.with_pieces(rows), max(DEFAULT_GROUP_ROWS, int(groups.piece_rows))
+    ordinary = _within(marked.where(F.isnull("_pieces")).drop("_pieces"), groups.keys, order, measures)
+    heavy = materialize(marked.where(F.isnotnull("_pieces")).drop("_pieces"), rows_per_file=file_rows)
     return ordinary.unionByName(_in_slices(heavy, groups, order, measures))
 
 
@@ -132,18 +133,18 @@ def _within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures
 
 
 def _in_slices(rows: DataFrame, groups: Groups, order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    sliced = rows.withColumn("_slice", _slice_number(rows, groups, order))
-    slice_keys = (*groups.keys, "_slice")
+    place = F.struct(F.struct(F.lit(0), *groups.keys).alias("group"), _slice_number(rows, groups, order).alias("number"))
+    sliced = rows.withColumn("_slice", place)
     beyond = {f"_beyond_{name}": measure for name, measure in measures.items()}
 
-    summaries = sliced.groupBy(*slice_keys).agg(
+    summaries = sliced.groupBy("_slice").agg(
         *(measure.summary(F.struct(*order)).alias(name) for name, measure in beyond.items())
     )
-    slices = _windows(groups.keys, ["_slice"])
+    slices = _windows(["_slice.group"], ["_slice.number"])
     carried = summaries.withColumns({name: measure.across(F.col(name), slices) for name, measure in beyond.items()})
 
-    # One row per slice: at most MAX_PIECES cuts, and one more slice for each heavy group.
-    joined = join_on(_within(sliced, slice_keys, order, measures), F.broadcast(carried), slice_keys, null_safe=True)
+    # The window has already brought each slice together, so only the summaries move for this join.
+    joined = _within(sliced, ["_slice"], order, measures).join(carried, "_slice")
     merged = {name: measure.merge(F.col(name), F.col(f"_beyond_{name}")) for name, measure in measures.items()}
     return joined.withColumns(merged).drop("_slice", *beyond)
 
@@ -151,14 +152,15 @@ def _in_slices(rows: DataFrame, groups: Groups, order: Sequence[str], measures:
 def _slice_number(rows: DataFrame, groups: Groups, order: Sequence[str]) -> Column:
     """How many sampled cut points lie at or before a row, found by binary search.
 
-    The cut points enter the plan as a constant, so every attempt of every task slices alike.
+    The cut points enter the plan as a constant, so every attempt of every task slices alike. There is one
+    per piece, so the size of the pieces bounds their number.
     """
     point = F.struct(groups.fingerprint.alias("_group"), *order)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / groups.piece_rows)
     stride = max(1, round(fraction * groups.piece_rows))
     sample = rows.sample(fraction, seed=0).select(point.alias("point"))
     place = F.row_number().over(Window.partitionBy("point._group").orderBy("point"))
-    chosen = sample.withColumn("place", place).where(F.col("place") % stride == 0).limit(MAX_PIECES)
+    chosen = sample.withColumn("place", place).where(F.col("place") % stride == 0)
     encoded, count = chosen.agg(F.to_json(F.sort_array(F.collect_list("point")), _JSON_OPTIONS), F.count("*")).first()
     cuts = F.from_json(F.lit(encoded), ArrayType(sample.schema["point"].dataType), _JSON_OPTIONS)
 

@@ -1,7 +1,7 @@
 """Finding groups that are too large for one task, and joining without sending them to one."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,6 @@ BROADCAST_BYTES_SETTING = "spark.lotledger.maxBroadcastBytes"
 
 DEFAULT_GROUP_ROWS = 100_000
 DEFAULT_BROADCAST_BYTES = 32 << 20
-MAX_HEAVY_GROUPS = 1024
 MAX_PIECES = 4096
 _SAMPLED_ROWS_PER_GROUP = 32
 
@@ -23,49 +22,57 @@ _SAMPLED_ROWS_PER_GROUP = 32
 class Groups:
     """The grouping keys of a table, and the groups that a sample shows to be heavy.
 
-    `heavy` maps a hash of the keys to the estimated number of rows. The estimate only decides how
-    work is spread; results are the same whatever it says, so one measurement can serve every table
-    derived from the measured one.
+    `heavy` is a table of every such group, by a hash of its keys, with the number of pieces that it is cut
+    into. The estimate only decides how work is spread; results are the same whatever it says, so one
+    measurement can serve every table derived from the measured one.
     """
 
     keys: tuple[str, ...]
-    heavy: Mapping[int, float]
-    max_rows: int
+    heavy: "LookupTable | None" = None
+    piece_rows: float = math.inf
+    most_pieces: int = 1
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], row_count: float = math.inf) -> "Groups":
-        """Sample the key columns and keep the largest groups above `spark.lotledger.maxGroupRows`.
+        """Sample the key columns and keep all groups above `spark.lotledger.maxGroupRows`.
 
-        A table whose `row_count` is known to be within that limit needs no sample.
+        A piece holds half that many rows, or more once the heavy groups make `MAX_PIECES` pieces in all. A table
+        whose `row_count` is known to be within the limit needs no sample.
         """
         max_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
         if row_count <= max_rows:
-            return cls(tuple(keys), {}, max_rows)
+            return cls(tuple(keys))
         fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / max_rows)
         sizes = (
             rows.select(*keys)
             .sample(fraction, seed=0)
-            .groupBy(_fingerprint(keys).alias("group"))
+            .groupBy(_fingerprint(keys).alias("_group"))
             .agg((F.count("*") / fraction).alias("size"))
             .where(F.col("size") > max_rows)
         )
-        heaviest = sizes.orderBy(F.desc("size")).limit(MAX_HEAVY_GROUPS).collect()
-        return cls(tuple(keys), dict(heaviest), max_rows)
+        if sizes.isEmpty():
+            return cls(tuple(keys))
+        sizes = materialize(sizes)
+        count, total, largest = (value or 0 for value in sizes.agg(F.count("*"), F.sum("size"), F.max("size")).first())
+        piece_rows = max(max_rows / 2, total / MAX_PIECES)
+        pieces = sizes.select("_group", F.ceil(F.col("size") / piece_rows).alias("_pieces"))
+        heavy = LookupTable(pieces, 16 * count <= _broadcast_limit(rows))
+        return cls(tuple(keys), heavy, piece_rows, max(1, math.ceil(largest / piece_rows)))
 
     @property
     def fingerprint(self) -> Column:
         """The hash that stands for a row's group in `heavy`."""
         return _fingerprint(self.keys)
 
-    @property
-    def is_heavy(self) -> Column:
-        """Whether a row belongs to a heavy group."""
-        return self.fingerprint.isin(*self.heavy)
-
-    @property
-    def piece_rows(self) -> float:
-        """The size of the pieces that heavy groups are cut into."""
-        return max(self.max_rows / 2, sum(self.heavy.values()) / MAX_PIECES)
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add `_pieces`, the number of pieces of a row's group; null unless the group is heavy."""
+        grouped = rows.withColumn("_group", self.fingerprint)
+        if self.heavy.is_small:
+            marked = self.heavy.join(grouped, ["_group"], "left")
+        else:
+            salts = F.lit(self.most_pieces)
+            marked = _salted(grouped, salts).join(_at_every_salt(self.heavy.rows, salts), ["_group", "_salt"], "left")
+        return marked.drop("_group", "_salt")
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop copies. If no group is heavy, later steps on these keys reuse the same shuffle."""
@@ -79,11 +86,10 @@ class Groups:
         """
         if not self.heavy:
             return join_on(rows, other, self.keys, how, null_safe)
-        salts = math.ceil(max(self.heavy.values()) / self.piece_rows)
-        pieces = F.when(self.is_heavy, salts).otherwise(1).cast("long")
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), pieces))
+        salts = F.coalesce("_pieces", F.lit(1))
         alike = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
-        copied = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        salted = _salted(self.with_pieces(rows), salts).drop("_pieces")
+        copied = _at_every_salt(self.with_pieces(alike), salts).drop("_pieces")
         return join_on(salted, copied, (*self.keys, "_salt"), how, null_safe).drop("_salt")
 
 
@@ -122,9 +128,8 @@ class LookupTable:
     @classmethod
     def measure(cls, rows: DataFrame) -> "LookupTable":
         """Compare the size of a stored or materialized table with `spark.lotledger.maxBroadcastBytes`."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        return cls(rows, size <= limit)
+        return cls(rows, size <= _broadcast_limit(rows))
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False) -> DataFrame:
         """Join `rows`, on the left, with this table."""
@@ -150,5 +155,17 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key)
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _salted(rows: DataFrame, salts: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+
+
+def _at_every_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts.cast("long") - 1)))
+
+
 def _fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)

@@ -8,7 +8,7 @@ from lotledger.schema import KEY, LONG, SNAPSHOT, SNAPSHOT_COLUMNS, TEXT, schema
 from lotledger.sources import store as store_module
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
 from lotledger.sources.csv_export import export_csv, read_export
-from lotledger.sources.scratch import materialize, temporary_tables
+from lotledger.sources.scratch import materialize, scratch_folder, temporary_tables
 from lotledger.sources.store import Table
 from tests.support import day, frame, listing, moment, settings, tuples
 
@@ -67,10 +67,11 @@ def test_upserts_keep_the_newest_row_and_few_folders(spark, store, monkeypatch):
     assert len(store.paths(VALUES.name)) == 2
 
 
-def test_intermediate_tables_go_to_the_configured_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    files = materialize(spark.range(3)).inputFiles()
-    assert all((configured or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in path for path in files)
+def test_intermediate_tables_go_to_the_configured_folder_and_change_no_setting(spark, tmp_path, monkeypatch):
+    materialize(spark.range(3))
+    assert spark.sparkContext.getCheckpointDir() is None or spark.conf.get("spark.checkpoint.dir", None)
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default=None: str(tmp_path))
+    assert scratch_folder(spark, "table").startswith(f"{tmp_path}/")
 
 
 def test_only_the_copies_of_a_block_are_removed_at_its_end(spark):
