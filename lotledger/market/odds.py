@@ -1,36 +1,31 @@
 """The chance of lasting until direct sale, from each state's moves as an absorbing Markov chain."""
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.history.timeline import along_timeline, asset_groups
+from lotledger.market import absorption
 from lotledger.market.inventory import with_departure
 from lotledger.operators.ordered import following, group_sum, scan_by
-from lotledger.operators.skew import Groups, LookupTable
 from lotledger.schema import KEY, STAGES
-from lotledger.sources.scratch import materialize
 
 GOAL = STAGES["direct_sale"]
 
-_TOLERANCE = 1e-12
 
-
-def direct_sale_odds(history: DataFrame, assets: DataFrame, max_dense_stages: int = 2000) -> DataFrame:
+def direct_sale_odds(history: DataFrame, assets: DataFrame) -> DataFrame:
     """Per state and stage: the moves out of it, and the chance that following them leads to direct sale.
 
-    A state's equations are solved directly in one task. Stages are free text, though, so a state
-    with more than `max_dense_stages` of them is solved by iterating joins instead.
+    Spark counts the moves. Each state's equations, one per stage name, are then solved exactly in one task.
     """
-    moves = materialize(stage_moves(history, assets))
-    sizes = moves.groupBy("uf").agg(F.count_distinct("modalidade").alias("stages"))
-    crowded = sizes.where(F.col("stages") > max_dense_stages).select("uf")
-    if crowded.isEmpty():
-        return _solve_directly(moves)
-    states = LookupTable.measure(materialize(crowded))
-    iterated = _solve_by_iteration(materialize(states.join(moves, ["uf"], "left_semi")))
-    return _solve_directly(states.join(moves, ["uf"], "left_anti")).unionByName(iterated)
+
+    def solve_state(state: pd.DataFrame) -> pd.DataFrame:
+        chances = absorption.chances(state[["modalidade", "target", "share"]].itertuples(index=False), GOAL)
+        stages = state.drop_duplicates("modalidade")[["uf", "modalidade", "moves"]]
+        return stages.assign(direct_sale_chance=[min(1.0, chances.get(name, 0.0)) for name in stages["modalidade"]])
+
+    columns = "uf string, modalidade string, moves long, direct_sale_chance double"
+    return stage_moves(history, assets).groupBy("uf").applyInPandas(solve_state, columns)
 
 
 def stage_moves(history: DataFrame, assets: DataFrame) -> DataFrame:
@@ -49,40 +44,3 @@ def stage_moves(history: DataFrame, assets: DataFrame) -> DataFrame:
     )
     totals = scan_by(counts, ["uf", "modalidade"], ["target"], moves=group_sum(F.col("count")))
     return totals.withColumn("share", F.col("count") / F.col("moves")).drop("count")
-
-
-def _solve_directly(moves: DataFrame) -> DataFrame:
-    def solve_state(state: pd.DataFrame) -> pd.DataFrame:
-        stages = state.drop_duplicates("modalidade")[["uf", "modalidade", "moves"]]
-        names = pd.Index([*stages["modalidade"], GOAL])
-        onward = state[state["target"].isin(names)]
-        shares = np.zeros((len(names), len(names)))
-        shares[names.get_indexer(onward["modalidade"]), names.get_indexer(onward["target"])] = onward["share"]
-
-        # Leaving out the stages that cannot reach the goal keeps the system regular.
-        hopeful = names == GOAL
-        while (reached := shares[:, hopeful].any(axis=1) & ~hopeful).any():
-            hopeful |= reached
-        free = np.flatnonzero(hopeful)[:-1]
-        chances = np.zeros(len(stages))
-        chances[free] = np.linalg.solve(np.eye(len(free)) - shares[np.ix_(free, free)], shares[free, -1])
-        return stages.assign(direct_sale_chance=chances.clip(0, 1))
-
-    columns = "uf string, modalidade string, moves long, direct_sale_chance double"
-    return moves.groupBy("uf").applyInPandas(solve_state, columns)
-
-
-def _solve_by_iteration(moves: DataFrame) -> DataFrame:
-    """Look one move further ahead in every pass, until no chance grows any more."""
-    targets = Groups.measure(moves, ["uf", "target"])
-    ahead = moves.withColumn("gain", (F.col("target") == GOAL).cast("double")).withColumn("chance", F.lit(0.0))
-    while True:
-        worth = F.when(F.col("target") == GOAL, 1.0).otherwise(F.coalesce("chance", F.lit(0.0)))
-        stages = materialize(
-            ahead.groupBy("uf", "modalidade", "moves").agg(
-                F.sum(F.col("share") * worth).alias("chance"), F.sum(F.col("share") * F.col("gain")).alias("gain")
-            )
-        )
-        if stages.where(F.col("gain") > _TOLERANCE).isEmpty():
-            return stages.select("uf", "modalidade", "moves", F.least("chance", F.lit(1.0)).alias("direct_sale_chance"))
-        ahead = targets.join(moves, stages.select("uf", F.col("modalidade").alias("target"), "chance", "gain"), "left")

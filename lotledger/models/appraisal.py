@@ -9,6 +9,7 @@ from lotledger.functions.descriptions import area_m2, bedrooms, property_kind
 from lotledger.functions.numbers import clamp
 from lotledger.functions.text import fold
 from lotledger.models.scoring import Scored, categories
+from lotledger.operators.ordered import position, scan_by
 from lotledger.operators.skew import salted_join
 from lotledger.operators.summaries import summarize
 from lotledger.schema import KEY
@@ -33,12 +34,12 @@ def estimate_appraisals(snapshot: DataFrame) -> Scored:
     that is refined from state to city, neighbourhood and street. Listings are dealt into five folds,
     and each fold is estimated from the other four.
     """
-    listings = materialize(_described(snapshot))
-    fold_sizes = dict(listings.dropna(subset="label").groupBy("fold").count().collect())
-    if len(fold_sizes) < 2 or sum(fold_sizes.values()) < MIN_EXAMPLES:
+    listings = materialize(_in_folds(_described(snapshot)))
+    examples = listings.dropna(subset="label").count()
+    if examples < MIN_EXAMPLES:
         estimated = listings.withColumn("estimated_value", F.lit(None).cast("double"))
     else:
-        listings = materialize(_with_building_values(listings, penalty=0.2 / sum(fold_sizes.values())))
+        listings = materialize(_with_building_values(listings, penalty=0.2 / examples))
         log_value = F.col("building_values")[F.col("fold")] + F.col("premium")
         estimated = listings.join(_place_premiums(listings), KEY).withColumn(
             "estimated_value", F.exp(clamp(log_value, -_MAX_LOG_VALUE, _MAX_LOG_VALUE))
@@ -55,7 +56,6 @@ def _described(snapshot: DataFrame) -> DataFrame:
         KEY,
         "valor_avaliacao",
         F.log("valor_avaliacao").alias("label"),
-        F.pmod(F.xxhash64(KEY), F.lit(FOLDS)).cast("int").alias("fold"),
         F.coalesce(log_area, F.lit(0.0)).alias("log_area"),
         *categories({"kind": F.concat_ws("/", property_kind(text), log_area.isNull()), "bedrooms": bedrooms(text)}),
         F.array(*(F.coalesce(fold(name), F.lit("")) for name in names)).alias("path"),
@@ -64,6 +64,13 @@ def _described(snapshot: DataFrame) -> DataFrame:
     return described.withColumn("places", places).drop("path")
 
 
+def _in_folds(listings: DataFrame) -> DataFrame:
+    """Deal the examples out like shuffled cards, so that no `fold` stays empty, and the other listings likewise."""
+    shuffled = listings.withColumns({"is_example": F.isnotnull("label"), "draw": F.xxhash64(KEY)})
+    dealt = scan_by(shuffled, ["is_example"], ["draw", KEY], fold=position())
+    return dealt.select(*listings.columns, (F.col("fold") % FOLDS).cast("int").alias("fold"))
+
+
 def _with_building_values(listings: DataFrame, penalty: float) -> DataFrame:
     """Add an array with the ridge regression's estimate under each fold's model."""
     hasher = FeatureHasher(inputCols=["log_area", "kind", "bedrooms"], outputCol="features", numFeatures=256)

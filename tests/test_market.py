@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from lotledger import schema
-from lotledger.market import odds, price_index, queries, sketches
+from lotledger.market import absorption, odds, price_index, queries, sketches
 from lotledger.sources.tables import Tables
 from tests.support import assert_same_rows, asset, frame, listing, run_sql, tuples
 
@@ -68,15 +68,28 @@ def test_direct_sale_odds_equal_a_long_walk(spark, data_dir):
     assert_same_rows(queries.direct_sale_odds(spark, data_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("max_dense_stages", [100, 1])
-def test_odds_with_a_cycle_and_a_trap(spark, max_dense_stages):
+def test_odds_with_a_cycle_and_a_trap(spark):
     walks = {"0": ["A", "B", "A", odds.GOAL], "1": ["A", "C", "D", "C"], "2": ["B", odds.GOAL], "3": ["B"], "4": ["B"]}
     rows = [listing(key, seen, modalidade=stage) for key, walk in walks.items() for seen, stage in enumerate(walk)]
     assets = frame(spark, schema.ASSETS, [asset(key, 1, 5 if key in "34" else 9, uf="SP") for key in walks])
-    result = odds.direct_sale_odds(frame(spark, schema.HISTORY, rows), assets, max_dense_stages)
+    result = odds.direct_sale_odds(frame(spark, schema.HISTORY, rows), assets)
     assert_same_rows(result.drop("uf").collect(), [("A", 3, 5 / 11), ("B", 4, 4 / 11), ("C", 1, 0.0), ("D", 1, 0.0)])
 
 
+def test_a_slowly_draining_cycle_is_solved_exactly():
+    moves = [("A", "B", 1.0), ("B", "A", 1 - 4e-6), ("B", "goal", 1e-6), ("B", None, 3e-6)]
+    assert absorption.chances(moves, "goal") == pytest.approx({"A": 0.25, "B": 0.25, "goal": 1}, rel=1e-9)
+
+
+def test_thousands_of_stages_are_solved_by_the_same_method():
+    ladder = [(f"{rung}", f"{rung + step}", 0.5) for rung in range(1, 20_000) for step in (-1, 1)]
+    assert absorption.chances(ladder, "20000") == pytest.approx({f"{n}": n / 20_000 for n in range(1, 20_001)})
+
+    tangle = [(f"{n}", f"{(n * n + step) % 2500}", 0.3) for n in range(2500) for step in (1, 2, 3)]
+    found = absorption.chances([*tangle, *((f"{n}", "goal", 0.04) for n in range(2500))], "goal")
+    assert found == pytest.approx({**{f"{n}": 0.4 for n in range(2500)}, "goal": 1})
+
+
 def test_quantile_estimates_lie_near_their_ranks(spark, data_dir):
     _, rows = run_sql(
         data_dir,
