@@ -18,36 +18,52 @@ STREET_TYPES = (
     ("PRAIA",),
     ("RODOVIA", "ROD"),
     ("LARGO", "LG", "LGO"),
+    ("VIA",),
     ("VIELA",),
     ("VILA", "VL"),
     ("BECO",),
 )
 UNIT_TYPES = (("APTO", "APARTAMENTO", "APT", "AP"), ("CASA", "CS"), ("SALA", "SL"), ("LOJA", "LJ"), ("UNIDADE", "UNID"))
-PLOT_PARTS = {"city_block": ("QUADRA", "QDA", "QD"), "lot": ("LOTE", "LT"), "block": ("BLOCO", "BLC", "BL", "TORRE")}
+PLOT_PARTS = {
+    "kilometre": ("KM",),
+    "city_block": ("QUADRA", "QDA", "QD"),
+    "lot": ("LOTE", "LT"),
+    "block": ("BLOCO", "BLC", "BL", "TORRE"),
+}
 NUMBER_WORDS = ("NUMERO", "NUM", "NR", "NO", "N")
 
+# Short street types are one letter away from many real words. For the long ones, these are all such words.
+_MIN_REPAIRED_LETTERS = 7
+_LOOKALIKES = (
+    "AVENIDAS", "ALAMEDAS", "ALMEDA", "TRAVESSAS", "TRAVESSAO", "TRAVESSIA", "TRAVESSO", "ATRAVESSA",
+    "ESTRADAS", "ESTRADAO", "ESTRADO", "ESTADA", "ESTIRADA", "ESTRIADA", "ESTRAGA", "ENTRADA", "RODOVIAS",
+)
+
 _UNIT_WORDS = [word for words in UNIT_TYPES for word in words]
 _PART_WORDS = [*_UNIT_WORDS, *(word for words in PLOT_PARTS.values() for word in words)]
 _NO_NUMBER = r"\b(?:S ?NO?|SEM NUMERO)\b"
 
 # The ways to read "street, number, complement", in order of preference.
 _ANNOUNCED_NUMBER = rf"\A(.*?)\b(?:{'|'.join(NUMBER_WORDS)}) ?0*(\d+[A-Z]?)\b(.*)"
-_BARE_NUMBER = r"\A([^,]+?) 0*(\d+[A-Z]?)\b(?! D[AEO]S? )(.*)"
-_WITHOUT_NUMBER = r"\A([^,]*)()(.*)"
+_HOUSE_NUMBER = r"0*(\d+[A-Z]?)\b(?! D[AEO]S? | ANDAR\b)"
+_NUMBER_AFTER_COMMA = rf"\A([^,|]+), {_HOUSE_NUMBER}(.*)"
+_BARE_NUMBER = rf"\A([^,|]+?) {_HOUSE_NUMBER}(?! \d+\b(?! ANDAR\b))(.*)"
+_WITHOUT_NUMBER = r"\A([^,|]*)()(.*)"
 
 
 def standardize_addresses(rows: DataFrame, column: str = "endereco") -> DataFrame:
     """Add the parts of an address and `standard_address`, in capitals without accents or abbreviations.
 
-    The parts are `street_type`, `street_name`, `house_number`, `city_block`, `lot`, `block`,
-    `unit_type`, `unit` and any `complement`. A street type with one wrong letter is corrected.
+    The parts are `street_type`, `street_name`, `house_number`, `kilometre`, `city_block`, `lot`, `block`,
+    `unit_type`, `unit` and any `complement`. A number before a comma belongs to the street's name if another
+    follows the comma. A street type is corrected for a doubled letter, and a long one for any one wrong letter.
     `address_status` is `complete` if the parts single out a plot, `street_only` if only the street is
     known, and otherwise `unreadable` or `missing`.
     """
     words, rest = F.col("_words"), F.col("_rest")
     after_type = F.when(F.col("street_type").isNull(), words).otherwise(F.regexp_replace(words, r"\A\S+ ?", ""))
-    # Commas take the place of what has been read, and so separate the street from the complement.
-    unread = F.regexp_replace(after_type, f"{_part_pattern(_PART_WORDS)}|{_NO_NUMBER}", ",")
+    # Bars take the place of what has been read, and so separate the street from the complement.
+    unread = F.regexp_replace(after_type, f"{_part_pattern(_PART_WORDS)}|{_NO_NUMBER}", "|")
     street_name, house_number, complement = (non_empty(F.trim(F.col("_pieces")[index])) for index in range(3))
     parts = {
         "street_name": street_name,
@@ -69,7 +85,10 @@ def standardize_addresses(rows: DataFrame, column: str = "endereco") -> DataFram
 
 
 def _plain_words(address: Column) -> Column:
-    """The address folded, after the repairs that need its punctuation: `1.200`, a mistyped `N.` or `APTO`."""
+    """The address folded but for its commas, with a road code such as `BR-116` as one word.
+
+    First come the repairs that need the punctuation: `1.200`, a mistyped `N.` or `APTO`.
+    """
     other_words = "|".join([*_PART_WORDS, "KM"])
     repairs = {
         r"(?<=\d)\.(?=\d{3}\b)": "",
@@ -78,7 +97,9 @@ def _plain_words(address: Column) -> Column:
     }
     for pattern, replacement in repairs.items():
         address = F.regexp_replace(address, pattern, replacement)
-    return non_empty(F.upper(fold(address)))
+    pieces = F.filter(F.transform(F.split(address, "[,;]"), lambda piece: F.upper(fold(piece))), lambda text: text != "")
+    road_code = r"(\A(?:RODOVIA|ROD|ESTRADA) (?!KM|NO|NR|D[AEO])[A-Z]{2}|\bBR) ?(\d{2,3})\b"
+    return non_empty(F.regexp_replace(F.array_join(pieces, " , "), road_code, "$1-$2"))
 
 
 def _with_one_typo(word: str) -> str:
@@ -93,8 +114,13 @@ def _standard_word(word: Column, vocabulary: Sequence[Sequence[str]]) -> Column:
 
 
 def _street_type(word: Column) -> Column:
-    mistyped = (F.when(F.levenshtein(word, F.lit(name), 1) == 1, name) for name, *_ in STREET_TYPES)
-    return F.coalesce(_standard_word(word, STREET_TYPES), *mistyped)
+    def is_mistyped(name: str) -> Column:
+        if len(name) < _MIN_REPAIRED_LETTERS:
+            return word.isin([name[: index + 1] + name[index:] for index in range(len(name))])
+        return (F.levenshtein(word, F.lit(name), 1) == 1) & ~word.isin(*_LOOKALIKES)
+
+    repairs = (F.when(is_mistyped(name), name) for name, *_ in STREET_TYPES)
+    return F.coalesce(_standard_word(word, STREET_TYPES), *repairs)
 
 
 def _street_pieces(words: Column, rest: Column) -> Column:
@@ -102,10 +128,11 @@ def _street_pieces(words: Column, rest: Column) -> Column:
     reading = (
         F.when(words.rlike(_NO_NUMBER), _WITHOUT_NUMBER)
         .when(rest.rlike(_ANNOUNCED_NUMBER), _ANNOUNCED_NUMBER)
+        .when(rest.rlike(_NUMBER_AFTER_COMMA), _NUMBER_AFTER_COMMA)
         .when(rest.rlike(_BARE_NUMBER), _BARE_NUMBER)
         .otherwise(_WITHOUT_NUMBER)
     )
-    return F.split(F.regexp_replace(F.regexp_replace(rest, reading, F.lit("$1;$2;$3")), "[ ,]+", " "), ";")
+    return F.split(F.regexp_replace(F.regexp_replace(rest, reading, F.lit("$1;$2;$3")), "[ ,|]+", " "), ";")
 
 
 def _part_pattern(spellings: Sequence[str]) -> str:

@@ -22,6 +22,18 @@ ADDRESSES = {
     "": None,
     None: None,
 }
+# Made-up addresses with their street type, street name, house number, kilometre and status.
+PARTS = {
+    "RUA PROJETADA 3, 45": ("RUA", "PROJETADA 3", "45", None, "complete"),
+    "RUA JOAO PAULO 2, 350": ("RUA", "JOAO PAULO 2", "350", None, "complete"),
+    "Rua Projetada 3 45": ("RUA", "PROJETADA 3", "45", None, "complete"),
+    "RRUA Alta 45, 2º andar": ("RUA", "ALTA", "45", None, "complete"),
+    "RODOVIA BR 116 KM 20": ("RODOVIA", "BR-116", None, "20", "street_only"),
+    "Rod. SP-55, 1200, km 7": ("RODOVIA", "SP-55", "1200", "7", "complete"),
+    "VIA ANHANGUERA": ("VIA", "ANHANGUERA", None, None, "street_only"),
+    "LAGO AZUL": (None, "LAGO AZUL", None, None, "street_only"),
+    "ENTRADA NORTE, 8": (None, "ENTRADA NORTE", "8", None, "complete"),
+}
 
 
 def standard_forms(spark, addresses):
@@ -33,6 +45,12 @@ def test_spellings_of_an_address_meet_in_one_form(spark):
     assert standard_forms(spark, ADDRESSES) == ADDRESSES
 
 
+def test_numbers_in_names_and_real_words_are_left_alone(spark):
+    rows = standardize_addresses(frame(spark, schema_of("endereco"), ({"endereco": text} for text in PARTS)))
+    found = tuples(rows, "endereco", "street_type", "street_name", "house_number", "kilometre", "address_status")
+    assert {row[0]: row[1:] for row in found} == PARTS
+
+
 def test_a_standard_form_stays_as_it_is(spark):
     assert standard_forms(spark, ADDRESSES.values()) == {form: form for form in ADDRESSES.values()}
 
