@@ -42,8 +42,9 @@ _SOUND_FIELDS = rf'(?:(?:{_QUOTED}|(?!")[^;\n]*+);)*+'
 _REST_OF_LINE = r"(?:[^\r\n]++|\r(?!\n))*+"
 _LAST_FIELD = rf'(?:{_QUOTED}{_REST_OF_LINE}|"(?s:.*+)|{_REST_OF_LINE})'
 _BLANK_LINES = rf"(?:[{_SPACE}&&[^\n]]*+\n)*+(?!{_SPACE}*+\z)"
-_HEADER = rf"(?U)\A{_BLANK_LINES}({_REST_OF_LINE})"
-_PAST_HEADER = rf"(?:(?!\A)|{_BLANK_LINES}[^\n]*+\n)"
+_LABELS = rf'(?>{_SOUND_FIELDS}(?:{_QUOTED}|(?!"){_REST_OF_LINE})(?=\r?\n|\z)|{_REST_OF_LINE})'
+_HEADER = rf"(?U)\A{_BLANK_LINES}({_LABELS})"
+_PAST_HEADER = rf"(?:(?!\A)|{_BLANK_LINES}{_LABELS}\r?\n)"
 _RECORD = rf"(?U)\G{_PAST_HEADER}{_BLANK_LINES}({_SOUND_FIELDS}{_LAST_FIELD})(?:\r?\n|\z)"
 _FIELD = rf"\G({_QUOTED}|[^;]*+);"
 
@@ -90,7 +91,7 @@ def column_named(label: Column) -> Column:
 
 
 def header_of(body: Column) -> Column:
-    """The first line that is not blank, whatever quotes it leaves open; empty if there is none."""
+    """The first record, or only its first line if its quoting is broken; empty if there is none."""
     return F.regexp_extract(body, _HEADER, 1)
 
 

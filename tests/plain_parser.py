@@ -102,9 +102,10 @@ def parse_file(fetch, encoding=None):
     start = header_line or next((number for number, line in enumerate(lines) if line.strip()), None)
     if start is None:
         return ListFile(fetch, encoding, None, [], [])
-    (header,) = split_records(lines[start] + "\n")
-    labels = [label.strip().lower() for label in header or lines[start].split(";")]
-    return ListFile(fetch, encoding, header_line, labels, split_records("\n".join(lines[start + 1 :])))
+    header, *records = split_records("\n".join(lines[start:]))
+    if header is None:
+        header, records = lines[start].split(";"), split_records("\n".join(lines[start + 1 :]))
+    return ListFile(fetch, encoding, header_line, [label.strip().lower() for label in header], records)
 
 
 def accepted(folder):

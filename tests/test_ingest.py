@@ -74,6 +74,15 @@ def test_one_undefined_byte_makes_the_whole_file_latin1(spark):
     assert tuples(listings, KEY, "uf", "descricao") == [("1", "MG", "a\x96b"), ("2", "MG", "\x81")]
 
 
+@pytest.mark.parametrize(
+    "label, appraisal", [(b'"Valor de\r\navaliacao"', 5.0), (b'"Valor de avaliacao', 5.0), (b'"Valor" de venda', None)]
+)
+def test_a_header_spans_lines_only_if_its_quoting_is_sound(spark, label, appraisal):
+    files = fetch_of(spark, b"Numero do imovel;UF;" + label + b';Cidade\r\n1;SP;5;"SANTOS"\r\n2;RJ;5;NITEROI')
+    found = tuples(read_records(files), KEY, "record_no", "valor_avaliacao", "cidade", "reason")
+    assert found == [("1", 1, appraisal, "SANTOS", None), ("2", 2, appraisal, "NITEROI", None)]
+
+
 def test_very_long_and_very_wide_records_are_read_whole(spark):
     text = 'diz "oi";\n' * 100_000 + "fim"
     quoted = text.replace('"', '""')
