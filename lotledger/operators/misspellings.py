@@ -1,74 +1,82 @@
 """All pairs of texts that are one or two edits apart."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.skew import salted_join, spread
+from lotledger.operators.skew import salted_join
 from lotledger.sources.scratch import materialize
 
 MAX_EDITS = 2
 
-_TEXTS_PER_SHARE = 500
+# A bucket is compared directly once that takes at most this many comparisons per member.
+_COMPARISONS_PER_MEMBER = 32
+# The segment that the edits leave intact, and how far from its own place it may lie in the other text.
+_SEGMENT_SHIFTS = ((0, 0), (1, -1), (1, 0), (1, 1), (2, -2), (2, -1), (2, 0))
 
 
 def misspelt_pairs(texts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Among distinct texts with equal `keys`, every pair (`text_a`, `text_b`) with its `edit_distance`.
-
-    A pair is sought in the bucket of its longer text's length n. Two texts within two edits share a
-    subsequence of n - 2 characters, so in a crowded bucket only texts with such a subsequence in
-    common are compared. Listing a text's subsequences takes about n² / 2 rows, so a bucket with fewer
-    members than that is compared directly, in shares. Either way a text's work is bounded by its own
-    length, and no pair is missed.
-    """
-    bucket = [*keys, "length"]
-    text, share, shares = F.col("text"), F.col("share"), F.col("shares")
-    variants = _with_subsequences(_bucket_members(texts.select(*keys, F.col(column).alias("text")), bucket))
-    signature = F.xxhash64(*bucket, "subsequence", share).alias("signature")
-    everyone = variants.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    longest = variants.where(F.length(text) == F.col("length")).withColumn("share", F.pmod(F.xxhash64(text), shares))
-
-    # Both sides have been multiplied beyond the optimizer's size estimate, so neither may be broadcast.
-    candidates = everyone.select(signature, *bucket, text.alias("text_a")).join(
-        longest.select(signature, *bucket, text.alias("text_b")).hint("merge"), ["signature", *bucket]
-    )
+    """Among distinct texts with equal `keys`, every pair (`text_a`, `text_b`) with its `edit_distance`."""
     text_a, text_b = F.col("text_a"), F.col("text_b")
     return (
-        candidates.where((F.length(text_a) < F.length(text_b)) | (text_a < text_b))
+        candidate_pairs(texts.select(*keys, F.col(column).alias("text")), keys)
+        .where((F.length(text_a) < F.length(text_b)) | (text_a < text_b))
         .select(*keys, text_a, text_b, F.levenshtein(text_a, text_b, MAX_EDITS).alias("edit_distance"))
         .where(F.col("edit_distance") > 0)
         .distinct()
     )
 
 
-def _bucket_members(texts: DataFrame, bucket: Sequence[str]) -> DataFrame:
-    """Each text in the buckets of its own and the next two lengths, with how that bucket is searched."""
-    own_length, size = F.length("text"), F.count("*")
-    members = texts.withColumn("length", F.explode(F.sequence(own_length, own_length + MAX_EDITS)))
-    is_crowded = size > F.pow("length", 2) / 2
-    buckets = members.groupBy(*bucket).agg(
-        ((size > 1) & F.bool_or(own_length == F.col("length"))).alias("may_hold_pairs"),
-        is_crowded.alias("is_crowded"),
-        F.when(is_crowded, 1).otherwise(F.ceil(size / _TEXTS_PER_SHARE)).alias("shares"),
-    )
-    return spread(materialize(salted_join(members, buckets.where("may_hold_pairs"), bucket)), "text")
+def candidate_pairs(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pairs of `text` values that include all within two edits, `text_a` being no longer than `text_b`.
 
+    A text hosts the bucket of its own length, and is a guest there and in the next two. Two edits leave one of a
+    host's three segments intact, so a crowded bucket is divided by segment. What is left of two such texts
+    without that segment is again within two edits, so buckets that are still crowded are divided likewise.
+    """
+    own_length, hosts, guests = F.length("text"), F.col("hosts"), F.col("guests")
+    roles = [(True, 0), *((False, longer) for longer in range(MAX_EDITS + 1))]
+    places = (F.struct(F.lit(is_host).alias("is_host"), (own_length + more).alias("length")) for is_host, more in roles)
+    members = materialize(texts).select("*", F.col("text").alias("rest"), F.inline(F.array(*places)))
+    members = members.withColumn("bucket", F.xxhash64(*keys, "length"))
+
+    settled = []
+    while True:
+        sizes = members.groupBy("bucket", "length").agg(
+            F.count_if("is_host").alias("hosts"), F.count_if(~F.col("is_host")).cast("double").alias("guests")
+        )
+        is_crowded = (hosts * guests > _COMPARISONS_PER_MEMBER * (hosts + guests)) & (F.col("length") > MAX_EDITS)
+        useful = sizes.where((hosts > 0) & (guests > 1)).select("bucket", "length", is_crowded.alias("is_crowded"))
+        judged = materialize(salted_join(members, useful, ["bucket", "length"]))
+        settled.append(judged.where(~F.col("is_crowded")).select("bucket", *keys, "is_host", "text"))
+        if (crowded := judged.where("is_crowded")).isEmpty():
+            break
+        members = _by_segment(crowded, keys)
+
+    everyone = reduce(DataFrame.unionByName, settled)
+    visiting = everyone.where(~F.col("is_host")).select("bucket", *keys, F.col("text").alias("text_a"))
+    hosting = everyone.where("is_host").select("bucket", *keys, F.col("text").alias("text_b"))
+    return salted_join(visiting, hosting, ["bucket", *keys])
 
-def _with_subsequences(members: DataFrame) -> DataFrame:
-    """In crowded buckets, one row per way to shorten a text to n - 2 characters; elsewhere one row with null."""
-    text, is_crowded = F.col("text"), F.col("is_crowded")
-    deletions = F.when(is_crowded, F.length(text) - F.greatest(F.col("length") - MAX_EDITS, F.lit(0))).otherwise(0)
-    # Position 0 stands for "delete nothing".
-    nothing = F.array(F.lit(0))
-    later = F.when(deletions > 0, F.sequence(deletions, F.length(text))).otherwise(nothing)
-    earlier = F.when(deletions > 1, F.sequence(F.lit(1), F.col("later") - 1)).otherwise(nothing)
-    return (
-        members.withColumn("later", F.explode(later))
-        .withColumn("earlier", F.explode(earlier))
-        .withColumn("subsequence", F.when(is_crowded, _without(_without(text, F.col("later")), F.col("earlier"))))
-    )
 
+def _by_segment(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each host in the buckets of its three segments, and each guest in those of the pieces that could be one."""
+    rest, length, segment, shift = map(F.col, ("rest", "length", "segment", "shift"))
 
-def _without(text: Column, position: Column) -> Column:
-    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+    def border(number: Column) -> Column:
+        return F.floor(length * number / (MAX_EDITS + 1)).cast("int")
+
+    options = (F.struct(F.lit(number).alias("segment"), F.lit(moved).alias("shift")) for number, moved in _SEGMENT_SHIFTS)
+    start, size = border(segment) + shift, border(segment + 1) - border(segment)
+    reachable = F.abs(F.length(rest) - length - shift) <= MAX_EDITS - segment
+    fits = (start >= 0) & (start + size <= F.length(rest)) & F.when(F.col("is_host"), shift == 0).otherwise(reachable)
+    return members.select("*", F.inline(F.array(*options))).where(fits).select(
+        *keys,
+        "text",
+        "is_host",
+        F.xxhash64("bucket", segment, F.substr(rest, start + 1, size)).alias("bucket"),
+        F.concat(F.left(rest, start), F.substr(rest, start + size + 1)).alias("rest"),
+        (length - size).alias("length"),
+    )

@@ -1,21 +1,26 @@
 """Exact nearest neighbours in three dimensions, on grids that adapt to how dense the points lie."""
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.numbers import clamp
 from lotledger.operators.ranking import top_per_key
-from lotledger.operators.skew import lookup_join, salted_join
+from lotledger.operators.skew import LookupTable, lookup_join, salted_join
 from lotledger.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
 
 _BITS_PER_WORD = 21
+_ROUNDING_SLACK = 1e-12
 _CELL_GROWTH = 4.0
+_CELL = ("group", "cell")
+# A cell is joined row by row once that takes at most this many comparisons per circle and target in it.
+_COMPARISONS_PER_ROW = 32
 
 
 def straight_distance(site: Column, other: Column) -> Column:
@@ -40,7 +45,8 @@ def nearest(
     struct `neighbour`; ties go to the smaller identifier.
 
     Rows at one site are reduced to the few that can matter. Each site then gets a radius that is sure
-    to hold enough targets, and looks only in grid cells of about that size.
+    to hold enough targets, and looks only in grid cells of about that size. Where many far sites
+    look into one dense cell, that cell is divided further.
     """
     reach = 4 * extent if reach is None else reach
     wanted = count + 1
@@ -48,7 +54,8 @@ def nearest(
     circles = materialize(_search_radii(probes.select("site").distinct(), eligible, wanted, extent, reach))
 
     details = F.struct(identifier, *(name for name in targets.columns if name not in (identifier, "site")))
-    found = _targets_in_circles(circles, eligible, extent).select(
+    pairs = _candidates(*_on_grids(circles, eligible, extent), wanted, extent)
+    found = pairs.where(straight_distance(F.col("centre"), F.col("site")) <= F.col("radius")).select(
         F.col("centre").alias("site"),
         distance(F.col("centre"), F.col("site")).alias("distance"),
         details.alias("neighbour"),
@@ -94,8 +101,7 @@ def _search_radii(sites: DataFrame, targets: DataFrame, wanted: int, extent: flo
             yield pa.record_batch({"centre": site.filter(is_probe), "radius": np.sort(gaps, axis=1)[:, wanted - 1]})
 
     result = sites.select(F.col("site").alias("centre"), F.lit(0.0).alias("radius")).schema.toNullable()
-    rounding_slack = extent * 1e-12
-    radius = F.least("radius", F.lit(reach)) + rounding_slack
+    radius = F.least("radius", F.lit(reach)) + extent * _ROUNDING_SLACK
     return along_curve.mapInArrow(bound_radii, result).withColumn("radius", radius)
 
 
@@ -109,8 +115,8 @@ def _z_order(site: Column, extent: float) -> Column:
     return F.struct(site["group"], *words)
 
 
-def _targets_in_circles(circles: DataFrame, targets: DataFrame, extent: float) -> DataFrame:
-    """Join each circle with the targets inside it, on the finest grid whose cells span its radius."""
+def _on_grids(circles: DataFrame, targets: DataFrame, extent: float) -> tuple[DataFrame, DataFrame]:
+    """The cells that each circle touches on the finest grid that spans its radius, and each target's cells."""
     site, centre, radius = F.col("site"), F.col("centre"), F.col("radius")
 
     def cell(coordinate: Column) -> Column:
@@ -123,8 +129,59 @@ def _targets_in_circles(circles: DataFrame, targets: DataFrame, extent: float) -
         touched = F.sequence(cell(centre[axis] - radius), cell(centre[axis] + radius))
         visits = visits.withColumn(axis, F.explode(touched))
     filed = lookup_join(targets.withColumn("group", site["group"]), grids, ["group"])
-    filed = filed.withColumns({axis: cell(site[axis]) for axis in AXES})
+    return (
+        visits.select("centre", "radius", "group", F.xxhash64("side", *AXES).alias("cell")),
+        filed.withColumn("cell", F.xxhash64("side", *(cell(site[axis]) for axis in AXES))).drop("side"),
+    )
+
+
+def _candidates(visits: DataFrame, filed: DataFrame, wanted: int, extent: float) -> DataFrame:
+    """Join circles with the targets in their cells, after dividing each cell in which that would take too long."""
+
+    def joined(circles: DataFrame, targets: DataFrame) -> DataFrame:
+        # Both sides have been multiplied beyond the optimizer's size estimate, so neither may be broadcast.
+        return salted_join(targets, circles.hint("merge"), _CELL)
+
+    pairs, visitors, held = [], F.col("count").cast("double"), F.col("targets")
+    limit = max(_COMPARISONS_PER_ROW, wanted)
+    while True:
+        popular = visits.groupBy(*_CELL).count().where(visitors > limit)
+        cells = _boxes(lookup_join(filed, popular, _CELL), *_CELL, "count")
+        crowded = materialize(cells.where(visitors * held > limit * (visitors + held)).select(*_CELL, "low", "high"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, pairs, joined(visits, filed))
+        lookup = LookupTable.measure(crowded)
+        pairs.append(joined(lookup.join(visits, _CELL, "left_anti"), lookup.join(filed, _CELL, "left_anti")))
+        visits, filed = _divide_cells(lookup.join(visits, _CELL, "left_semi"), lookup.join(filed, _CELL), wanted, extent)
+
 
-    # Both sides have been multiplied beyond the optimizer's size estimate, so neither may be broadcast.
-    pairs = salted_join(filed, visits.hint("merge"), [*AXES, "side", "group"])
-    return pairs.where(straight_distance(centre, site) <= radius)
+def _boxes(filed: DataFrame, *keys: str) -> DataFrame:
+    """Per cell, the number of `targets` and the corners `low` and `high` of the tightest box around them."""
+    low, high = (F.struct(*(end(F.col("site")[axis]).alias(axis) for axis in AXES)) for end in (F.min, F.max))
+    return filed.groupBy(*keys).agg(F.count("*").alias("targets"), low.alias("low"), high.alias("high"))
+
+
+def _divide_cells(visits: DataFrame, filed: DataFrame, wanted: int, extent: float) -> tuple[DataFrame, DataFrame]:
+    """Cut the cells' boxes into parts, and keep each circle only in the parts that can hold a nearest target.
+
+    Every face of a tight box touches a target, so each part surely has one within the far corner of a near face.
+    The `wanted`-th smallest of these distances is a new radius for the circle.
+    """
+    site, centre, low, high = map(F.col, ("site", "centre", "low", "high"))
+    side = F.greatest(*(high[axis] - low[axis] for axis in AXES))
+    steps = (F.least(F.floor((site[axis] - low[axis]) / side * _CELL_GROWTH), F.lit(_CELL_GROWTH - 1)) for axis in AXES)
+    parted = materialize(filed.withColumn("part", F.xxhash64("cell", *steps)).drop("low", "high"))
+
+    faces = {axis: (F.abs(centre[axis] - low[axis]), F.abs(centre[axis] - high[axis])) for axis in AXES}
+    corners = (sum((F.least if axis == near else F.greatest)(*faces[axis]) ** 2 for axis in AXES) for near in AXES)
+    gap = sum(F.greatest(low[axis] - centre[axis], centre[axis] - high[axis], F.lit(0.0)) ** 2 for axis in AXES)
+    in_reach = F.sqrt(gap) <= F.col("radius")
+    near = salted_join(visits, _boxes(parted, *_CELL, "part"), _CELL).where(in_reach)
+
+    by_surety = Window.partitionBy("centre").orderBy("sure").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    radius = F.least("radius", F.nth_value("sure", wanted).over(by_surety) + extent * _ROUNDING_SLACK)
+    narrowed = near.withColumn("sure", F.sqrt(F.least(*corners))).withColumn("radius", radius).where(in_reach)
+    return (
+        materialize(narrowed.select("centre", "radius", "group", F.col("part").alias("cell"))),
+        parted.withColumn("cell", F.col("part")).drop("part"),
+    )

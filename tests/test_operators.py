@@ -7,13 +7,14 @@ import statistics
 from collections import defaultdict
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.operators import ordered
+from lotledger.operators import neighbours, ordered
 from lotledger.operators.asof import asof_join
 from lotledger.operators.graphs import connected_components, follow_to_root
-from lotledger.operators.misspellings import misspelt_pairs
+from lotledger.operators.misspellings import candidate_pairs, misspelt_pairs
 from lotledger.operators.neighbours import nearest
 from lotledger.operators.skew import Groups, lookup_join, salted_join
 from lotledger.operators.summaries import summarize
@@ -72,11 +73,19 @@ def test_a_heavy_group_is_shared_among_tasks(spark):
     plain_shuffles = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with splitting(spark, 2000), settings(spark, plain_shuffles):
         groups = Groups.measure(rows, ["key"])
-        assert len(groups.heavy) == 1
+        assert groups.heavy.rows.count() == 1
         assert largest_task_share(ordered.scan(rows, groups, ["id"], total=ordered.running_sum(F.col("id")))) < 0.25
         assert largest_task_share(groups.join(rows, spark.range(5).toDF("key").withColumn("total", F.lit(1)))) < 0.25
 
 
+def test_every_one_of_thousands_of_heavy_groups_is_split(spark):
+    rows = spark.range(2000 * 20).withColumn("key", F.col("id") % 2000)
+    with splitting(spark):
+        groups = Groups.measure(rows, ["key"])
+        assert groups.with_pieces(rows).where("_pieces >= 2").count() == rows.count()
+        assert ordered.scan(rows, groups, ["id"], place=ordered.position()).where("place <> id div 2000 + 1").isEmpty()
+
+
 @pytest.mark.parametrize("join", [salted_join, lookup_join])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_joins(spark, any_group_size, join, null_safe):
@@ -196,3 +205,25 @@ def test_nearest_across_very_different_densities(spark, any_group_size, reach):
         expected += [(number, rank, other, gap) for rank, (gap, other) in enumerate(close, 1)]
     found = nearest(rows, rows, "id", 4, 8.0, reach)
     assert_same_rows(tuples(found, "id", "rank", "neighbour.id", "distance"), expected)
+
+
+def test_long_texts_with_a_common_start_are_not_compared_pair_by_pair(spark):
+    name = F.concat(F.lit("avenida presidente juscelino kubitschek "), F.left(F.md5(F.col("id").cast("string")), F.lit(20)))
+    assert candidate_pairs(spark.range(4000).select(name.alias("text")), []).count() < 4000**2 / 100
+
+
+def test_far_sites_do_not_scan_a_dense_cluster(spark, monkeypatch):
+    rng, size = np.random.default_rng(7), 2000
+    cluster, far = rng.uniform(-0.1, 0.1, (size, 3)), rng.uniform(-0.1, 0.1, (size, 3)) + (7, 0, 0)
+
+    def sites(points, first_id):
+        rows = [(first_id + number, 0, *point) for number, point in enumerate(points.tolist())]
+        columns = table(spark, rows, id=LONG, group=LONG, x=DOUBLE, y=DOUBLE, z=DOUBLE)
+        return columns.select("id", F.struct("group", "x", "y", "z").alias("site"))
+
+    compared, candidates = [], neighbours._candidates
+    monkeypatch.setattr(neighbours, "_candidates", lambda *given: compared.append(candidates(*given)) or compared[0])
+    found = nearest(sites(far, size), sites(cluster, 0), "id", 5, 32.0)
+    expected = np.linalg.norm(far[:, None] - cluster, axis=2).argsort(axis=1)[:, :5]
+    assert [row[2] for row in sorted(tuples(found, "id", "rank", "neighbour.id"))] == expected.ravel().tolist()
+    assert compared[0].count() < 100 * size
