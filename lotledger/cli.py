@@ -1,26 +1,32 @@
 """The command line: `python -m lotledger <command>`."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import schema
 from lotledger.catalog import all_queries
-from lotledger.explore import alerts, details, figures
+from lotledger.explore import alerts, details, extract, facets, figures
 from lotledger.explore.filters import ListingFilter, filter_listings
 from lotledger.explore.saved_filters import FilterIndex, is_valid_pattern
 from lotledger.history import rebuild
+from lotledger.market.inventory import delisted_assets
+from lotledger.market.prices import price_drops
+from lotledger.market.stages import stage_transitions
 from lotledger.plans import ingestion, refresh, tracking
 from lotledger.session import build_session
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
 from lotledger.sources.csv_export import export_csv
+from lotledger.sources.handover import hand_over
 from lotledger.sources.landing import default_states, landed_runs, scan_landed_files
-from lotledger.sources.scratch import temporary_tables
+from lotledger.sources.scratch import materialize, temporary_tables
 from lotledger.sources.store import Store
 from lotledger.sources.tables import Tables
 from lotledger.streaming import alerts as live_alerts
@@ -68,7 +74,8 @@ class Commands:
 
     def catch_up(self) -> DataFrame:
         """Apply every snapshot of the archive, or of --data, in time order."""
-        return tracking.catch_up(self._store, self._snapshots).orderBy("observed_at")
+        backlog = self._tables.snapshots if self.options.data else self._archive
+        return tracking.catch_up(self._store, backlog).orderBy("observed_at")
 
     def refresh(self) -> DataFrame:
         """The daily job: ingest, archive, track and publish every pending run."""
@@ -86,12 +93,16 @@ class Commands:
         if self.options.method != "compact" and self._snapshots.isEmpty():
             raise NoSnapshotError("There are no snapshots to rebuild the history from.")
         with self._store.step() as step:
-            tracking.replace_history(step, methods[self.options.method]())
+            tracking.replace_history(step, materialize(methods[self.options.method]()))
 
     def overview(self) -> DataFrame:
         """Show the header and the key figures under a filter."""
         return figures.overview_text(figures.overview(self._snapshot, self._filter))
 
+    def facets(self) -> DataFrame:
+        """Show the states, sale stages and cities that a filter can choose from."""
+        return facets.filter_choices(self._snapshot, self.options.states)
+
     def listings(self) -> DataFrame:
         """Show the result table under a filter."""
         return details.listing_table(filter_listings(self._snapshot, self._filter), labelled=True)
@@ -107,11 +118,37 @@ class Commands:
 
     def timeline(self) -> DataFrame:
         """Show one asset's changes."""
-        return details.asset_timeline(self._store.read(tracking.HISTORY), self.options.asset)
+        return details.asset_timeline(self._release.history, self.options.asset, labelled=True)
+
+    def drilldown(self) -> DataFrame:
+        """Show details and changes of the listings under a filter, or of the named ones among them."""
+        snapshot, named = self._snapshot, self.options.assets
+        picks = snapshot.where(F.col(schema.KEY).isin(named)) if named else snapshot
+        return details.asset_drilldown(snapshot, self._release.history, picks, self._filter).orderBy(schema.KEY, "step_no")
+
+    def price_drops(self) -> DataFrame:
+        """Show the price cuts in the tracked history, newest first."""
+        return price_drops(self._release.history).orderBy(F.desc("observed_at"), schema.KEY)
+
+    def stage_moves(self) -> DataFrame:
+        """Show the moves between sale stages in the tracked history, newest first."""
+        return stage_transitions(self._release.history).orderBy(F.desc("observed_at"), schema.KEY)
+
+    def delisted(self) -> DataFrame:
+        """Show the assets that have left the list, except those of states whose whole list is missing."""
+        state = self._published.read(tracking.CURRENT_STATE)
+        gone = delisted_assets(self._release.assets, self._release.snapshot, default_states(self.spark), state)
+        return gone.orderBy(F.desc("last_seen"), schema.KEY)
+
+    def hand_over(self) -> None:
+        """Put a published table into a fixed folder of plain Parquet, in place of its last version."""
+        tables = self._release._asdict()
+        name = self.options.table
+        hand_over(extract.bi_extract(**tables) if name == "extract" else tables[name], self.options.target)
 
     def alerts(self) -> None:
         """Queue notices about the current snapshot's price cuts in the store's outbox."""
-        alerts.queue_alerts(self._store, self._snapshot, self._store.read(tracking.HISTORY), self._tables.saved_filters)
+        alerts.queue_alerts(self._store, self._snapshot, self._release.history, self._tables.saved_filters)
 
     def stream(self) -> None:
         """Run a streaming job on an inbox of Parquet files."""
@@ -132,12 +169,23 @@ class Commands:
 
     def query(self) -> DataFrame:
         """Run a ready-made query over a data folder."""
-        return all_queries()[self.options.name](self.spark, self.options.data)
+        query, target = all_queries()[self.options.name], self.options.target
+        if target and "target" not in inspect.signature(query).parameters:
+            raise argparse.ArgumentError(None, f"{self.options.name} keeps no table, so it takes no --target")
+        return query(self.spark, self.options.data, **({"target": target} if target else {}))
 
     @property
     def _store(self) -> Store:
         return Store(self.spark, self.options.store)
 
+    @cached_property
+    def _published(self) -> Store:
+        return self._store.pinned()
+
+    @cached_property
+    def _release(self) -> tracking.Release:
+        return tracking.current_release(self._published)
+
     @property
     def _tables(self) -> Tables:
         if not self.options.data:
@@ -147,7 +195,7 @@ class Commands:
     @property
     def _archive(self) -> SnapshotArchive:
         elsewhere = getattr(self.options, "archive", None)
-        return SnapshotArchive(self.spark, elsewhere) if elsewhere else ingestion.archive_of(self._store)
+        return SnapshotArchive(self.spark, elsewhere) if elsewhere else tracking.archive_of(self._store)
 
     @property
     def _deliveries(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -164,7 +212,7 @@ class Commands:
 
     @property
     def _snapshot(self) -> DataFrame:
-        return self._archive.latest() if self.options.untracked else refresh.current_release(self._store).snapshot
+        return self._archive.latest() if self.options.untracked else self._release.snapshot
 
     @property
     def _filter(self) -> ListingFilter:
@@ -215,10 +263,17 @@ def build_parser() -> argparse.ArgumentParser:
     rebuilding = command(Commands.rebuild_history, store, backlog)
     rebuilding.add_argument("method", choices=["compact", "merge-late", "replay"])
     command(Commands.overview, store, release, choice, result)
+    command(Commands.facets, store, release, result).add_argument("--states", nargs="+", default=())
     command(Commands.listings, store, release, choice, result)
     command(Commands.export, store, release, choice).add_argument("folder")
     command(Commands.card, store, release, result).add_argument("asset", help="the asset number")
     command(Commands.timeline, store, result).add_argument("asset", help="the asset number")
+    command(Commands.drilldown, store, release, choice, result).add_argument("assets", nargs="*", help="asset numbers")
+    for analysis in (Commands.price_drops, Commands.stage_moves, Commands.delisted):
+        command(analysis, store, result)
+    handing = command(Commands.hand_over, store)
+    handing.add_argument("table", choices=[*tracking.Release._fields, "extract"])
+    handing.add_argument("target", help="the folder that other tools read")
     command(Commands.alerts, data, store, release)
     stream = command(Commands.stream, store)
     stream.add_argument("--data", help="folder of the input tables, for the jobs files, alerts and trending")
@@ -228,7 +283,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     queries = all_queries()
     listing = "queries:\n" + "\n".join(f"  {name:30}{query.__doc__.splitlines()[0]}" for name, query in queries.items())
-    command(Commands.query, data, result, epilog=listing).add_argument("name", choices=queries, metavar="name")
+    query = command(Commands.query, data, result, epilog=listing)
+    query.add_argument("name", choices=queries, metavar="name")
+    query.add_argument("--target", help="the fixed folder of a query that keeps a table for other tools")
     return parser
 
 
@@ -251,7 +308,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 result.show(options.rows, truncate=False)
     except argparse.ArgumentError as error:
         parser.error(str(error))
-    except NoSnapshotError as error:
+    except (NoSnapshotError, FileExistsError) as error:
         print(f"lotledger: {error}", file=sys.stderr)
         return 1
     return 0

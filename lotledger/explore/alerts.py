@@ -34,4 +34,4 @@ def queue_alerts(store: Store, snapshot: DataFrame, history: DataFrame, saved_fi
     queued = store.read(OUTBOX).where(F.col("observed_at") == newest_time(snapshot))
     alerts = price_drop_alerts(snapshot, history, saved_filters)
     with store.step() as step:
-        step.append(OUTBOX, alerts.join(queued, ["filter_id", KEY], "left_anti"))
+        step.add(OUTBOX, alerts.join(queued, ["filter_id", KEY], "left_anti"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.explore.filters import ListingFilter, filter_listings
 from lotledger.functions.display import money_text, percent_text, time_text
 from lotledger.functions.text import or_empty
 from lotledger.history.timeline import along_timeline, asset_groups
@@ -24,6 +25,14 @@ TABLE_LABELS = {
     "modalidade": "Modalidade",
     "link": "Link",
 }
+# The same for an asset's timeline.
+TIMELINE_LABELS = {
+    "observed_date": "Data",
+    "preco": "Preço",
+    "valor_avaliacao": "Avaliação",
+    "desconto": "Desconto",
+    "modalidade": "Modalidade",
+}
 
 
 def listing_table(listings: DataFrame, labelled: bool = False) -> DataFrame:
@@ -43,9 +52,10 @@ def listing_cards(listings: DataFrame, *extra_columns: str) -> DataFrame:
     return listings.withColumns(lines).select(KEY, *lines, *extra_columns)
 
 
-def asset_timeline(history: DataFrame, number: str) -> DataFrame:
+def asset_timeline(history: DataFrame, number: str, labelled: bool = False) -> DataFrame:
     """One asset's changes, oldest first. The number is pushed down to the scan."""
-    return history.where(F.col(KEY) == number).orderBy("observed_at").select("observed_date", *TRACKED)
+    timeline = history.where(F.col(KEY) == number).orderBy("observed_at").select(*TIMELINE_LABELS)
+    return timeline.withColumnsRenamed(TIMELINE_LABELS) if labelled else timeline
 
 
 def price_series(listings: DataFrame, history: DataFrame) -> DataFrame:
@@ -60,17 +70,20 @@ def lookup_assets(snapshot: DataFrame, picks: DataFrame) -> DataFrame:
     return snapshot.join(picks.select(KEY).distinct(), KEY)
 
 
-def asset_drilldown(snapshot: DataFrame, history: DataFrame, picks: DataFrame) -> DataFrame:
-    """Current details and the whole timeline of each picked asset; step 0 marks one without history."""
+def asset_drilldown(
+    snapshot: DataFrame, history: DataFrame, picks: DataFrame, choice: ListingFilter | None = None
+) -> DataFrame:
+    """Current details and the whole timeline of each picked asset within `choice`; step 0 marks one without history."""
+    snapshot = filter_listings(snapshot, choice) if choice else snapshot
     current = {name: f"current_{name}" for name in TRACKED}
     picked = lookup_assets(snapshot, picks).select(KEY, *DESCRIPTIVE, *TRACKED)
     details = materialize(picked.withColumnsRenamed(current))
 
     # Every timeline opens with a blank row, which stays only if nothing follows it.
     groups = asset_groups(history)
-    rows = groups.join(history.unionByName(details.select(KEY), allowMissingColumns=True), details)
+    rows = groups.join(history.unionByName(details.select(KEY), allowMissingColumns=True), details.select(KEY))
     steps = along_timeline(rows, groups, place=position(), after=following("observed_at"))
-    return steps.where((F.col("place") > 1) | F.col("after").isNull()).select(
+    return groups.join(steps.where((F.col("place") > 1) | F.col("after").isNull()), details).select(
         KEY,
         (F.col("place") - 1).cast("int").alias("step_no"),
         "observed_date",

@@ -1,5 +1,7 @@
 """The choices that the explorer's controls offer, with the number of listings behind each."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ def facet_values(snapshot: DataFrame) -> DataFrame:
     return numbered(counts, ["facet"], ["facet_value"], "sort_position")
 
 
+def filter_choices(snapshot: DataFrame, states: Sequence[str] = ()) -> DataFrame:
+    """In order, all states and sale stages, and the cities of the chosen `states` or else of all."""
+    city = F.when(F.col("uf").isin(*states), F.col("cidade")) if states else F.col("cidade")
+    values = snapshot.withColumn("cidade", city).unpivot([], [*FACETS, "cidade"], "facet", "facet_value").dropna()
+    return values.groupBy("facet", "facet_value").agg(F.count("*").alias("listings")).orderBy("facet", "facet_value")
+
+
 def city_facet(snapshot: DataFrame, saved_filters: DataFrame) -> DataFrame:
     """For each filter, the cities of its chosen states, or of all states if it has chosen none."""
     cities = snapshot.dropna(subset="cidade").groupBy("uf", "cidade").agg(F.count("*").alias("listings"))

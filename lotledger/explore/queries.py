@@ -8,6 +8,7 @@ from lotledger.explore import alerts, details, extract, facets, figures, filters
 from lotledger.explore.filters import FILTERED_COLUMNS, ListingFilter
 from lotledger.schema import KEY, NUMBERS, OBSERVED, TRACKED
 from lotledger.sources.csv_export import export_csv, read_export
+from lotledger.sources.handover import hand_over
 from lotledger.sources.scratch import scratch_folder
 from lotledger.sources.store import Store
 from lotledger.sources.tables import Tables
@@ -114,11 +115,11 @@ def price_series(spark: SparkSession, data_dir: str, choice: ListingFilter = DEE
     return details.price_series(listings, tables.history)
 
 
-def bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the current listings with their age and price record as one wide table."""
+def bi_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the current listings with their age and price record as one wide table, in place of the last."""
     tables = Tables(spark, data_dir)
     wide = extract.bi_extract(tables.latest("uf", "cidade", *TRACKED, *OBSERVED), tables.history, tables.assets)
-    return Store.scratch(spark).publish_table("bi_extract", wide)
+    return hand_over(wide, target or scratch_folder(spark, "extract"))
 
 
 def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

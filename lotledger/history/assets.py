@@ -7,16 +7,14 @@ from lotledger.schema import DESCRIPTIVE, KEY
 
 
 def sighted_assets(snapshots: DataFrame) -> DataFrame:
-    """Asset rows from snapshots alone: the newest description and the first and last day seen.
-
-    This is a plain aggregation, so it also runs on a stream, with one row of state per asset.
-    """
+    """Asset rows from snapshots alone: the newest description with its time, and the first and last day seen."""
     sighted = snapshots.groupBy(KEY).agg(
         F.max_by(F.struct(*DESCRIPTIVE), "observed_at").alias("newest"),
+        F.max("observed_at").alias("observed_at"),
         F.min("observed_date").alias("first_seen"),
         F.max("observed_date").alias("last_seen"),
     )
-    return sighted.select(KEY, "newest.*", "first_seen", "last_seen")
+    return sighted.select(KEY, "newest.*", "observed_at", "first_seen", "last_seen")
 
 
 def asset_updates(sighted: DataFrame, assets: DataFrame) -> DataFrame:
@@ -32,3 +30,29 @@ def asset_updates(sighted: DataFrame, assets: DataFrame) -> DataFrame:
         .where(is_current)
         .select(KEY, *DESCRIPTIVE, F.coalesce("stored.first_seen", "first_seen").alias("first_seen"), "last_seen")
     )
+
+
+def unordered_updates(sighted: DataFrame, assets: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Like `asset_updates`, for sightings that come in any order; the rows also have the columns of `clocks`.
+
+    `clocks` tells, for the assets that such sightings have updated before, the `observed_at` of the stored
+    description, and whether the asset was `discovered` by them, in which case its `first_seen` can still fall.
+    """
+    new, stored, clock = F.col("new"), F.col("stored"), F.col("clock")
+    asset = F.struct(*DESCRIPTIVE, "first_seen", "last_seen")
+    joined = (
+        sighted.select(KEY, "observed_at", asset.alias("new"))
+        .join(assets.select(KEY, asset.alias("stored")), KEY, "left")
+        .join(clocks.select(KEY, F.struct("observed_at", "discovered").alias("clock")), KEY, "left")
+    )
+    is_older = (new["last_seen"] < stored["last_seen"]) | (F.col("observed_at") <= clock["observed_at"])
+    is_newer, discovered = ~F.coalesce(is_older, F.lit(False)), F.coalesce(clock["discovered"], stored.isNull())
+    kept = F.when(is_newer, new).otherwise(stored)
+    first_seen = F.least(stored["first_seen"], F.when(discovered, new["first_seen"]))
+    return joined.where(is_newer | (first_seen < stored["first_seen"])).select(
+        KEY,
+        *(kept[name].alias(name) for name in (*DESCRIPTIVE, "last_seen")),
+        first_seen.alias("first_seen"),
+        F.greatest("observed_at", clock["observed_at"]).alias("observed_at"),
+        discovered.alias("discovered"),
+    )

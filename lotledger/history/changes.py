@@ -1,6 +1,6 @@
 """Comparing snapshots with the last known state."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotledger.history.timeline import along_timeline, asset_groups, offer
@@ -8,6 +8,9 @@ from lotledger.operators.ordered import previous
 from lotledger.operators.ranking import first_per_key
 from lotledger.schema import HISTORY_COLUMNS, KEY, LISTING_COLUMNS, OBSERVED, TRACKED
 
+_COUNTED_OUTCOMES = {"skipped_late": "late", "new_assets": "new", "changed_assets": "changed"}
+REPORT_COUNTS = ("assets_seen", *_COUNTED_OUTCOMES)
+
 
 def last_known_state(history: DataFrame) -> DataFrame:
     """The time and tracked fields of each asset's newest history row."""
@@ -47,19 +50,19 @@ def snapshot_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
-def classify_sightings(snapshots: DataFrame, history: DataFrame, assets: DataFrame) -> DataFrame:
-    """Decide what tracking does with every distinct row of any number of snapshots.
+def classify_sightings(snapshots: DataFrame, state: DataFrame, assets: DataFrame) -> DataFrame:
+    """Decide what tracking does with every distinct row of any number of snapshots, given the `last_known_state`.
 
     The `outcome` is `late` for a row dated before its asset's `last_seen`, `tracked` for one that is
     no newer than the asset's history, and otherwise `new`, `changed` or `unchanged`. It equals what
     applying the snapshots one by one would give: an unchanged row repeats the newest history row,
-    so the previous sighting can stand in for that row.
+    so the previous sighting can stand in for that row. `is_unknown` tells that `assets` lacks the asset.
     """
     rows = snapshots.select(*HISTORY_COLUMNS)
     groups = asset_groups(rows)
-    known = last_known_state(history).select(KEY, offer().alias("known"), F.col("observed_at").alias("known_at"))
+    known = state.select(KEY, offer().alias("known"), F.col("observed_at").alias("known_at"))
     rows = groups.join(groups.distinct(rows), known, "left")
-    rows = groups.join(rows, assets.select(KEY, "last_seen"), "left")
+    rows = groups.join(rows, assets.select(KEY, "last_seen", F.lit(True).alias("is_stored")), "left")
 
     skipped = F.when(F.col("observed_date") < F.col("last_seen"), "late").when(
         F.col("observed_at") <= F.col("known_at"), "tracked"
@@ -67,7 +70,8 @@ def classify_sightings(snapshots: DataFrame, history: DataFrame, assets: DataFra
     rows = along_timeline(rows, groups, before=previous(F.when(skipped.isNull(), offer()).alias("offer")))
     baseline = F.coalesce("before.offer", "known")
     compared = F.when(baseline.isNull(), "new").when(baseline == offer(), "unchanged").otherwise("changed")
-    return rows.select(*HISTORY_COLUMNS, F.coalesce(skipped, compared).alias("outcome"))
+    outcome = F.coalesce(skipped, compared).alias("outcome")
+    return rows.select(*HISTORY_COLUMNS, outcome, F.isnull("is_stored").alias("is_unknown"))
 
 
 def appended_rows(classified: DataFrame) -> DataFrame:
@@ -78,19 +82,26 @@ def appended_rows(classified: DataFrame) -> DataFrame:
 def condense(classified: DataFrame) -> DataFrame:
     """Keep the appended rows, and reduce the many others to a count of `sightings` per time and outcome."""
     details = (F.when(_is_appended(), F.col(name)).alias(name) for name in (KEY, *TRACKED))
-    return classified.groupBy(*OBSERVED, "outcome", *details).agg(F.count("*").alias("sightings"))
+    return classified.groupBy(*OBSERVED, "outcome", "is_unknown", *details).agg(F.count("*").alias("sightings"))
 
 
 def change_report(condensed: DataFrame) -> DataFrame:
     """Per snapshot: the assets seen, and how many were late, new or changed."""
-    counted = {"skipped_late": "late", "new_assets": "new", "changed_assets": "changed"}
-    return condensed.groupBy("observed_at").agg(
-        F.sum("sightings").alias("assets_seen"),
-        *(
-            F.sum(F.when(F.col("outcome") == outcome, F.col("sightings")).otherwise(0)).alias(name)
-            for name, outcome in counted.items()
-        ),
-    )
+    return condensed.groupBy("observed_at").agg(*_report_counts())
+
+
+def change_totals(condensed: DataFrame) -> Row:
+    """The report's counts over all snapshots, and the `unknown_sightings` of assets that were not stored."""
+    return condensed.agg(*_report_counts(), _sightings(F.col("is_unknown")).alias("unknown_sightings")).first()
+
+
+def _report_counts() -> list[Column]:
+    by_outcome = (_sightings(F.col("outcome") == outcome).alias(name) for name, outcome in _COUNTED_OUTCOMES.items())
+    return [_sightings(F.lit(True)).alias("assets_seen"), *by_outcome]
+
+
+def _sightings(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("sightings"))), F.lit(0))
 
 
 def _is_appended() -> Column:

@@ -25,7 +25,8 @@ def compare_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of tracking: the rows that the untracked snapshots would append to the history."""
     tables = Tables(spark, data_dir)
-    return changes.appended_rows(changes.classify_sightings(tables.snapshots, tables.history, tables.assets))
+    state = changes.last_known_state(tables.history)
+    return changes.appended_rows(changes.classify_sightings(tables.snapshots, state, tables.assets))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,13 @@ def ranked_listings(records: DataFrame, states: DataFrame) -> DataFrame:
 def first_listings(records: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
     """The record that is read first for each known run and asset, stamped with the run's time."""
     listings = ranked_listings(records, states).select("run_id", "source_uf", *READING_ORDER, *LISTING_COLUMNS)
-    times = LookupTable.measure(stamp_runs(runs).select("run_id", *OBSERVED))
+    times = LookupTable.measure(stamp_runs(runs).select("run_id", "started_utc", *OBSERVED))
     return times.join(first_per_key(listings, ["run_id", KEY], READING_ORDER), ["run_id"])
 
 
 def build_snapshots(records: DataFrame, runs: DataFrame, states: DataFrame) -> DataFrame:
-    """The snapshots of all parsed runs, as `run_id` and the 13 snapshot columns."""
-    return first_listings(records, runs, states).select("run_id", *SNAPSHOT_COLUMNS)
+    """The snapshots of all parsed runs, as `run_id`, `started_utc` and the 13 snapshot columns."""
+    return first_listings(records, runs, states).select("run_id", "started_utc", *SNAPSHOT_COLUMNS)
 
 
 def best_discount_listings(listings: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.market import inventory, odds, presence, price_index, prices, quality, sketches, stages
 from lotledger.schema import NUMBERS, TRACKED
-from lotledger.sources.store import Store
+from lotledger.sources.handover import hand_over
+from lotledger.sources.scratch import scratch_folder
 from lotledger.sources.tables import Tables
 
 
@@ -140,10 +141,10 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.price_quantiles(Tables(spark, data_dir).snapshots)
 
 
-def approx_distinct_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_assets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a sketch per day and state, and estimate from them the assets of each week and month."""
     daily = sketches.daily_asset_sketches(Tables(spark, data_dir).snapshots)
-    return sketches.assets_per_period(Store.scratch(spark).publish_table("asset_sketches", daily))
+    return sketches.assets_per_period(hand_over(daily, target or scratch_folder(spark, "sketches")))
 
 
 def approx_top_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:

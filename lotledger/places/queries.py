@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.places import addresses, cities, geocoding
 from lotledger.schema import ADDRESS, KEY
-from lotledger.sources.store import Store
+from lotledger.sources.handover import hand_over
+from lotledger.sources.scratch import scratch_folder
 from lotledger.sources.tables import Tables
 
 
@@ -18,11 +19,11 @@ def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.standardize_addresses(Tables(spark, data_dir).assets.select(KEY, *ADDRESS))
 
 
-def geocode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach cached coordinates to the current listings, and write the geocoder's work list."""
-    tables, store = Tables(spark, data_dir), Store.scratch(spark)
-    geocoded = store.publish_table("geocoded_listings", geocoding.geocode(tables.latest(*ADDRESS), tables.geocodes))
-    store.publish_table("geocoder_work_list", geocoding.geocoder_work_list(geocoded))
+def geocode_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Attach cached coordinates to the current listings, and write them and the geocoder's work list."""
+    tables, target = Tables(spark, data_dir), target or scratch_folder(spark, "geocoding")
+    geocoded = hand_over(geocoding.geocode(tables.latest(*ADDRESS), tables.geocodes), f"{target}/listings")
+    hand_over(geocoding.geocoder_work_list(geocoded), f"{target}/work_list")
     return geocoded.drop(*ADDRESS)
 
 

@@ -12,8 +12,9 @@ from lotledger.ingest.legacy import type_legacy_snapshots, unreadable_times
 from lotledger.ingest.records import read_records
 from lotledger.ingest.snapshots import build_snapshots
 from lotledger.plans.concurrency import side_by_side
-from lotledger.schema import INT, LEGACY_SNAPSHOT, LONG, TEXT, schema_of
-from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
+from lotledger.plans.tracking import archive_of
+from lotledger.schema import INT, LEGACY_SNAPSHOT, LONG, SNAPSHOT_COLUMNS, TEXT, schema_of
+from lotledger.sources.archive import SnapshotArchive, time_digits
 from lotledger.sources.scratch import materialize
 from lotledger.sources.store import Step, Store, Table
 
@@ -33,30 +34,33 @@ LEGACY_REJECTS = Table("legacy_rejects", LEGACY_SNAPSHOT)
 
 
 class ParsedRuns(NamedTuple):
-    """The snapshots of some runs, a report per run and state, and the records that were dropped."""
+    """The listings of some runs, a report per run and state, and the records that were dropped."""
 
-    snapshots: DataFrame
+    listings: DataFrame
     report: DataFrame
     rejected: DataFrame
 
+    @property
+    def snapshots(self) -> DataFrame:
+        """The listings as `run_id` and the 13 snapshot columns."""
+        return self.listings.select("run_id", *SNAPSHOT_COLUMNS)
+
     def of_run(self, run_id: int) -> "ParsedRuns":
         """The share of one run."""
         return ParsedRuns(*(table.where(F.col("run_id") == run_id) for table in self))
 
-    def save(self, step: Step) -> bool:
-        """Archive the snapshots and store the report and the dropped records. False if no snapshot has rows."""
-        is_archived, *_ = side_by_side(
-            step.store.spark,
-            lambda: archive_if_any(step.store, self.snapshots, redo=True),
-            lambda: step.upsert(INGEST_LOG, self.report),
-            lambda: step.upsert(QUARANTINE, self.rejected),
-        )
-        return is_archived
-
+    def archive(self, archive: SnapshotArchive) -> list[str]:
+        """Give each run that has rows a folder, and return those. Runs of one second rank by start, then by id."""
+        precedence = F.concat(time_digits(F.col("started_utc")), F.lpad(F.col("run_id").cast("string"), 20, "0"))
+        folders = archive.add(self.listings, precedence)
+        if not folders:
+            log.warning("The snapshot has no rows; %s stays as it is.", archive.root)
+        return folders
 
-def archive_of(store: Store) -> SnapshotArchive:
-    """The snapshot archive that lies beside a store's tables."""
-    return SnapshotArchive(store.spark, f"{store.root}/snapshots")
+    def save_reports(self, step: Step) -> None:
+        """Store the report and the dropped records."""
+        step.add(INGEST_LOG, self.report)
+        step.add(QUARANTINE, self.rejected)
 
 
 def parse_runs(
@@ -83,26 +87,20 @@ def ingest(
     """Parse list files, from the fetch table or a landing folder, and archive their snapshots."""
     parsed = parse_runs(fetches, runs, states, run_ids)
     with store.step() as step:
-        parsed.save(step)
+        side_by_side(store.spark, lambda: parsed.archive(archive_of(store)), lambda: parsed.save_reports(step))
     return parsed
 
 
 def import_legacy(legacy: DataFrame, store: Store) -> DataFrame:
-    """Archive snapshots of the old form and return them typed. Unreadable rows go to `legacy_rejects`."""
-    with store.step() as step:
-        step.replace(LEGACY_REJECTS, unreadable_times(legacy))
-    if rejected := store.read(LEGACY_REJECTS).count():
+    """Archive every snapshot of the old form and return them as stored. Unreadable rows go to `legacy_rejects`."""
+    archive = archive_of(store)
+    rejected, folders = side_by_side(
+        store.spark,
+        lambda: store.publish_table(LEGACY_REJECTS.name, unreadable_times(legacy)).count(),
+        lambda: archive.add(type_legacy_snapshots(legacy)),
+    )
+    if rejected:
         log.warning("%d rows have an unreadable time; see %s/%s", rejected, store.root, LEGACY_REJECTS.name)
-    typed = materialize(type_legacy_snapshots(legacy))
-    archive_if_any(store, typed)
-    return typed
-
-
-def archive_if_any(store: Store, snapshots: DataFrame, redo: bool = False) -> bool:
-    """Archive snapshots, or log that they have no rows and keep what is there."""
-    try:
-        archive_of(store).store(snapshots, redo)
-    except NoSnapshotError as refusal:
-        log.warning("%s", refusal)
-        return False
-    return True
+    for folder in sorted(set(folders) - set(archive.folders())):
+        log.warning("%s/%s is stored, but a later snapshot stands for its day.", archive.root, folder)
+    return archive.read_folders(folders)

@@ -1,13 +1,16 @@
 """The jobs run over a data folder, each into a store of its own, with the stored result read back."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.plans import ingestion, refresh, tracking
 from lotledger.plans.tracking import ASSETS, HISTORY
 from lotledger.schema import HISTORY_COLUMNS, KEY
+from lotledger.sources.archive import NoSnapshotError
 from lotledger.sources.snapshots import latest_rows
-from lotledger.sources.store import Store
+from lotledger.sources.store import Step, Store
 from lotledger.sources.tables import Tables
 
 
@@ -19,9 +22,9 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all snapshots as a daily archive, and read it back with the latest day marked."""
-    store = Store.scratch(spark)
-    ingestion.archive_if_any(store, Tables(spark, data_dir).snapshots)
-    archive = ingestion.archive_of(store)
+    archive = tracking.archive_of(Store.scratch(spark))
+    with suppress(NoSnapshotError):
+        archive.store(Tables(spark, data_dir).snapshots)
     return archive.read().withColumn("is_latest", F.col("observed_date") == max(archive.days(), default=None))
 
 
@@ -43,7 +46,7 @@ def upsert_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = tracking.import_tables(Store.scratch(spark), assets=tables.assets)
     with store.step() as step:
-        tracking.merge_assets(step, latest_rows(tables.snapshots))
+        tracking.merge_assets(step, latest_rows(tables.snapshots), store.read(ASSETS))
     return store.read(ASSETS)
 
 
@@ -62,10 +65,10 @@ def resume_interrupted_tracking(spark: SparkSession, data_dir: str) -> DataFrame
     tables = Tables(spark, data_dir)
     stopped = tracking.import_tables(Store.scratch(spark), tables.history, tables.assets)
     snapshot = latest_rows(tables.snapshots)
-    tracking.append_changes(stopped.begin(tracking.snapshot_label(snapshot)), snapshot, *tracking.known_tables(stopped))
+    tracking.append_changes(Step(stopped), snapshot, *tracking.known_tables(stopped))
 
     store = Store(spark, stopped.root)
-    tracking.track(store, snapshot, tracking.snapshot_label(snapshot))
+    tracking.track(store, snapshot)
     changes = (
         store.read(HISTORY)
         .groupBy(KEY)
@@ -79,4 +82,4 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, archive, track and publish every pending run. Returns one row per run."""
     tables = Tables(spark, data_dir)
     store = tracking.import_tables(Store.scratch(spark), tables.history, tables.assets)
-    return refresh.refresh(tables.fetches, tables.runs, tables.states, store)
+    return refresh.refresh(tables.fetches, tables.runs, tables.states, store).drop("files")

@@ -1,19 +1,19 @@
 """The daily job from end to end: ingest, archive, track and publish."""
 
-from datetime import datetime
-from typing import NamedTuple
+import logging
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lotledger.functions.times import time_literal
 from lotledger.ingest.snapshots import stamp_runs
-from lotledger.plans.ingestion import ParsedRuns, archive_of, parse_runs
-from lotledger.plans.tracking import ASSETS, HISTORY, TRACKING_LOG, apply_snapshots
+from lotledger.plans.concurrency import side_by_side
+from lotledger.plans.ingestion import ParsedRuns, parse_runs
+from lotledger.plans.tracking import ASSETS, HISTORY, apply_snapshots, archive_of, known_tables, release_snapshot
 from lotledger.schema import LONG, TEXT, TIME, schema_of
-from lotledger.sources.folders import empty_table
 from lotledger.sources.store import Step, Store, Table
 
+log = logging.getLogger(__name__)
+
 _CHANGE_COUNTS = ("assets_seen", "new_assets", "changed_assets")
 
 RUN_LOG = Table(
@@ -22,64 +22,56 @@ RUN_LOG = Table(
         run_id=LONG,
         observed_at=TIME,
         status=TEXT,
-        **dict.fromkeys((*_CHANGE_COUNTS, "history_rows", "known_assets"), LONG),
+        **dict.fromkeys((*_CHANGE_COUNTS, "history_rows", "known_assets", "files"), LONG),
     ),
 )
 
 
-class Release(NamedTuple):
-    """The three tables that readers use, all as of the same run."""
-
-    snapshot: DataFrame
-    history: DataFrame
-    assets: DataFrame
-
-
 def refresh(fetches: DataFrame, runs: DataFrame, states: DataFrame, store: Store) -> DataFrame:
     """Process every fetched run that the store has not published yet, oldest first; return the run log.
 
-    Scheduled and manual runs are treated alike. Each run is one step of the store, so after a stop
-    the job goes on with the first unfinished run and leaves the same tables.
+    Scheduled and manual runs are treated alike. Each run is one step of the store, so after a stop the job goes on
+    with the first unfinished run and leaves the same tables. A run that has gained files since it was published is
+    processed again and gets another row in the log; history rows that it wrote before stay as they are.
     """
     pending = pending_runs(fetches, runs, store)
     if pending:
         parsed = parse_runs(fetches, runs, states, [run.run_id for run in pending])
         for run in pending:
-            # If more files have landed since a stop, the label differs and the run starts afresh.
-            with store.step(f"run-{run.run_id}-{run.files}-files") as step:
+            if run.files_before:
+                log.warning("Run %s has gained %d files since it was published.", run.run_id, run.files - run.files_before)
+            with store.step() as step:
                 _apply_run(step, run, parsed.of_run(run.run_id))
     return store.read(RUN_LOG)
 
 
 def pending_runs(fetches: DataFrame, runs: DataFrame, store: Store) -> list[Row]:
-    """The fetched runs that the run log lacks, in order: `run_id`, `observed_at` as text, and `files`."""
+    """The runs with files that the log lacks, in order: `run_id`, `observed_at` as text, `files`, `files_before`."""
     fetched = stamp_runs(runs).join(fetches.groupBy("run_id").agg(F.count("*").alias("files")), "run_id")
-    pending = fetched.join(store.read(RUN_LOG), "run_id", "left_anti").orderBy("started_utc", "run_id")
-    return pending.select("run_id", F.col("observed_at").cast("string"), "files").collect()
-
-
-def current_release(store: Store) -> Release:
-    """The newest tracked snapshot with the history and asset table that belong to it.
-
-    A snapshot that is archived but not tracked yet stays out of sight.
-    """
-    store = store.pinned()
-    tracked_until = store.read(TRACKING_LOG).agg(F.max("observed_at")).first()[0] or datetime.min
-    return Release(archive_of(store).as_of(tracked_until), store.read(HISTORY), store.read(ASSETS))
+    logged = store.read(RUN_LOG).groupBy("run_id").agg(F.max("files").alias("files_before"))
+    pending = fetched.join(logged, "run_id", "left").where(F.col("files") > F.coalesce("files_before", F.lit(0)))
+    rows = pending.select("run_id", F.col("observed_at").cast("string"), "started_utc", "files", "files_before")
+    return sorted(rows.collect(), key=lambda run: (run.started_utc, run.run_id))
 
 
 def _apply_run(step: Step, run: Row, parsed: ParsedRuns) -> None:
-    spark = step.store.spark
-    is_archived = parsed.save(step)
-    report = apply_snapshots(step, parsed.snapshots) if is_archived else empty_table(spark, TRACKING_LOG.schema)
-
-    after = step.preview()
-    counts = report.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _CHANGE_COUNTS))
-    outcome = {
-        "run_id": F.lit(run.run_id),
-        "observed_at": time_literal(run.observed_at),
-        "status": F.lit("published" if is_archived else "aborted"),
-        "history_rows": after.read(HISTORY).agg(F.count("*")).scalar(),
-        "known_assets": after.read(ASSETS).agg(F.count("*")).scalar(),
-    }
-    step.append(RUN_LOG, counts.withColumns(outcome))
+    store, archive = step.store, archive_of(step.store)
+    folders = parsed.archive(archive)
+
+    def track_run() -> dict[str, int]:
+        if not folders:
+            return dict.fromkeys((*_CHANGE_COUNTS, "unknown_sightings"), 0)
+        release_snapshot(step, archive, folders[0])
+        return apply_snapshots(step, archive.read_folders(folders), *known_tables(store)).totals.asDict()
+
+    counts, (history_rows, known_assets), _ = side_by_side(
+        store.spark, track_run, lambda: (store.size(HISTORY), store.size(ASSETS)), lambda: parsed.save_reports(step)
+    )
+    history_rows += counts["new_assets"] + counts["changed_assets"]
+    known_assets += counts["unknown_sightings"]
+    step.marker.sizes |= {HISTORY.name: history_rows, ASSETS.name: known_assets}
+
+    status = "published" if folders else "aborted"
+    entry = run.asDict() | counts | {"status": status, "history_rows": history_rows, "known_assets": known_assets}
+    one_row = store.spark.range(0, 1, numPartitions=1)
+    step.add(RUN_LOG, one_row.select([F.lit(entry[name]).alias(name) for name in RUN_LOG.schema.names]))

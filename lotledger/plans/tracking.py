@@ -1,29 +1,76 @@
 """The tracking job: append changes to the stored history and upsert the stored asset table."""
 
 import logging
-import re
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotledger import schema
 from lotledger.history.assets import asset_updates, sighted_assets
-from lotledger.history.changes import appended_rows, change_report, condense, classify_sightings
+from lotledger.history.changes import (
+    REPORT_COUNTS,
+    appended_rows,
+    change_report,
+    change_totals,
+    classify_sightings,
+    condense,
+    last_known_state,
+)
 from lotledger.operators.ordered import running_sum, scan_by
 from lotledger.plans.concurrency import side_by_side
-from lotledger.schema import HISTORY_COLUMNS, KEY, LONG, TEXT, schema_of
+from lotledger.schema import HISTORY_COLUMNS, KEY, LONG, TEXT, TRACKED, schema_of
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
 from lotledger.sources.scratch import materialize
 from lotledger.sources.store import Step, Store, Table
 
 log = logging.getLogger(__name__)
 
-REPORT_COUNTS = ("assets_seen", "skipped_late", "new_assets", "changed_assets")
-
-# `change_kind` is "new" or "changed" in rows that tracking appended, and null in imported rows.
-HISTORY = Table("price_history", schema_of(*HISTORY_COLUMNS, change_kind=TEXT))
+# `change_kind` is "new" or "changed" in rows that tracking appended, and null in imported rows. A day changes
+# few of the assets, so a partition holds the days of a month.
+HISTORY = Table(
+    "price_history", schema_of(*HISTORY_COLUMNS, change_kind=TEXT), part=lambda: F.trunc("observed_date", "month")
+)
+# Each asset's newest history row. Tracking compares with this table and never reads the history.
+CURRENT_STATE = Table("current_state", schema_of(KEY, "observed_at", *TRACKED), keys=(KEY,))
 ASSETS = Table("asset_meta", schema.ASSETS, keys=(KEY,))
-TRACKING_LOG = Table("tracking_log", schema_of("observed_at", **dict.fromkeys(REPORT_COUNTS, LONG), step=TEXT))
+TRACKING_LOG = Table("tracking_log", schema_of("observed_at", **dict.fromkeys(REPORT_COUNTS, LONG), step=LONG))
+
+_RELEASED_SNAPSHOT = "released_snapshot"
+
+
+class Outcome(NamedTuple):
+    """The change report with one row per snapshot, and its `change_totals`."""
+
+    report: DataFrame
+    totals: Row
+
+
+class Release(NamedTuple):
+    """The three tables that readers use, all as of the same step."""
+
+    snapshot: DataFrame
+    history: DataFrame
+    assets: DataFrame
+
+
+def archive_of(store: Store) -> SnapshotArchive:
+    """The snapshot archive that lies beside a store's tables."""
+    return SnapshotArchive(store.spark, f"{store.root}/snapshots")
+
+
+def current_release(store: Store) -> Release:
+    """The newest tracked snapshot with its history and asset table. They change only when a step is published."""
+    store = store.pinned()
+    folder, elsewhere = store.marker().notes.get(_RELEASED_SNAPSHOT, (None, None))
+    archive = SnapshotArchive(store.spark, elsewhere) if elsewhere else archive_of(store)
+    return Release(archive.read_folders([folder] if folder else []), store.read(HISTORY), store.read(ASSETS))
+
+
+def release_snapshot(step: Step, archive: SnapshotArchive, folder: str) -> None:
+    """Show an archived snapshot to readers together with the step's tables, unless they see a newer one."""
+    if folder > step.marker.notes.get(_RELEASED_SNAPSHOT, [""])[0]:
+        step.marker.notes[_RELEASED_SNAPSHOT] = folder, None if archive == archive_of(step.store) else archive.root
 
 
 def import_tables(store: Store, history: DataFrame | None = None, assets: DataFrame | None = None) -> Store:
@@ -31,79 +78,84 @@ def import_tables(store: Store, history: DataFrame | None = None, assets: DataFr
     if store.paths(HISTORY.name) or store.paths(ASSETS.name):
         log.warning("%s has a history or an asset table already; nothing was imported.", store.root)
         return store
-    with store.step("import") as step:
-        if history is not None:
-            replace_history(step, history)
-        if assets is not None:
-            step.replace(ASSETS, assets)
+    with store.step() as step:
+        side_by_side(
+            store.spark,
+            lambda: history is None or replace_history(step, history),
+            lambda: assets is None or step.replace(ASSETS, assets),
+        )
     return store
 
 
 def replace_history(step: Step, history: DataFrame) -> None:
-    """Store an imported or rebuilt change log in place of the present one."""
-    step.replace(HISTORY, history.withColumn("change_kind", F.lit(None)))
+    """Store an imported or rebuilt change log, and the current state that follows from it."""
+    side_by_side(
+        step.store.spark,
+        lambda: step.replace(HISTORY, history.withColumn("change_kind", F.lit(None))),
+        lambda: step.replace(CURRENT_STATE, last_known_state(history)),
+    )
 
 
 def known_tables(store: Store) -> tuple[DataFrame, DataFrame]:
-    """The stored history and asset table."""
-    return store.read(HISTORY), store.read(ASSETS)
+    """What tracking compares with: the current state and the asset table."""
+    return store.read(CURRENT_STATE), store.read(ASSETS)
 
 
-def append_changes(step: Step, snapshots: DataFrame, history: DataFrame, assets: DataFrame) -> DataFrame:
-    """Append the new and changed rows to the history. Returns the change report, one row per snapshot."""
-    classified = materialize(condense(classify_sightings(snapshots, history, assets)))
-    report = change_report(classified)
-    totals = report.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in REPORT_COUNTS)).first()
-    log.info("Tracking step %s: %s", step.name, totals.asDict())
+def append_changes(step: Step, snapshots: DataFrame, state: DataFrame, assets: DataFrame) -> Outcome:
+    """Append the new and changed rows to the history, and make the newest of them their assets' state."""
+    classified = materialize(condense(classify_sightings(snapshots, state, assets)))
+    report, totals, appended = change_report(classified), change_totals(classified), appended_rows(classified)
+    log.info("Tracking step %d: %s", step.marker.number, totals.asDict())
+    writes = [lambda: step.add(TRACKING_LOG, report.withColumn("step", F.lit(step.marker.number)))]
     if totals.new_assets or totals.changed_assets:
-        step.append(HISTORY, appended_rows(classified).sortWithinPartitions(KEY, "observed_at"))
-    step.append(TRACKING_LOG, report.withColumn("step", F.lit(step.name)))
-    return report
+        writes += [lambda: step.add(HISTORY, appended), lambda: step.add(CURRENT_STATE, last_known_state(appended))]
+    side_by_side(step.store.spark, *writes)
+    return Outcome(report, totals)
 
 
-def merge_assets(step: Step, snapshots: DataFrame) -> None:
-    """Write a new version of the whole asset table."""
-    step.merge(ASSETS, asset_updates(sighted_assets(snapshots), step.store.read(ASSETS)))
+def merge_assets(step: Step, snapshots: DataFrame, assets: DataFrame) -> None:
+    """Upsert the sighted assets. Of the stored `assets` only the key and the two dates are read."""
+    step.add(ASSETS, asset_updates(sighted_assets(snapshots), assets))
 
 
-def apply_snapshots(step: Step, snapshots: DataFrame) -> DataFrame:
-    """Both writes of a tracking run. Each reads only published tables, so neither waits for the other."""
-    report, _ = side_by_side(
+def apply_snapshots(step: Step, snapshots: DataFrame, state: DataFrame, assets: DataFrame) -> Outcome:
+    """Both halves of a tracking run. Each reads only the `known_tables`, so neither waits for the other."""
+    outcome, _ = side_by_side(
         step.store.spark,
-        lambda: append_changes(step, snapshots, *known_tables(step.store)),
-        lambda: merge_assets(step, snapshots),
+        lambda: append_changes(step, snapshots, state, assets),
+        lambda: merge_assets(step, snapshots, assets),
     )
-    return report
+    return outcome
 
 
-def track(store: Store, snapshots: DataFrame, label: str | None = None) -> DataFrame:
-    """Apply one snapshot or a whole backlog, publish both tables together, and return the change report.
+def track(store: Store, snapshots: DataFrame) -> DataFrame:
+    """Apply one snapshot or a whole backlog, publish the tables together, and return the change report.
 
-    However long the backlog, the history is read once and the asset table written once. A first run
-    creates the tables, and applying the same snapshots again changes neither.
+    However long the backlog, the state is read once and each table written once. A first run creates the tables,
+    and applying the same snapshots again changes none of them.
     """
-    with store.step(label) as step:
-        return apply_snapshots(step, snapshots)
-
-
-def snapshot_label(snapshot: DataFrame) -> str:
-    """The label under which a stopped run for this snapshot is taken up again."""
-    observed_at, rows = snapshot.agg(F.max("observed_at").cast("string"), F.count("*")).first()
-    digits = re.sub(r"\D", "", observed_at or "")
-    return f"snapshot-{digits}-{rows}-rows"
+    with store.step() as step:
+        return apply_snapshots(step, snapshots, *known_tables(step.store)).report
 
 
 def track_latest(archive: SnapshotArchive, store: Store) -> DataFrame:
-    """Apply the archive's latest snapshot to the store, and return the change report."""
-    if not archive.days():
-        raise NoSnapshotError(f"There is no snapshot in {archive.root}. Ingest the lists first.")
-    snapshot = archive.latest()
-    return track(store, snapshot, snapshot_label(snapshot))
+    """Apply the archive's latest snapshot, release it to readers, and return the change report."""
+    return _track_archived(archive, archive.folders()[-1:], store)
 
 
-def catch_up(store: Store, snapshots: DataFrame) -> DataFrame:
-    """Apply a backlog; its report also gives the size of the history after each snapshot."""
-    rows_before = store.read(HISTORY).count()
+def catch_up(store: Store, backlog: DataFrame | SnapshotArchive) -> DataFrame:
+    """Apply a table of snapshots or a whole archive; the report also gives the size of the history after each."""
+    rows_before = store.size(HISTORY)
+    is_archive = isinstance(backlog, SnapshotArchive)
+    report = _track_archived(backlog, backlog.folders(), store) if is_archive else track(store, backlog)
     appended = running_sum(F.col("new_assets") + F.col("changed_assets"))
-    report = scan_by(track(store, snapshots), [], ["observed_at"], history_rows=appended)
-    return report.withColumn("history_rows", F.col("history_rows") + rows_before)
+    counted = scan_by(report, [], ["observed_at"], history_rows=appended)
+    return counted.withColumn("history_rows", F.col("history_rows") + rows_before)
+
+
+def _track_archived(archive: SnapshotArchive, folders: list[str], store: Store) -> DataFrame:
+    if not folders:
+        raise NoSnapshotError(f"There is no snapshot in {archive.root}. Ingest the lists first.")
+    with store.step() as step:
+        release_snapshot(step, archive, folders[-1])
+        return apply_snapshots(step, archive.read_folders(folders), *known_tables(step.store)).report

@@ -1,15 +1,13 @@
 """The daily snapshot archive."""
 
-import operator
-import re
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.schema import KEY, SNAPSHOT, SNAPSHOT_COLUMNS
-from lotledger.sources import folders
+from lotledger.sources.folders import empty_table, find, touch
 
 
 class NoSnapshotError(ValueError):
@@ -18,86 +16,94 @@ class NoSnapshotError(ValueError):
 
 @dataclass(frozen=True)
 class SnapshotArchive:
-    """One snapshot per day, in `observed_date=<day>/run=<time observed>_<time written>/`.
+    """One snapshot per day, in `observed_date=<day>/run=<time observed>_<precedence>_<time written>/`.
 
-    A rerun replaces its day by adding a newer run folder, and readers take only the newest complete
-    folder of each day. A failed write therefore never damages a stored day, and a query that is
+    A rerun replaces its day by adding a run folder with a greater name, and readers take only the greatest
+    complete folder of each day. A failed write therefore never damages a stored day, and a query that is
     reading the replaced run can finish.
     """
 
     spark: SparkSession
     root: str
 
-    def store(self, snapshots: DataFrame, redo: bool = False) -> list[date]:
-        """Store each day's newest snapshot unless one as new is there. Returns the days written.
+    def store(self, snapshots: DataFrame) -> list[date]:
+        """Store each day's newest snapshot, without copies of rows, unless one as new is there.
 
-        With `redo`, a snapshot also replaces the stored one of the very same run.
+        Returns the days written.
         """
-        rows = snapshots.select(*SNAPSHOT_COLUMNS)
-        digits = F.rpad(F.regexp_replace(F.col("observed_at").cast("string"), r"\D", ""), 20, "0")
+        rows, digits = snapshots.select(*SNAPSHOT_COLUMNS), time_digits(F.col("observed_at"))
         newest = rows.groupBy("observed_date").agg(F.max("observed_at").alias("observed_at"))
         offered = dict(newest.select("observed_date", digits).collect())
         if not offered:
             raise NoSnapshotError(f"The snapshot has no rows; {self.root} stays as it is.")
 
-        stored = {day: _time_digits(folder) for day, folder in self._current().items()}
-        replaces = operator.ge if redo else operator.gt
-        due = {day: time for day, time in offered.items() if replaces(time, stored.get(day, ""))}
-        if not due:
-            return []
-
-        attempt = f"_{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}"
-        rows = rows.where(F.col("observed_date").isin(*due) & digits.isin(*due.values())).distinct()
-        if len(due) > 1:
-            rows = rows.repartitionByRange("observed_date", KEY)
-        (
-            rows.withColumn("run", F.concat(digits, F.lit(attempt)))
-            .sortWithinPartitions("observed_date", "run", KEY)
-            .write.parquet(self.root, mode="append", partitionBy=["observed_date", "run"])
-        )
-        for day, time in sorted(due.items()):
-            folders.touch(self.spark, f"{self.root}/observed_date={day}/run={time}{attempt}/_SUCCESS")
+        stored = {_day(folder): _time_observed(folder) for folder in self.folders()}
+        due = {day: time for day, time in offered.items() if time > stored.get(day, "")}
+        if due:
+            rows = rows.where(F.col("observed_date").isin(*due) & digits.isin(*due.values()))
+            self.add((rows.repartitionByRange("observed_date", KEY) if len(due) > 1 else rows).distinct())
         return sorted(due)
 
+    def add(self, snapshots: DataFrame, precedence: Column | None = None) -> list[str]:
+        """Write every snapshot as it is, also those that a later one of their day hides. Returns their folders.
+
+        `precedence`, digits of a fixed length, keeps runs of the same time apart and says which of them is later.
+        """
+        attempt = f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}"
+        rank = F.lit("-") if precedence is None else precedence
+        run = F.concat_ws("_", time_digits(F.col("observed_at")), rank, F.lit(attempt)).alias("run")
+        rows = snapshots.select(*SNAPSHOT_COLUMNS, run).sortWithinPartitions("observed_date", "run", KEY)
+        rows.write.parquet(self.root, mode="append", partitionBy=["observed_date", "run"])
+        written = find(self.spark, self.root, f"observed_date=*/run=*_{attempt}")
+        for folder in written:
+            touch(self.spark, f"{self.root}/{folder}/_SUCCESS")
+        return written
+
+    def folders(self) -> list[str]:
+        """The folder that counts for each day, oldest first."""
+        return list({_day(folder): folder for folder in self._complete()}.values())
+
     def days(self) -> list[date]:
         """The days that have a snapshot, oldest first."""
-        return list(self._current())
+        return list(map(_day, self.folders()))
 
     def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The snapshots of a range of days, by default of all."""
-        return self._read([path for day, path in self._current().items() if first_day <= day <= last_day])
+        return self.read_folders([folder for folder in self.folders() if first_day <= _day(folder) <= last_day])
 
     def latest(self) -> DataFrame:
         """The snapshot of the newest day, or an empty table."""
-        return self._read(self._complete()[-1:])
+        return self.read_folders(self._complete()[-1:])
 
     def as_of(self, moment: datetime) -> DataFrame:
         """The newest snapshot up to a wall-clock time, even if a later rerun has replaced it."""
-        limit = re.sub(r"\D", "", moment.isoformat(timespec="microseconds"))
-        return self._read([path for path in self._complete() if _time_digits(path) <= limit][-1:])
+        limit = "".join(filter(str.isdigit, moment.isoformat(timespec="microseconds")))
+        return self.read_folders([folder for folder in self._complete() if _time_observed(folder) <= limit][-1:])
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The snapshots in run folders, which never change once they are written."""
+        if not folders:
+            return empty_table(self.spark, SNAPSHOT)
+        reader = self.spark.read.schema(SNAPSHOT).option("basePath", self.root)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(*SNAPSHOT_COLUMNS)
 
     def superseded(self) -> list[str]:
-        """Folders of replaced runs, which a retention policy may expire."""
-        current = set(self._current().values())
-        return [f"{self.root}/{path}" for path in self._complete() if path not in current]
+        """Folders of replaced runs, which a retention policy may expire once a later run has been tracked."""
+        return [f"{self.root}/{folder}" for folder in sorted(set(self._complete()) - set(self.folders()))]
 
     def _complete(self) -> list[str]:
-        markers = folders.find(self.spark, self.root, "observed_date=*/run=*/_SUCCESS")
+        markers = find(self.spark, self.root, "observed_date=*/run=*/_SUCCESS")
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
-    def _current(self) -> dict[date, str]:
-        return {_day(path): path for path in self._complete()}
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return folders.empty_table(self.spark, SNAPSHOT)
-        reader = self.spark.read.schema(SNAPSHOT).option("basePath", self.root)
-        return reader.parquet(*(f"{self.root}/{path}" for path in paths)).select(*SNAPSHOT_COLUMNS)
+def time_digits(time: Column) -> Column:
+    """A time down to its microseconds as 20 digits, which sort as the times do."""
+    return F.rpad(F.regexp_replace(time.cast("string"), r"\D", ""), 20, "0")
 
 
 def _day(path: str) -> date:
     return date.fromisoformat(path.removeprefix("observed_date=").partition("/")[0])
 
 
-def _time_digits(path: str) -> str:
+def _time_observed(path: str) -> str:
     return path.partition("/run=")[2].partition("_")[0]

@@ -1,5 +1,8 @@
 """Small helpers for folders on any file system that Spark can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +10,7 @@ from pyspark.sql.types import StructType
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as Hadoop knows it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,6 +34,28 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new path on the same file system."""
     file_system, destination = locate(spark, target)

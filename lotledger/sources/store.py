@@ -1,25 +1,25 @@
 """Output tables as Parquet folders that become visible together.
 
-A job writes in a *step*. Every write of the step goes to a new folder, and one marker file publishes
-them all at the end:
+A job writes in a *step*. Every write goes to a new folder, and at the end one marker file names the folders
+that make up each table from then on:
 
-    <root>/<table>/write=<step number>.<label>.<full or part>.<attempt>/
-    <root>/_published/<step number>.<label>
+    <root>/<table>/write=<step number>.<write number>.<attempt>/[part=<value>/]
+    <root>/_published/<step number>.json
 
-Readers see published steps only, so a job that stops half way changes nothing for them. Repeating a
-step under the same label keeps the writes that it had finished. Nothing is overwritten or deleted.
-A store takes one writing job at a time.
+Readers see published steps only. A job that stops half way changes nothing for them, and nothing that it wrote
+is ever taken up. Nothing is overwritten or deleted. A store takes one writing job at a time.
 """
 
-import re
+import copy
+import itertools
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import takewhile
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,23 +27,33 @@ from lotledger.operators.ranking import first_per_key
 from lotledger.sources import folders
 from lotledger.sources.scratch import scratch_folder
 
-MAX_UPSERT_PARTS = 16
+# This many writes to a partition are merged into one, this many merged ones again, and so on.
+WRITES_PER_MERGE = 8
+
+_WHOLE_TABLE = ""
 
 
 class Table(NamedTuple):
-    """A stored table. With `keys` it is upserted, and a key's newest row counts."""
+    """A stored table. With `keys`, a key's newest row counts. `part` gives the partition that a row lies in."""
 
     name: str
     schema: StructType
     keys: tuple[str, ...] = ()
+    part: Callable[[], Column] | None = None
+
 
+@dataclass
+class Marker:
+    """What a step publishes.
 
-class Write(NamedTuple):
-    """One folder of a table. A full write replaces all earlier ones."""
+    `writes` lists, per table and partition and oldest first, each live folder with how often its rows have been
+    merged. `sizes` has the row counts that are known, and `notes` whatever else a job must publish with its tables.
+    """
 
-    step: str
-    is_full: bool
-    path: str
+    number: int = 0
+    writes: dict[str, dict[str, list[tuple[str, int]]]] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -52,64 +62,57 @@ class Store:
 
     spark: SparkSession
     root: str
-    pinned_steps: tuple[str, ...] | None = None
+    pinned_marker: Marker | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
         """A new, empty store in the shared checkpoint folder."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def steps(self) -> list[str]:
-        """The published steps as `<number>.<label>`, oldest first."""
-        if self.pinned_steps is not None:
-            return list(self.pinned_steps)
-        return folders.find(self.spark, f"{self.root}/_published", "[0-9]*")
-
-    def has_published(self, label: str) -> bool:
-        """Whether a step with this label has finished."""
-        return any(step.partition(".")[2] == label for step in self.steps())
+    def marker(self) -> Marker:
+        """The newest marker. Steps are numbered without gaps, so bisection finds it without listing them."""
+        if self.pinned_marker:
+            return self.pinned_marker
+        newest, stride = 0, 1
+        while folders.exists(self.spark, self.marker_path(newest + stride)):
+            newest, stride = newest + stride, 2 * stride
+        while stride := stride // 2:
+            newest += stride * folders.exists(self.spark, self.marker_path(newest + stride))
+        return Marker(**json.loads(folders.read_text(self.spark, self.marker_path(newest)))) if newest else Marker()
+
+    def marker_path(self, number: int) -> str:
+        """The file that publishes a step."""
+        return f"{self.root}/_published/{number:09d}.json"
 
     def pinned(self) -> "Store":
         """A view that ignores later steps, for reading several tables as of one moment."""
-        return Store(self.spark, self.root, tuple(self.steps()))
-
-    def before(self, label: str) -> "Store":
-        """A view of the steps that were published before the one with this label."""
-        earlier = takewhile(lambda step: step.partition(".")[2] != label, self.steps())
-        return Store(self.spark, self.root, tuple(earlier))
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as published; empty if it has never been written."""
-        paths = self.paths(table.name)
-        if not paths:
-            return folders.empty_table(self.spark, table.schema)
-        rows = self.spark.read.schema(table.schema).option("basePath", f"{self.root}/{table.name}").parquet(*paths)
-        if table.keys and len(paths) > 1:
-            rows = first_per_key(rows, table.keys, [F.desc("write")])
-        return rows.select(table.schema.names)
-
-    def paths(self, name: str) -> list[str]:
-        """The folders that make up a table: its newest full write and the parts after that."""
-        writes = self._published_writes(name)
-        start = max((index for index, write in enumerate(writes) if write.is_full), default=0)
-        return [write.path for write in writes[start:]]
+        return Store(self.spark, self.root, self.marker())
 
-    def superseded(self, name: str) -> list[str]:
-        """Folders that a later full write has replaced, which a retention policy may expire."""
-        current = set(self.paths(name))
-        return [write.path for write in self._published_writes(name) if write.path not in current]
+    def read(self, table: Table, parts: Iterable[Any] | None = None) -> DataFrame:
+        """The table as published, or only the partitions with these values; empty if it has never been written."""
+        return _read_folders(self, table, self.paths(table.name, parts))
 
-    def begin(self, label: str | None = None) -> "Step":
-        """Open the next step, or take up an unfinished one that had the same label."""
-        label = label or uuid.uuid4().hex[:12]
-        if not re.fullmatch(r"[\w-]+", label, re.ASCII):
-            raise ValueError(f"A step label holds only letters, digits, '_' and '-', unlike {label!r}.")
-        return Step(self.pinned(), label)
+    def paths(self, name: str, parts: Iterable[Any] | None = None) -> list[str]:
+        """The folders that make up a table, or some of its partitions."""
+        writes = self.marker().writes.get(name, {})
+        wanted = writes if parts is None else sorted({f"/part={value}" for value in parts})
+        return [f"{self.root}/{name}/{folder}{part}" for part in wanted for folder, _ in writes.get(part, ())]
+
+    def size(self, table: Table) -> int:
+        """The number of rows: as carried forward by the jobs that wrote them, or else counted."""
+        known = self.marker().sizes.get(table.name)
+        return self.read(table).count() if known is None else known
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders of replaced, merged or abandoned writes, which a retention policy may expire while no job runs."""
+        live = {folder for writes in self.marker().writes.get(name, {}).values() for folder, _ in writes}
+        written = folders.find(self.spark, f"{self.root}/{name}", "write=*")
+        return [f"{self.root}/{name}/{folder}" for folder in written if folder not in live]
 
     @contextmanager
-    def step(self, label: str | None = None) -> Iterator["Step"]:
+    def step(self) -> Iterator["Step"]:
         """A step that is published when the block ends without an error."""
-        step = self.begin(label)
+        step = Step(self)
         yield step
         step.publish()
 
@@ -120,71 +123,70 @@ class Store:
             step.replace(table, rows)
         return self.read(table)
 
-    def complete_writes(self, name: str) -> list[Write]:
-        """Every write to a table that Spark finished, whether or not its step is published."""
-        writes = []
-        for marker in folders.find(self.spark, f"{self.root}/{name}", "write=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            step, extent, _ = folder.removeprefix("write=").rsplit(".", 2)
-            writes.append(Write(step, extent == "full", f"{self.root}/{name}/{folder}"))
-        return writes
 
-    def _published_writes(self, name: str) -> list[Write]:
-        published = set(self.steps())
-        return [write for write in self.complete_writes(name) if write.step in published]
-
-
-@dataclass(frozen=True)
 class Step:
-    """Writes that are published together, at most one per table, on top of the view `store`."""
-
-    store: Store
-    label: str
-
-    @property
-    def number(self) -> int:
-        return len(self.store.steps()) + 1
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:09d}.{self.label}"
+    """Writes that are published together, on top of the view `store`. Different tables may be written at once."""
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table without keys."""
-        self._write(table, rows, "part")
+    def __init__(self, store: Store) -> None:
+        self.store = store.pinned()
+        self.marker = copy.deepcopy(self.store.marker())
+        self.marker.number += 1
+        self._write_numbers = itertools.count()
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(table, rows, "full")
-
-    def merge(self, table: Table, rows: DataFrame) -> None:
-        """Rewrite a keyed table with `rows` in place of the stored rows that have their keys."""
-        stored = self.store.read(table).alias("stored")
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in table.keys]
-        untouched = stored.join(rows.select(*table.keys).alias("new"), same_key, "left_anti")
-        self.replace(table, untouched.unionByName(rows.select(table.schema.names)))
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Like `merge`, but write only `rows`, and rewrite the table just now and then."""
-        if len(self.store.paths(table.name)) >= MAX_UPSERT_PARTS:
-            self.merge(table, rows)
-        else:
-            self._write(table, rows, "part")
-
-    def preview(self) -> Store:
-        """The store as it would look if the step were published now."""
-        return Store(self.store.spark, self.store.root, (*self.store.steps(), self.name))
+        self.marker.writes.pop(table.name, None)
+        self.add(table, rows)
+
+    def add(self, table: Table, rows: DataFrame) -> None:
+        """Append rows; in a table with keys, upsert one row per key. Only partitions that get rows are touched."""
+        folder, parts = self._write(table, rows)
+        self.marker.sizes.pop(table.name, None)
+        writes = self.marker.writes.setdefault(table.name, {})
+        for part in parts:
+            writes.setdefault(part, []).append((folder, 0))
+
+        due = {part: start for part in parts if (start := _first_to_merge(writes[part])) < len(writes[part]) - 1}
+        if due:
+            base = f"{self.store.root}/{table.name}"
+            merging = [f"{base}/{old}{part}" for part, start in due.items() for old, _ in writes[part][start:]]
+            folder, _ = self._write(table, _read_folders(self.store, table, merging))
+            for part, start in due.items():
+                writes[part][start:] = [(folder, writes[part][start][1] + 1)]
 
     def publish(self) -> None:
         """Show the step's writes to readers."""
-        if Store(self.store.spark, self.store.root).steps() != self.store.steps():
-            raise RuntimeError(f"Another job published to {self.store.root} during step {self.name}.")
-        folders.touch(self.store.spark, f"{self.store.root}/_published/{self.name}")
-
-    def _write(self, table: Table, rows: DataFrame, extent: str) -> None:
-        if any(write.step == self.name for write in self.store.complete_writes(table.name)):
-            return
-        folder = f"write={self.name}.{extent}.{uuid.uuid4().hex[:12]}"
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in table.schema.toNullable()])
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.store.root}/{table.name}/{folder}")
+        path = self.store.marker_path(self.marker.number)
+        if folders.exists(self.store.spark, path):
+            raise RuntimeError(f"Another job published to {self.store.root} during step {self.marker.number}.")
+        folders.create_text(self.store.spark, path, json.dumps(asdict(self.marker)))
+
+    def _write(self, table: Table, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write a new folder, and return its name and the partitions in it."""
+        folder = f"write={self.marker.number:09d}.{next(self._write_numbers):04d}.{uuid.uuid4().hex[:12]}"
+        path = f"{self.store.root}/{table.name}/{folder}"
+        typed = rows.select([F.col(column.name).cast(column.dataType) for column in table.schema.toNullable()])
+        if table.part is None:
+            typed.write.parquet(path)
+            return folder, [_WHOLE_TABLE]
+        parted = typed.withColumn("part", table.part()).sortWithinPartitions("part", table.schema.names[0])
+        parted.write.parquet(path, partitionBy="part")
+        return folder, [f"/{part}" for part in folders.find(self.store.spark, path, "part=*")]
+
+
+def _first_to_merge(writes: list[tuple[str, int]]) -> int:
+    """From where on the newest writes are due to become one, as digits carry over in counting."""
+    start, merges = len(writes) - 1, [merged for _, merged in writes]
+    for level in itertools.count():
+        if merges[:start][1 - WRITES_PER_MERGE :] != [level] * (WRITES_PER_MERGE - 1):
+            return start
+        start -= WRITES_PER_MERGE - 1
+
+
+def _read_folders(store: Store, table: Table, paths: list[str]) -> DataFrame:
+    if not paths:
+        return folders.empty_table(store.spark, table.schema)
+    rows = store.spark.read.schema(table.schema).option("basePath", f"{store.root}/{table.name}").parquet(*paths)
+    if table.keys and len(paths) > 1:
+        rows = first_per_key(rows, table.keys, [F.desc("write")])
+    return rows.select(table.schema.names)

@@ -43,10 +43,10 @@ def raise_price_alerts(
 
         drop = F.col("previous_preco") - F.col("preco")
         drops = sightings.where((F.col("preco") > 0) & (drop > 0)).withColumn("drop_brl", drop)
-        step.append(LIVE_OUTBOX, filters.match(drops))
+        step.add(LIVE_OUTBOX, filters.match(drops))
         newest = sightings.groupBy(KEY).agg(
             F.max("observed_at").alias("observed_at"), F.max_by("preco", "observed_at").alias("preco")
         )
-        step.upsert(LAST_PRICES, newest)
+        step.add(LAST_PRICES, newest)
 
     return start_steps(snapshots.select(*ALERT_INPUT), store, "alerts", apply, every)

@@ -11,7 +11,7 @@ from lotledger.streaming.sink import accumulate, first_deliveries, start_steps
 PERIOD_DAYS = 7
 DAILY_INPUT = (KEY, *OBSERVED, "uf", "preco", "desconto")
 
-COUNTED_SIGHTINGS = Table("counted_sightings", schema_of(KEY, *OBSERVED))
+COUNTED_SIGHTINGS = Table("counted_sightings", schema_of(KEY, *OBSERVED), part=lambda: F.col("observed_date"))
 DAILY_TOTALS = Table(
     "daily_totals",
     schema_of(
@@ -21,12 +21,14 @@ DAILY_TOTALS = Table(
         **dict.fromkeys(("price_sum", "discount_sum", "min_price", "max_price"), DOUBLE),
     ),
     keys=("observed_date", "uf"),
+    part=lambda: F.trunc("observed_date", "month"),
 )
-COUNTED_LOOKUPS = Table("counted_lookups", schema_of(lookup_id=LONG, picked_date=DATE))
+COUNTED_LOOKUPS = Table("counted_lookups", schema_of(lookup_id=LONG, picked_date=DATE), part=lambda: F.col("picked_date"))
 TRENDING_CITIES = Table(
     "trending_cities",
     schema_of(period_start=DATE, uf=TEXT, cidade=TEXT, lookups=LONG, last_picked_at=TIME),
     keys=("period_start", "uf", "cidade"),
+    part=lambda: F.trunc("period_start", "month"),
 )
 
 
@@ -35,7 +37,7 @@ def keep_daily_kpis(snapshots: DataFrame, store: Store, every: str | None = None
 
     def apply(step: Step, batch: DataFrame) -> None:
         partials = (
-            first_deliveries(step, COUNTED_SIGHTINGS, batch, "observed_date")
+            first_deliveries(step, COUNTED_SIGHTINGS, batch)
             .groupBy(*DAILY_TOTALS.keys)
             .agg(
                 F.count("*").alias("sightings"),
@@ -77,7 +79,7 @@ def keep_trending_cities(
         dated = batch.withColumn("picked_date", F.col("picked_at").cast("date"))
         # Counting per asset and day first keeps a popular asset from weighing on the join.
         daily = (
-            first_deliveries(step, COUNTED_LOOKUPS, dated, "picked_date")
+            first_deliveries(step, COUNTED_LOOKUPS, dated)
             .groupBy(KEY, "picked_date")
             .agg(F.count("*").alias("lookups"), F.max("picked_at").alias("last_picked_at"))
         )

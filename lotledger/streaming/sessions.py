@@ -15,7 +15,7 @@ SESSION_INPUT = (KEY, *OBSERVED, "preco")
 
 _PERIOD = schema_of(first_at=TIME, last_at=TIME, sightings=LONG, min_preco=DOUBLE)
 
-SESSION_SIGHTINGS = Table("session_sightings", schema_of(KEY, *OBSERVED))
+SESSION_SIGHTINGS = Table("session_sightings", schema_of(KEY, *OBSERVED), part=lambda: F.col("observed_date"))
 ASSET_PERIODS = Table("asset_periods", schema_of(KEY, periods=ArrayType(_PERIOD)), keys=(KEY,))
 
 
@@ -28,7 +28,7 @@ def keep_listing_sessions(snapshots: DataFrame, store: Store, every: str | None
     """
 
     def apply(step: Step, batch: DataFrame) -> None:
-        fresh = first_deliveries(step, SESSION_SIGHTINGS, batch, "observed_date")
+        fresh = first_deliveries(step, SESSION_SIGHTINGS, batch)
         days = fresh.groupBy(KEY, "observed_date").agg(
             F.min("observed_at").alias("first_at"),
             F.max("observed_at").alias("last_at"),
@@ -39,7 +39,7 @@ def keep_listing_sessions(snapshots: DataFrame, store: Store, every: str | None
         stored = touched.select(KEY, F.inline("periods"))
         periods = _merge_pieces(days.drop("observed_date").unionByName(stored))
         in_order = F.sort_array(F.collect_list(F.struct(*_PERIOD.names)))
-        step.upsert(ASSET_PERIODS, periods.groupBy(KEY).agg(in_order.alias("periods")))
+        step.add(ASSET_PERIODS, periods.groupBy(KEY).agg(in_order.alias("periods")))
 
     return start_steps(snapshots.select(*SESSION_INPUT), store, "sessions", apply, every)
 

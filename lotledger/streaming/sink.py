@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.operators.skew import join_on
@@ -12,50 +11,50 @@ from lotledger.sources.store import Step, Store, Table
 
 
 def start_steps(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    apply: Callable[[Step, DataFrame], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, name: str, apply: Callable[[Step, DataFrame], None], every: str | None = None
 ) -> StreamingQuery:
-    """Call `apply` for each micro-batch, in a step named after the batch.
+    """Call `apply` for each micro-batch, in a step that also publishes the batch's number.
 
     Spark repeats a batch under the same number after a stop. Its step then either has been published
     and is skipped, or starts again from the same published tables. With `every`, such as `5 minutes`,
     the query keeps running; without, it ends when it has caught up.
     """
+    note = f"last_batch_of_{name}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"{name}-{batch_id}"
-        if store.has_published(label):
-            # Stateful operators commit their state only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with temporary_tables(store.spark), store.step(label) as step:
-            apply(step, batch)
-
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
+        step = Step(store)
+        if batch_id > step.marker.notes.get(note, -1):
+            with temporary_tables(store.spark):
+                apply(step, batch)
+            step.marker.notes[note] = batch_id
+            step.publish()
+
+    writer = stream.writeStream.foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{store.root}/_checkpoints/{name}")
 
 
-def first_deliveries(step: Step, ledger: Table, rows: DataFrame, day: str) -> DataFrame:
+def partitions_of(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored partitions that `rows` belong to. Other folders are not opened."""
+    return store.read(table, [part for (part,) in rows.select(table.part()).distinct().collect()])
+
+
+def first_deliveries(step: Step, ledger: Table, rows: DataFrame) -> DataFrame:
     """The distinct rows that no earlier batch delivered, going by the ledger's columns.
 
     Rows may be repeated however late, so no watermark could ever drop de-duplication state. The ledger
-    keeps it in Parquet instead, where a batch reads only the days that it touches.
+    keeps it in Parquet instead, where a batch reads only the partitions that it touches.
     """
-    days = [row[day] for row in rows.select(day).distinct().collect()]
-    delivered = step.store.read(ledger).where(F.col(day).isin(days))
+    delivered = partitions_of(step.store, ledger, rows)
     fresh = materialize(rows.distinct().join(delivered, ledger.schema.names, "left_anti"))
-    step.append(ledger, fresh.sortWithinPartitions(day))
+    step.add(ledger, fresh)
     return fresh
 
 
 def accumulate(step: Step, table: Table, partials: DataFrame, combine: Mapping[str, Callable[[str], Column]]) -> None:
     """Fold a batch's partial aggregates, one row per key, into the stored rows with those keys."""
     partials = materialize(partials)
-    stored = join_on(step.store.read(table), partials.select(*table.keys), table.keys, "left_semi", null_safe=True)
+    nearby = partitions_of(step.store, table, partials)
+    stored = join_on(nearby, partials.select(*table.keys), table.keys, "left_semi", null_safe=True)
     totals = (fold(name).alias(name) for name, fold in combine.items())
-    step.upsert(table, stored.unionByName(partials).groupBy(*table.keys).agg(*totals))
+    step.add(table, stored.unionByName(partials).groupBy(*table.keys).agg(*totals))

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
-from lotledger.history.assets import asset_updates, sighted_assets
+from lotledger.history.assets import sighted_assets, unordered_updates
 from lotledger.ingest.records import read_records
 from lotledger.ingest.snapshots import READING_ORDER, first_listings
 from lotledger.operators.skew import prefilter
 from lotledger.plans.concurrency import side_by_side
-from lotledger.plans.tracking import ASSETS, append_changes, known_tables
+from lotledger.plans.tracking import ASSETS, apply_snapshots, known_tables
 from lotledger.schema import INT, KEY, LONG, SNAPSHOT_COLUMNS, TEXT, schema_of
 from lotledger.sources.scratch import materialize
 from lotledger.sources.store import Step, Store, Table
-from lotledger.streaming.sink import start_steps
+from lotledger.streaming.sink import partitions_of, start_steps
 
 RUN_LISTINGS = Table(
     "run_listings",
     schema_of(*SNAPSHOT_COLUMNS, run_id=LONG, source_uf=TEXT, source_rank=INT, file_id=LONG, record_no=INT),
     keys=("run_id", KEY),
+    part=lambda: F.col("run_id"),
 )
+ASSET_CLOCKS = Table("asset_clocks", schema_of(KEY, "observed_at", discovered=BooleanType()), keys=(KEY,))
 
 
 def track_changes(snapshots: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -30,12 +33,7 @@ def track_changes(snapshots: DataFrame, store: Store, every: str | None = None)
     """
 
     def apply(step: Step, batch: DataFrame) -> None:
-        history, assets = map(prefilter(batch.select(KEY)), known_tables(step.store))
-        side_by_side(
-            store.spark,
-            lambda: append_changes(step, batch, history, assets),
-            lambda: step.upsert(ASSETS, asset_updates(sighted_assets(batch), assets)),
-        )
+        apply_snapshots(step, batch, *map(prefilter(batch.select(KEY)), known_tables(step.store)))
 
     return start_steps(snapshots, store, "changes", apply, every)
 
@@ -43,16 +41,16 @@ def track_changes(snapshots: DataFrame, store: Store, every: str | None = None)
 def upsert_assets(snapshots: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the asset table current from snapshot rows in any order.
 
-    Spark's state holds each asset's newest row, so an older one never overwrites it. Rows are compared
-    with the table as it was before this stream first wrote to it.
+    A narrow table keeps the time of each stored description, so an older row never overwrites it. Nothing lies
+    in Spark's own state.
     """
-    name = "assets"
-    original = store.before(f"{name}-0").read(ASSETS)
 
-    def apply(step: Step, sighted: DataFrame) -> None:
-        step.upsert(ASSETS, asset_updates(materialize(sighted), original))
+    def apply(step: Step, batch: DataFrame) -> None:
+        stored = map(prefilter(batch.select(KEY)), map(step.store.read, (ASSETS, ASSET_CLOCKS)))
+        updates = materialize(unordered_updates(sighted_assets(batch), *stored))
+        side_by_side(store.spark, lambda: step.add(ASSETS, updates), lambda: step.add(ASSET_CLOCKS, updates))
 
-    return start_steps(sighted_assets(snapshots), store, name, apply, every, output_mode="update")
+    return start_steps(snapshots, store, "assets", apply, every)
 
 
 def ingest_files(
@@ -65,10 +63,9 @@ def ingest_files(
 
     def apply(step: Step, batch: DataFrame) -> None:
         arrived = materialize(first_listings(read_records(batch), runs, states))
-        run_ids = [row.run_id for row in arrived.select("run_id").distinct().collect()]
         place = F.struct(*READING_ORDER)
-        stored = step.store.read(RUN_LISTINGS).where(F.col("run_id").isin(run_ids))
+        stored = partitions_of(step.store, RUN_LISTINGS, arrived)
         contested = arrived.join(stored.select("run_id", KEY, place.alias("kept")), ["run_id", KEY], "left")
-        step.upsert(RUN_LISTINGS, contested.where(F.col("kept").isNull() | (place < F.col("kept"))))
+        step.add(RUN_LISTINGS, contested.where(F.col("kept").isNull() | (place < F.col("kept"))))
 
     return start_steps(fetches, store, "files", apply, every)

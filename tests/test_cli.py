@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 from lotledger.cli import main
-from lotledger.plans.ingestion import archive_of
-from lotledger.plans.tracking import HISTORY
+from lotledger.plans.tracking import HISTORY, archive_of
 from lotledger.schema import KEY, SNAPSHOT
 from lotledger.sources.csv_export import read_export
 from tests.scenario import snapshot_rows
@@ -24,11 +23,11 @@ def run(spark, store, capsys):
     return run_command
 
 
-def land(folder, run_id, uf, *records):
+def land(folder, run_id, uf, *records, header=HEADER):
     """Write a list file that is made up for the test."""
     path = Path(folder, f"run_{run_id}", f"Lista_imoveis_{uf}.csv")
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(HEADER + "".join(f"{record};{'x' * 200}\n" for record in records), encoding="cp1252")
+    path.write_text(header + "".join(f"{record};{'x' * 200}\n" for record in records), encoding="cp1252")
 
 
 def test_from_landed_files_to_figures_export_and_timeline(spark, run, store, tmp_path):
@@ -57,6 +56,27 @@ def test_from_landed_files_to_figures_export_and_timeline(spark, run, store, tmp
     assert tuples(read_export(spark, str(tmp_path / "export"))) == tuples(archive_of(store).latest())
 
 
+def test_the_store_answers_analyses_and_hands_over_its_tables(spark, run, tmp_path):
+    runs = [{"run_id": number, "started_utc": moment(number, 11)} for number in (1, 2)]
+    data = write_tables(tmp_path, scrape_runs=runs, state_sources=[{"uf": "SP", "source_rank": 1}])
+    lists = {1: ["01;SP;SANTOS;100;1º Leilão", "02;SP;ITU;50;1º Leilão"], 2: ["01;SP;SANTOS;60;2º Leilão", "03;RJ;PARATY;9;"]}
+    for run_id, records in lists.items():
+        land(tmp_path / "landed", run_id, "SP", *records, header="N° do imóvel;UF;Cidade;Preço;Modalidade;Descrição\n")
+        run("refresh", "--data", data, "--landed", tmp_path / "landed")
+        run("hand-over", "extract", tmp_path / "extract")
+    assert tuples(spark.read.parquet(str(tmp_path / "extract")), KEY, "price_cuts") == [("01", 1), ("03", 0)]
+
+    def result(command, *options):
+        run(command, *options, "--output", tmp_path / command)
+        return spark.read.parquet(str(tmp_path / command))
+
+    assert tuples(result("facets", "--states", "RJ"), "facet_value") == [("2º Leilão",), ("PARATY",), ("RJ",), ("SP",)]
+    assert tuples(result("price-drops"), KEY, "drop_brl") == [("01", 40)]
+    assert tuples(result("stage-moves"), KEY, "to_stage") == [("01", "2º Leilão")]
+    assert tuples(result("delisted"), KEY, "last_preco") == [("02", 50)]
+    assert tuples(result("drilldown", "01", "03", "--min-price", 10), KEY, "preco") == [("01", 60), ("01", 100)]
+
+
 def test_a_landing_folder_alone_is_enough(run, store, tmp_path):
     for uf in ("SE", "SP"):
         land(tmp_path, 1, uf, "01;;RUA A;1,00;0")

@@ -1,5 +1,6 @@
 import pytest
 
+from lotledger import schema
 from lotledger.history.rebuild import replay_history
 from lotledger.plans import ingestion, refresh, tracking
 from lotledger.plans.tracking import ASSETS, HISTORY, merge_assets
@@ -15,6 +16,20 @@ def snapshots(spark, *days):
     return frame(spark, SNAPSHOT, snapshot_rows(*days))
 
 
+def deliveries(spark, *files):
+    """Fetches, runs and states for made-up (run id, state, record) list files."""
+    header = " " * 200 + "\nNumero do imovel;Preco;UF\n"
+    fetches = [
+        {"file_id": number, "run_id": run_id, "source_uf": uf, "http_status": 200, "payload": (header + record).encode()}
+        for number, (run_id, uf, record) in enumerate(files)
+    ]
+    return (
+        frame(spark, schema.FETCHES, fetches),
+        frame(spark, schema.RUNS, [{"run_id": 1, "started_utc": moment(1, 11)}]),
+        frame(spark, schema.STATES, [{"uf": "SP", "source_rank": 1}, {"uf": "RJ", "source_rank": 2}]),
+    )
+
+
 def contents(store, *tables):
     return [tuples(store.read(table)) for table in tables or (HISTORY, ASSETS)]
 
@@ -57,7 +72,7 @@ def test_repeated_and_late_snapshots_change_nothing(spark, store):
 
 
 def test_a_second_run_of_the_day_adds_its_changes(spark, store):
-    archive = ingestion.archive_of(store)
+    archive = tracking.archive_of(store)
     with pytest.raises(NoSnapshotError, match="Ingest the lists first"):
         tracking.track_latest(archive, store)
     for hour, price in [(8, 100.0), (15, 90.0)]:
@@ -67,20 +82,44 @@ def test_a_second_run_of_the_day_adds_its_changes(spark, store):
     assert tuples(archive.read(), "preco") == [(90.0,)]
 
 
-def test_a_stopped_tracking_run_is_taken_up_where_it_stopped(spark, store, monkeypatch):
-    archive = ingestion.archive_of(store)
-    tracking.track(store, snapshots(spark, 1))
-    before = contents(store)
-    archive.store(snapshots(spark, 2))
+def test_a_restart_publishes_nothing_of_the_stopped_run(spark, store, monkeypatch):
+    archive = tracking.archive_of(store)
+    archive.add(frame(spark, SNAPSHOT, [listing("mistaken")]))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(tracking, "merge_assets", lambda *arguments: 1 / 0)
         tracking.track_latest(archive, store)
-    assert contents(store) == before
-    written = store.complete_writes(HISTORY.name)
+    assert contents(store) == [[], []]
+
+    archive.add(frame(spark, SNAPSHOT, [listing("corrected")]))
+    assert tuples(tracking.track_latest(archive, Store(spark, store.root))) == [(moment(1), 1, 0, 1, 0)]
+    archive.add(frame(spark, SNAPSHOT, [listing("not tracked yet")]))
+    assert [tuples(table, KEY) for table in tracking.current_release(store)] == [[("corrected",)]] * 3
+
 
-    assert tuples(tracking.track_latest(archive, Store(spark, store.root))) == [(moment(2), 6, 0, 1, 2)]
-    assert store.complete_writes(HISTORY.name) == written
-    assert store.read(HISTORY).count() == 10
+def test_files_that_land_late_are_taken_up_without_reading_the_history(spark, store, monkeypatch):
+    refresh.refresh(*deliveries(spark, (1, "SP", "1;10")), store)
+    opened, read = [], Store.read
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "read", lambda self, table: opened.append(table) or read(self, table))
+        run_log = refresh.refresh(*deliveries(spark, (1, "SP", "1;10"), (1, "RJ", "2;20")), store)
+    assert tracking.CURRENT_STATE in opened and HISTORY not in opened
+    assert tuples(run_log, "files", "new_assets", "history_rows", "known_assets") == [(1, 1, 1, 1), (2, 1, 2, 2)]
+    assert [tuples(table, KEY) for table in tracking.current_release(store)] == [[("1",), ("2",)]] * 3
+
+
+def test_of_two_runs_within_one_second_the_later_stands(spark, store):
+    fetches, _, states = deliveries(spark, (1, "SP", "1;10"), (2, "SP", "1;20"))
+    starts = [{"run_id": run_id, "started_utc": moment(1).replace(microsecond=9 - run_id)} for run_id in (1, 2)]
+    ingestion.ingest(fetches, frame(spark, schema.RUNS, starts), states, store)
+    assert tuples(tracking.archive_of(store).read(), KEY, "preco") == [("1", 10.0)]
+
+
+def test_a_rebuilt_history_lies_in_months_and_renews_the_state(spark, store):
+    tracking.import_tables(store, history=frame(spark, SNAPSHOT, [listing("dropped")]))
+    with store.step() as step:
+        tracking.replace_history(step, frame(spark, SNAPSHOT, [listing("a", 31, preco=2.0), listing("a", 32, preco=1.0)]))
+    for rows in (store.read(tracking.CURRENT_STATE), store.read(HISTORY, [day(32)])):
+        assert tuples(rows, KEY, "preco") == [("a", 1.0)]
 
 
 def test_a_stopped_refresh_goes_on_with_the_first_unfinished_run(spark, messy_dir, store, tmp_path, monkeypatch):
@@ -89,30 +128,30 @@ def test_a_stopped_refresh_goes_on_with_the_first_unfinished_run(spark, messy_di
     unbroken = Store(spark, str(tmp_path / "unbroken"))
     refresh.refresh(*inputs, unbroken)
 
-    def stop_in_second_run(step, snapshot):
-        if step.number == 2:
+    def stop_in_second_run(step, *tables):
+        if step.marker.number == 2:
             raise InterruptedError
-        merge_assets(step, snapshot)
+        merge_assets(step, *tables)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tracking, "merge_assets", stop_in_second_run)
         refresh.refresh(*inputs, store)
     (first_run,) = store.read(refresh.RUN_LOG).collect()
-    release = refresh.current_release(store)
+    release = tracking.current_release(store)
     for table in (release.snapshot, release.history):
         assert set(tuples(table, "observed_at")) == {(first_run.observed_at,)}
 
     refresh.refresh(*inputs, store)
-    steps = store.steps()
+    steps = store.marker().number
     refresh.refresh(*inputs, store)
-    assert store.steps() == steps == unbroken.steps()
+    assert store.marker().number == steps == unbroken.marker().number
     stored = HISTORY, ASSETS, refresh.RUN_LOG, tracking.TRACKING_LOG, ingestion.INGEST_LOG
     assert contents(store, *stored) == contents(unbroken, *stored)
-    assert tuples(ingestion.archive_of(store).read()) == tuples(ingestion.archive_of(unbroken).read())
+    assert tuples(tracking.archive_of(store).read()) == tuples(tracking.archive_of(unbroken).read())
 
 
 def test_ingest_reports_failed_states_and_refuses_an_empty_run(spark, messy_dir, store, caplog):
-    tables, archive = Tables(spark, messy_dir), ingestion.archive_of(store)
+    tables, archive = Tables(spark, messy_dir), tracking.archive_of(store)
     good = ingestion.ingest(tables.fetches, tables.runs, tables.states, store, run_ids=[1])
     ingestion.ingest(tables.fetches, tables.runs, tables.states, store, run_ids=[4])
     assert tuples(archive.latest()) == tuples(good.snapshots.drop("run_id"))
@@ -126,7 +165,7 @@ def test_ingesting_a_run_again_takes_in_files_that_landed_late(spark, messy_dir,
     early = ingestion.ingest(tables.fetches.where("source_uf <> 'SP'"), tables.runs, tables.states, store, run_ids=[1])
     whole = ingestion.ingest(tables.fetches, tables.runs, tables.states, store, run_ids=[1])
     assert tuples(early.snapshots) != tuples(whole.snapshots)
-    assert tuples(ingestion.archive_of(store).latest()) == tuples(whole.snapshots.drop("run_id"))
+    assert tuples(tracking.archive_of(store).latest()) == tuples(whole.snapshots.drop("run_id"))
     assert store.read(ingestion.QUARANTINE).count() == whole.rejected.count()
 
 
@@ -134,4 +173,12 @@ def test_legacy_import_sets_unreadable_rows_aside(spark, messy_dir, store):
     typed = ingestion.import_legacy(Tables(spark, messy_dir).legacy_snapshots, store)
     rejected = {time for (time,) in tuples(store.read(ingestion.LEGACY_REJECTS), "observed_at")}
     assert rejected == {"2022-02-30T08:00:00", "2022-12-30T24:00:00", "2022-12-30 08:13:08", "ontem", ""}
-    assert ingestion.archive_of(store).days() == sorted({row.observed_date for row in typed.collect()})
+    assert tracking.archive_of(store).days() == sorted({row.observed_date for row in typed.collect()})
+
+
+def test_every_legacy_snapshot_of_a_day_is_stored(spark, store, caplog):
+    rows = [{KEY: f"seen at {hour}", "observed_at": f"2024-01-01T{hour}:00:00+00:00"} for hour in ("08", "15")]
+    assert ingestion.import_legacy(frame(spark, schema.LEGACY_SNAPSHOT, rows), store).count() == 2
+    archive = tracking.archive_of(store)
+    assert tuples(archive.as_of(moment(1, 9)), KEY) + tuples(archive.read(), KEY) == [("seen at 08",), ("seen at 15",)]
+    assert "a later snapshot stands for its day" in caplog.text

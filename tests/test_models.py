@@ -70,6 +70,13 @@ def test_price_drop_accuracy(spark, data_root, scale):
     assert_sound_chances(scored, "dropped", "drop_chance", least_area=0.8)
 
 
+def test_examples_whose_numbers_hash_alike_still_fill_all_folds(spark):
+    rows = frame(spark, SNAPSHOT, [listing(str(number), valor_avaliacao=100.0) for number in range(200)])
+    alike = rows.where(F.pmod(F.xxhash64(KEY), F.lit(appraisal.FOLDS)) == 0).limit(12)
+    estimates = tuples(appraisal.estimate_appraisals(alike).predictions, "estimated_value")
+    assert estimates == [(pytest.approx(100.0),)] * 12
+
+
 def test_price_drop_outcomes(spark, data_dir):
     _, expected = run_sql(
         data_dir,

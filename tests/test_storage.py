@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -5,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.schema import KEY, LONG, SNAPSHOT, SNAPSHOT_COLUMNS, TEXT, schema_of
+from lotledger.sources import folders
 from lotledger.sources import store as store_module
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
 from lotledger.sources.csv_export import export_csv, read_export
+from lotledger.sources.handover import hand_over
 from lotledger.sources.scratch import materialize, scratch_folder, temporary_tables
-from lotledger.sources.store import Table
+from lotledger.sources.store import Step, Table
 from tests.support import day, frame, listing, moment, settings, tuples
 
 EVENTS = Table("events", schema_of(key=TEXT, value=LONG))
@@ -33,40 +36,74 @@ def test_a_step_shows_its_tables_together_or_not_at_all(spark, store):
     with store.step() as step:
         step.replace(VALUES, pairs(spark, ("a", 1)))
     earlier = store.pinned()
-    with pytest.raises(Exception, match="disk full"), store.step("second") as step:
-        step.append(EVENTS, pairs(spark, ("a", 2)))
-        step.merge(VALUES, failing(pairs(spark, ("a", 2)), "value"))
+    with pytest.raises(Exception, match="disk full"), store.step() as step:
+        step.add(EVENTS, pairs(spark, ("stale", 2)))
+        step.replace(VALUES, failing(pairs(spark, ("a", 2)), "value"))
     assert (tuples(store.read(EVENTS)), tuples(store.read(VALUES))) == ([], [("a", 1)])
 
-    with store.step("second") as step:
-        step.append(EVENTS, pairs(spark, ("a", 2)))
-        step.merge(VALUES, pairs(spark, ("a", 2)))
+    with store.step() as step:
+        step.add(EVENTS, pairs(spark, ("a", 2)))
+        step.replace(VALUES, pairs(spark, ("a", 2)))
     assert tuples(store.read(EVENTS)) == tuples(store.read(VALUES)) == [("a", 2)]
     assert tuples(earlier.read(VALUES)) == [("a", 1)]
-    assert len(store.superseded(VALUES.name)) == 1
+    assert set(earlier.paths(VALUES.name)) <= set(store.superseded(VALUES.name))
+    assert len(store.superseded(EVENTS.name)) == 1
 
 
 def test_an_abandoned_step_never_shows(spark, store):
-    abandoned = store.begin("abandoned")
-    abandoned.append(EVENTS, pairs(spark, ("a", 1)))
-    with store.step("other") as step:
-        step.append(EVENTS, pairs(spark, ("b", 2)))
+    abandoned = Step(store)
+    abandoned.add(EVENTS, pairs(spark, ("a", 1)))
+    with store.step() as step:
+        step.add(EVENTS, pairs(spark, ("b", 2)))
     with pytest.raises(RuntimeError, match="Another job"):
         abandoned.publish()
     assert tuples(store.read(EVENTS)) == [("b", 2)]
 
 
 def test_upserts_keep_the_newest_row_and_few_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 3)
+    monkeypatch.setattr(store_module, "WRITES_PER_MERGE", 2)
     expected = {}
     for value, keys in enumerate([["a", None], ["b"], ["a"], [None, "c"], ["b"]]):
         expected |= dict.fromkeys(keys, value)
         with store.step() as step:
-            step.upsert(VALUES, pairs(spark, *((key, value) for key in keys)))
+            step.add(VALUES, pairs(spark, *((key, value) for key in keys)))
         assert sorted(tuples(store.read(VALUES)), key=repr) == sorted(expected.items(), key=repr)
     assert len(store.paths(VALUES.name)) == 2
 
 
+def test_reading_and_merging_touch_only_their_partitions(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "WRITES_PER_MERGE", 2)
+    table, quiet = EVENTS._replace(part=lambda: F.col("key")), []
+    for rows in ([("quiet", 0), ("busy", 1), (None, 9)], [("busy", 2)], [("busy", 3)], [("busy", 4)]):
+        with store.step() as step:
+            step.add(table, pairs(spark, *rows))
+        quiet += store.paths(table.name, ["quiet"])
+    assert len(set(quiet)) == len(store.paths(table.name, ["busy"])) == 1
+    assert all("/part=busy/" in file for file in store.read(table, ["busy", "absent"]).inputFiles())
+    assert tuples(store.read(table), "value") == [(0,), (1,), (2,), (3,), (4,), (9,)]
+
+
+def test_the_newest_of_thousands_of_steps_is_found_without_listing(store, monkeypatch):
+    Path(store.root, "_published").mkdir(parents=True)
+    for number in range(1, 3001):
+        Path(store.marker_path(number)).write_text(json.dumps({"number": number}))
+    asked, exists = [], folders.exists
+    monkeypatch.setattr(folders, "exists", lambda *given: asked.append(given) or exists(*given))
+    monkeypatch.delattr(folders, "find")
+    assert store.marker().number == 3000 and len(asked) < 25
+
+
+def test_plain_readers_see_one_version_of_a_handed_over_table(spark, tmp_path):
+    target = str(tmp_path / "extract")
+    for value in (1, 2):
+        hand_over(pairs(spark, ("a", value)), target)
+    with pytest.raises(Exception, match="disk full"):
+        hand_over(failing(pairs(spark, ("a", 3)), "value"), target)
+    assert tuples(spark.read.parquet(target)) == [("a", 2)]
+    with pytest.raises(FileExistsError):
+        hand_over(pairs(spark), str(tmp_path))
+
+
 def test_intermediate_tables_go_to_the_configured_folder_and_change_no_setting(spark, tmp_path, monkeypatch):
     materialize(spark.range(3))
     assert spark.sparkContext.getCheckpointDir() is None or spark.conf.get("spark.checkpoint.dir", None)

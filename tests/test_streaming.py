@@ -1,5 +1,7 @@
 """Streams must give the same tables however their rows are cut into batches, and wherever they stop."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +12,7 @@ from lotledger.schema import KEY, SNAPSHOT
 from lotledger.sources.store import Step
 from lotledger.streaming import queries, sessions, tracking
 from lotledger.streaming.arrivals import read_arrivals, replay
+from lotledger.streaming.sink import first_deliveries, partitions_of
 from tests.scenario import CHANGE_DAYS, snapshot_rows
 from tests.support import assert_same_rows, asset, day, frame, listing, moment, run_sql, tuples
 
@@ -31,10 +34,10 @@ def deliveries(spark, *batches):
     ],
 )
 def test_crashes_just_before_and_just_after_publishing(spark, messy_dir, monkeypatch, query):
-    publish, crashes = Step.publish, {"1": ["before", "after"], "2": ["after"]}
+    publish, crashes = Step.publish, {1: ["before", "after"], 2: ["after"]}
 
     def publish_or_crash(step):
-        planned = crashes.get(step.label.rpartition("-")[2])
+        planned = crashes.get(max(step.marker.notes.values(), default=None))
         moment_of_crash = planned.pop(0) if planned else None
         if moment_of_crash != "before":
             publish(step)
@@ -64,7 +67,7 @@ def test_pieces_of_snapshots_in_one_run_and_a_late_one(spark, store, tmp_path):
     for piece in (rows[:3], rows[2:16], rows[14:], snapshot_rows(2)):
         frame(spark, SNAPSHOT, piece).coalesce(1).write.parquet(inbox, mode="append")
     tracking.track_changes(read_arrivals(spark, inbox, SNAPSHOT, files_per_batch=1), store).awaitTermination()
-    assert len(store.steps()) == 4
+    assert store.marker().number == 4
     assert sorted(tuples(store.read(HISTORY), KEY, "observed_date")) == sorted(
         (number, day(changed)) for number, days in CHANGE_DAYS.items() for changed in days
     )
@@ -84,6 +87,14 @@ def test_an_older_row_never_overwrites_a_newer_one(spark, store):
         ("known", "stored", day(3), day(5)),
         ("new", None, day(2), day(4)),
     ]
+    assert not list(Path(store.root).glob("_checkpoints/*/state"))
+
+
+def test_a_batch_opens_only_its_own_days_of_the_ledger(spark, store):
+    with store.step() as step:
+        first_deliveries(step, sessions.SESSION_SIGHTINGS, frame(spark, SNAPSHOT, snapshot_rows(1, 2, 3)))
+    files = partitions_of(store, sessions.SESSION_SIGHTINGS, frame(spark, SNAPSHOT, snapshot_rows(2))).inputFiles()
+    assert files and all(f"/part={day(2)}/" in file for file in files)
 
 
 def test_a_late_row_unites_two_periods(spark, store):
