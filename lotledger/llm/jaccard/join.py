@@ -1,10 +1,12 @@
-"""Groups of near-duplicate documents, exactly.
+"""Near-duplicate documents, exactly, as groups or as pairs.
 
 Equal sets collapse into one node. Nodes that may have a link are gathered in neighbourhoods, and each of these is
-joined by recursive Voronoi partitioning. Only enough links to connect the groups are ever written, so the result
-stays linear in the corpus even if a third of it is one group.
+joined by recursive Voronoi partitioning. For groups, only enough links to connect them are written, so the
+result stays linear in the corpus even if a third of it is one group.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ from lotledger.operators.skew import LookupTable, salted_join
 from lotledger.sources.scratch import materialize
 
 
+class Join(NamedTuple):
+    """The linked `pairs` (`doc_a`, `doc_b`, in either order), and the `representative` of each of the `members`."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: `ROW_KEY`, `n_shingles`, `component_id` and `is_first`.
 
@@ -26,11 +35,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     whole, a similarity of exactly the threshold links, and other columns only tell rows apart. Shingles are
     compared by 64-bit hashes.
     """
-    rows = materialize(summarize_sets(docs, similarity.words))
-    distinct = rows.where(F.col("n_shingles") > 0).groupBy(*SET_KEY, "n_shingles").agg(F.min(seniority()).alias("first"))
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-    sets = _shingle_sets(docs, possibly_linked(docs, nodes, similarity), similarity)
+    rows, nodes, sets = _collapse(docs, similarity)
     roots = connected_components(join_regions(neighbourhoods(sets, similarity), sets, similarity))
 
     rooted = materialize(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -42,12 +47,39 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     )
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Join:
+    """Every link between different sets, named by the smallest `doc_id` that has each; copies are not expanded.
+
+    Odd rows count as in `similar_groups`, and a row without words represents itself. A crowd of n near copies has
+    up to n² / 2 links, so prefer `similar_groups` where the groups are all that is needed.
+    """
+    rows, nodes, sets = _collapse(docs, similarity)
+    edges = join_regions(neighbourhoods(sets, similarity), sets, similarity, every_link=True)
+    links = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = materialize(links.distinct())
+    for end in ("a", "b"):
+        links = salted_join(links, nodes.select("node", "first.doc_id").toDF(end, f"doc_{end}"), [end])
+
+    first = F.coalesce("first", seniority())["doc_id"].alias("representative")
+    members = salted_join(rows, nodes.select(*SET_KEY, "first"), SET_KEY, "left").select(*ROW_KEY, first)
+    return Join(links.select("doc_a", "doc_b"), members)
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first row of each group, once and with all its columns. Texts without words are groups of their own."""
     firsts = similar_groups(docs, similarity).where("is_first").select(*ROW_KEY).distinct()
     return take_rows(docs, firsts.withColumn("copies", F.lit(1)))
 
 
+def _collapse(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A summary of each row, a `node` per distinct set with its `first` row, and the sets that may have a link."""
+    rows = materialize(summarize_sets(docs, similarity.words))
+    worded = rows.where(F.col("n_shingles") > 0)
+    distinct = worded.groupBy(*SET_KEY, "n_shingles").agg(F.min(seniority()).alias("first"))
+    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return rows, nodes, _shingle_sets(docs, possibly_linked(docs, nodes, similarity), similarity)
+
+
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The `shingles` of each `node`, from the text of its first row."""
     wanted = LookupTable.measure(materialize(nodes.select("node", "first.doc_id", "first.row_hash")))

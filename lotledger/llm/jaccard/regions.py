@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm.jaccard.shingles import Similarity
-from lotledger.llm.jaccard.voronoi import Sets, component_labels, merge, voronoi_cells
+from lotledger.llm.jaccard.voronoi import Sets, all_links, component_labels, merge, voronoi_cells
 from lotledger.operators.skew import LookupTable
 from lotledger.sources.scratch import materialize
 
@@ -18,10 +18,11 @@ _SET_OVERHEAD = 256
 _WORTH_A_PASS = 0.7
 
 
-def join_regions(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def join_regions(members: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool = False) -> DataFrame:
     """Edges (`a`, `b`) that connect two nodes exactly if links within the regions do; about one per membership.
 
-    `members` has `region`, `node` and `size`, and `sets` each node's `shingles`.
+    `members` has `region`, `node` and `size`, and `sets` each node's `shingles`. With `every_link`, the edges are
+    the links themselves, each at least once.
     """
     edges, ready = [], []
     while True:
@@ -32,17 +33,16 @@ def join_regions(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
         ready.append(members.where(F.col("parts") == 1).select("region", "node"))
         if loads.rows.where(F.col("parts") > 1).isEmpty():
             break
-        placed = materialize(_place(members.where(F.col("parts") > 1), sets, similarity))
+        placed = materialize(_place(members.where(F.col("parts") > 1), sets, similarity, every_link))
         edges.append(placed.select(F.col("node").alias("a"), F.explode("anchors").alias("b")))
         members, tiles = _divide(placed.where(F.size("cells") > 0), similarity)
         ready.append(tiles)
 
     def join_region(region: pa.Table) -> pa.Table:
-        nodes = region["node"].to_numpy()
-        order = nodes.argsort()
-        nodes = nodes[order]
-        firsts = nodes[component_labels(Sets.of(region["shingles"].take(order)), similarity)]
-        return pa.table({"a": firsts[firsts != nodes], "b": nodes[firsts != nodes]})
+        region = region.sort_by("node")
+        nodes, own = region["node"].to_numpy(), Sets.of(region["shingles"])
+        a, b = nodes[all_links(own, similarity)] if every_link else (nodes[component_labels(own, similarity)], nodes)
+        return pa.table({"a": a[a != b], "b": b[a != b]})
 
     regions = LookupTable.measure(materialize(reduce(DataFrame.unionByName, ready)))
     joined = _with_shingles(regions, sets).groupBy("region").applyInArrow(join_region, "a long, b long")
@@ -60,11 +60,12 @@ def _tasks_needed(similarity: Similarity, among: Column | None = None, share: fl
     return F.ceil(F.sum(counted) / (share * similarity.region_shingles))
 
 
-def _place(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _place(members: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     """Compare the members of large regions, part by part, with their region's pivots.
 
     A member gets its `cells` (none for a pivot, which is done), one pivot of each component that it links with as
-    `anchors`, and `in_core` if it links with the largest component of pivots.
+    `anchors`, and `in_core` if it links with the largest component of pivots. For `every_link`, no pivot stands in
+    for another and there is no core.
     """
     turn = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "node"), "node"))
     pivots = members.withColumn("turn", turn).where(F.col("turn") <= similarity.pivots)
@@ -78,13 +79,13 @@ def _place(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
         everyone = Sets.of(part["shingles"])
         distances, links = map(np.array, zip(*(everyone.compare(pivot, similarity.percent) for pivot in range(count))))
         labels = np.arange(count)
-        for linked in links[:, :count]:
+        for linked in () if every_link else links[:, :count]:
             merge(labels, linked)
         cells = voronoi_cells(distances, similarity.radius) & ~np.isin(nodes, nodes[:count])
         added = {
             "cells": pa.array(map(np.flatnonzero, cells.T), pa.list_(pa.int64())),
             "anchors": pa.array([nodes[list(set(labels[linked]))] for linked in links.T], pa.list_(pa.int64())),
-            "in_core": links[labels == np.bincount(labels).argmax()].any(axis=0),
+            "in_core": links[labels == np.bincount(labels).argmax()].any(axis=0) & (not every_link),
         }
         return pa.table({name: part[name] for name in ("region", "node", "size")} | added).slice(count)
 

@@ -1,6 +1,6 @@
 """Documents as sets of hashed word shingles."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ class Similarity:
     sieve_shingles: int = 1 << 20
 
     def __post_init__(self) -> None:
-        if self.percent > 100 or min(self.words, self.percent, self.pivots, self.region_shingles, self.sieve_shingles) < 1:
+        if self.percent > 100 or min(astuple(self)) < 1:
             raise ValueError("All settings must be positive, and percent at most 100.")
 
     @property

@@ -1,5 +1,6 @@
 """The geometry of the join inside one task: distances to pivots, Voronoi cells and their windows."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,20 +66,33 @@ def merge(labels: np.ndarray, members: np.ndarray) -> None:
 
 
 def component_labels(sets: Sets, similarity: Similarity) -> np.ndarray:
-    """For each set, the position of the first set that it reaches by links.
+    """For each set, the position of the first set that it reaches by links."""
+    labels = np.arange(len(sets.sizes))
+    for _, linked in _pivot_links(sets, similarity, labels):
+        merge(labels, linked)
+    return labels
+
+
+def all_links(sets: Sets, similarity: Similarity) -> np.ndarray:
+    """Two rows of positions that hold every linked pair at least once."""
+    found = _pivot_links(sets, similarity, np.arange(len(sets.sizes)))
+    return np.hstack([np.empty((2, 0), int), *(np.broadcast_arrays(pivot, linked) for pivot, linked in found)])
+
+
+def _pivot_links(sets: Sets, similarity: Similarity, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Pivots, each with the sets that it links with. Only links between sets of one label may be left out.
 
     Pivots are compared with their whole region and are then done. The others go on in their cells, or together if
-    the windows overlap too much to save work. Pivots come from outside a region's largest component, so a crowd
-    of near copies is not compared within itself once it is connected.
+    the windows overlap too much to save work. Pivots come from outside a region's commonest label, so if the caller
+    merges labels as links turn up, a crowd of near copies is not compared within itself.
     """
-    labels = np.arange(len(sets.sizes))
-    regions = [labels.copy()]
+    regions = [np.arange(len(labels))]
     while regions:
         members = regions.pop()
         region, waiting, distances = sets.subset(members), np.ones(len(members), bool), []
         while len(outside := _outside_largest(labels[members], waiting)) and len(distances) < similarity.pivots:
             away, linked = region.compare(outside[0], similarity.percent)
-            merge(labels, members[linked])
+            yield members[outside[0]], members[linked]
             distances.append(away)
             waiting[outside[0]] = False
         if len(outside):
@@ -86,7 +100,6 @@ def component_labels(sets: Sets, similarity: Similarity) -> np.ndarray:
             cells = [rest[cell] for cell in voronoi_cells(np.array(distances)[:, waiting], similarity.radius)]
             saves_work = sum(len(cell) ** 2 for cell in cells) < len(rest) ** 2
             regions += [cell for cell in cells if len(cell) > 1] if saves_work else [rest]
-    return labels
 
 
 def _outside_largest(labels: np.ndarray, waiting: np.ndarray) -> np.ndarray:

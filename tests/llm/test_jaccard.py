@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lotledger.llm import queries
 from lotledger.llm.jaccard import regions
-from lotledger.llm.jaccard.join import drop_near_duplicates, similar_groups
+from lotledger.llm.jaccard.join import drop_near_duplicates, similar_groups, similar_pairs
 from lotledger.llm.jaccard.shingles import Similarity
-from lotledger.llm.jaccard.voronoi import Sets, component_labels, voronoi_cells
+from lotledger.llm.jaccard.voronoi import Sets, all_links, component_labels, voronoi_cells
 from tests.llm.support import assert_equals_its_sql, corpus, prose
 from tests.support import tuples
 
@@ -52,6 +52,8 @@ def test_windows_lose_no_link_and_recursion_equals_brute_force(seed, percent):
     cells = voronoi_cells(distances, similarity.radius)
     assert all((cells[:, a] & cells[:, b]).any() for a, b in links(sets, percent))
     assert component_labels(packed(sets), similarity).tolist() == brute_force(sets, percent)
+    found = {(min(pair), max(pair)) for pair in all_links(packed(sets), similarity).T if pair[0] != pair[1]}
+    assert found == set(links(sets, percent))
 
 
 def test_a_crowd_of_near_copies_needs_a_single_pivot(monkeypatch):
@@ -65,7 +67,7 @@ def test_large_regions_are_divided_by_cells_and_tiles(spark, monkeypatch, writte
     crowds = [{*range(1000 * (1 + n % 4), 1000 * (1 + n % 4) + 20), 9000 + n} for n in range(120)]
     cloud = [{*range(20), *range(100 * n, 100 * n + 1 + n % 5)} for n in range(1, 120)]
     sets = crowds + cloud + [{item + 50_000 for item in items} for items in drifting_sets(0, 90)]
-    table = spark.createDataFrame([(n, sorted(items)) for n, items in enumerate(sets)], "node long, shingles array<long>")
+    table = spark.createDataFrame(enumerate(map(sorted, sets)), "node long, shingles array<long>")
     region = F.when(F.col("node") < 120, 0).when(F.col("node") < 239, 1).otherwise(2).cast("long")
 
     outcomes, divide = [], regions._divide
@@ -92,9 +94,19 @@ def test_the_first_cuts_lose_no_link_at_the_threshold(spark):
     assert sorted(tuples(groups, "doc_id", "n_shingles", "component_id")) == expected
 
 
+def test_pairs_link_representatives_and_copies_are_members(spark):
+    sets = drifting_sets(1, 100)
+    docs = corpus(spark, [*((n, " ".join(map(str, items))) for n, items in enumerate(sets)), (100, None)])
+    pairs, members = similar_pairs(docs, Similarity(words=1, pivots=12, region_shingles=4000))
+    firsts = [sets.index(items) for items in sets]
+    assert sorted(map(sorted, pairs.collect())) == [[a, b] for a, b in links(sets) if {a, b} <= set(firsts)]
+    assert dict(tuples(members, "doc_id", "representative")) == dict(enumerate([*firsts, 100]))
+
+
 def test_odd_rows_leave_one_of_each_group(spark):
     long, short = prose(60_000, 0), prose(40, 1)
-    kept = [(1, None), (2, ""), (3, " \n"), (4, "Two\tWORDS"), (4, long), (7, short), (8, "É"), (9, "é"), (None, "alone")]
+    kept = [(1, None), (2, ""), (3, " \n"), (4, "Two\tWORDS"), (4, long), (7, short)]
+    kept += [(8, "É"), (9, "é"), (None, "alone")]
     gone = [(5, "two words"), (6, long + " end"), (7, short), (None, short + " more"), (None, "alone")]
     docs = corpus(spark, gone + kept).withColumns({name: F.lit("kept") for name in ("node", "wanted", "first", "set")})
     result = drop_near_duplicates(docs)
