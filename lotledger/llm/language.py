@@ -90,7 +90,8 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
     """Learn from the rows that have a `lang` and a letter in `text`. Without any, the model knows no language."""
-    examples = docs.select("text", F.col("lang").alias("label")).where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
+    usable = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    examples = usable.select("text", F.col("lang").alias("label"))
     reserved = is_reserved(training.reserve_one_in)
     sample = draw_sample(examples.where(~reserved), training.sample, training.seed)
     if not sample.texts:

@@ -84,7 +84,8 @@ def _cleaned(docs: DataFrame, chunking: Chunking, name: str) -> DataFrame:
     firsts = _first_occurrences(attach(docs, _by_document(suspects), name, "inner").select("text", f"{name}.*"))
     judged = attach(docs, _by_document(_other_than(suspects, firsts)), name)
     spans = F.coalesce(F.col(name)["spans"], F.array())
-    return judged.withColumns({"text": F.when(F.size(spans) > 0, _without(spans)).otherwise(F.col("text")), name: spans})
+    text = F.when(F.size(spans) > 0, _without(spans)).otherwise(F.col("text"))
+    return judged.withColumns({"text": text, name: spans})
 
 
 def _lines() -> Column:

@@ -11,10 +11,10 @@ from lotledger.llm.training import Adam, Parameters, minibatches, sigmoid
 # Letters, marks and digits make up words; so does everything beyond the basic plane, which the last entry stands for.
 _IN_WORD = np.array([*(unicodedata.category(chr(point))[0] in "LMN" for point in range(0x10000)), True])
 _PLACE_KEYS = scramble(scramble(np.arange(1, 65, dtype=np.uint64))) | np.uint64(1)
-_STEM_LETTERS = 4
+_PREFIX_LETTERS = np.array([[4], [5], [6], [1 << 31]])
 _PADDING_ROW = 0
 _SLAB_WORDS = 1 << 14
-_CHANCE_DEVIATIONS = 3.0
+_CHANCE_DEVIATIONS = 4.0
 
 
 @dataclass(frozen=True)
@@ -25,11 +25,11 @@ class NetworkTraining:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
-    steps: int = 500
+    steps: int = 300
     batch: int = 32
     rate: float = 0.01
-    embedding_rate: float = 0.05
-    decay: float = 0.01
+    embedding_rate: float = 0.02
+    decay: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -50,15 +50,14 @@ class TextNetwork:
         return self.pool(self.rows_of(data))[0]
 
     def rows_of(self, data: bytes) -> np.ndarray:
-        """The three embeddings that add up to each word, and padding at the end.
+        """The embeddings that add up to each word, one per column, and padding at the end.
 
-        Two are chosen by the word, so that one collision does not make it another word. The third is chosen by
-        its first letters, which inflected forms share.
+        They are chosen by the word and by its first letters, which inflected forms share. Being several, no
+        single collision of hashes makes one word into another.
         """
-        whole, stems = scramble(np.hstack([_hash_words_and_stems(section) for section in sections(data)]))
-        rows = np.full((3, len(whole) + self.widest), _PADDING_ROW, np.int32)
-        for own, hashes in zip(rows, (whole, whole >> np.uint64(20), stems >> np.uint64(40))):
-            own[: len(whole)] = hashes & np.uint64(len(self.embeddings) - 1)
+        hashes = scramble(np.hstack([_hash_prefixes(section) for section in sections(data)]))
+        rows = np.full((len(hashes), hashes.shape[1] + self.widest), _PADDING_ROW, np.int32)
+        rows[:, : hashes.shape[1]] = hashes & np.uint64(len(self.embeddings) - 1)
         return rows
 
     def pool(self, rows: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -109,8 +108,8 @@ def fit_network(texts: list[bytes], labels: list[int], training: NetworkTraining
     return network
 
 
-def _hash_words_and_stems(data: bytes) -> np.ndarray:
-    """Two rows of hashes, each a sum of case-folded letters times keys for their places in the word."""
+def _hash_prefixes(data: bytes) -> np.ndarray:
+    """Per prefix length, each word's hash: a sum of case-folded letters times keys for their places in the word."""
     characters = code_points(f" {data.decode(errors='replace').casefold()} ")
     inside = _IN_WORD.take(characters, mode="clip")
     borders = np.flatnonzero(inside[1:] != inside[:-1])
@@ -118,7 +117,7 @@ def _hash_words_and_stems(data: bytes) -> np.ndarray:
     starts = lengths.cumsum() - lengths
     sums = np.zeros(len(letters) + 1, np.uint64)
     np.cumsum(letters * _PLACE_KEYS.take((np.arange(len(letters)) - starts.repeat(lengths)) & 63), out=sums[1:])
-    return sums[starts + np.array([lengths, np.minimum(lengths, _STEM_LETTERS)])] - sums[starts]
+    return sums.take(starts + np.minimum(lengths, _PREFIX_LETTERS)) - sums[starts] + _PREFIX_LETTERS.view(np.uint64)
 
 
 def _blank_network(training: NetworkTraining, random: np.random.Generator) -> TextNetwork:

@@ -18,7 +18,8 @@ NAMES = sorted(SYLLABLES)
 def model(spark):
     """Trained on texts of which a fifth carry a wrong language."""
     chance = random.Random(0)
-    rows = [(n, prose(25, n, NAMES[n % 3]), NAMES[(n + chance.choices([0, 1, 2], [8, 1, 1])[0]) % 3]) for n in range(3000)]
+    slips = chance.choices([0, 1, 2], [8, 1, 1], k=3000)
+    rows = [(n, prose(25, n, NAMES[n % 3]), NAMES[(n + slip) % 3]) for n, slip in enumerate(slips)]
     rows += [(None, None, "void"), (1, "123", "digits"), (2, "no language given", None)]
     return train_language_model(corpus(spark, rows), LanguageTraining(steps=3000, rate=0.3, l1=0.3, reserve_one_in=3))
 
@@ -54,5 +55,5 @@ def test_odd_rows(spark, model):
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in read_table(sample_dir, "documents")}
     rows = queries.document_languages(spark, sample_dir).collect()
-    assert sorted((row.doc_id, row.held_out) for row in rows) == [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in sorted(truth)]
+    assert sorted(row[:2] for row in rows) == [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in sorted(truth)]
     assert np.mean([row.lang_pred == truth[row.doc_id] and 0.5 < row.score <= 1 for row in rows if row.held_out]) > 0.98

@@ -81,5 +81,6 @@ def test_odd_rows(spark):
 
 def test_the_sample_loses_lines_without_python_or_cross_joins(spark, sample_dir, written_plans):
     result = queries.deduplicated_lines(spark, sample_dir)
-    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plan_of(result) + "".join(written_plans))
+    plans = plan_of(result) + "".join(written_plans)
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plans)
     assert 0.03 < result.agg(F.avg((F.col("removed_lines") > 0).cast("int"))).first()[0] < 0.3

@@ -44,7 +44,8 @@ def assert_balanced(plan, documents):
 def test_flight_keeps_the_totals_and_every_chance(spread):
     random = np.random.default_rng(0)
     chances, sizes = random.uniform(0.05, 0.95, 14), random.integers(0, spread, 14).astype(float)
-    flights = np.array([cube.fly_largest_first(cube.fly(chances, sizes, 8, random), sizes, random) for _ in range(1500)])
+    halfway = (cube.fly(chances, sizes, 8, random) for _ in range(1500))
+    flights = np.array([cube.fly_largest_first(flight, sizes, random) for flight in halfway])
     assert max(len(cube.undecided(flight)) for flight in flights) <= 2
     assert np.allclose(flights @ sizes, chances @ sizes) and np.allclose(flights.sum(axis=1), chances.sum())
     assert np.abs(flights.mean(axis=0) - chances).max() < 0.045

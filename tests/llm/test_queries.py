@@ -25,5 +25,6 @@ def test_empty_tables(spark, tmp_path, query):
 )
 def test_nothing_is_learned_from_held_out_rows(spark, tmp_path, query, outcome):
     held_out = next(n for n in range(999) if zlib.crc32(b"%d" % n) % 20 == 10)
-    folder = write_corpus(tmp_path, documents=[(held_out, "some text", "en"), (None, "more")], labels=[(held_out, 0, 1)])
+    documents = [(held_out, "some text", "en"), (None, "more")]
+    folder = write_corpus(tmp_path, documents=documents, labels=[(held_out, 0, 1)])
     assert tuples(query(spark, folder)) == [(held_out, True, *outcome), (None, False, *outcome)]

@@ -23,7 +23,8 @@ def swapped_in_place(picks):
 def assert_even_and_gapless(rows, shards):
     counts = [sum(row.shard == shard for row in rows) for shard in range(shards)]
     assert max(counts) - min(counts) <= 1
-    assert sorted((row.shard, row.slot) for row in rows) == [(s, slot) for s in range(shards) for slot in range(counts[s])]
+    places = [(shard, slot) for shard, count in enumerate(counts) for slot in range(count)]
+    assert sorted((row.shard, row.slot) for row in rows) == places
 
 
 def test_traced_swaps_equal_swaps_in_place(spark):
@@ -31,7 +32,7 @@ def test_traced_swaps_equal_swaps_in_place(spark):
     cases = [list(picks) for count in range(1, 6) for picks in product(*(range(at + 1) for at in range(count)))]
     cases += [[chance.randint(0, at) for at in range(count)] for count in (64, 65, 20_000)]
     cases += [[0] * 300, [max(0, at - 1) for at in range(300)]]
-    traced = spark.createDataFrame([(picks,) for picks in cases], "picks array<int>").select(fisher_yates(F.col("picks")))
+    traced = spark.createDataFrame(zip(cases), "picks array<int>").select(fisher_yates(F.col("picks")))
     assert [row[0] for row in traced.collect()] == [swapped_in_place(picks) for picks in cases]
 
 

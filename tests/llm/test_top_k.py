@@ -27,7 +27,7 @@ def brute_force(asked, offered, k):
 )
 def test_equals_brute_force_with_ties_and_huge_scores(spark, spread, search):
     chance = random.Random(spread)
-    rows = [(n, [spread] * 4 if n % 3 == 0 else [chance.randint(-spread, spread) for _ in range(4)]) for n in range(300)]
+    rows = [(n, [chance.randint(-spread, spread) if n % 3 else spread for _ in range(4)]) for n in range(300)]
     result = top_k(vectors(spark, rows[::7]), vectors(spark, rows), search)
     assert sorted(map(tuple, result.collect())) == brute_force(rows[::7], rows, search.k)
     assert "ReusedExchange" in plan_of(result) and "Cartesian" not in plan_of(result)

@@ -57,7 +57,8 @@ def test_slabs_do_not_change_the_logit(monkeypatch):
 
 def test_each_language_gets_its_own_threshold():
     true = {"north": -1.0, "south": 2.0}
-    bins = [(name, x, 1000, round(1000 * sigmoid(2 * (x - true[name])))) for name in true for x in np.arange(-5, 6, 0.5)]
+    logits = np.arange(-5, 6, 0.5)
+    bins = [(name, x, 1000, round(1000 * sigmoid(2 * (x - true[name])))) for name in true for x in logits]
     thresholds = calibrate([*bins, ("rare", 9.0, 1, 1)])
     assert thresholds.slope == pytest.approx(2, abs=0.05)
     assert thresholds.by_language == pytest.approx(true | {"rare": thresholds.common}, abs=0.05)
