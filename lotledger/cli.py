@@ -124,7 +124,8 @@ class Commands:
         """Show details and changes of the listings under a filter, or of the named ones among them."""
         snapshot, named = self._snapshot, self.options.assets
         picks = snapshot.where(F.col(schema.KEY).isin(named)) if named else snapshot
-        return details.asset_drilldown(snapshot, self._release.history, picks, self._filter).orderBy(schema.KEY, "step_no")
+        steps = details.asset_drilldown(snapshot, self._release.history, picks, self._filter)
+        return steps.orderBy(schema.KEY, "step_no")
 
     def price_drops(self) -> DataFrame:
         """Show the price cuts in the tracked history, newest first."""

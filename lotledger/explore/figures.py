@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.explore.filters import ListingFilter, filter_listings, price_ceiling
+from lotledger.explore.filters import ListingFilter, price_ceiling
 from lotledger.functions.display import money_text, percent_text, time_text, whole_number_text
 from lotledger.operators.summaries import summarize
 from lotledger.schema import KEY
@@ -39,9 +39,10 @@ def listing_kpis(listings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def overview(snapshot: DataFrame, choice: ListingFilter) -> DataFrame:
     """The first page in one row: the summary of the whole snapshot and the figures under a filter."""
-    figures = listing_kpis(filter_listings(snapshot, choice)).select(F.struct(*KPIS)).scalar()
     summary = snapshot_summary(snapshot)
-    return summary.withColumn("figures", figures).select(*summary.columns, "figures.*")
+    known = summary.withColumn("updated_at", F.col("updated_at").cast("string")).first()
+    header = (F.lit(known[column.name]).cast(column.dataType).alias(column.name) for column in summary.schema)
+    return listing_kpis(snapshot.where(choice.condition(test_price=known.price_max > 0))).select(*header, *KPIS)
 
 
 def overview_text(page: DataFrame) -> DataFrame:

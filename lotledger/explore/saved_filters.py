@@ -27,18 +27,19 @@ class FilterIndex:
 
     filters: DataFrame
     entries: LookupTable
+    patterns: tuple[str, ...]
 
     @classmethod
     def build(cls, saved_filters: DataFrame) -> "FilterIndex":
         """Index the filters. One with an invalid search is left out, so it matches nothing."""
-        filters = _with_checked_search(saved_filters)
+        filters, patterns = _with_checked_search(saved_filters)
         by_list = (_anchors(name, column) for name, column in _LISTS.items())
         anchors = F.coalesce(*by_list, F.array(F.lit(_UNRESTRICTED)))
         settings = F.struct("ufs", "modalidades", "preco_min", "preco_max", "desconto_min", "pattern")
         entries = filters.where("search_valid").select(
             F.explode(anchors).alias("_anchor"), "filter_id", settings.alias("_filter")
         )
-        return cls(filters, LookupTable.measure(materialize(entries)))
+        return cls(filters, LookupTable.measure(materialize(entries)), patterns)
 
     def match(self, listings: DataFrame, test_price: bool = True) -> DataFrame:
         """One row per filter and listing that passes it: `filter_id` and the listing's columns."""
@@ -51,7 +52,9 @@ class FilterIndex:
             passes &= ~F.coalesce(outside, F.lit(False))
         floor = F.coalesce(setting["desconto_min"], F.lit(0))
         passes &= (floor <= 0) | (F.col("desconto") >= floor)
-        passes &= setting["pattern"].isNull() | F.regexp_like("_text", setting["pattern"])
+        # Spark compiles a constant pattern once, but a pattern from a column again for every row.
+        searches = (F.when(setting["pattern"] == pattern, F.col("_text").rlike(pattern)) for pattern in self.patterns)
+        passes &= setting["pattern"].isNull() | F.coalesce(*searches, F.lit(False))
         return self.entries.join(probes, ["_anchor"]).where(passes).select("filter_id", *listings.columns)
 
 
@@ -79,16 +82,16 @@ def _allows(allowed: Column, column: str) -> Column:
     return allowed.isNull() | (F.size(allowed) == 0) | F.array_contains(allowed, F.col(column))
 
 
-def _with_checked_search(saved_filters: DataFrame) -> DataFrame:
-    """Add `pattern` and `search_valid`.
+def _with_checked_search(saved_filters: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+    """The filters with `pattern` and `search_valid`, and the distinct valid patterns.
 
     Spark has no way to try a pattern, and an invalid one fails the whole query. So the distinct
-    patterns are streamed through Java's compiler first, and only the invalid ones are kept.
+    patterns go through Java's compiler first.
     """
     filters = saved_filters.withColumn("pattern", non_empty(F.lower(strip(F.col("busca")))))
-    patterns = filters.select("pattern").dropna().distinct().toLocalIterator()
-    invalid = [pattern for (pattern,) in patterns if not is_valid_pattern(filters.sparkSession, pattern)]
-    return filters.withColumn("search_valid", F.col("pattern").isNull() | ~F.col("pattern").isin(invalid))
+    patterns = sorted(filters.select("pattern").dropna().distinct().collect())
+    valid = tuple(pattern for (pattern,) in patterns if is_valid_pattern(filters.sparkSession, pattern))
+    return filters.withColumn("search_valid", F.col("pattern").isNull() | F.col("pattern").isin(*valid)), valid
 
 
 def is_valid_pattern(spark: SparkSession, pattern: str) -> bool:

@@ -68,7 +68,7 @@ def _by_segment(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     def border(number: Column) -> Column:
         return F.floor(length * number / (MAX_EDITS + 1)).cast("int")
 
-    options = (F.struct(F.lit(number).alias("segment"), F.lit(moved).alias("shift")) for number, moved in _SEGMENT_SHIFTS)
+    options = (F.struct(F.lit(index).alias("segment"), F.lit(by).alias("shift")) for index, by in _SEGMENT_SHIFTS)
     start, size = border(segment) + shift, border(segment + 1) - border(segment)
     reachable = F.abs(F.length(rest) - length - shift) <= MAX_EDITS - segment
     fits = (start >= 0) & (start + size <= F.length(rest)) & F.when(F.col("is_host"), shift == 0).otherwise(reachable)

@@ -152,7 +152,8 @@ def _candidates(visits: DataFrame, filed: DataFrame, wanted: int, extent: float)
             return reduce(DataFrame.unionByName, pairs, joined(visits, filed))
         lookup = LookupTable.measure(crowded)
         pairs.append(joined(lookup.join(visits, _CELL, "left_anti"), lookup.join(filed, _CELL, "left_anti")))
-        visits, filed = _divide_cells(lookup.join(visits, _CELL, "left_semi"), lookup.join(filed, _CELL), wanted, extent)
+        in_crowds = lookup.join(visits, _CELL, "left_semi"), lookup.join(filed, _CELL)
+        visits, filed = _divide_cells(*in_crowds, wanted, extent)
 
 
 def _boxes(filed: DataFrame, *keys: str) -> DataFrame:
@@ -178,8 +179,8 @@ def _divide_cells(visits: DataFrame, filed: DataFrame, wanted: int, extent: floa
     in_reach = F.sqrt(gap) <= F.col("radius")
     near = salted_join(visits, _boxes(parted, *_CELL, "part"), _CELL).where(in_reach)
 
-    by_surety = Window.partitionBy("centre").orderBy("sure").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    radius = F.least("radius", F.nth_value("sure", wanted).over(by_surety) + extent * _ROUNDING_SLACK)
+    all_parts = Window.partitionBy("centre").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    radius = F.least("radius", F.nth_value("sure", wanted).over(all_parts.orderBy("sure")) + extent * _ROUNDING_SLACK)
     narrowed = near.withColumn("sure", F.sqrt(F.least(*corners))).withColumn("radius", radius).where(in_reach)
     return (
         materialize(narrowed.select("centre", "radius", "group", F.col("part").alias("cell"))),

@@ -133,8 +133,8 @@ def _within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures
 
 
 def _in_slices(rows: DataFrame, groups: Groups, order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    place = F.struct(F.struct(F.lit(0), *groups.keys).alias("group"), _slice_number(rows, groups, order).alias("number"))
-    sliced = rows.withColumn("_slice", place)
+    group = F.struct(F.lit(0), *groups.keys).alias("group")
+    sliced = rows.withColumn("_slice", F.struct(group, _slice_number(rows, groups, order).alias("number")))
     beyond = {f"_beyond_{name}": measure for name, measure in measures.items()}
 
     summaries = sliced.groupBy("_slice").agg(

@@ -97,7 +97,7 @@ def _plain_words(address: Column) -> Column:
     }
     for pattern, replacement in repairs.items():
         address = F.regexp_replace(address, pattern, replacement)
-    pieces = F.filter(F.transform(F.split(address, "[,;]"), lambda piece: F.upper(fold(piece))), lambda text: text != "")
+    pieces = F.array_remove(F.transform(F.split(address, "[,;]"), lambda piece: F.upper(fold(piece))), "")
     road_code = r"(\A(?:RODOVIA|ROD|ESTRADA) (?!KM|NO|NR|D[AEO])[A-Z]{2}|\bBR) ?(\d{2,3})\b"
     return non_empty(F.regexp_replace(F.array_join(pieces, " , "), road_code, "$1-$2"))
 

@@ -39,7 +39,7 @@ def refresh(fetches: DataFrame, runs: DataFrame, states: DataFrame, store: Store
         parsed = parse_runs(fetches, runs, states, [run.run_id for run in pending])
         for run in pending:
             if run.files_before:
-                log.warning("Run %s has gained %d files since it was published.", run.run_id, run.files - run.files_before)
+                log.warning("Run %s had %d files when published, now %d.", run.run_id, run.files_before, run.files)
             with store.step() as step:
                 _apply_run(step, run, parsed.of_run(run.run_id))
     return store.read(RUN_LOG)

@@ -23,7 +23,9 @@ DAILY_TOTALS = Table(
     keys=("observed_date", "uf"),
     part=lambda: F.trunc("observed_date", "month"),
 )
-COUNTED_LOOKUPS = Table("counted_lookups", schema_of(lookup_id=LONG, picked_date=DATE), part=lambda: F.col("picked_date"))
+COUNTED_LOOKUPS = Table(
+    "counted_lookups", schema_of(lookup_id=LONG, picked_date=DATE), part=lambda: F.col("picked_date")
+)
 TRENDING_CITIES = Table(
     "trending_cities",
     schema_of(period_start=DATE, uf=TEXT, cidade=TEXT, lookups=LONG, last_picked_at=TIME),

@@ -59,7 +59,10 @@ def test_from_landed_files_to_figures_export_and_timeline(spark, run, store, tmp
 def test_the_store_answers_analyses_and_hands_over_its_tables(spark, run, tmp_path):
     runs = [{"run_id": number, "started_utc": moment(number, 11)} for number in (1, 2)]
     data = write_tables(tmp_path, scrape_runs=runs, state_sources=[{"uf": "SP", "source_rank": 1}])
-    lists = {1: ["01;SP;SANTOS;100;1º Leilão", "02;SP;ITU;50;1º Leilão"], 2: ["01;SP;SANTOS;60;2º Leilão", "03;RJ;PARATY;9;"]}
+    lists = {
+        1: ["01;SP;SANTOS;100;1º Leilão", "02;SP;ITU;50;1º Leilão"],
+        2: ["01;SP;SANTOS;60;2º Leilão", "03;RJ;PARATY;9;"],
+    }
     for run_id, records in lists.items():
         land(tmp_path / "landed", run_id, "SP", *records, header="N° do imóvel;UF;Cidade;Preço;Modalidade;Descrição\n")
         run("refresh", "--data", data, "--landed", tmp_path / "landed")

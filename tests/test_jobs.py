@@ -20,8 +20,8 @@ def deliveries(spark, *files):
     """Fetches, runs and states for made-up (run id, state, record) list files."""
     header = " " * 200 + "\nNumero do imovel;Preco;UF\n"
     fetches = [
-        {"file_id": number, "run_id": run_id, "source_uf": uf, "http_status": 200, "payload": (header + record).encode()}
-        for number, (run_id, uf, record) in enumerate(files)
+        {"file_id": n, "run_id": run_id, "source_uf": uf, "http_status": 200, "payload": (header + record).encode()}
+        for n, (run_id, uf, record) in enumerate(files)
     ]
     return (
         frame(spark, schema.FETCHES, fetches),
@@ -116,8 +116,9 @@ def test_of_two_runs_within_one_second_the_later_stands(spark, store):
 
 def test_a_rebuilt_history_lies_in_months_and_renews_the_state(spark, store):
     tracking.import_tables(store, history=frame(spark, SNAPSHOT, [listing("dropped")]))
+    rebuilt = frame(spark, SNAPSHOT, [listing("a", 31, preco=2.0), listing("a", 32, preco=1.0)])
     with store.step() as step:
-        tracking.replace_history(step, frame(spark, SNAPSHOT, [listing("a", 31, preco=2.0), listing("a", 32, preco=1.0)]))
+        tracking.replace_history(step, rebuilt)
     for rows in (store.read(tracking.CURRENT_STATE), store.read(HISTORY, [day(32)])):
         assert tuples(rows, KEY, "preco") == [("a", 1.0)]
 

@@ -208,7 +208,8 @@ def test_nearest_across_very_different_densities(spark, any_group_size, reach):
 
 
 def test_long_texts_with_a_common_start_are_not_compared_pair_by_pair(spark):
-    name = F.concat(F.lit("avenida presidente juscelino kubitschek "), F.left(F.md5(F.col("id").cast("string")), F.lit(20)))
+    ending = F.left(F.md5(F.col("id").cast("string")), F.lit(20))
+    name = F.concat(F.lit("avenida presidente juscelino kubitschek "), ending)
     assert candidate_pairs(spark.range(4000).select(name.alias("text")), []).count() < 4000**2 / 100
 
 
