@@ -7,8 +7,9 @@ the one before it, and steps back where none does. A position found to be a dead
 
 import base64
 import os
+from array import array
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -26,9 +27,10 @@ from lotledger.llm.texts import map_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_MEMO_ENTRIES = 1 << 17
+_MEMO_ENTRIES = 340_000
 _DECODED_ROWS = 256
 _NO_MERGE = 1 << 62
+_NO_TOKEN = -1
 
 
 @dataclass(frozen=True)
@@ -83,67 +85,105 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
+class _Memo(dict):
+    """The results of a function by argument, forgotten whenever they have grown too many."""
+
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
+
+    def __missing__(self, key):
+        if len(self) >= _MEMO_ENTRIES:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
+
+
 class Encoder:
     """Encodes the texts of one task. Bytes are held as Latin-1 characters, which the automaton can match."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._split = regex.compile(vocabulary.pattern).findall
-        self._ranks = {token.decode("latin-1"): rank for token, rank in vocabulary.ranks.items() if token}
-        self._automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            self._automaton.add_word(token, token)
-        self._automaton.make_automaton()
-        self._piece_ids = lru_cache(_MEMO_ENTRIES)(self._encode_piece)
-        self._compatible = lru_cache(_MEMO_ENTRIES)(self._stay_apart)
+        ranks = {token.decode("latin-1"): rank for token, rank in vocabulary.ranks.items() if token}
+        self._piece_ids = _Memo(backtracking(ranks, _Memo(compatibility(ranks))))
 
     def __reduce__(self):
         return type(self), (self._vocabulary,)
 
     def __call__(self, text: bytes) -> np.ndarray:
         pieces = self._split(text.decode(errors="replace"), concurrent=False)
-        return np.frombuffer(b"".join(map(self._piece_ids, pieces)), np.int32)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        spelling = piece.encode().decode("latin-1")
-        tokens = [spelling] if spelling in self._ranks else self._backtrack(spelling)
-        return np.array([self._ranks[token] for token in tokens], np.int32).tobytes()
-
-    def _backtrack(self, piece: str) -> list[str]:
-        longest = [""] * (len(piece) + 1)
-        for last, token in self._automaton.iter(piece):
-            longest[last + 1 - len(token)] = token
-
-        chosen, dead_ends, at, token = [""], set(), 0, longest[0]
-        while at < len(piece):
-            if at + len(token) not in dead_ends and self._compatible(chosen[-1], token):
-                chosen.append(token)
-                at += len(token)
-                token = longest[at]
-            elif len(token) > 1:
-                token = token[:-1]
-                while token not in self._ranks:
-                    token = token[:-1]
-            else:
-                dead_ends.add(at)
-                token = chosen.pop()
-                at -= len(token)
-        return chosen[1:]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether the merges turn the bytes of two tokens into just these two. `left` is empty at the start."""
-        rank_of = self._ranks.get
-        parts, border = [*left, *right], len(left)
-        ranks = [rank_of(first + second, _NO_MERGE) for first, second in pairwise(parts)]
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            at = ranks.index(lowest)
-            if at == border - 1:
-                return False
-            border -= at < border
+        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, pieces)), np.intc)
+
+
+def backtracking(ranks: dict[str, int], compatible: Mapping[int, bool]) -> Callable[[str], bytes]:
+    """A function from a piece of text to its packed ids. `compatible` is asked about `left << 32 | right`."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    lengths, shorter = [0] * (max(ranks.values()) + 1), [_NO_TOKEN] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        automaton.add_word(token, rank)
+        lengths[rank] = len(token)
+        while (token := token[:-1]) and token not in ranks:
+            continue
+        shorter[rank] = ranks.get(token, _NO_TOKEN)
+    matching, reach = automaton.longest_prefix, max(lengths)
+
+    def encode_piece(text: str) -> bytes:
+        piece = text if text.isascii() else text.encode().decode("latin-1")
+        if piece in ranks:
+            return array("i", [ranks[piece]]).tobytes()
+        chosen, dead_ends, at, last = [], set(), 0, _NO_TOKEN
+        while ahead := piece[at : at + reach]:
+            length = matching(ahead)
+            while (token := ranks.get(ahead[:length])) is None:
+                length -= 1
+            while not compatible[last << 32 | token] or at + lengths[token] in dead_ends:
+                while (token := shorter[token]) == _NO_TOKEN:
+                    dead_ends.add(at)
+                    token = chosen.pop()
+                    at -= lengths[token]
+                    last = chosen[-1] if chosen else _NO_TOKEN
+            chosen.append(last := token)
+            at += lengths[token]
+        return array("i", chosen).tobytes()
+
+    return encode_piece
+
+
+def compatibility(ranks: dict[str, int]) -> Callable[[int], bool]:
+    """A test of whether the merges turn the bytes of `left << 32 | right` into just these two tokens.
+
+    The two tokens' own merges are played in the order of their ranks, and no merge across the border may come first.
+    """
+    spellings = {rank: token for token, rank in ranks.items()}
+
+    def history(token: int) -> list[tuple[int, str, str]] | None:
+        """Each merge's rank with the first and last part before it; None if the merges do not end in the token."""
+        parts, steps = list(spellings[token]), []
+        while True:
+            merges = ((ranks.get(first + second, _NO_MERGE), at) for at, (first, second) in enumerate(pairwise(parts)))
+            rank, at = min(merges, default=(_NO_MERGE, 0))
+            steps.append((rank, parts[0], parts[-1]))
+            if rank == _NO_MERGE:
+                return steps if len(parts) == 1 else None
             parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at < len(ranks):
-                ranks[at] = rank_of(parts[at] + parts[at + 1], _NO_MERGE)
-            if at:
-                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], _NO_MERGE)
-        return len(parts) == 1 + bool(left)
+
+    histories = _Memo(history)
+
+    def stay_apart(pair: int) -> bool:
+        right = histories[pair & 0xFFFFFFFF]
+        if not right or pair >> 32 == _NO_TOKEN:
+            return bool(right)
+        left, on_left, on_right = histories[pair >> 32], 0, 0
+        while True:
+            (left_rank, _, before), (right_rank, after, _) = left[on_left], right[on_right]
+            across = ranks.get(before + after, _NO_MERGE)
+            if across < left_rank and across <= right_rank:
+                return False
+            if left_rank == right_rank == _NO_MERGE:
+                return True
+            if left_rank <= right_rank:
+                on_left += 1
+            else:
+                on_right += 1
+
+    return stay_apart

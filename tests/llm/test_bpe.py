@@ -47,10 +47,17 @@ def test_ranks_in_any_order_give_the_same_merges(seed):
 
 
 def test_work_on_one_long_word_is_linear():
+    ranks = {token.decode("latin-1"): rank for token, rank in bpe.Vocabulary.load().ranks.items()}
+    stay_apart = bpe.compatibility(ranks)
+
+    class Asked(list):
+        def __getitem__(self, pair):
+            self.append(pair)
+            return stay_apart(pair)
+
     def pairs_tested(length):
-        encoder = bpe.Encoder(bpe.Vocabulary.load())
-        encoder("".join(random.Random(0).choices("aeinorst", k=length)).encode())
-        return sum(encoder._compatible.cache_info()[:2])
+        bpe.backtracking(ranks, asked := Asked())("".join(random.Random(0).choices("aeinorst", k=length)))
+        return len(asked)
 
     assert pairs_tested(80_000) < 4.5 * pairs_tested(20_000)
 
@@ -66,7 +73,8 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(spark):
 
 
 def test_unknown_ids_decode_to_null(spark):
-    lists = spark.createDataFrame([([104, 105],), (None,), ([104, None],), ([-1],), ([999],), ([],)], "token_ids array<int>")
+    cases = [[104, 105], None, [104, None], [-1], [999], []]
+    lists = spark.createDataFrame(zip(cases), "token_ids array<int>")
     decoded = bpe.decode(lists, bpe.Vocabulary(SINGLE_BYTES))
     assert [row.decoded for row in decoded.collect()] == [b"hi", None, None, None, None, b""]
 
