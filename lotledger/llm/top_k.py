@@ -58,8 +58,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, search: Search = Search())
     the vector holds a null, or its length is above 2e9, where scores would not fit in 64 bits. Vectors of fewer
     components are padded with zeros. A repeated candidate takes a rank each time; a repeated query counts once.
     """
-    asked = _usable(queries).distinct().withColumn("query", F.monotonically_increasing_id())
-    tiles = _Tiles.measure(materialize(asked), materialize(_usable(candidates)), search.block_values)
+    asked = materialize(_usable(queries).distinct().withColumn("query", F.monotonically_increasing_id()))
+    offered = materialize(_usable(candidates).withColumn("candidate", F.monotonically_increasing_id()))
+    tiles = _Tiles.measure(asked, offered, search.block_values)
 
     lows = tiles.queries.select("query", F.lit(-tiles.bound).cast("long").alias("low"))
     for shift in reversed(range(0, (2 * tiles.bound).bit_length(), search.bin_bits)):
@@ -115,14 +116,14 @@ class _Tiles:
         def every(blocks: int) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
 
-        def own(blocks: int) -> Column:
-            return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks))
+        def own(number: str, blocks: int) -> Column:
+            return F.pmod(F.xxhash64(number), F.lit(blocks))
 
         asking = self.queries.join(lows, "query").withColumns(
-            {"query_block": own(self.query_blocks), "candidate_block": every(self.candidate_blocks)}
+            {"query_block": own("query", self.query_blocks), "candidate_block": every(self.candidate_blocks)}
         )
         offered = self.candidates.withColumns(
-            {"query_block": every(self.query_blocks), "candidate_block": own(self.candidate_blocks)}
+            {"query_block": every(self.query_blocks), "candidate_block": own("candidate", self.candidate_blocks)}
         )
         tile = ("query_block", "candidate_block")
         schema = ", ".join(f"{column} long" for column in columns)

@@ -72,7 +72,9 @@ def draw_sample(examples: DataFrame, limits: SampleLimits, seed: int) -> Sample:
 
     class_size = F.create_map(*(F.lit(item) for entry in population.items() for item in entry))[F.col("label")]
     turn = ((F.col("key") / 2.0**64 + 0.5) * class_size).alias("turn")
-    queue = keys.select(turn, "label", "key", "bytes").orderBy("turn", "label").limit(limits.max_rows).toArrow()
+    # A label has about one example per turn, so much later turns cannot be among the first and need no sorting.
+    early = keys.select(turn, "label", "key", "bytes").where(F.col("turn") < 2 * limits.max_rows + 100)
+    queue = early.orderBy("turn", "label").limit(limits.max_rows).toArrow()
     fitting = queue.slice(0, np.searchsorted(np.cumsum(queue["bytes"].to_numpy()), limits.max_bytes, "right"))
     chosen = F.broadcast(examples.sparkSession.createDataFrame(fitting))
     rows = keyed.join(chosen, ["label", "key", "bytes"]).select("turn", "label", "text").distinct().toArrow()
