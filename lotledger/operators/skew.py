@@ -16,6 +16,7 @@ DEFAULT_GROUP_ROWS = 100_000
 DEFAULT_BROADCAST_BYTES = 32 << 20
 MAX_PIECES = 4096
 _SAMPLED_ROWS_PER_GROUP = 32
+_KEYS_PUSHED_TO_SCAN = 256
 
 
 @dataclass(frozen=True)
@@ -141,8 +142,12 @@ class LookupTable:
 def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that spares a large table's other rows the shuffle of a coming join with these keys.
 
-    It keeps just the rows with one of the keys if those are few enough to broadcast, else all rows.
+    `keys` has one column. A handful of keys becomes a filter that reaches the scan, so that Parquet skips the row
+    groups without them. More keys filter the rows as long as they can be broadcast; beyond that, all rows pass.
     """
+    handful = keys.distinct().head(_KEYS_PUSHED_TO_SCAN + 1)
+    if len(handful) <= _KEYS_PUSHED_TO_SCAN:
+        return lambda rows: rows.where(F.col(*keys.columns).isin([key for (key,) in handful]))
     wanted = LookupTable.measure(materialize(keys.distinct()))
     return lambda rows: wanted.join(rows, keys.columns, "left_semi") if wanted.is_small else rows
 

@@ -1,7 +1,9 @@
 """The jobs that fill the snapshot archive."""
 
 import logging
+import re
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from lotledger.ingest.records import read_records
 from lotledger.ingest.snapshots import build_snapshots
 from lotledger.plans.concurrency import side_by_side
 from lotledger.plans.tracking import archive_of
-from lotledger.schema import INT, LEGACY_SNAPSHOT, LONG, SNAPSHOT_COLUMNS, TEXT, schema_of
+from lotledger.schema import INT, LEGACY_SNAPSHOT, LONG, TEXT, schema_of
 from lotledger.sources.archive import SnapshotArchive, time_digits
 from lotledger.sources.scratch import materialize
 from lotledger.sources.store import Step, Store, Table
@@ -32,63 +34,68 @@ QUARANTINE = Table(
 )
 LEGACY_REJECTS = Table("legacy_rejects", LEGACY_SNAPSHOT)
 
+_RUN_ID_IN_FOLDER = r"\dn(-?\d+)_"
 
-class ParsedRuns(NamedTuple):
-    """The listings of some runs, a report per run and state, and the records that were dropped."""
 
-    listings: DataFrame
+class ArchivedRuns(NamedTuple):
+    """The archive folder of each run that has rows, a report per run and state, and the records that were dropped."""
+
+    archive: SnapshotArchive
+    folders: dict[int, str]
     report: DataFrame
     rejected: DataFrame
 
     @property
     def snapshots(self) -> DataFrame:
-        """The listings as `run_id` and the 13 snapshot columns."""
-        return self.listings.select("run_id", *SNAPSHOT_COLUMNS)
+        """The archived listings, as `run_id` and the 13 snapshot columns."""
+        run_id = F.regexp_extract("run", _RUN_ID_IN_FOLDER, 1).cast("long").alias("run_id")
+        return self.archive.read_folders(list(self.folders.values()), run_id)
 
-    def of_run(self, run_id: int) -> "ParsedRuns":
+    def of_run(self, run_id: int) -> "ArchivedRuns":
         """The share of one run."""
-        return ParsedRuns(*(table.where(F.col("run_id") == run_id) for table in self))
-
-    def archive(self, archive: SnapshotArchive) -> list[str]:
-        """Give each run that has rows a folder, and return those. Runs of one second rank by start, then by id."""
-        precedence = F.concat(time_digits(F.col("started_utc")), F.lpad(F.col("run_id").cast("string"), 20, "0"))
-        folders = archive.add(self.listings, precedence)
-        if not folders:
-            log.warning("The snapshot has no rows; %s stays as it is.", archive.root)
-        return folders
+        folders = {number: folder for number, folder in self.folders.items() if number == run_id}
+        is_own = F.col("run_id") == run_id
+        return ArchivedRuns(self.archive, folders, self.report.where(is_own), self.rejected.where(is_own))
 
     def save_reports(self, step: Step) -> None:
         """Store the report and the dropped records."""
-        step.add(INGEST_LOG, self.report)
-        step.add(QUARANTINE, self.rejected)
+        writes = partial(step.add, INGEST_LOG, self.report), partial(step.add, QUARANTINE, self.rejected)
+        side_by_side(step.store.spark, *writes)
 
 
-def parse_runs(
-    fetches: DataFrame, runs: DataFrame, states: DataFrame, run_ids: Sequence[int] | None = None
-) -> ParsedRuns:
-    """Parse the files of the given runs, or of all, once. A failed state is logged and stops nothing."""
+def archive_runs(
+    fetches: DataFrame, runs: DataFrame, states: DataFrame, store: Store, run_ids: Sequence[int] | None = None
+) -> ArchivedRuns:
+    """Parse the files of the given runs, or of all, once, and write each run's snapshot straight to the archive.
+
+    A failed state is logged and stops nothing. Runs that start within one second rank by start, then by id.
+    """
     if run_ids is not None:
         fetches = fetches.where(F.col("run_id").isin(list(run_ids)))
-    records = materialize(read_records(fetches).drop("raw"))
-    report, snapshots = side_by_side(
-        records.sparkSession,
+    archive, records = archive_of(store), materialize(read_records(fetches).drop("raw"))
+    precedence = F.format_string("%sn%020d", time_digits(F.col("started_utc")), "run_id")
+    report, written = side_by_side(
+        store.spark,
         lambda: materialize(ingest_report(records, runs, states)),
-        lambda: materialize(build_snapshots(records, runs, states), partition_by="run_id"),
+        lambda: archive.add(build_snapshots(records, runs, states), precedence),
     )
     failures = report.where(F.col("status") != "ok").groupBy("run_id", "status").agg(F.collect_list("uf"))
     for run_id, status, failed_states in sorted(failures.collect()):
         log.warning("Run %s: %s for %s", run_id, status, ", ".join(sorted(failed_states)))
-    return ParsedRuns(snapshots, report, rejected_records(records))
+    if not written:
+        log.warning("The snapshot has no rows; %s stays as it is.", archive.root)
+    folders = {int(re.search(_RUN_ID_IN_FOLDER, folder)[1]): folder for folder in written}
+    return ArchivedRuns(archive, folders, report, rejected_records(records))
 
 
 def ingest(
     fetches: DataFrame, runs: DataFrame, states: DataFrame, store: Store, run_ids: Sequence[int] | None = None
-) -> ParsedRuns:
-    """Parse list files, from the fetch table or a landing folder, and archive their snapshots."""
-    parsed = parse_runs(fetches, runs, states, run_ids)
+) -> ArchivedRuns:
+    """Archive the snapshots of list files, from the fetch table or a landing folder, and publish the reports."""
+    archived = archive_runs(fetches, runs, states, store, run_ids)
     with store.step() as step:
-        side_by_side(store.spark, lambda: parsed.archive(archive_of(store)), lambda: parsed.save_reports(step))
-    return parsed
+        archived.save_reports(step)
+    return archived
 
 
 def import_legacy(legacy: DataFrame, store: Store) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lotledger.ingest.snapshots import stamp_runs
 from lotledger.plans.concurrency import side_by_side
-from lotledger.plans.ingestion import ParsedRuns, parse_runs
-from lotledger.plans.tracking import ASSETS, HISTORY, apply_snapshots, archive_of, known_tables, release_snapshot
+from lotledger.plans.ingestion import ArchivedRuns, archive_runs
+from lotledger.plans.tracking import ASSETS, HISTORY, apply_snapshots, known_tables, release_snapshot
 from lotledger.schema import LONG, TEXT, TIME, schema_of
 from lotledger.sources.store import Step, Store, Table
 
@@ -36,12 +36,12 @@ def refresh(fetches: DataFrame, runs: DataFrame, states: DataFrame, store: Store
     """
     pending = pending_runs(fetches, runs, store)
     if pending:
-        parsed = parse_runs(fetches, runs, states, [run.run_id for run in pending])
+        archived = archive_runs(fetches, runs, states, store, [run.run_id for run in pending])
         for run in pending:
             if run.files_before:
                 log.warning("Run %s had %d files when published, now %d.", run.run_id, run.files_before, run.files)
             with store.step() as step:
-                _apply_run(step, run, parsed.of_run(run.run_id))
+                _apply_run(step, run, archived.of_run(run.run_id))
     return store.read(RUN_LOG)
 
 
@@ -54,24 +54,23 @@ def pending_runs(fetches: DataFrame, runs: DataFrame, store: Store) -> list[Row]
     return sorted(rows.collect(), key=lambda run: (run.started_utc, run.run_id))
 
 
-def _apply_run(step: Step, run: Row, parsed: ParsedRuns) -> None:
-    store, archive = step.store, archive_of(step.store)
-    folders = parsed.archive(archive)
+def _apply_run(step: Step, run: Row, archived: ArchivedRuns) -> None:
+    store, folder = step.store, archived.folders.get(run.run_id)
 
     def track_run() -> dict[str, int]:
-        if not folders:
+        if not folder:
             return dict.fromkeys((*_CHANGE_COUNTS, "unknown_sightings"), 0)
-        release_snapshot(step, archive, folders[0])
-        return apply_snapshots(step, archive.read_folders(folders), *known_tables(store)).totals.asDict()
+        release_snapshot(step, archived.archive, folder)
+        return apply_snapshots(step, archived.snapshots, *known_tables(store)).totals.asDict()
 
     counts, (history_rows, known_assets), _ = side_by_side(
-        store.spark, track_run, lambda: (store.size(HISTORY), store.size(ASSETS)), lambda: parsed.save_reports(step)
+        store.spark, track_run, lambda: (store.size(HISTORY), store.size(ASSETS)), lambda: archived.save_reports(step)
     )
     history_rows += counts["new_assets"] + counts["changed_assets"]
     known_assets += counts["unknown_sightings"]
     step.marker.sizes |= {HISTORY.name: history_rows, ASSETS.name: known_assets}
 
-    status = "published" if folders else "aborted"
+    status = "published" if folder else "aborted"
     entry = run.asDict() | counts | {"status": status, "history_rows": history_rows, "known_assets": known_assets}
     one_row = store.spark.range(0, 1, numPartitions=1)
     step.add(RUN_LOG, one_row.select([F.lit(entry[name]).alias(name) for name in RUN_LOG.schema.names]))

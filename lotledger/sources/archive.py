@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.schema import KEY, SNAPSHOT, SNAPSHOT_COLUMNS
+from lotledger.schema import KEY, SNAPSHOT_COLUMNS, TEXT, schema_of
 from lotledger.sources.folders import empty_table, find, touch
 
 
@@ -47,7 +47,7 @@ class SnapshotArchive:
     def add(self, snapshots: DataFrame, precedence: Column | None = None) -> list[str]:
         """Write every snapshot as it is, also those that a later one of their day hides. Returns their folders.
 
-        `precedence`, digits of a fixed length, keeps runs of the same time apart and says which of them is later.
+        `precedence`, a text of fixed length, keeps runs of the same time apart and says which of them is later.
         """
         attempt = f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}"
         rank = F.lit("-") if precedence is None else precedence
@@ -80,12 +80,12 @@ class SnapshotArchive:
         limit = "".join(filter(str.isdigit, moment.isoformat(timespec="microseconds")))
         return self.read_folders([folder for folder in self._complete() if _time_observed(folder) <= limit][-1:])
 
-    def read_folders(self, folders: list[str]) -> DataFrame:
-        """The snapshots in run folders, which never change once they are written."""
-        if not folders:
-            return empty_table(self.spark, SNAPSHOT)
-        reader = self.spark.read.schema(SNAPSHOT).option("basePath", self.root)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(*SNAPSHOT_COLUMNS)
+    def read_folders(self, folders: list[str], *leading: Column) -> DataFrame:
+        """The snapshots in run folders, which never change. `leading` columns may use the folder's name, `run`."""
+        columns, paths = schema_of(*SNAPSHOT_COLUMNS, run=TEXT), [f"{self.root}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(columns).option("basePath", self.root)
+        rows = reader.parquet(*paths) if paths else empty_table(self.spark, columns)
+        return rows.select(*leading, *SNAPSHOT_COLUMNS)
 
     def superseded(self) -> list[str]:
         """Folders of replaced runs, which a retention policy may expire once a later run has been tracked."""

@@ -167,7 +167,9 @@ class Step:
         path = f"{self.store.root}/{table.name}/{folder}"
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in table.schema.toNullable()])
         if table.part is None:
-            typed.write.parquet(path)
+            # Bloom filters let a lookup of a few keys skip the row groups that lack them.
+            filters = {f"parquet.bloom.filter.enabled#{key}": True for key in table.keys}
+            typed.write.options(**filters, **{"parquet.bloom.filter.adaptive.enabled": True}).parquet(path)
             return folder, [_WHOLE_TABLE]
         parted = typed.withColumn("part", table.part()).sortWithinPartitions("part", table.schema.names[0])
         parted.write.parquet(path, partitionBy="part")

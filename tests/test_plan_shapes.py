@@ -11,7 +11,8 @@ from lotledger.history.changes import last_known_state
 from lotledger.ingest import queries as ingest
 from lotledger.market import queries as market
 from lotledger.operators.skew import prefilter
-from lotledger.schema import KEY
+from lotledger.schema import KEY, schema_of
+from lotledger.sources.store import Table
 from lotledger.sources.tables import Tables
 from tests.support import plan_of, settings
 
@@ -42,12 +43,24 @@ def test_timeline_steps_share_one_shuffle(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("Exchange hashpartitioning") == 1
 
 
-def test_a_few_keys_filter_the_history_before_its_shuffle(spark, sample_dir):
+def test_many_keys_filter_the_history_before_its_shuffle(spark, sample_dir):
     tables = Tables(spark, sample_dir)
-    known = last_known_state(tables.history.transform(prefilter(tables.lookups.select(KEY))))
+    known = last_known_state(tables.history.transform(prefilter(tables.assets.select(KEY))))
     assert "BroadcastHashJoin" in plan_of(known).partition("Exchange hashpartitioning")[2]
 
 
+def test_a_few_keys_skip_the_row_groups_of_a_stored_table(spark, store):
+    table = Table("numbers", schema_of(KEY), keys=(KEY,))
+    for _ in range(2):
+        with store.step() as step:
+            step.add(table, spark.range(80_000).repartition(8).toDF(KEY))
+    found = store.read(table).transform(prefilter(spark.createDataFrame([("40000",)], [KEY])))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(found.collect()) == 1
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2 * 11_000
+
+
 def test_files_are_decoded_and_split_once(spark, sample_dir):
     operators = plan_of(ingest.parse_list_files(spark, sample_dir)).split("+- ")
     assert sum("ISO-8859-1" in operator for operator in operators) == 1
