@@ -17,19 +17,21 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 MAX_PIECES = 4096
 _SAMPLED_ROWS_PER_GROUP = 32
 _KEYS_PUSHED_TO_SCAN = 256
+# Up to this many heavy groups enter the plan as constants; more are written as a table.
+_GROUPS_IN_PLAN = 1024
 
 
 @dataclass(frozen=True)
 class Groups:
     """The grouping keys of a table, and the groups that a sample shows to be heavy.
 
-    `heavy` is a table of every such group, by a hash of its keys, with the number of pieces that it is cut
-    into. The estimate only decides how work is spread; results are the same whatever it says, so one
+    `heavy` names every such group by a hash of its keys, in a tuple or, if they are many, in a table with
+    their sizes. The estimate only decides how work is spread; results are the same whatever it says, so one
     measurement can serve every table derived from the measured one.
     """
 
     keys: tuple[str, ...]
-    heavy: "LookupTable | None" = None
+    heavy: "tuple[int, ...] | LookupTable" = ()
     piece_rows: float = math.inf
     most_pieces: int = 1
 
@@ -48,17 +50,18 @@ class Groups:
             rows.select(*keys)
             .sample(fraction, seed=0)
             .groupBy(_fingerprint(keys).alias("_group"))
-            .agg((F.count("*") / fraction).alias("size"))
-            .where(F.col("size") > max_rows)
+            .agg((F.count("*") / fraction).alias("_size"))
+            .where(F.col("_size") > max_rows)
         )
-        if sizes.isEmpty():
-            return cls(tuple(keys))
-        sizes = materialize(sizes)
-        count, total, largest = (value or 0 for value in sizes.agg(F.count("*"), F.sum("size"), F.max("size")).first())
+        found = dict(sizes.head(_GROUPS_IN_PLAN + 1))
+        if len(found) <= _GROUPS_IN_PLAN:
+            heavy, total, largest = tuple(found), sum(found.values()), max(found.values(), default=1)
+        else:
+            sizes = materialize(sizes)
+            heavy = LookupTable.measure(sizes)
+            total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
         piece_rows = max(max_rows / 2, total / MAX_PIECES)
-        pieces = sizes.select("_group", F.ceil(F.col("size") / piece_rows).alias("_pieces"))
-        heavy = LookupTable(pieces, 16 * count <= _broadcast_limit(rows))
-        return cls(tuple(keys), heavy, piece_rows, max(1, math.ceil(largest / piece_rows)))
+        return cls(tuple(keys), heavy, piece_rows, math.ceil(largest / piece_rows))
 
     @property
     def fingerprint(self) -> Column:
@@ -67,13 +70,15 @@ class Groups:
 
     def with_pieces(self, rows: DataFrame) -> DataFrame:
         """Add `_pieces`, the number of pieces of a row's group; null unless the group is heavy."""
+        if isinstance(self.heavy, tuple):
+            return rows.withColumn("_pieces", F.when(self.fingerprint.isin(*self.heavy), self.most_pieces))
         grouped = rows.withColumn("_group", self.fingerprint)
         if self.heavy.is_small:
             marked = self.heavy.join(grouped, ["_group"], "left")
         else:
             salts = F.lit(self.most_pieces)
             marked = _salted(grouped, salts).join(_at_every_salt(self.heavy.rows, salts), ["_group", "_salt"], "left")
-        return marked.drop("_group", "_salt")
+        return marked.withColumn("_pieces", F.ceil(F.col("_size") / self.piece_rows)).drop("_group", "_size", "_salt")
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop copies. If no group is heavy, later steps on these keys reuse the same shuffle."""
@@ -129,8 +134,9 @@ class LookupTable:
     @classmethod
     def measure(cls, rows: DataFrame) -> "LookupTable":
         """Compare the size of a stored or materialized table with `spark.lotledger.maxBroadcastBytes`."""
+        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        return cls(rows, size <= _broadcast_limit(rows))
+        return cls(rows, size <= limit)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False) -> DataFrame:
         """Join `rows`, on the left, with this table."""
@@ -160,10 +166,6 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key)
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
 
