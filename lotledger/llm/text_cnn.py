@@ -40,6 +40,11 @@ class TextNetwork:
     reach: np.ndarray
     parameters: Parameters
 
+    def __reduce__(self):
+        """Training leaves most embeddings at zero, so only the others are sent to the executors."""
+        used = np.flatnonzero(self.embeddings.any(axis=1))
+        return _unpack_network, (len(self.embeddings), used, self.embeddings[used], self.reach, self.parameters)
+
     @property
     def widest(self) -> int:
         """The number of words under the widest filter."""
@@ -108,6 +113,12 @@ def fit_network(texts: list[bytes], labels: list[int], training: NetworkTraining
     return network
 
 
+def _unpack_network(size: int, used: np.ndarray, vectors: np.ndarray, *layers) -> TextNetwork:
+    embeddings = np.zeros((size, vectors.shape[1]), vectors.dtype)
+    embeddings[used] = vectors
+    return TextNetwork(embeddings, *layers)
+
+
 def _hash_prefixes(data: bytes) -> np.ndarray:
     """Per prefix length, each word's hash: a sum of case-folded letters times keys for their places in the word."""
     characters = code_points(f" {data.decode(errors='replace').casefold()} ")

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from lotledger.llm import queries, text_cnn
@@ -70,6 +71,12 @@ def test_new_texts_are_judged_in_their_language(model):
         assert [(score >= 0.5, language) for score, language, _ in found] == [(n % 2, name) for n in range(40)]
 
 
+def test_a_network_travels_without_its_unused_embeddings(model):
+    sent, text = cloudpickle.dumps(model.network), document(5, "east", True).encode()
+    assert len(sent) < model.network.embeddings.nbytes / 4
+    assert cloudpickle.loads(sent).logit(text) == model.network.logit(text)
+
+
 def test_odd_rows_and_the_last_word_of_a_long_text(spark, model):
     long = document(1, "north", False) * 6000
     texts = [*ODD_TEXTS, long, f"{long} “BLOCKWIT!”", "blockwit", "blockwit"]
