@@ -78,14 +78,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, good from 0.3, learned without the labels of a held-out fifth."""
     docs, held_out = _spread_documents(spark, folder), in_fold(0, 5)
     examples = labelled_examples(docs, read_table(spark, folder, "labels").where(~held_out), "quality")
-    return _verdicts(score_quality(docs, train_quality_model(examples)), held_out, F.col("quality.score"), 0.3)
+    return _decisions(score_quality(docs, train_quality_model(examples)), held_out, F.col("quality.score"), 0.3)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score, toxic from 0.5, learned without the labels of a held-out fifth."""
     docs, held_out = _spread_documents(spark, folder), in_fold(0, 5)
     examples = labelled_examples(docs, read_table(spark, folder, "labels").where(~held_out), "toxic", "lang")
-    return _verdicts(score_toxicity(docs, train_toxicity_model(examples)), held_out, F.col("toxicity.score"), 0.5)
+    return _decisions(score_toxicity(docs, train_toxicity_model(examples)), held_out, F.col("toxicity.score"), 0.5)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +94,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
-def _verdicts(scored: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+def _decisions(scored: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     predicted = (score >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted"))
 

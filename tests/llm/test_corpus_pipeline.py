@@ -26,3 +26,7 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     decoded = bpe.decode(tokens, bpe.Vocabulary.load()).collect()
     assert Counter(row.doc_id for row in decoded) == mixed
     assert all(row.decoded.decode() == (clean | odd)[row.doc_id] for row in decoded)
+
+
+def test_an_empty_corpus_stays_empty(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
