@@ -21,14 +21,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/lotledger-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None, rows_per_file: int = 0) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute `rows` once and continue from the written copy.
 
     Unlike an RDD checkpoint, a Parquet copy lets later steps prune columns and gives the optimizer
     a measured size to plan joins with.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy=partition_by)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     if (written := _written_in_block.get()) is not None:
         written.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
