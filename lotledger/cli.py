@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 
 from lotledger import schema
 from lotledger.catalog import all_queries
-from lotledger.explore import alerts, details, extract, facets, figures
-from lotledger.explore.filters import ListingFilter, filter_listings
+from lotledger.explore import alerts, details, extract, figures
+from lotledger.explore.filters import ListingFilter
 from lotledger.explore.saved_filters import FilterIndex, is_valid_pattern
 from lotledger.history import rebuild
 from lotledger.market.inventory import delisted_assets
+from lotledger.market.lifecycle import EVENT_KINDS
 from lotledger.market.prices import price_drops
 from lotledger.market.stages import stage_transitions
-from lotledger.plans import ingestion, refresh, tracking
+from lotledger.plans import ingestion, refresh, tracking, withdrawal
+from lotledger.plans.journal import CannotUndoError
+from lotledger.plans.publishing import CurrentData
+from lotledger.plans.reading import PublishedStore
 from lotledger.session import build_session
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
 from lotledger.sources.csv_export import export_csv
@@ -78,10 +82,14 @@ class Commands:
         return tracking.catch_up(self._store, backlog).orderBy("observed_at")
 
     def refresh(self) -> DataFrame:
-        """The daily job: ingest, archive, track and publish every pending run."""
+        """The daily job: take in late files, then ingest, archive, track and publish every pending run."""
         run_log = refresh.refresh(*self._deliveries, self._store)
         return run_log.orderBy("observed_at", ascending=False)
 
+    def withdraw(self) -> DataFrame:
+        """Take a published run out of the archive, the history and the asset table."""
+        return withdrawal.withdraw_run(self._store, self.options.run)
+
     def rebuild_history(self) -> None:
         """Replace the history: compacted, merged with late snapshots, or replayed from snapshots alone."""
         history = self._store.read(tracking.HISTORY)
@@ -101,15 +109,15 @@ class Commands:
 
     def facets(self) -> DataFrame:
         """Show the states, sale stages and cities that a filter can choose from."""
-        return facets.filter_choices(self._snapshot, self.options.states)
+        return self._published.filter_choices(self.options.states)
 
     def listings(self) -> DataFrame:
         """Show the result table under a filter."""
-        return details.listing_table(filter_listings(self._snapshot, self._filter), labelled=True)
+        return details.listing_table(self._published.listings(self._filter), labelled=True)
 
     def export(self) -> None:
         """Write the filtered listings to a new folder of CSV files."""
-        export_csv(filter_listings(self._snapshot, self._filter), self.options.folder)
+        export_csv(self._published.listings(self._filter), self.options.folder)
 
     def card(self) -> DataFrame:
         """Show one asset's current details."""
@@ -118,14 +126,16 @@ class Commands:
 
     def timeline(self) -> DataFrame:
         """Show one asset's changes."""
-        return details.asset_timeline(self._release.history, self.options.asset, labelled=True)
+        return self._published.timeline(self.options.asset)
 
     def drilldown(self) -> DataFrame:
         """Show details and changes of the listings under a filter, or of the named ones among them."""
-        snapshot, named = self._snapshot, self.options.assets
-        picks = snapshot.where(F.col(schema.KEY).isin(named)) if named else snapshot
-        steps = details.asset_drilldown(snapshot, self._release.history, picks, self._filter)
-        return steps.orderBy(schema.KEY, "step_no")
+        steps = self._published.drilldown(self.options.assets or None, self._filter).orderBy(schema.KEY, "step_no")
+        return steps.withColumnsRenamed(details.TIMELINE_LABELS) if self.options.labelled else steps
+
+    def events(self) -> DataFrame:
+        """Show when assets changed stage, fell in price or left the list, newest first."""
+        return self._published.events(self.options.kinds).orderBy(F.desc("event_date"), schema.KEY, "event_kind")
 
     def price_drops(self) -> DataFrame:
         """Show the price cuts in the tracked history, newest first."""
@@ -137,8 +147,9 @@ class Commands:
 
     def delisted(self) -> DataFrame:
         """Show the assets that have left the list, except those of states whose whole list is missing."""
-        state = self._published.read(tracking.CURRENT_STATE)
-        gone = delisted_assets(self._release.assets, self._release.snapshot, default_states(self.spark), state)
+        store = self._published.store
+        states, state = refresh.fetched_states(store), store.read(tracking.CURRENT_STATE)
+        gone = delisted_assets(self._release.assets, self._release.snapshot, states, state)
         return gone.orderBy(F.desc("last_seen"), schema.KEY)
 
     def hand_over(self) -> None:
@@ -147,6 +158,10 @@ class Commands:
         name = self.options.table
         hand_over(extract.bi_extract(**tables) if name == "extract" else tables[name], self.options.target)
 
+    def publish_current(self) -> None:
+        """Put the published snapshot and its extract at fixed paths, unless a newer snapshot is there."""
+        CurrentData(self.spark, self.options.target).publish(*self._release, self.options.allow_older)
+
     def alerts(self) -> None:
         """Queue notices about the current snapshot's price cuts in the store's outbox."""
         alerts.queue_alerts(self._store, self._snapshot, self._release.history, self._tables.saved_filters)
@@ -180,12 +195,12 @@ class Commands:
         return Store(self.spark, self.options.store)
 
     @cached_property
-    def _published(self) -> Store:
-        return self._store.pinned()
+    def _published(self) -> PublishedStore:
+        return PublishedStore(self.spark, self.options.store, getattr(self.options, "untracked", False))
 
-    @cached_property
+    @property
     def _release(self) -> tracking.Release:
-        return tracking.current_release(self._published)
+        return self._published.release
 
     @property
     def _tables(self) -> Tables:
@@ -213,7 +228,7 @@ class Commands:
 
     @property
     def _snapshot(self) -> DataFrame:
-        return self._archive.latest() if self.options.untracked else self._release.snapshot
+        return self._published.snapshot
 
     @property
     def _filter(self) -> ListingFilter:
@@ -258,6 +273,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.ingest, store, files, result).add_argument("--runs", type=int, nargs="+", help="run ids")
     command(Commands.track, store, result).add_argument("--archive", help="an archive other than the store's own")
     command(Commands.catch_up, store, backlog, result)
+    command(Commands.withdraw, store, result).add_argument("run", type=int, help="the run id")
     command(Commands.archive, data, store)
     command(Commands.import_tables, data, store)
     command(Commands.import_legacy, data, store)
@@ -269,12 +285,18 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.export, store, release, choice).add_argument("folder")
     command(Commands.card, store, release, result).add_argument("asset", help="the asset number")
     command(Commands.timeline, store, result).add_argument("asset", help="the asset number")
-    command(Commands.drilldown, store, release, choice, result).add_argument("assets", nargs="*", help="asset numbers")
+    drilling = command(Commands.drilldown, store, release, choice, result)
+    drilling.add_argument("assets", nargs="*", help="asset numbers")
+    drilling.add_argument("--labelled", action="store_true", help="show the timeline under its display labels")
+    command(Commands.events, store, result).add_argument("--kinds", nargs="+", choices=EVENT_KINDS, default=EVENT_KINDS)
     for analysis in (Commands.price_drops, Commands.stage_moves, Commands.delisted):
         command(analysis, store, result)
     handing = command(Commands.hand_over, store)
     handing.add_argument("table", choices=[*tracking.Release._fields, "extract"])
     handing.add_argument("target", help="the folder that other tools read")
+    publishing = command(Commands.publish_current, store)
+    publishing.add_argument("target", help="other tools read current/snapshot and current/extract in this folder")
+    publishing.add_argument("--allow-older", action="store_true", help="replace a newer snapshot, as after withdraw")
     command(Commands.alerts, data, store, release)
     stream = command(Commands.stream, store)
     stream.add_argument("--data", help="folder of the input tables, for the jobs files, alerts and trending")
@@ -309,7 +331,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 result.show(options.rows, truncate=False)
     except argparse.ArgumentError as error:
         parser.error(str(error))
-    except (NoSnapshotError, FileExistsError) as error:
+    except (NoSnapshotError, CannotUndoError, FileExistsError) as error:
         print(f"lotledger: {error}", file=sys.stderr)
         return 1
     return 0

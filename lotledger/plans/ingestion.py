@@ -51,10 +51,10 @@ class ArchivedRuns(NamedTuple):
         run_id = F.regexp_extract("run", _RUN_ID_IN_FOLDER, 1).cast("long").alias("run_id")
         return self.archive.read_folders(list(self.folders.values()), run_id)
 
-    def of_run(self, run_id: int) -> "ArchivedRuns":
-        """The share of one run."""
-        folders = {number: folder for number, folder in self.folders.items() if number == run_id}
-        is_own = F.col("run_id") == run_id
+    def of_runs(self, *run_ids: int) -> "ArchivedRuns":
+        """The share of some of the runs."""
+        folders = {number: folder for number, folder in self.folders.items() if number in run_ids}
+        is_own = F.col("run_id").isin(*run_ids)
         return ArchivedRuns(self.archive, folders, self.report.where(is_own), self.rejected.where(is_own))
 
     def save_reports(self, step: Step) -> None:

@@ -5,14 +5,22 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.plans import ingestion, refresh, tracking
+from lotledger.explore.filters import ListingFilter
+from lotledger.history.revisions import assets_after_withdrawal
+from lotledger.plans import ingestion, refresh, tracking, withdrawal
+from lotledger.plans.publishing import CurrentData
+from lotledger.plans.reading import PublishedStore
 from lotledger.plans.tracking import ASSETS, HISTORY
-from lotledger.schema import HISTORY_COLUMNS, KEY
+from lotledger.schema import HISTORY_COLUMNS, INT, KEY, LONG, SNAPSHOT_COLUMNS, TRACKED, schema_of
 from lotledger.sources.archive import NoSnapshotError
-from lotledger.sources.snapshots import latest_rows
+from lotledger.sources.folders import empty_table, exists
+from lotledger.sources.scratch import scratch_folder
+from lotledger.sources.snapshots import latest_rows, latest_snapshot, newest_time
 from lotledger.sources.store import Step, Store
 from lotledger.sources.tables import Tables
 
+AFFORDABLE_DISCOUNTS = ListingFilter(states=("GO", "MG", "RJ", "SP"), max_price=500_000, min_discount=10)
+
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each run's list files into one typed, de-duplicated snapshot, and archive it."""
@@ -80,6 +88,48 @@ def resume_interrupted_tracking(spark: SparkSession, data_dir: str) -> DataFrame
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, archive, track and publish every pending run. Returns one row per run."""
+    return _refreshed_store(spark, data_dir).read(refresh.RUN_LOG).drop("files")
+
+
+def store_lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, and report from its store when assets changed stage, fell in price or left the list."""
+    return PublishedStore(spark, _refreshed_store(spark, data_dir).root).events()
+
+
+def explore_published_store(
+    spark: SparkSession, data_dir: str, choice: ListingFilter = AFFORDABLE_DISCOUNTS
+) -> DataFrame:
+    """Run the daily job, and show from its store the timelines of the assets that users picked within a filter."""
+    published = PublishedStore(spark, _refreshed_store(spark, data_dir).root)
+    steps = published.drilldown(Tables(spark, data_dir).lookups, choice)
+    current = (f"current_{name}" for name in ("preco", "desconto", "modalidade"))
+    return steps.select(KEY, "step_no", "observed_date", *TRACKED, "uf", "cidade", *current)
+
+
+def roll_back_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job and withdraw its last published run. Returns the asset table that readers get back."""
+    store = _refreshed_store(spark, data_dir)
+    published_history = store.read(HISTORY)
+    if (run_id := withdrawal.last_published_run(store)) is not None:
+        withdrawal.withdraw_run(store, run_id)
+    return assets_after_withdrawal(*tracking.current_release(store), published_history)
+
+
+def publish_current_data(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Offer the last two snapshots to fixed paths, the older one again at the end, and read what stands there."""
+    tables, current = Tables(spark, data_dir), CurrentData(spark, target or scratch_folder(spark, "current"))
+    older = latest_snapshot(tables.snapshots.where(F.col("observed_at") < newest_time(tables.snapshots)))
+    for snapshot in (older, tables.latest(), older):
+        with suppress(NoSnapshotError):
+            current.publish(snapshot, tables.history, tables.assets)
+    if not exists(spark, current.snapshot_path):
+        return empty_table(spark, schema_of(*SNAPSHOT_COLUMNS, days_listed=INT, price_cuts=LONG))
+    ages = spark.read.parquet(current.extract_path).select(KEY, "days_listed", "price_cuts")
+    return spark.read.parquet(current.snapshot_path).join(ages, KEY)
+
+
+def _refreshed_store(spark: SparkSession, data_dir: str) -> Store:
     tables = Tables(spark, data_dir)
     store = tracking.import_tables(Store.scratch(spark), tables.history, tables.assets)
-    return refresh.refresh(tables.fetches, tables.runs, tables.states, store).drop("files")
+    refresh.refresh(tables.fetches, tables.runs, tables.states, store)
+    return store

@@ -1,76 +1,85 @@
 """The daily job from end to end: ingest, archive, track and publish."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.ingest.snapshots import stamp_runs
 from lotledger.plans.concurrency import side_by_side
-from lotledger.plans.ingestion import ArchivedRuns, archive_runs
-from lotledger.plans.tracking import ASSETS, HISTORY, apply_snapshots, known_tables, release_snapshot
-from lotledger.schema import LONG, TEXT, TIME, schema_of
+from lotledger.plans.ingestion import archive_runs
+from lotledger.plans.journal import RUN_LOG, CannotUndoError, Run, applied_runs, apply_run, undo_from
+from lotledger.plans.tracking import withdrawn_runs
+from lotledger.schema import LONG, TIME, schema_of
+from lotledger.sources.archive import time_digits
+from lotledger.sources.landing import STATE_ORDER, default_states
 from lotledger.sources.store import Step, Store, Table
 
 log = logging.getLogger(__name__)
 
-_CHANGE_COUNTS = ("assets_seen", "new_assets", "changed_assets")
+# One row each time that files of a run were taken in after it, or a later run, had been published.
+LATE_FILES = Table("late_files", schema_of(run_id=LONG, observed_at=TIME, files_before=LONG, files=LONG))
 
-RUN_LOG = Table(
-    "run_log",
-    schema_of(
-        run_id=LONG,
-        observed_at=TIME,
-        status=TEXT,
-        **dict.fromkeys((*_CHANGE_COUNTS, "history_rows", "known_assets", "files"), LONG),
-    ),
-)
+_STATES = "states"
 
 
 def refresh(fetches: DataFrame, runs: DataFrame, states: DataFrame, store: Store) -> DataFrame:
     """Process every fetched run that the store has not published yet, oldest first; return the run log.
 
     Scheduled and manual runs are treated alike. Each run is one step of the store, so after a stop the job goes on
-    with the first unfinished run and leaves the same tables. A run that has gained files since it was published is
-    processed again and gets another row in the log; history rows that it wrote before stay as they are.
+    with the first unfinished run and leaves the same tables. Withdrawn runs are left out.
+
+    Files that landed late are taken in first, in one step: the tables go back to before the earliest run that gained
+    files, and that run and all later ones are applied again. Only the runs that gained files are parsed anew.
     """
     pending = pending_runs(fetches, runs, store)
-    if pending:
-        archived = archive_runs(fetches, runs, states, store, [run.run_id for run in pending])
-        for run in pending:
-            if run.files_before:
-                log.warning("Run %s had %d files when published, now %d.", run.run_id, run.files_before, run.files)
-            with store.step() as step:
-                _apply_run(step, run, archived.of_run(run.run_id))
+    if not pending:
+        return store.read(RUN_LOG)
+
+    archived, codes = side_by_side(
+        store.spark,
+        lambda: archive_runs(fetches, runs, states, store, [run.run_id for run in pending]),
+        lambda: [state.uf for state in states.orderBy("source_rank").collect()],
+    )
+    due = {run._replace(folder=archived.folders.get(run.run_id)): before for run, before in pending.items()}
+    newest = next(applied_runs(store), None)
+    late = {run: before for run, before in due.items() if before or (newest and run.turn < newest.turn)}
+
+    work = [(list(late), partial(_take_in_late_files, late=late))] if late else []
+    work += [([run], partial(apply_run, run=run)) for run in due if run not in late]
+    for own_runs, apply in work:
+        with store.step() as step:
+            step.marker.notes[_STATES] = codes
+            parsed = archived.of_runs(*(run.run_id for run in own_runs))
+            side_by_side(store.spark, partial(apply, step), partial(parsed.save_reports, step))
     return store.read(RUN_LOG)
 
 
-def pending_runs(fetches: DataFrame, runs: DataFrame, store: Store) -> list[Row]:
-    """The runs with files that the log lacks, in order: `run_id`, `observed_at` as text, `files`, `files_before`."""
-    fetched = stamp_runs(runs).join(fetches.groupBy("run_id").agg(F.count("*").alias("files")), "run_id")
+def pending_runs(fetches: DataFrame, runs: DataFrame, store: Store) -> dict[Run, int]:
+    """The runs that have more files than the log knows of, in order, each with the number that it knows of."""
+    wanted = stamp_runs(runs).where(~F.col("run_id").isin(list(withdrawn_runs(store))))
+    fetched = wanted.join(fetches.groupBy("run_id").agg(F.count("*").alias("files")), "run_id")
     logged = store.read(RUN_LOG).groupBy("run_id").agg(F.max("files").alias("files_before"))
-    pending = fetched.join(logged, "run_id", "left").where(F.col("files") > F.coalesce("files_before", F.lit(0)))
-    rows = pending.select("run_id", F.col("observed_at").cast("string"), "started_utc", "files", "files_before")
-    return sorted(rows.collect(), key=lambda run: (run.started_utc, run.run_id))
-
-
-def _apply_run(step: Step, run: Row, archived: ArchivedRuns) -> None:
-    store, folder = step.store, archived.folders.get(run.run_id)
-
-    def track_run() -> dict[str, int]:
-        if not folder:
-            return dict.fromkeys((*_CHANGE_COUNTS, "unknown_sightings"), 0)
-        release_snapshot(step, archived.archive, folder)
-        return apply_snapshots(step, archived.snapshots, *known_tables(store)).totals.asDict()
-
-    counts, (history_rows, known_assets), _ = side_by_side(
-        store.spark, track_run, lambda: (store.size(HISTORY), store.size(ASSETS)), lambda: archived.save_reports(step)
-    )
-    history_rows += counts["new_assets"] + counts["changed_assets"]
-    known_assets += counts["unknown_sightings"]
-    step.marker.sizes |= {HISTORY.name: history_rows, ASSETS.name: known_assets}
-
-    status = "published" if folder else "aborted"
-    entry = run.asDict() | counts | {"status": status, "history_rows": history_rows, "known_assets": known_assets}
-    one_row = store.spark.range(0, 1, numPartitions=1)
-    step.add(RUN_LOG, one_row.select([F.lit(entry[name]).alias(name) for name in RUN_LOG.schema.names]))
+    before = F.coalesce("files_before", F.lit(0))
+    pending = fetched.join(logged, "run_id", "left").where(F.col("files") > before)
+    run = F.struct(time_digits(F.col("started_utc")), "run_id", F.col("observed_at").cast("string"), "files")
+    return {Run(*fields): files for fields, files in sorted(pending.select(run, before).collect())}
+
+
+def fetched_states(store: Store) -> DataFrame:
+    """The states whose lists the daily job last read into the store; all states if it has never run."""
+    return default_states(store.spark, store.marker().notes.get(_STATES, STATE_ORDER))
+
+
+def _take_in_late_files(step: Step, late: dict[Run, int]) -> None:
+    try:
+        undone = undo_from(step, next(iter(late)))
+    except CannotUndoError as error:
+        undone = []
+        log.warning("%s The late files are tracked on top of them; merge late snapshots to put them in place.", error)
+    for run, before in late.items():
+        log.warning("Run %s had %d files when the store was published, now %d.", run.run_id, before, run.files)
+        step.add_row(LATE_FILES, run._asdict() | {"files_before": before})
+    for _, run in sorted({run.turn: run for run in (*undone, *late)}.items()):
+        apply_run(step, run)

@@ -36,7 +36,9 @@ CURRENT_STATE = Table("current_state", schema_of(KEY, "observed_at", *TRACKED),
 ASSETS = Table("asset_meta", schema.ASSETS, keys=(KEY,))
 TRACKING_LOG = Table("tracking_log", schema_of("observed_at", **dict.fromkeys(REPORT_COUNTS, LONG), step=LONG))
 
-_RELEASED_SNAPSHOT = "released_snapshot"
+# Notes that are published with the tables.
+RELEASED_SNAPSHOT = "released_snapshot"
+WITHDRAWN_RUNS = "withdrawn_runs"
 
 
 class Outcome(NamedTuple):
@@ -55,22 +57,28 @@ class Release(NamedTuple):
 
 
 def archive_of(store: Store) -> SnapshotArchive:
-    """The snapshot archive that lies beside a store's tables."""
-    return SnapshotArchive(store.spark, f"{store.root}/snapshots")
+    """The snapshot archive that lies beside a store's tables, without the runs that have been withdrawn."""
+    return SnapshotArchive(store.spark, f"{store.root}/snapshots", tuple(withdrawn_runs(store).values()))
+
+
+def withdrawn_runs(store: Store) -> dict[int, str]:
+    """The archive folder of each withdrawn run, by its id."""
+    return dict(store.marker().notes.get(WITHDRAWN_RUNS, ()))
 
 
 def current_release(store: Store) -> Release:
     """The newest tracked snapshot with its history and asset table. They change only when a step is published."""
     store = store.pinned()
-    folder, elsewhere = store.marker().notes.get(_RELEASED_SNAPSHOT, (None, None))
+    folder, elsewhere = store.marker().notes.get(RELEASED_SNAPSHOT, (None, None))
     archive = SnapshotArchive(store.spark, elsewhere) if elsewhere else archive_of(store)
     return Release(archive.read_folders([folder] if folder else []), store.read(HISTORY), store.read(ASSETS))
 
 
 def release_snapshot(step: Step, archive: SnapshotArchive, folder: str) -> None:
     """Show an archived snapshot to readers together with the step's tables, unless they see a newer one."""
-    if folder > step.marker.notes.get(_RELEASED_SNAPSHOT, [""])[0]:
-        step.marker.notes[_RELEASED_SNAPSHOT] = folder, None if archive == archive_of(step.store) else archive.root
+    if folder > step.marker.notes.get(RELEASED_SNAPSHOT, [""])[0]:
+        is_own = archive.root == archive_of(step.store).root
+        step.marker.notes[RELEASED_SNAPSHOT] = folder, None if is_own else archive.root
 
 
 def import_tables(store: Store, history: DataFrame | None = None, assets: DataFrame | None = None) -> Store:

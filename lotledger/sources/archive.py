@@ -20,11 +20,12 @@ class SnapshotArchive:
 
     A rerun replaces its day by adding a run folder with a greater name, and readers take only the greatest
     complete folder of each day. A failed write therefore never damages a stored day, and a query that is
-    reading the replaced run can finish.
+    reading the replaced run can finish. The runs of the `withdrawn` folders count as never written.
     """
 
     spark: SparkSession
     root: str
+    withdrawn: tuple[str, ...] = ()
 
     def store(self, snapshots: DataFrame) -> list[date]:
         """Store each day's newest snapshot, without copies of rows, unless one as new is there.
@@ -93,7 +94,8 @@ class SnapshotArchive:
 
     def _complete(self) -> list[str]:
         markers = find(self.spark, self.root, "observed_date=*/run=*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+        written, hidden = (marker.removesuffix("/_SUCCESS") for marker in markers), set(map(_run, self.withdrawn))
+        return [folder for folder in written if _run(folder) not in hidden]
 
 
 def time_digits(time: Column) -> Column:
@@ -105,5 +107,9 @@ def _day(path: str) -> date:
     return date.fromisoformat(path.removeprefix("observed_date=").partition("/")[0])
 
 
+def _run(path: str) -> str:
+    return path.rpartition("_")[0]
+
+
 def _time_observed(path: str) -> str:
     return path.partition("/run=")[2].partition("_")[0]

@@ -1,9 +1,11 @@
 """Tables at fixed paths, for tools that read plain Parquet and know nothing of stores."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.sources import folders
 
@@ -11,20 +13,32 @@ _OWN_FOLDER = "_LOTLEDGER"
 
 
 def hand_over(rows: DataFrame, target: str) -> DataFrame:
-    """Make `rows` all that the folder `target` holds, and read them back.
+    """Make `rows` all that the folder `target` holds, as its `next_version`, and read them back."""
+    with next_version(rows.sparkSession, target) as draft:
+        rows.write.parquet(draft)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
-    They are written beside it and then take its place, so a failed write leaves the earlier version in use. That
-    version is kept in `<target>.versions/` for a retention policy to expire. A folder with other content is refused.
+
+@contextmanager
+def next_version(spark: SparkSession, target: str) -> Iterator[str]:
+    """Name a folder beside `target` that takes its place when the block ends without an error.
+
+    A failed write therefore leaves the earlier version in use. That version is kept in `<target>.versions/` for a
+    retention policy to expire. A folder with other content is refused.
     """
-    spark, target = rows.sparkSession, target.rstrip("/")
+    target = target.rstrip("/")
     is_taken = folders.exists(spark, target)
     if is_taken and folders.find(spark, target, "*") and not folders.exists(spark, f"{target}/{_OWN_FOLDER}"):
         raise FileExistsError(f"{target} holds files that lotledger did not write.")
 
     version = f"{target}.versions/{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-    rows.write.parquet(f"{version}-new")
+    yield f"{version}-new"
     folders.touch(spark, f"{version}-new/{_OWN_FOLDER}")
     if is_taken:
         folders.move(spark, target, f"{version}-replaced")
-    folders.move(spark, f"{version}-new", target)
-    return spark.read.schema(rows.schema).parquet(target)
+    try:
+        folders.move(spark, f"{version}-new", target)
+    except Exception:
+        if is_taken:
+            folders.move(spark, f"{version}-replaced", target)
+        raise

@@ -1,5 +1,7 @@
 """List files as they lie in a landing folder: `run_<run>/<any name>_<state>[_<file number>].csv`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +60,10 @@ def landed_runs(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark, folder).groupBy("run_id").agg(F.min("landed_utc").alias("started_utc"))
 
 
-def default_states(spark: SparkSession) -> DataFrame:
-    """A state table in the order of `STATE_ORDER`."""
-    states = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(STATE_ORDER))).alias("index", "uf"))
+def default_states(spark: SparkSession, order: Sequence[str] = STATE_ORDER) -> DataFrame:
+    """A state table with the states ranked in `order`."""
+    codes = F.lit(list(order)).cast("array<string>")
+    states = spark.range(1, numPartitions=1).select(F.posexplode(codes).alias("index", "uf"))
     return states.select("uf", (F.col("index") + 1).alias("source_rank"))
 
 

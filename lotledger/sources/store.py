@@ -5,6 +5,7 @@ that make up each table from then on:
 
     <root>/<table>/write=<step number>.<write number>.<attempt>/[part=<value>/]
     <root>/_published/<step number>.json
+    <root>/_savepoints/<name>.json
 
 Readers see published steps only. A job that stops half way changes nothing for them, and nothing that it wrote
 is ever taken up. Nothing is overwritten or deleted. A store takes one writing job at a time.
@@ -14,7 +15,7 @@ import copy
 import itertools
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -78,7 +79,7 @@ class Store:
             newest, stride = newest + stride, 2 * stride
         while stride := stride // 2:
             newest += stride * folders.exists(self.spark, self.marker_path(newest + stride))
-        return Marker(**json.loads(folders.read_text(self.spark, self.marker_path(newest)))) if newest else Marker()
+        return self._load(self.marker_path(newest)) if newest else Marker()
 
     def marker_path(self, number: int) -> str:
         """The file that publishes a step."""
@@ -88,6 +89,16 @@ class Store:
         """A view that ignores later steps, for reading several tables as of one moment."""
         return Store(self.spark, self.root, self.marker())
 
+    def save_point(self) -> str:
+        """Remember which folders make up the tables in this view, and return a name for `at`. No row is copied."""
+        name = uuid.uuid4().hex
+        folders.create_text(self.spark, f"{self.root}/_savepoints/{name}.json", json.dumps(asdict(self.marker())))
+        return name
+
+    def at(self, save_point: str) -> "Store":
+        """A view of the tables as they were at a `save_point`."""
+        return Store(self.spark, self.root, self._load(f"{self.root}/_savepoints/{save_point}.json"))
+
     def read(self, table: Table, parts: Iterable[Any] | None = None) -> DataFrame:
         """The table as published, or only the partitions with these values; empty if it has never been written."""
         return _read_folders(self, table, self.paths(table.name, parts))
@@ -123,6 +134,9 @@ class Store:
             step.replace(table, rows)
         return self.read(table)
 
+    def _load(self, path: str) -> Marker:
+        return Marker(**json.loads(folders.read_text(self.spark, path)))
+
 
 class Step:
     """Writes that are published together, on top of the view `store`. Different tables may be written at once."""
@@ -133,6 +147,17 @@ class Step:
         self.marker.number += 1
         self._write_numbers = itertools.count()
 
+    def draft(self) -> Store:
+        """A view of the tables with what the step has written so far."""
+        return Store(self.store.spark, self.store.root, copy.deepcopy(self.marker))
+
+    def restore(self, earlier: Store, tables: Iterable[Table], notes: Iterable[str] = ()) -> None:
+        """Make tables and notes what they are in an earlier view of the store. No row is read or written."""
+        then, names = copy.deepcopy(earlier.marker()), [table.name for table in tables]
+        _reset_entries(self.marker.writes, then.writes, names)
+        _reset_entries(self.marker.sizes, then.sizes, names)
+        _reset_entries(self.marker.notes, then.notes, notes)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self.marker.writes.pop(table.name, None)
@@ -154,6 +179,11 @@ class Step:
             for part, start in due.items():
                 writes[part][start:] = [(folder, writes[part][start][1] + 1)]
 
+    def add_row(self, table: Table, values: Mapping[str, Any]) -> None:
+        """Add one row of constants, such as an entry in a log."""
+        one_row = self.store.spark.range(0, 1, numPartitions=1)
+        self.add(table, one_row.select([F.lit(values[name]).alias(name) for name in table.schema.names]))
+
     def publish(self) -> None:
         """Show the step's writes to readers."""
         path = self.store.marker_path(self.marker.number)
@@ -176,6 +206,13 @@ class Step:
         return folder, [f"/{part}" for part in folders.find(self.store.spark, path, "part=*")]
 
 
+def _reset_entries(now: dict, then: dict, names: Iterable[str]) -> None:
+    for name in names:
+        now.pop(name, None)
+        if name in then:
+            now[name] = then[name]
+
+
 def _first_to_merge(writes: list[tuple[str, int]]) -> int:
     """From where on the newest writes are due to become one, as digits carry over in counting."""
     start, merges = len(writes) - 1, [merged for _, merged in writes]

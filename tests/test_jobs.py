@@ -103,7 +103,8 @@ def test_files_that_land_late_are_taken_up_without_reading_the_history(spark, st
         patch.setattr(Store, "read", lambda self, table: opened.append(table) or read(self, table))
         run_log = refresh.refresh(*deliveries(spark, (1, "SP", "1;10"), (1, "RJ", "2;20")), store)
     assert tracking.CURRENT_STATE in opened and HISTORY not in opened
-    assert tuples(run_log, "files", "new_assets", "history_rows", "known_assets") == [(1, 1, 1, 1), (2, 1, 2, 2)]
+    assert tuples(run_log, "files", "new_assets", "history_rows", "known_assets") == [(2, 2, 2, 2)]
+    assert tuples(store.read(refresh.LATE_FILES), "run_id", "files_before", "files") == [(1, 1, 2)]
     assert [tuples(table, KEY) for table in tracking.current_release(store)] == [[("1",), ("2",)]] * 3
 
 
