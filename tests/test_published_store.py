@@ -6,7 +6,7 @@ from lotledger import schema
 from lotledger.cli import main
 from lotledger.explore.filters import ListingFilter
 from lotledger.history.revisions import assets_after_withdrawal, history_revisions
-from lotledger.plans import journal, publishing, refresh, tracking
+from lotledger.plans import journal, publishing, queries, refresh, tracking
 from lotledger.plans.journal import CannotUndoError
 from lotledger.plans.publishing import CurrentData
 from lotledger.plans.reading import NO_HISTORY, PublishedStore
@@ -15,7 +15,8 @@ from lotledger.schema import KEY
 from lotledger.sources import folders
 from lotledger.sources.archive import NoSnapshotError
 from lotledger.sources.store import Store
-from tests.support import asset, day, frame, listing, moment, splitting, tuples
+from tests import plain_store
+from tests.support import assert_same_rows, asset, day, frame, listing, moment, splitting, tuples
 
 # Made-up list files as (run id, state, records). Runs 2 and 3 share a day, and run 4 has no rows.
 FILES = [
@@ -170,3 +171,15 @@ def test_the_fixed_paths_hold_one_whole_version(spark, tmp_path, monkeypatch):
             publish(listing("03", 3))
     assert found() == [[("02",)]] * 2
     assert publish(listing("01", 1), allow_older=True) and found() == [[("01",)]] * 2
+
+
+@pytest.fixture(scope="module")
+def publications(spark, sample_dir):
+    return plain_store.publications(sample_dir, queries.ingest_snapshots(spark, sample_dir).toArrow().to_pylist())
+
+
+@pytest.mark.parametrize("name", ["store_lifecycle_report", "explore_published_store", "roll_back_run"])
+def test_store_queries_equal_their_plain_versions(spark, sample_dir, publications, name):
+    expected = list(getattr(plain_store, name)(sample_dir, publications))
+    assert expected
+    assert_same_rows(getattr(queries, name)(spark, sample_dir).collect(), expected)
