@@ -1,4 +1,8 @@
-"""A convolutional text classifier (Kim, 2014) over hashed word embeddings, in NumPy."""
+"""A convolutional text classifier (Kim, 2014) over hashed word embeddings, in NumPy.
+
+Max pooling keeps each filter's few highest responses (k-max pooling, Kalchbrenner et al., 2014). The highest alone
+could not tell a text that is full of telling words from a long one in which a single such word turns up by chance.
+"""
 
 import unicodedata
 from dataclasses import dataclass
@@ -19,12 +23,16 @@ _CHANCE_DEVIATIONS = 4.0
 
 @dataclass(frozen=True)
 class NetworkTraining:
-    """`2**bits` embeddings of `dimensions` numbers, `filters` filters of each width, and `steps` batches to fit."""
+    """`2**bits` embeddings of `dimensions` numbers, and `filters` filters of each width, fitted in `steps` batches.
+
+    Pooling keeps `maxima` responses of each filter.
+    """
 
     bits: int = 20
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
+    maxima: int = 3
     steps: int = 300
     batch: int = 32
     rate: float = 0.01
@@ -50,6 +58,11 @@ class TextNetwork:
         """The number of words under the widest filter."""
         return self.reach.shape[1] // self.embeddings.shape[1]
 
+    @property
+    def maxima(self) -> int:
+        """The number of responses that pooling keeps of each filter."""
+        return self.parameters["output"].shape[1]
+
     def logit(self, data: bytes) -> float:
         """The log odds of label 1 for a whole text."""
         return self.pool(self.rows_of(data))[0]
@@ -61,38 +74,38 @@ class TextNetwork:
         single collision of hashes makes one word into another.
         """
         hashes = scramble(np.hstack([_hash_prefixes(section) for section in sections(data)]))
-        rows = np.full((len(hashes), hashes.shape[1] + self.widest), _PADDING_ROW, np.int32)
+        rows = np.full((len(hashes), hashes.shape[1] + self.widest + self.maxima - 1), _PADDING_ROW, np.int32)
         rows[:, : hashes.shape[1]] = hashes & np.uint64(len(self.embeddings) - 1)
         return rows
 
     def pool(self, rows: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The logit, each filter's rectified maximum over the text, and the window at which it was reached."""
-        filters = self.parameters["filters"]
-        peaks, windows = np.full(len(filters), -np.inf, filters.dtype), np.zeros(len(filters), int)
+        """The logit, each filter's rectified maxima over the text, and the windows at which they were reached."""
+        filters, output = self.parameters["filters"], self.parameters["output"]
+        peaks, windows = np.full(output.shape, -np.inf, filters.dtype), np.zeros(output.shape, int)
         for start in range(0, rows.shape[1] - self.widest + 1, _SLAB_WORDS):
             vectors = self.embeddings.take(rows[:, start : start + _SLAB_WORDS + self.widest - 1], axis=0).sum(axis=0)
             count = len(vectors) - self.widest + 1
             responses = filters @ np.hstack([vectors[offset : offset + count] for offset in range(self.widest)]).T
-            best = responses.argmax(axis=1)
-            highest = responses[np.arange(len(filters)), best]
-            windows, peaks = np.where(highest > peaks, best + start, windows), np.maximum(peaks, highest)
-        pooled = np.maximum(peaks + self.parameters["filter_bias"], 0)
-        return float(pooled @ self.parameters["output"] + self.parameters["output_bias"][0]), pooled, windows
+            peaks, best = _take_highest(np.hstack([peaks, responses]), self.maxima)
+            earlier = np.take_along_axis(windows, best % self.maxima, axis=1)
+            windows = np.where(best < self.maxima, earlier, best - self.maxima + start)
+        pooled = np.maximum(peaks + self.parameters["filter_bias"][:, None], 0)
+        return float(np.vdot(pooled, output) + self.parameters["output_bias"][0]), pooled, windows
 
     def gradients(self, rows: np.ndarray, label: int) -> tuple[Parameters, np.ndarray, np.ndarray]:
         """The gradient of one text's log loss: by parameter, and by the embedding rows that are returned with it."""
         logit, pooled, windows = self.pool(rows)
         by_logit = float(sigmoid(logit)) - label
         by_peak = by_logit * self.parameters["output"] * (pooled > 0)
-        touched = rows[:, windows[:, None] + np.arange(self.widest)]
+        touched = rows[:, windows[:, :, None] + np.arange(self.widest)]
         inputs = self.embeddings[touched].sum(axis=0)
         by_parameter = {
-            "filters": by_peak[:, None] * inputs.reshape(self.reach.shape) * self.reach,
-            "filter_bias": by_peak,
+            "filters": (by_peak[:, :, None] * inputs.reshape(*pooled.shape, -1)).sum(axis=1) * self.reach,
+            "filter_bias": by_peak.sum(axis=1),
             "output": by_logit * pooled,
             "output_bias": np.array([by_logit]),
         }
-        return by_parameter, touched, (by_peak[:, None] * self.parameters["filters"]).reshape(inputs.shape)
+        return by_parameter, touched, (by_peak[:, :, None] * self.parameters["filters"][:, None]).reshape(inputs.shape)
 
 
 def fit_network(texts: list[bytes], labels: list[int], training: NetworkTraining, seed: int) -> TextNetwork:
@@ -113,6 +126,16 @@ def fit_network(texts: list[bytes], labels: list[int], training: NetworkTraining
     return network
 
 
+def _take_highest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Take each row's `count` highest values out of `values`, and return them, highest first, with their columns."""
+    rows = np.arange(len(values))
+    highest, columns = np.empty((len(values), count), values.dtype), np.empty((len(values), count), int)
+    for place in range(count):
+        columns[:, place] = best = values.argmax(axis=1)
+        highest[:, place], values[rows, best] = values[rows, best], -np.inf
+    return highest, columns
+
+
 def _unpack_network(size: int, used: np.ndarray, vectors: np.ndarray, *layers) -> TextNetwork:
     embeddings = np.zeros((size, vectors.shape[1]), vectors.dtype)
     embeddings[used] = vectors
@@ -138,7 +161,7 @@ def _blank_network(training: NetworkTraining, random: np.random.Generator) -> Te
     parameters = {
         "filters": random.normal(0, 0.1, reach.shape) * reach,
         "filter_bias": np.zeros(len(widths)),
-        "output": random.normal(0, 0.1, len(widths)),
+        "output": random.normal(0, 0.1, (len(widths), training.maxima)) / training.maxima,
         "output_bias": np.zeros(1),
     }
     parameters["filters"][0, 0] = parameters["output"][0] = 1

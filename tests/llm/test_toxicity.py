@@ -56,6 +56,16 @@ def test_slabs_do_not_change_the_logit(monkeypatch):
     assert network.logit(text) == pytest.approx(whole)
 
 
+def test_several_telling_words_are_told_from_a_stray_one():
+    def text(seed, insults):
+        return " blockwit ".join(prose(8, f"{seed} {part}") for part in range(insults + 1)).encode()
+
+    counts = [(0, 0, 0, 1, 3)[n % 5] for n in range(500)]
+    texts, labels = [text(*example) for example in enumerate(counts)], [int(count == 3) for count in counts]
+    network = text_cnn.fit_network(texts, labels, NetworkTraining(bits=16), seed=0)
+    assert all(network.logit(text(n, 1)) < 0 < network.logit(text(n, 3)) for n in range(1000, 1020))
+
+
 def test_each_language_gets_its_own_threshold():
     true = {"north": -1.0, "south": 2.0}
     logits = np.arange(-5, 6, 0.5)
