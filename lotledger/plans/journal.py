@@ -6,7 +6,7 @@ run before, so going back costs one small file per undone run, however large the
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from lotledger.plans.concurrency import side_by_side
@@ -92,17 +92,19 @@ def applied_runs(store: Store) -> Iterator[Run]:
         store = store.at(note["before"])
 
 
-def undo_from(step: Step, first: Run) -> list[Run]:
+def undo_from(step: Step, first: Run, including: Iterable[int]) -> list[Run]:
     """Put the tables back to before `first` and all later runs, and return the undone runs, oldest first.
 
-    Raises `CannotUndoError`, leaving the step as it is, if another job has written to the tables since then or
-    their earlier folders have expired.
+    Raises `CannotUndoError`, leaving the step as it is, if another job has written to the tables since then, if
+    their earlier folders have expired, or if that would not undo all the run ids in `including`.
     """
     view, undone = step.draft(), []
     while (note := view.marker().notes.get(_LAST_RUN)) and (run := Run(**note["run"])).turn >= first.turn:
         if note["after"] != _digest(view):
             raise CannotUndoError(f"Another job has written to the tables since run {run.run_id}.")
         view, undone = view.at(note["before"]), [run, *undone]
+    if buried := set(including) - {run.run_id for run in undone}:
+        raise CannotUndoError(f"Run {min(buried)} has no save point, or an older run was tracked on top of it.")
     for path in sorted(set(_paths(view)) - set(_paths(step.draft()))):
         if not folders.exists(view.spark, path):
             raise CannotUndoError(f"The tables from before run {first.run_id} need {path}, which has expired.")

@@ -74,10 +74,10 @@ def fetched_states(store: Store) -> DataFrame:
 
 def _take_in_late_files(step: Step, late: dict[Run, int]) -> None:
     try:
-        undone = undo_from(step, next(iter(late)))
+        undone = undo_from(step, min(late), including=[run.run_id for run, before in late.items() if before])
     except CannotUndoError as error:
         undone = []
-        log.warning("%s The late files are tracked on top of them; merge late snapshots to put them in place.", error)
+        log.warning("%s The late files are tracked on top; merge late snapshots to put them in their place.", error)
     for run, before in late.items():
         log.warning("Run %s had %d files when the store was published, now %d.", run.run_id, before, run.files)
         step.add_row(LATE_FILES, run._asdict() | {"files_before": before})

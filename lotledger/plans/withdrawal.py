@@ -39,7 +39,7 @@ def _withdraw(step: Step, run_id: int) -> None:
     bad = next((run for run in applied_runs(step.store) if run.run_id == run_id and run.folder), None)
     if bad is None:
         raise CannotUndoError(f"Run {run_id} is not published in {step.store.root}.")
-    for run in undo_from(step, bad):
+    for run in undo_from(step, bad, including=[run_id]):
         if run.run_id != run_id:
             apply_run(step, run)
     step.marker.notes.setdefault(WITHDRAWN_RUNS, []).append((run_id, bad.folder))

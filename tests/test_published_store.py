@@ -109,12 +109,14 @@ def test_withdrawing_runs_gives_back_what_was_published_before_them(spark, store
 
 
 def test_the_work_of_other_jobs_is_never_undone(spark, store, caplog):
-    tracking.track(run_daily_job(store, FILES[:1]), frame(spark, schema.SNAPSHOT, [listing("by hand", 2)]))
+    tracking.track(run_daily_job(store, FILES[:2]), frame(spark, schema.SNAPSHOT, [listing("by hand", 3)]))
     with pytest.raises(CannotUndoError, match="Another job"):
-        withdraw_run(store, 1)
-    run_daily_job(store, [FILES[0], LATE_FILE])
+        withdraw_run(store, 2)
+    run_daily_job(store, [*FILES[:2], (1, "SP", "late;1;A;SP;")])
     assert "tracked on top" in caplog.text
-    assert tuples(store.read(tracking.ASSETS), KEY) == [("by hand",), ("left",), ("moved",), ("steady",)]
+    assert {("by hand",), ("late",)} <= set(tuples(store.read(tracking.ASSETS), KEY))
+    with pytest.raises(CannotUndoError, match="an older run"):
+        withdraw_run(store, 2)
 
 
 def test_a_published_store_is_explored_and_reported_on(spark, store, caplog):
