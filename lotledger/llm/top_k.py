@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from lotledger.llm.texts import flat_lists
 from lotledger.sources.scratch import materialize
 
-_MAX_SQUARED_NORM = 4e18
-_EXACT_IN_DOUBLES = 1 << 53
+MAX_SCORE = (1 << 63) - 1
+
+_OWN_ROW = -MAX_SCORE - 1
 _SLAB_SCORES = 1 << 20
-_OWN_ROW = np.iinfo(np.int64).min
+# From these products of two vectors' lengths on, doubles and then 64-bit integers may no longer be exact.
+_WIDER_NUMBERS = ((2.0**52, np.int64), (2.0**62, object))
 
 # From scores (queries by candidates), each query's `low` and the candidates' ids: query positions and two values.
 _Reader = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -41,21 +44,16 @@ class Search:
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
-    """Each component x as the integer floor(scale * x); null where x is null, not finite or beyond 64 bits."""
-
-    def component(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    return F.transform(vector, component)
+    """Each component x as the 64-bit integer nearest to floor(scale * x); null where x is null or not finite."""
+    return F.transform(vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, search: Search = Search()) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer: `query_id`, `rank`, `vec_id` and `score`.
 
     Both tables have a `vec_id` and a `vector` of integers; other columns are ignored. Ties go to the smaller
-    `vec_id`, and a candidate with the query's own id is left out. A row takes no part if its id or vector is null,
-    the vector holds a null, or its length is above 2e9, where scores would not fit in 64 bits. Vectors of fewer
+    `vec_id`, and a candidate with the query's own id is left out. A row takes no part if its id or vector is null
+    or the vector holds a null. Scores are exact up to `MAX_SCORE` either way, and stop there. Vectors of fewer
     components are padded with zeros. A repeated candidate takes a rank each time; a repeated query counts once.
     """
     asked = materialize(_usable(queries).distinct().withColumn("query", F.monotonically_increasing_id()))
@@ -77,7 +75,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     measured = vectors.select(
         F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), squared_norm.alias("squared_norm")
     )
-    return measured.where(F.isnotnull("vec_id") & (F.col("squared_norm") <= _MAX_SQUARED_NORM))
+    return measured.dropna(subset=["vec_id", "squared_norm"])
 
 
 @dataclass(frozen=True)
@@ -98,17 +96,16 @@ class _Tiles:
 
         (query_blocks, query_norm), (candidate_blocks, candidate_norm) = extent(queries), extent(candidates)
         to_fill_cores = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / query_blocks)
-        bound = int(query_norm * candidate_norm * (1 + 1e-9)) + 1
+        bound = min(int(query_norm * candidate_norm * (1 + 1e-9)) + 1, MAX_SCORE)
         return cls(queries, candidates, query_blocks, max(candidate_blocks, to_fill_cores), bound)
 
     def read(self, lows: DataFrame, reader: _Reader, *names: str) -> DataFrame:
         """Score every tile and return what `reader` finds. All passes share one shuffle of the candidates."""
         columns = ["query", "query_id", *names]
-        number_type = np.float64 if self.bound < _EXACT_IN_DOUBLES else np.int64
 
         def read_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             found = [np.empty((len(columns), 0), np.int64)]
-            for slab, scores, ids in _score_slabs(queries, candidates, number_type):
+            for slab, scores, ids in _score_slabs(queries, candidates):
                 rows, *values = reader(scores, slab["low"].to_numpy(), ids)
                 found.append(np.stack([slab["query"].to_numpy()[rows], slab["vec_id"].to_numpy()[rows], *values]))
             return pa.table(list(np.concatenate(found, axis=1)), columns)
@@ -130,29 +127,47 @@ class _Tiles:
         return asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInArrow(read_tile, schema)
 
 
-def _score_slabs(
-    queries: pa.Table, candidates: pa.Table, number_type: type
-) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+def _score_slabs(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """A few queries at a time, with their scores and the ascending candidate ids that the columns stand for."""
     if not (queries.num_rows and candidates.num_rows):
         return
     candidates = candidates.sort_by("vec_id")
-    ids, offered = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"], number_type)
+    ids, offered = candidates["vec_id"].to_numpy(), _Matrix.of(candidates["vector"])
     step = max(1, _SLAB_SCORES // max(len(ids), 1024))
     for start in range(0, queries.num_rows, step):
         slab = queries.slice(start, step)
-        asking = _matrix(slab["vector"], number_type)
-        width = min(asking.shape[1], offered.shape[1])
-        scores = (asking[:, :width] @ offered[:, :width].T).astype(np.int64)
+        scores = _inner_products(_Matrix.of(slab["vector"]), offered)
         scores[slab["vec_id"].to_numpy()[:, None] == ids] = _OWN_ROW
         yield slab, scores, ids
 
 
-def _matrix(vectors: pa.ChunkedArray, number_type: type) -> np.ndarray:
-    values, lengths = flat_lists(vectors)
-    matrix = np.zeros((len(lengths), lengths.max()), number_type)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+class _Matrix(NamedTuple):
+    """Vectors as rows of one width, in two number types, and their lengths."""
+
+    integers: np.ndarray
+    doubles: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.ChunkedArray) -> "_Matrix":
+        values, widths = flat_lists(vectors)
+        integers = np.zeros((len(widths), widths.max()), np.int64)
+        integers[np.arange(widths.max()) < widths[:, None]] = values
+        doubles = integers.astype(float)
+        return cls(integers, doubles, np.linalg.norm(doubles, axis=1))
+
+
+def _inner_products(left: _Matrix, right: _Matrix) -> np.ndarray:
+    """Exact scores. All are multiplied as doubles, and only those of very long vectors again in slower integers."""
+    width = min(left.doubles.shape[1], right.doubles.shape[1])
+    with np.errstate(invalid="ignore"):
+        scores = (left.doubles[:, :width] @ right.doubles[:, :width].T).astype(np.int64)
+    for limit, number_type in _WIDER_NUMBERS:
+        for row in np.flatnonzero(left.norms * right.norms.max() >= limit):
+            long = left.norms[row] * right.norms >= limit
+            exact = np.matmul(right.integers[long, :width], left.integers[row, :width], dtype=number_type)
+            scores[row, long] = exact.clip(-MAX_SCORE, MAX_SCORE)
+    return scores
 
 
 def _highest_bins(scores: np.ndarray, lows: np.ndarray, ids: np.ndarray, shift: int, search: Search):
@@ -162,7 +177,8 @@ def _highest_bins(scores: np.ndarray, lows: np.ndarray, ids: np.ndarray, shift:
     """
     bins = (1 << search.bin_bits) + 1
     rows, columns = np.nonzero(scores >= lows[:, None])
-    numbers = np.minimum((scores[rows, columns] - lows[rows]) >> shift, bins - 1)
+    heights = (scores[rows, columns] - lows[rows]).view(np.uint64)
+    numbers = np.minimum(heights >> np.uint64(shift), np.uint64(bins - 1)).view(np.int64)
     counts = np.bincount(rows * bins + numbers, minlength=len(scores) * bins).reshape(-1, bins)
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
     rows, numbers = np.nonzero((counts > 0) & (above < search.k))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.llm import queries
-from lotledger.llm.top_k import Search, top_k
+from lotledger.llm.top_k import MAX_SCORE, Search, quantize, top_k
 from tests.llm.support import assert_equals_its_sql, write_corpus
 from tests.support import plan_of, tuples
 
@@ -14,10 +14,14 @@ def vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, vector array<long>")
 
 
+def inner_product(left, right):
+    return max(-MAX_SCORE, min(MAX_SCORE, sum(x * y for x, y in zip(left, right))))
+
+
 def brute_force(asked, offered, k):
     found = []
     for query_id, query in asked:
-        scores = [(-sum(x * y for x, y in zip(query, other)), n) for n, other in offered if n != query_id]
+        scores = [(-inner_product(query, other), n) for n, other in offered if n != query_id]
         found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 
@@ -34,10 +38,23 @@ def test_equals_brute_force_with_ties_and_huge_scores(spark, spread, search):
 
 
 def test_odd_rows_and_fewer_candidates_than_k(spark):
-    usable = [(1, [1, 2]), (2, [-3]), (3, []), (4, [5, 5, 5]), (4, [5, 5, 5])]
-    table = vectors(spark, [*usable, (None, [1, 1]), (5, None), (6, [1, None]), (7, [2**62, 0])])
+    usable = [(7, [2**62, 0]), (1, [1, 2]), (2, [-3]), (3, []), (4, [5, 5, 5]), (4, [5, 5, 5])]
+    table = vectors(spark, [*usable, (None, [1, 1]), (5, None), (6, [1, None])])
     table = table.withColumns({name: F.lit("x") for name in ("score", "rank", "query", "low", "squared_norm")})
-    assert sorted(tuples(top_k(table, table, Search(10)))) == brute_force(usable[:4], usable, 10)
+    assert sorted(tuples(top_k(table, table, Search(10)))) == brute_force(usable[:5], usable, 10)
+
+
+def test_very_long_vectors_get_exact_scores_beside_short_ones(spark):
+    chance = random.Random(0)
+    sizes = [1 << bits for bits in (0, 20, 27, 31, 40, 62)] * 5
+    rows = [(n, [size + chance.randint(0, 3), chance.choice((-1, 1)) * size]) for n, size in enumerate(sizes)]
+    table = vectors(spark, rows)
+    assert sorted(tuples(top_k(table, table, Search(20)))) == brute_force(rows, rows, 20)
+
+
+def test_components_beyond_64_bits_stop_there(spark):
+    quantized = spark.range(1).select(quantize(F.lit([3e38, -3e38, 1e10, -math.inf, math.nan]))).first()[0]
+    assert quantized == [2**63 - 1, -(2**63), 256 * 10**10, None, None]
 
 
 def test_the_sample_equals_sql(spark, sample_dir):
