@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm import cube
-from lotledger.llm.rows import ROW_KEY, row_hash, take_rows
+from lotledger.llm.rows import ROW_KEY, each_repeat, row_hash, take_rows
 from lotledger.llm.texts import WORD_PATTERN
 from lotledger.operators.ordered import numbered
 from lotledger.operators.skew import LookupTable
@@ -72,23 +72,29 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     source without words gets no copies, and the null source is a source like any other. A repeated row counts
     each time. Other columns are ignored. The seed decides the result; partitioning does not.
     """
-    sized = materialize(
-        docs.select(
-            "doc_id",
-            row_hash(docs).alias("row_hash"),
-            "source",
-            F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.lit(mix.seed), "doc_id", "text").alias("draw"),
-        )
+    sized = docs.select(
+        "doc_id",
+        row_hash(docs).alias("row_hash"),
+        "source",
+        F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.lit(mix.seed), "doc_id", "text").alias("draw"),
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
-    sources = LookupTable.measure(_with_targets(materialize(mix.weighting(totals)), mix))
+    counted = materialize(sized.groupBy(*sized.columns).count())
+    totals = counted.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("count")).alias("source_size"),
+        F.sum("count").alias("source_docs"),
+        F.max("count").alias("most_repeats"),
+    )
+    weighted = materialize(mix.weighting(totals))
+    largest, most_repeats = (most or 1 for most in weighted.agg(F.max("source_docs"), F.max("most_repeats")).first())
+    sources = LookupTable.measure(_with_targets(weighted, mix))
 
+    # Each repeat of a row gets a draw of its own, so that repeats spread over the blocks.
+    rows = each_repeat(counted, most_repeats).withColumn("draw", F.xxhash64("draw", "repeat")).drop("repeat")
     due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    units = sources.join(_separate_repeats(sized), ["source"], null_safe=True).withColumns(
+    units = sources.join(rows, ["source"], null_safe=True).withColumns(
         {"whole": F.floor(due), "chance": due - F.floor(due), "blocks": F.ceil(F.col("source_docs") / mix.block_rows)}
     )
-    largest = sources.rows.agg(F.max("source_docs")).first()[0] or 1
     decided = _round_chances(units, -(-largest // mix.block_rows), mix.block_rows // _LEFT_OPEN)
     copies = (F.col("whole") + F.col("chance")).cast("int")
     taken = (copies * F.col("size")).alias("taken")
@@ -97,7 +103,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: each row of `docs`, with all its columns, as often as `plan_mix` takes it."""
-    return take_rows(docs, plan_mix(docs, mix).groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies")))
+    wanted = materialize(plan_mix(docs, mix).groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies")))
+    return take_rows(docs, wanted, wanted.agg(F.max("copies")).first()[0] or 0)
 
 
 def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
@@ -116,13 +123,6 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     return sources.select("source", "source_size", "source_docs", target.alias("target"))
 
 
-def _separate_repeats(sized: DataFrame) -> DataFrame:
-    """Give each repeat of a row a draw of its own, so that repeats spread over the blocks."""
-    counted = sized.groupBy(*sized.columns).count()
-    repeats = counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
-    return repeats.withColumn("draw", F.xxhash64("draw", "repeat")).select(sized.columns)
-
-
 def _round_chances(units: DataFrame, most_blocks: int, fan_in: int) -> DataFrame:
     """Turn every `chance` into 0 or 1. Each level has `fan_in` times fewer blocks than the one before."""
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_KEY = ("doc_id", "row_hash")
+REPEATS_PER_RUN = 1 << 14
 
 
 def beside_text(docs: DataFrame) -> list[Column]:
@@ -36,10 +37,25 @@ def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left") -> D
     return docs.join(facts.select(F.struct("*").alias(name)), same_row, how)
 
 
-def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def each_repeat(counted: DataFrame, most: int) -> DataFrame:
+    """Each row as often as its positive `count` says, with a number from 1, `repeat`, in place of that column.
+
+    If the greatest count, `most`, is above `REPEATS_PER_RUN`, a row's further runs of repeats are dealt out among
+    the cores before they are made, so that no task has to make a large part of the corpus.
+    """
+    count, first = F.col("count").cast("long"), F.col("repeat")
+    runs = counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), count, F.lit(REPEATS_PER_RUN))))
+    if most > REPEATS_PER_RUN:
+        cores = counted.sparkSession.sparkContext.defaultParallelism
+        runs = runs.where(first == 1).unionByName(runs.where(first > 1).repartition(cores, "row_hash", "repeat"))
+    last = F.least(count, first + (REPEATS_PER_RUN - 1))
+    return runs.withColumn("repeat", F.explode(F.sequence(first, last))).drop("count")
+
+
+def take_rows(docs: DataFrame, wanted: DataFrame, most_copies: int = 1) -> DataFrame:
     """Each row that `wanted` names by `ROW_KEY`, exactly `copies` times, however often `docs` holds it."""
     key = ["row_hash", "identity"]
     identity = F.struct("doc_id").alias("identity")
     packed = docs.select(row_hash(docs).alias("row_hash"), identity, F.struct("*").alias("row")).dropDuplicates(key)
     chosen = packed.join(wanted.where(F.col("copies") > 0).select("row_hash", identity, "copies"), key)
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return each_repeat(chosen.withColumnRenamed("copies", "count"), most_copies).select("row.*")

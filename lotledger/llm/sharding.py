@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.expressions import indices, let
-from lotledger.llm.rows import ROW_KEY, beside_text, row_hash, spare_name
+from lotledger.llm.rows import ROW_KEY, beside_text, each_repeat, row_hash, spare_name
 from lotledger.llm.texts import utf8
 from lotledger.operators.ordered import running_sum, scan_by
 from lotledger.sources.scratch import materialize
@@ -42,19 +42,19 @@ def shuffle_into_shards(docs: DataFrame, sharding: Sharding = Sharding()) -> Dat
     """
     keys = materialize(docs.select("doc_id", row_hash(docs).alias("row_hash"), _row_bytes(docs).alias("bytes")))
     tallies = keys.groupBy(*ROW_KEY).agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes"))
-    distinct, rows, size = (total or 0 for total in tallies.agg(F.count("*"), F.sum("count"), F.sum("bytes")).first())
+    most, rows, size = (total or 0 for total in tallies.agg(F.max("count"), F.sum("count"), F.sum("bytes")).first())
 
     draw = F.xxhash64(F.lit(sharding.seed), "row_hash", "repeat")
     bucket = F.pmod(draw, F.lit(max(1, math.ceil(size / sharding.bucket_bytes)))).alias("bucket")
-    counts = _each_repeat(tallies).groupBy(bucket).count()
+    counts = each_repeat(tallies, most).groupBy(bucket).count()
     ends = scan_by(counts, [], ["bucket"], end=running_sum(F.col("count")))
 
     records = docs.select("doc_id", row_hash(docs).alias("row_hash"), F.struct("*").alias("row"))
-    if distinct < rows:
+    if most > 1:
         records = records.groupBy(*ROW_KEY).agg(F.first("row").alias("row"), F.count("*").alias("count"))
     else:
         records = records.withColumn("count", F.lit(1).cast("long"))
-    scattered = _each_repeat(records).select(bucket, draw.alias("draw"), "row").repartition("bucket")
+    scattered = each_repeat(records, most).select(bucket, draw.alias("draw"), "row").repartition("bucket")
     buckets = scattered.groupBy("bucket").agg(F.collect_list(F.struct("draw", "row")).alias("records"))
 
     shuffled = buckets.join(ends.hint("shuffle_hash"), "bucket").select(
@@ -125,7 +125,3 @@ def _place(position: Column, rows: int, shards: int) -> Column:
 def _row_bytes(docs: DataFrame) -> Column:
     sizes = (F.octet_length(utf8(column.cast("string"))) for column in (F.col("text"), *beside_text(docs)))
     return sum(sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
-
-
-def _each_repeat(counted: DataFrame) -> DataFrame:
-    return counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
