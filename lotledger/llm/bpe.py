@@ -28,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _MEMO_ENTRIES = 340_000
+_CHARS_PER_ENTRY = 24
 _DECODED_ROWS = 256
 _NO_MERGE = 1 << 62
 _NO_TOKEN = -1
@@ -86,14 +87,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class _Memo(dict):
-    """The results of a function by argument, forgotten whenever they have grown too many."""
+    """The results of a function by argument, forgotten whenever they have grown too many.
+
+    A long text counts as several entries, so memory stays bounded on scripts without spaces and on endless words.
+    """
 
     def __init__(self, compute: Callable) -> None:
-        self._compute = compute
+        self._compute, self._room = compute, _MEMO_ENTRIES
 
     def __missing__(self, key):
-        if len(self) >= _MEMO_ENTRIES:
+        if len(self) >= self._room:
             self.clear()
+            self._room = _MEMO_ENTRIES
+        if isinstance(key, str):
+            self._room -= len(key) // _CHARS_PER_ENTRY
         value = self[key] = self._compute(key)
         return value
 

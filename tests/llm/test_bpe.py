@@ -1,6 +1,7 @@
 import hashlib
 import random
 import struct
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -62,6 +63,17 @@ def test_work_on_one_long_word_is_linear():
     assert pairs_tested(80_000) < 4.5 * pairs_tested(20_000)
 
 
+def test_long_words_do_not_pile_up_in_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 1000)
+    encoder = bpe.Encoder(bpe.Vocabulary(SINGLE_BYTES))
+    tracemalloc.start()
+    try:
+        assert all(len(encoder(b"a" * length)) == length for length in range(500, 800))
+        assert tracemalloc.get_traced_memory()[1] < 300_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark):
     texts = [*ODD_TEXTS, "<|endoftext|>", "ab" * 20_000, "long text " * 100_000, "twice", "twice"]
     docs = corpus(spark, [(None, text) for text in texts]).withColumns({"token_ids": F.lit("x"), "decoded": F.lit(1)})
