@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.history.timeline import along_timeline, asset_groups, offer
 from lotledger.operators.ordered import previous
 from lotledger.operators.ranking import first_per_key
+from lotledger.operators.skew import Groups
 from lotledger.schema import HISTORY_COLUMNS, KEY, LISTING_COLUMNS, OBSERVED, TRACKED
 
 _COUNTED_OUTCOMES = {"skipped_late": "late", "new_assets": "new", "changed_assets": "changed"}
@@ -50,7 +51,9 @@ def snapshot_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
-def classify_sightings(snapshots: DataFrame, state: DataFrame, assets: DataFrame) -> DataFrame:
+def classify_sightings(
+    snapshots: DataFrame, state: DataFrame, assets: DataFrame, groups: Groups | None = None
+) -> DataFrame:
     """Decide what tracking does with every distinct row of any number of snapshots, given the `last_known_state`.
 
     The `outcome` is `late` for a row dated before its asset's `last_seen`, `tracked` for one that is
@@ -59,7 +62,7 @@ def classify_sightings(snapshots: DataFrame, state: DataFrame, assets: DataFrame
     so the previous sighting can stand in for that row. `is_unknown` tells that `assets` lacks the asset.
     """
     rows = snapshots.select(*HISTORY_COLUMNS)
-    groups = asset_groups(rows)
+    groups = groups or asset_groups(rows)
     known = state.select(KEY, offer().alias("known"), F.col("observed_at").alias("known_at"))
     rows = groups.join(groups.distinct(rows), known, "left")
     rows = groups.join(rows, assets.select(KEY, "last_seen", F.lit(True).alias("is_stored")), "left")

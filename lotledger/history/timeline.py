@@ -1,5 +1,7 @@
 """Walking along each asset's rows in time."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ def offer() -> Column:
     return F.struct(*TRACKED)
 
 
-def asset_groups(rows: DataFrame) -> Groups:
-    """Measure how the rows divide among assets, to share between several steps."""
-    return Groups.measure(rows, [KEY])
+def asset_groups(rows: DataFrame, at_most: float = math.inf) -> Groups:
+    """Measure how the rows divide among assets, which have `at_most` so many each, to share between several steps."""
+    return Groups.measure(rows, [KEY], at_most)
 
 
 def along_timeline(rows: DataFrame, assets: Groups | None = None, **measures: Measure) -> DataFrame:

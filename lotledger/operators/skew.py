@@ -17,6 +17,7 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 MAX_PIECES = 4096
 _SAMPLED_ROWS_PER_GROUP = 32
 _KEYS_PUSHED_TO_SCAN = 256
+_KEY_ROWS_COLLECTED = 8192
 # Up to this many heavy groups enter the plan as constants; more are written as a table.
 _GROUPS_IN_PLAN = 1024
 
@@ -36,14 +37,14 @@ class Groups:
     most_pieces: int = 1
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], row_count: float = math.inf) -> "Groups":
+    def measure(cls, rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> "Groups":
         """Sample the key columns and keep all groups above `spark.lotledger.maxGroupRows`.
 
-        A piece holds half that many rows, or more once the heavy groups make `MAX_PIECES` pieces in all. A table
-        whose `row_count` is known to be within the limit needs no sample.
+        A piece holds half that many rows, or more once the heavy groups make `MAX_PIECES` pieces in all. If a
+        group is known to have `at_most` so many rows, and that is within the limit, nothing is read.
         """
         max_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-        if row_count <= max_rows:
+        if at_most <= max_rows:
             return cls(tuple(keys))
         fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / max_rows)
         sizes = (
@@ -130,13 +131,14 @@ class LookupTable:
 
     rows: DataFrame
     is_small: bool
+    row_count: int
 
     @classmethod
     def measure(cls, rows: DataFrame) -> "LookupTable":
         """Compare the size of a stored or materialized table with `spark.lotledger.maxBroadcastBytes`."""
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        return cls(rows, size <= limit)
+        size, row_count = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.count("*")).first()
+        return cls(rows, (size or 0) <= limit, row_count)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False) -> DataFrame:
         """Join `rows`, on the left, with this table."""
@@ -151,10 +153,13 @@ def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     `keys` has one column. A handful of keys becomes a filter that reaches the scan, so that Parquet skips the row
     groups without them. More keys filter the rows as long as they can be broadcast; beyond that, all rows pass.
     """
-    handful = keys.distinct().head(_KEYS_PUSHED_TO_SCAN + 1)
-    if len(handful) <= _KEYS_PUSHED_TO_SCAN:
-        return lambda rows: rows.where(F.col(*keys.columns).isin([key for (key,) in handful]))
-    wanted = LookupTable.measure(materialize(keys.distinct()))
+    wanted = LookupTable.measure(keys)
+    if wanted.row_count <= _KEY_ROWS_COLLECTED:
+        distinct = {key for (key,) in keys.collect()}
+        if len(distinct) <= _KEYS_PUSHED_TO_SCAN:
+            return lambda rows: rows.where(F.col(*keys.columns).isin(distinct))
+    if not wanted.is_small:
+        wanted = LookupTable.measure(materialize(keys.distinct()))
     return lambda rows: wanted.join(rows, keys.columns, "left_semi") if wanted.is_small else rows
 
 

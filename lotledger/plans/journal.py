@@ -16,10 +16,8 @@ from lotledger.plans.tracking import (
     HISTORY,
     RELEASED_SNAPSHOT,
     TRACKING_LOG,
-    apply_snapshots,
+    apply_archived,
     archive_of,
-    known_tables,
-    release_snapshot,
 )
 from lotledger.schema import LONG, TEXT, TIME, schema_of
 from lotledger.sources import folders
@@ -67,9 +65,7 @@ def apply_run(step: Step, run: Run) -> None:
     def track_run() -> dict[str, int]:
         if not run.folder:
             return dict.fromkeys((*_CHANGE_COUNTS, "unknown_sightings"), 0)
-        archive = archive_of(before)
-        release_snapshot(step, archive, run.folder)
-        return apply_snapshots(step, archive.read_folders([run.folder]), *known_tables(before)).totals.asDict()
+        return apply_archived(step, archive_of(before), [run.folder]).totals.asDict()
 
     counts, sizes = side_by_side(
         before.spark, track_run, lambda: {table.name: before.size(table) for table in (HISTORY, ASSETS)}

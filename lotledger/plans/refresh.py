@@ -40,7 +40,7 @@ def refresh(fetches: DataFrame, runs: DataFrame, states: DataFrame, store: Store
     archived, codes = side_by_side(
         store.spark,
         lambda: archive_runs(fetches, runs, states, store, [run.run_id for run in pending]),
-        lambda: [state.uf for state in states.orderBy("source_rank").collect()],
+        lambda: [uf for _, uf in sorted(states.select("source_rank", "uf").collect())],
     )
     due = {run._replace(folder=archived.folders.get(run.run_id)): before for run, before in pending.items()}
     newest = next(applied_runs(store), None)

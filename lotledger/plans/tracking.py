@@ -17,7 +17,9 @@ from lotledger.history.changes import (
     condense,
     last_known_state,
 )
+from lotledger.history.timeline import asset_groups
 from lotledger.operators.ordered import running_sum, scan_by
+from lotledger.operators.skew import Groups
 from lotledger.plans.concurrency import side_by_side
 from lotledger.schema import HISTORY_COLUMNS, KEY, LONG, TEXT, TRACKED, schema_of
 from lotledger.sources.archive import NoSnapshotError, SnapshotArchive
@@ -109,9 +111,11 @@ def known_tables(store: Store) -> tuple[DataFrame, DataFrame]:
     return store.read(CURRENT_STATE), store.read(ASSETS)
 
 
-def append_changes(step: Step, snapshots: DataFrame, state: DataFrame, assets: DataFrame) -> Outcome:
+def append_changes(
+    step: Step, snapshots: DataFrame, state: DataFrame, assets: DataFrame, groups: Groups | None = None
+) -> Outcome:
     """Append the new and changed rows to the history, and make the newest of them their assets' state."""
-    classified = materialize(condense(classify_sightings(snapshots, state, assets)))
+    classified = materialize(condense(classify_sightings(snapshots, state, assets, groups)))
     report, totals, appended = change_report(classified), change_totals(classified), appended_rows(classified)
     log.info("Tracking step %d: %s", step.marker.number, totals.asDict())
     writes = [lambda: step.add(TRACKING_LOG, report.withColumn("step", F.lit(step.marker.number)))]
@@ -126,16 +130,28 @@ def merge_assets(step: Step, snapshots: DataFrame, assets: DataFrame) -> None:
     step.add(ASSETS, asset_updates(sighted_assets(snapshots), assets))
 
 
-def apply_snapshots(step: Step, snapshots: DataFrame, state: DataFrame, assets: DataFrame) -> Outcome:
+def apply_snapshots(
+    step: Step, snapshots: DataFrame, state: DataFrame, assets: DataFrame, groups: Groups | None = None
+) -> Outcome:
     """Both halves of a tracking run. Each reads only the `known_tables`, so neither waits for the other."""
     outcome, _ = side_by_side(
         step.store.spark,
-        lambda: append_changes(step, snapshots, state, assets),
+        lambda: append_changes(step, snapshots, state, assets, groups),
         lambda: merge_assets(step, snapshots, assets),
     )
     return outcome
 
 
+def apply_archived(step: Step, archive: SnapshotArchive, folders: list[str]) -> Outcome:
+    """Apply archived snapshots on top of what the step holds, and release the last.
+
+    A snapshot has one row per asset, so no sample is needed to know that none of them has many.
+    """
+    release_snapshot(step, archive, folders[-1])
+    snapshots = archive.read_folders(folders)
+    return apply_snapshots(step, snapshots, *known_tables(step.draft()), asset_groups(snapshots, len(folders)))
+
+
 def track(store: Store, snapshots: DataFrame) -> DataFrame:
     """Apply one snapshot or a whole backlog, publish the tables together, and return the change report.
 
@@ -165,5 +181,4 @@ def _track_archived(archive: SnapshotArchive, folders: list[str], store: Store)
     if not folders:
         raise NoSnapshotError(f"There is no snapshot in {archive.root}. Ingest the lists first.")
     with store.step() as step:
-        release_snapshot(step, archive, folders[-1])
-        return apply_snapshots(step, archive.read_folders(folders), *known_tables(step.store)).report
+        return apply_archived(step, archive, folders).report

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from lotledger.history.assets import sighted_assets, unordered_updates
+from lotledger.history.timeline import asset_groups
 from lotledger.ingest.records import read_records
 from lotledger.ingest.snapshots import READING_ORDER, first_listings
 from lotledger.operators.skew import prefilter
@@ -33,7 +34,10 @@ def track_changes(snapshots: DataFrame, store: Store, every: str | None = None)
     """
 
     def apply(step: Step, batch: DataFrame) -> None:
-        apply_snapshots(step, batch, *map(prefilter(batch.select(KEY)), known_tables(step.store)))
+        only_sighted, groups = side_by_side(
+            store.spark, lambda: prefilter(batch.select(KEY)), lambda: asset_groups(batch)
+        )
+        apply_snapshots(step, batch, *map(only_sighted, known_tables(step.store)), groups)
 
     return start_steps(snapshots, store, "changes", apply, every)
 

@@ -10,7 +10,7 @@ from lotledger.history import queries as history
 from lotledger.history.changes import last_known_state
 from lotledger.ingest import queries as ingest
 from lotledger.market import queries as market
-from lotledger.operators.skew import prefilter
+from lotledger.operators.skew import BROADCAST_BYTES_SETTING, prefilter
 from lotledger.schema import KEY, schema_of
 from lotledger.sources.store import Table
 from lotledger.sources.tables import Tables
@@ -49,6 +49,13 @@ def test_many_keys_filter_the_history_before_its_shuffle(spark, sample_dir):
     assert "BroadcastHashJoin" in plan_of(known).partition("Exchange hashpartitioning")[2]
 
 
+@pytest.mark.parametrize("limit, passing", [(1_000_000, 300), (5000, 300), (1000, 1000)])
+def test_repeated_keys_filter_as_long_as_the_distinct_ones_can_be_broadcast(spark, limit, passing):
+    keys = spark.range(30_000).selectExpr("id % 300 AS id")
+    with settings(spark, {BROADCAST_BYTES_SETTING: str(limit)}):
+        assert spark.range(1000).transform(prefilter(keys)).count() == passing
+
+
 def test_a_few_keys_skip_the_row_groups_of_a_stored_table(spark, store):
     table = Table("numbers", schema_of(KEY), keys=(KEY,))
     for _ in range(2):
