@@ -1,10 +1,14 @@
 """Removing runs of lines that repeat anywhere in a corpus, with DataFrame functions only.
 
 A rolling hash over the hashes of neighbouring lines gives each line break a value, and a text is cut at the
-breaks whose value is lower than those around them. The cuts depend on nearby lines alone, so a passage is cut
-alike wherever it stands, and lines inserted before it shift nothing.
+breaks whose value is lower than those around them. The cuts depend on nearby lines alone, so the inside of a
+passage is cut alike wherever it stands, and lines inserted before it shift nothing.
+
+The edges of a passage, and all of a short one, share their chunks with the text around them. Overlapping windows
+of two lines are therefore compared too: those that repeat cover a passage from its first line to its last.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -14,8 +18,12 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.expressions import indices, let
 from lotledger.llm.rows import ROW_KEY, attach, row_hash, seniority, spare_name
+from lotledger.llm.texts import WORD_PATTERN
 from lotledger.sources.scratch import materialize
 
+# A run of repeated windows goes if it has more words than this.
+PASSAGE_WORDS = 50
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -54,8 +62,24 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     return keyed.select(*ROW_KEY, F.inline(let(_lines(), chunks))).where(F.col("filled") >= 2).drop("filled")
 
 
+def line_windows(docs: DataFrame) -> DataFrame:
+    """One row per two successive non-blank lines and the blank ones between them, in the columns of `line_chunks`."""
+
+    def windows(lines: Column, filled: Column) -> Column:
+        def describe(last: Column, number: Column) -> Column:
+            rolled = _rotate(F.xxhash64(lines[filled[number]])).bitwiseXOR(F.xxhash64(lines[last]))
+            return _span(filled[number], last + 1).withField("chunk_hash", rolled)
+
+        return F.transform(F.slice(filled, 2, F.size(filled)), describe)
+
+    return _per_span(docs, windows)
+
+
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Take every chunk out of `text` that stands, byte for byte, earlier in the corpus.
+    """Take every chunk and every passage out of `text` that stands, byte for byte, earlier in the corpus.
+
+    A passage is a run of overlapping windows that each stand earlier, with over `PASSAGE_WORDS` words in all.
+    It goes whole, wherever the cuts fall. The first occurrence of a non-blank line always stays.
 
     Earlier means a smaller `doc_id` (null last), then an earlier line; different rows with one id are ordered
     by their hash. Adds `removed_spans` (`start` from 0, `n_lines`) and `removed_lines`, replacing columns of
@@ -63,8 +87,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     are, however long; a text whose chunks all go becomes empty. Exact repeats of a row are one document and
     get one result.
 
-    Only chunks whose hash repeats are compared by their bytes. Both steps are aggregations that combine before
-    the shuffle, so a chunk that most documents hold costs one row per task. The texts are shuffled once.
+    Only chunks and windows whose hash repeats are compared by their bytes. Both steps are aggregations that combine
+    before the shuffle, so a chunk that most documents hold costs one row per task. The texts are shuffled once.
     """
     spans = spare_name(docs, "spans")
     removed_lines = F.aggregate(spans, F.lit(0), lambda total, span: total + span["n_lines"])
@@ -79,13 +103,26 @@ def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> Da
 
 
 def _cleaned(docs: DataFrame, chunking: Chunking, name: str) -> DataFrame:
-    """The documents without their repeated chunks, whose spans are added as the column `name`."""
-    suspects = materialize(_suspects(materialize(line_chunks(docs, chunking))))
+    """The documents without their repeated chunks and passages, whose spans are added as the column `name`."""
+    chunks = line_chunks(docs, chunking).withColumn("is_window", F.lit(False))
+    windows = line_windows(docs).withColumn("is_window", F.lit(True))
+    suspects = materialize(_suspects(materialize(chunks.unionByName(windows))))
     firsts = _first_occurrences(attach(docs, _by_document(suspects), name, "inner").select("text", f"{name}.*"))
     judged = attach(docs, _by_document(_other_than(suspects, firsts)), name)
-    spans = F.coalesce(F.col(name)["spans"], F.array())
-    text = F.when(F.size(spans) > 0, _without(spans)).otherwise(F.col("text"))
-    return judged.withColumns({"text": text, name: spans})
+    spans = F.when(F.isnotnull(name), _removable(F.col(name)["spans"])).otherwise(F.array())
+    text = F.when(F.size(name) > 0, _without(F.col(name))).otherwise(F.col("text"))
+    return judged.withColumn(name, spans).withColumn("text", text)
+
+
+def _per_span(docs: DataFrame, spans: Callable[[Column, Column], Column]) -> DataFrame:
+    """`ROW_KEY` beside each struct that `spans` makes of a text's lines and the numbers of the non-blank ones."""
+
+    def of_text(lines: Column) -> Column:
+        numbers = F.filter(indices(F.size(lines)), lambda at: F.btrim(F.get(lines, at), F.lit(" \t\r")) != "")
+        return let(numbers, lambda filled: F.when(F.size(filled) >= 2, spans(lines, filled)))
+
+    keyed = docs.select("doc_id", row_hash(docs).alias("row_hash"), "text")
+    return keyed.select(*ROW_KEY, F.inline(let(_lines(), of_text)))
 
 
 def _lines() -> Column:
@@ -96,6 +133,10 @@ def _lines_of(lines: Column, span: Column) -> Column:
     return F.slice(lines, span["start"] + 1, span["n_lines"])
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), (end - start).alias("n_lines"))
+
+
 def _spans(hashes: Column, chunking: Chunking) -> Column:
     """The chunks of a text, from the hashes of its lines."""
     total, least = F.size(hashes), chunking.min_lines
@@ -129,10 +170,14 @@ def _rotate(value: Column) -> Column:
     return let(value, lambda bits: F.shiftleft(bits, 1).bitwiseOR(F.shiftrightunsigned(bits, 63)))
 
 
+def _place() -> Column:
+    return seniority("start", "is_window")
+
+
 def _suspects(chunks: DataFrame) -> DataFrame:
-    """The chunks whose hash also occurs elsewhere."""
-    place = seniority("start")
-    extremes = chunks.groupBy("chunk_hash").agg(F.min(place).alias("place"), F.max(place).alias("last"))
+    """The chunks and windows whose hash also occurs elsewhere."""
+    place = _place()
+    extremes = chunks.groupBy("is_window", "chunk_hash").agg(F.min(place).alias("place"), F.max(place).alias("last"))
     return _other_than(chunks.drop("chunk_hash"), extremes.where(F.col("place") == F.col("last")))
 
 
@@ -143,15 +188,46 @@ def _first_occurrences(suspects: DataFrame) -> DataFrame:
         return F.transform("spans", lambda span: span.withField("bytes", F.array_join(_lines_of(lines, span), "\n")))
 
     chunks = suspects.select(*ROW_KEY, F.inline(let(_lines(), spelt)))
-    return chunks.groupBy(F.col("bytes").cast("binary")).agg(F.min(seniority("start")).alias("place"))
+    return chunks.groupBy("is_window", F.col("bytes").cast("binary")).agg(F.min(_place()).alias("place"))
 
 
 def _other_than(chunks: DataFrame, places: DataFrame) -> DataFrame:
-    return chunks.join(places.select("place"), seniority("start") == F.col("place"), "left_anti")
+    return chunks.join(places.select("place"), _place() == F.col("place"), "left_anti")
 
 
 def _by_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "n_lines"))).alias("spans"))
+    return chunks.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "n_lines", "is_window")).alias("spans"))
+
+
+def _removable(repeated: Column) -> Column:
+    """The ordered, disjoint spans that the `repeated` chunks and the long runs of `repeated` windows cover."""
+    chunks = _merged(F.filter(repeated, lambda span: ~span["is_window"]))
+    runs = _merged(F.filter(repeated, lambda span: span["is_window"]))
+
+    def passages(lines: Column) -> Column:
+        def is_long(run: Column) -> Column:
+            return F.regexp_count(F.array_join(_lines_of(lines, run), "\n"), F.lit(WORD_PATTERN)) > PASSAGE_WORDS
+
+        return F.filter(runs, is_long)
+
+    return _merged(F.concat(chunks, let(_lines(), passages)))
+
+
+def _merged(spans: Column) -> Column:
+    """The `spans` in order, those that share a line made one."""
+
+    def bounds(given: Column) -> Column:
+        ends = F.transform(given, lambda span: span["start"] + span["n_lines"])
+        return F.struct(F.sort_array(given["start"]).alias("starts"), F.sort_array(ends).alias("ends"))
+
+    def joined(ordered: Column) -> Column:
+        # No span is open where as many have ended as have started.
+        starts, ends = ordered["starts"], ordered["ends"]
+        opening = F.filter(starts, lambda start, at: (at == 0) | (F.get(ends, at - 1) <= start))
+        closing = F.filter(ends, lambda end, at: (at == F.size(ends) - 1) | (end <= F.get(starts, at + 1)))
+        return F.zip_with(opening, closing, _span)
+
+    return let(let(spans, bounds), joined)
 
 
 def _without(spans: Column) -> Column:

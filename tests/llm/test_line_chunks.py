@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm import line_chunks as module
 from lotledger.llm import queries
-from lotledger.llm.line_chunks import Chunking, line_chunks, remove_repeated_chunks
+from lotledger.llm.line_chunks import Chunking, line_chunks, line_windows, remove_repeated_chunks
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import plan_of, tuples
 
@@ -23,10 +23,22 @@ def chunks_by_document(spark, texts, chunking=Chunking()):
     return found
 
 
+def lines_in_passages(own, seen):
+    filled, runs = [at for at, line in enumerate(own) if line.strip()], [set()]
+    for first, last in zip(filled, filled[1:]):
+        window = tuple(own[first : last + 1])
+        if window in seen:
+            runs[-1] |= set(range(first, last + 1))
+        else:
+            runs.append(set())
+        seen.add(window)
+    return {at for run in runs if sum(len(own[at].split()) for at in run) > 50 for at in run}
+
+
 def brute_force(texts, chunks):
-    seen, cleaned = set(), {}
+    seen, windows, cleaned = set(), set(), {}
     for doc_id, text in sorted(texts.items()):
-        gone = set()
+        gone = lines_in_passages(text.split("\n"), windows)
         for start, chunk in chunks[doc_id]:
             gone |= set(range(start, start + len(chunk))) if chunk in seen else set()
             seen.add(chunk)
@@ -63,9 +75,24 @@ def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypat
     texts = patchwork()
     expected = brute_force(texts, chunks_by_document(spark, texts))
     monkeypatch.setattr(module, "line_chunks", lambda *given: line_chunks(*given).withColumn("chunk_hash", F.lit(0)))
+    monkeypatch.setattr(module, "line_windows", lambda docs: line_windows(docs).withColumn("chunk_hash", F.lit(0)))
     assert dict(tuples(remove_repeated_chunks(corpus(spark, texts.items())), "doc_id", "text")) == expected
 
 
+def test_passages_of_over_fifty_words_go_whole_wherever_they_stand(spark):
+    texts, expected = {}, {}
+    for length in range(2, 11):
+        passage = [prose(len(range(at, 51, length)), f"passage {length} {at}") for at in range(length)]
+        for host in range(16):
+            doc_id = len(texts)
+            before, after = lines((host + 2) % 4, f"before {doc_id}"), lines(3 - host // 4, f"after {doc_id}")
+            texts[doc_id] = "\n".join(before + passage + after)
+            expected[doc_id] = ("\n".join(before + after), [(len(before), length)]) if host else (texts[doc_id], [])
+
+    rows = remove_repeated_chunks(corpus(spark, texts.items())).collect()
+    assert {row.doc_id: (row.text, list(map(tuple, row.removed_spans))) for row in rows} == expected
+
+
 def test_odd_rows(spark):
     pair, other, long = "a\nb", "c\nd", "\n".join(map(str, range(50_000)))
     untouched = [(100 + number, text) for number, text in enumerate([*ODD_TEXTS[:-1] * 2, long])]
