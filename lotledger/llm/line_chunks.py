@@ -27,7 +27,7 @@ PASSAGE_WORDS = 50
 
 @dataclass(frozen=True)
 class Chunking:
-    """How texts are cut.
+    """How texts are cut. Only non-blank lines count.
 
     The rolling hash covers `window` lines. A chunk has at least `min_lines` lines, and about twice as many on
     average. A stretch without a cut, such as one line over and over, is cut every `max_lines` lines.
@@ -43,23 +43,25 @@ class Chunking:
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """One row per chunk with two or more non-blank lines: `ROW_KEY`, `start` (from 0), `n_lines`, `chunk_hash`."""
+    """One row per chunk: `ROW_KEY`, `start` (from 0), `n_lines`, `chunk_hash`.
 
-    def describe(lines: Column, span: Column) -> Column:
-        own = _lines_of(lines, span)
-        return F.struct(
-            span["start"].alias("start"),
-            span["n_lines"].alias("n_lines"),
-            F.xxhash64(own).alias("chunk_hash"),
-            F.size(F.filter(own, lambda line: F.btrim(line, F.lit(" \t\r")) != "")).alias("filled"),
-        )
+    The chunks cover every text of two or more non-blank lines whole. A blank line belongs to the chunk before it,
+    or to the first chunk if the text opens with it.
+    """
 
-    def chunks(lines: Column) -> Column:
-        spans = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _spans(hashes, chunking))
-        return F.transform(spans, lambda span: describe(lines, span))
+    def chunks(lines: Column, filled: Column) -> Column:
+        def cut_before(number: Column) -> Column:
+            return F.when(number == 0, 0).otherwise(F.coalesce(F.get(filled, number), F.size(lines)))
 
-    keyed = docs.select("doc_id", row_hash(docs).alias("row_hash"), "text")
-    return keyed.select(*ROW_KEY, F.inline(let(_lines(), chunks))).where(F.col("filled") >= 2).drop("filled")
+        def describe(among_filled: Column) -> Column:
+            first = among_filled["start"]
+            span = _span(cut_before(first), cut_before(first + among_filled["n_lines"]))
+            return span.withField("chunk_hash", F.xxhash64(_lines_of(lines, span)))
+
+        spans = let(F.transform(filled, lambda at: F.xxhash64(lines[at])), lambda hashes: _spans(hashes, chunking))
+        return F.transform(spans, describe)
+
+    return _per_span(docs, chunks)
 
 
 def line_windows(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm import line_chunks as module
 from lotledger.llm import queries
-from lotledger.llm.line_chunks import Chunking, line_chunks, line_windows, remove_repeated_chunks
+from lotledger.llm.line_chunks import Chunking, drop_repeated_chunks, line_chunks, line_windows, remove_repeated_chunks
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import plan_of, tuples
 
@@ -93,6 +93,23 @@ def test_passages_of_over_fifty_words_go_whole_wherever_they_stand(spark):
     assert {row.doc_id: (row.text, list(map(tuple, row.removed_spans))) for row in rows} == expected
 
 
+def test_blank_lines_move_no_cut_and_lie_in_a_chunk(spark):
+    passage = lines(60, 0)
+    texts = {0: "\n".join(passage), 1: "\n\n".join(passage), 2: "\n \r\n\t\n".join(["", *passage, ""])}
+    chunks = chunks_by_document(spark, texts)
+    for doc_id, text in texts.items():
+        own = [chunk for _, chunk in chunks[doc_id]]
+        assert "\n".join(sum(own, ())) == text
+        assert [tuple(filter(str.strip, chunk)) for chunk in own] == [chunk for _, chunk in chunks[0]]
+
+
+def test_a_copy_with_blank_lines_between_its_paragraphs_leaves_no_stub(spark):
+    texts = [edge + "\n\n".join(lines(count, f"{count}{edge}")) + edge for count in range(2, 14) for edge in ("", "\n")]
+    docs = corpus(spark, enumerate(texts * 2))
+    assert dict(tuples(remove_repeated_chunks(docs), "doc_id", "text")) == dict(enumerate(texts + [""] * len(texts)))
+    assert dict(tuples(drop_repeated_chunks(docs), "doc_id", "text")) == dict(enumerate(texts))
+
+
 def test_odd_rows(spark):
     pair, other, long = "a\nb", "c\nd", "\n".join(map(str, range(50_000)))
     untouched = [(100 + number, text) for number, text in enumerate([*ODD_TEXTS[:-1] * 2, long])]
