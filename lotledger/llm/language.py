@@ -2,7 +2,7 @@
 
 Spark counts document frequencies over all training texts. The weights are fitted on a bounded sample by
 follow-the-regularised-leader (McMahan et al., 2013), whose L1 penalty leaves most of them zero. Spark then
-finds, over all texts kept back from the fit, the temperature that makes the probabilities honest.
+finds, over all texts outside that sample, the temperature that makes the probabilities honest.
 """
 
 from dataclasses import dataclass, replace
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.rows import spare_name
 from lotledger.llm.texts import code_points, map_texts, run_starts, tally_texts
-from lotledger.llm.training import SampleLimits, draw_sample, is_reserved, minibatches
+from lotledger.llm.training import SampleLimits, draw_sample, is_reserved, minibatches, unfitted_examples
 
 UNDETERMINED = "und"
 
@@ -51,7 +51,7 @@ class Grams:
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """`sample` bounds the fit, which takes `steps` examples; one text in `reserve_one_in` only calibrates."""
+    """`sample` bounds the fit, which takes `steps` examples and spares one text in `reserve_one_in`."""
 
     grams: Grams = Grams()
     sample: SampleLimits = SampleLimits(max_rows=4000, max_bytes=16 << 20)
@@ -103,7 +103,7 @@ def train_language_model(docs: DataFrame, training: LanguageTraining = LanguageT
     used = weights.any(axis=1)
     sparse = np.vstack([np.zeros_like(weights[:1]), weights[used]])
     model = LanguageModel(languages, training.grams, idf, (np.cumsum(used) * used).astype(np.int32), sparse)
-    return replace(model, temperature=_best_temperature(model, examples.where(reserved)))
+    return replace(model, temperature=_best_temperature(model, *unfitted_examples(examples, sample)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -165,15 +165,15 @@ def _fit(texts: list[bytes], targets: list[int], idf: np.ndarray, training: Lang
     return weights(pulls, squares)
 
 
-def _best_temperature(model: LanguageModel, examples: DataFrame) -> float:
+def _best_temperature(model: LanguageModel, examples: DataFrame, weights: dict[str, float]) -> float:
     """The temperature of least log loss. One example's worth of doubt keeps it from 0 if none is misjudged."""
 
     def add(sums: np.ndarray, data: bytes, label: str) -> None:
         logits = model.logits(data.decode(errors="replace"))
-        sums[:3] += 1, logits[model.languages.index(label)], logits.mean()
-        sums[3:] += np.logaddexp.reduce(logits[:, None] / _TEMPERATURES)
+        sums[:3] += weights[label] * np.array([1, logits[model.languages.index(label)], logits.mean()])
+        sums[3:] += weights[label] * np.logaddexp.reduce(logits[:, None] / _TEMPERATURES)
 
-    sums = tally_texts(examples.where(F.col("label").isin(*model.languages)), 3 + len(_TEMPERATURES), add, "label")
+    sums = tally_texts(examples, 3 + len(_TEMPERATURES), add, "label")
     count, right, average = sums[:3]
     if not count or len(model.languages) < 2:
         return 1.0

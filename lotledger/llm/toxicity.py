@@ -1,7 +1,7 @@
 """Toxicity scores from a convolutional network, with a threshold for each language.
 
 The network is fitted on a bounded sample. It knows some languages better than others, so Spark scores all
-examples that were kept back and counts them by language and logit, and each language gets the logit at which
+examples outside that sample and counts them by language and logit, and each language gets the logit at which
 half of its texts are toxic. The language is always identified from the text itself.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotledger.llm.language import LanguageModel, LanguageTraining, train_language_model
 from lotledger.llm.text_cnn import NetworkTraining, TextNetwork, fit_network
 from lotledger.llm.texts import map_texts
-from lotledger.llm.training import SampleLimits, draw_sample, is_reserved, sigmoid
+from lotledger.llm.training import SampleLimits, draw_sample, is_reserved, sigmoid, unfitted_examples
 
 TOXICITY = pa.struct([("score", pa.float64()), ("language", pa.string()), ("logit", pa.float64())])
 
@@ -25,7 +25,7 @@ _MAX_LOGIT = 32.0
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """`sample` bounds the network's fit; one text in `reserve_one_in` only calibrates the thresholds."""
+    """`sample` bounds the network's fit, which spares one text in `reserve_one_in`. All unfitted texts calibrate."""
 
     sample: SampleLimits = SampleLimits(max_rows=8000, max_bytes=24 << 20)
     network: NetworkTraining = NetworkTraining()
@@ -74,10 +74,15 @@ def train_toxicity_model(examples: DataFrame, training: ToxicityTraining = Toxic
 
     model = ToxicityModel(languages, fit_network(sample.texts, sample.labels, training.network, training.seed))
     logit = F.greatest(F.lit(-_MAX_LOGIT), F.least(F.lit(_MAX_LOGIT), "toxicity.logit"))
-    bins = score_toxicity(examples.where(reserved & F.isnotnull("label")), model).groupBy(
-        "toxicity.language", (F.round(logit * _BINS_PER_LOGIT) / _BINS_PER_LOGIT).alias("logit")
+    unfitted, weights = unfitted_examples(examples, sample)
+    bins = score_toxicity(unfitted, model).groupBy(
+        "toxicity.language", (F.round(logit * _BINS_PER_LOGIT) / _BINS_PER_LOGIT).alias("logit"), "label"
     )
-    return replace(model, thresholds=calibrate(sorted(bins.agg(F.count("*"), F.sum("label")).collect())))
+    weighted = [
+        (language, value, count * weights[label], count * weights[label] * label)
+        for language, value, label, count in sorted(bins.count().collect())
+    ]
+    return replace(model, thresholds=calibrate(weighted))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -89,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", map_texts("text", model.predict, TOXICITY))
 
 
-def calibrate(bins: list[tuple[str, float, int, int]]) -> Thresholds:
+def calibrate(bins: list[tuple[str, float, float, float]]) -> Thresholds:
     """Platt scaling of (language, logit, texts, toxic texts) counts, with an offset per language.
 
     A unit Gaussian prior holds languages with few examples near the common threshold.

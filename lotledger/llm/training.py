@@ -1,11 +1,13 @@
 """What the classifiers share: labelled examples, a bounded sample of them, and an optimizer."""
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, column: str, *more: st
 
 
 def is_reserved(one_in: int) -> Column:
-    """Whether a text is kept back for calibration. Copies of a text fall on the same side."""
+    """Whether a text is never fitted on, so that some are left to calibrate. Copies of a text fall on the same side."""
     return F.pmod(F.hash(utf8("text")), F.lit(one_in)) == 0
 
 
@@ -82,6 +84,24 @@ def draw_sample(examples: DataFrame, limits: SampleLimits, seed: int) -> Sample:
     return Sample([text for _, _, text in ordered], [label for _, label, _ in ordered], population)
 
 
+def unfitted_examples(examples: DataFrame, sample: Sample) -> tuple[DataFrame, dict[Any, float]]:
+    """Every example with one of the sample's labels but none of its texts, and a weight for each label among them.
+
+    A balanced sample uses up more of a rare label than of a common one. The weights, 1 on average, give each label
+    back the share that it has of all the examples.
+    """
+    digests = pa.array([hashlib.sha256(text).hexdigest() for text in set(sample.texts)], pa.string())
+    fitted = F.broadcast(examples.sparkSession.createDataFrame(pa.table({"fitted": digests})))
+    known = examples.select("text", "label").where(F.col("label").isin(*set(sample.labels)))
+    marked = known.join(fitted, F.sha2(utf8("text"), 256) == F.col("fitted"), "left")
+
+    tally = marked.groupBy("label").agg(F.count("*").alias("total"), F.count_if(F.isnull("fitted")).alias("unfitted"))
+    counts = tally.where(F.col("unfitted") > 0).collect()
+    total, unfitted = sum(row.total for row in counts), sum(row.unfitted for row in counts)
+    weights = {row.label: (row.total / total) / (row.unfitted / unfitted) for row in counts}
+    return marked.where(F.isnull("fitted")).drop("fitted"), weights
+
+
 def minibatches(count: int, size: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
     """`steps` batches of example numbers, going through all examples before any comes again."""
     order = np.concatenate([random.permutation(count) for _ in range(math.ceil(steps * size / count))])

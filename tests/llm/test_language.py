@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm import language, queries
 from lotledger.llm.language import Grams, LanguageTraining, identify_languages, keep_identified, train_language_model
+from lotledger.llm.training import SampleLimits
 from tests.llm.support import SYLLABLES, corpus, prose
 from tests.support import read_table, tuples
 
@@ -40,6 +41,14 @@ def test_the_model_is_sparse_right_and_calibrated(model):
     assert np.count_nonzero(model.weights) < 0.7 * 3 * np.count_nonzero(model.idf < model.idf.max())
 
 
+def test_every_text_outside_the_fit_calibrates_the_temperature(spark, monkeypatch):
+    tallies, tally = [], language.tally_texts
+    monkeypatch.setattr(language, "tally_texts", lambda *given: tallies.append(tally(*given)) or tallies[-1])
+    docs = corpus(spark, [(n, prose(25, n, NAMES[n % 3]), NAMES[n % 3]) for n in range(300)])
+    train_language_model(docs, LanguageTraining(sample=SampleLimits(60, 1 << 20), steps=100))
+    assert tallies[-1][0] == pytest.approx(240)
+
+
 def test_odd_rows(spark, model):
     long = prose(2000, 0, "north") + " " + prose(100_000, 0, "east")
     south = (None, prose(20, 0, "south"), "north")

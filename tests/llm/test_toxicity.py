@@ -3,11 +3,11 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from lotledger.llm import queries, text_cnn
+from lotledger.llm import queries, text_cnn, toxicity
 from lotledger.llm.language import LanguageTraining
 from lotledger.llm.text_cnn import NetworkTraining, TextNetwork
 from lotledger.llm.toxicity import ToxicityTraining, calibrate, score_toxicity, train_toxicity_model
-from lotledger.llm.training import sigmoid
+from lotledger.llm.training import SampleLimits, sigmoid
 from tests.llm.support import ODD_TEXTS, assert_gradient, corpus, held_out_outcomes, prose
 
 # Insults made up for the test.
@@ -75,6 +75,15 @@ def test_each_language_gets_its_own_threshold():
     assert thresholds.by_language == pytest.approx(true | {"rare": thresholds.common}, abs=0.05)
 
 
+def test_every_example_outside_the_fit_calibrates_the_thresholds(spark, monkeypatch):
+    bins = []
+    monkeypatch.setattr(toxicity, "calibrate", lambda given: bins.extend(given) or calibrate(given))
+    rows = [(document(n, "north", n % 4 == 0), int(n % 4 == 0), None) for n in range(400)]
+    training = ToxicityTraining(SampleLimits(100, 1 << 20), NetworkTraining(bits=10, steps=5))
+    train_toxicity_model(spark.createDataFrame(rows, "text string, label int, lang string"), training)
+    assert np.sum([counts for _, _, *counts in bins], axis=0) == pytest.approx([300, 75])
+
+
 def test_new_texts_are_judged_in_their_language(model):
     for name in INSULTS:
         found = [model.predict(document(n, name, n % 2).encode()) for n in range(1000, 1040)]

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.llm.training import SampleLimits, draw_sample, labelled_examples
+from lotledger.llm.training import SampleLimits, draw_sample, labelled_examples, unfitted_examples
 from tests.llm.support import arrow_table, corpus
 from tests.support import tuples
 
@@ -19,6 +19,17 @@ def test_a_sample_is_bounded_balanced_and_not_swayed_by_copies(spark):
     assert draw_sample(examples.repartition(3), SampleLimits(100, 455), seed=0).texts == sample.texts[:50]
 
 
+def test_all_unfitted_examples_are_left_and_weigh_as_in_the_population(spark):
+    rows = [(f"tëxt {n}", int(n < 100)) for n in range(1000)] * 2
+    examples = spark.createDataFrame([*rows, ("unmarked", None)], "text string, label int")
+    sample = draw_sample(examples, SampleLimits(max_rows=100, max_bytes=2000), seed=0)
+    unfitted, weights = unfitted_examples(examples, sample)
+    left = sorted(row for row in rows if row[0].encode() not in sample.texts)
+    assert sorted(tuples(unfitted)) == left and len(left) == 1800
+    assert sum(weights[label] for _, label in left) == pytest.approx(1800)
+    assert sum(weights[label] * label for _, label in left) == pytest.approx(180)
+
+
 def test_null_and_conflicting_labels(spark):
     docs = corpus(spark, [(1, "a"), (2, "b"), (3, None), (None, "d"), (5, "e")]).withColumn("toxic", F.lit("clash"))
     labels = arrow_table("labels", [(1, 0, 0), (1, 0, 1), (2, 0, None), (3, 0, 0), (3, 0, 0), (None, 0, 1), (9, 0, 1)])
