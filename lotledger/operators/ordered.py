@@ -100,10 +100,10 @@ def group_sum(value: Column) -> Measure:
 def scan(rows: DataFrame, groups: Groups, order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add `measures`, computed over each group's rows in ascending `order`."""
     if not groups.heavy:
-        return _within(rows, groups.keys, order, measures)
-    marked, file_rows = groups.with_pieces(rows), max(DEFAULT_GROUP_ROWS, int(groups.piece_rows))
-    ordinary = _within(marked.where(F.isnull("_pieces")).drop("_pieces"), groups.keys, order, measures)
-    heavy = materialize(marked.where(F.isnotnull("_pieces")).drop("_pieces"), rows_per_file=file_rows)
+        return _within(groups.distribute(rows), groups.keys, order, measures)
+    ordinary, heavy = groups.split(rows)
+    ordinary = _within(groups.distribute(ordinary), groups.keys, order, measures)
+    heavy = materialize(heavy, rows_per_file=max(DEFAULT_GROUP_ROWS, int(groups.piece_rows)))
     return ordinary.unionByName(_in_slices(heavy, groups, order, measures))
 
 

@@ -4,15 +4,17 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.sources.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.lotledger.maxGroupRows"
+TASK_ROWS_SETTING = "spark.lotledger.rowsPerTask"
 BROADCAST_BYTES_SETTING = "spark.lotledger.maxBroadcastBytes"
 
 DEFAULT_GROUP_ROWS = 100_000
+DEFAULT_TASK_ROWS = 500_000
 DEFAULT_BROADCAST_BYTES = 32 << 20
 MAX_PIECES = 4096
 _SAMPLED_ROWS_PER_GROUP = 32
@@ -27,7 +29,8 @@ class Groups:
     """The grouping keys of a table, and the groups that a sample shows to be heavy.
 
     `heavy` names every such group by a hash of its keys, in a tuple or, if they are many, in a table with
-    their sizes. The estimate only decides how work is spread; results are the same whatever it says, so one
+    their sizes. `partitions` is the number of tasks that the other groups need, or None if Spark's own choice
+    is enough. The estimate only decides how work is spread; results are the same whatever it says, so one
     measurement can serve every table derived from the measured one.
     """
 
@@ -35,34 +38,42 @@ class Groups:
     heavy: "tuple[int, ...] | LookupTable" = ()
     piece_rows: float = math.inf
     most_pieces: int = 1
+    partitions: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> "Groups":
         """Sample the key columns and keep all groups above `spark.lotledger.maxGroupRows`.
 
         A piece holds half that many rows, or more once the heavy groups make `MAX_PIECES` pieces in all. If a
-        group is known to have `at_most` so many rows, and that is within the limit, nothing is read.
+        group is known to have `at_most` so many rows, and that is within the limit, nothing is read. Otherwise
+        the sample also tells how many tasks of `spark.lotledger.rowsPerTask` the ordinary groups make.
         """
         max_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
         if at_most <= max_rows:
             return cls(tuple(keys))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / max_rows)
+        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / min(max_rows, task_rows))
+        # The rollup adds one row without a group, which has the size of the whole table.
         sizes = (
             rows.select(*keys)
             .sample(fraction, seed=0)
-            .groupBy(_fingerprint(keys).alias("_group"))
+            .select(_fingerprint(keys).alias("_group"))
+            .rollup("_group")
             .agg((F.count("*") / fraction).alias("_size"))
-            .where(F.col("_size") > max_rows)
+            .where(F.isnull("_group") | (F.col("_size") > max_rows))
         )
-        found = dict(sizes.head(_GROUPS_IN_PLAN + 1))
-        if len(found) <= _GROUPS_IN_PLAN:
+        found = dict(sizes.head(_GROUPS_IN_PLAN + 2))
+        if len(found) <= _GROUPS_IN_PLAN + 1:
+            table_rows = found.pop(None, 0)
             heavy, total, largest = tuple(found), sum(found.values()), max(found.values(), default=1)
         else:
             sizes = materialize(sizes)
-            heavy = LookupTable.measure(sizes)
-            total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
+            table_rows = sizes.where(F.isnull("_group")).first()["_size"]
+            heavy = LookupTable.measure(sizes.where(F.isnotnull("_group")))
+            total, largest = heavy.rows.agg(F.sum("_size"), F.max("_size")).first()
         piece_rows = max(max_rows / 2, total / MAX_PIECES)
-        return cls(tuple(keys), heavy, piece_rows, math.ceil(largest / piece_rows))
+        partitions = _partitions_for(rows.sparkSession, math.ceil((table_rows - total) / task_rows))
+        return cls(tuple(keys), heavy, piece_rows, math.ceil(largest / piece_rows), partitions)
 
     @property
     def fingerprint(self) -> Column:
@@ -81,9 +92,23 @@ class Groups:
             marked = _salted(grouped, salts).join(_at_every_salt(self.heavy.rows, salts), ["_group", "_salt"], "left")
         return marked.withColumn("_pieces", F.ceil(F.col("_size") / self.piece_rows)).drop("_group", "_size", "_salt")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary groups, and those of the heavy ones."""
+        marked = self.with_pieces(rows)
+        return marked.where(F.isnull("_pieces")).drop("_pieces"), marked.where(F.isnotnull("_pieces")).drop("_pieces")
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Deal ordinary groups out, each whole, among `partitions` tasks. Rows that already lie so do not move."""
+        return rows.repartition(self.partitions, *self.keys) if self.partitions else rows
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop copies. If no group is heavy, later steps on these keys reuse the same shuffle."""
-        return rows.distinct() if self.heavy else rows.repartition(*self.keys).distinct()
+        if not self.partitions:
+            return rows.distinct() if self.heavy else rows.repartition(*self.keys).distinct()
+        if not self.heavy:
+            return self.distribute(rows).distinct()
+        ordinary, heavy = self.split(rows)
+        return self.distribute(ordinary).distinct().unionByName(heavy.distinct())
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", null_safe: bool = False) -> DataFrame:
         """Join `rows` with a table that has few rows per key, as an inner or any kind of left join.
@@ -171,6 +196,16 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key)
 
 
+def _partitions_for(spark: SparkSession, needed: int) -> int | None:
+    """The partitions to ask for so that a shuffle has `needed` tasks, and no fewer than the session gives it.
+
+    Spark never adds partitions to a shuffle, and merges them down to one per core by their compressed size, which
+    says little about the memory that the rows take in hash tables and sorts. None if even so few are enough.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(needed, configured) if needed > min(configured, spark.sparkContext.defaultParallelism) else None
+
+
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
 
