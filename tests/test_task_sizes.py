@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from lotledger.catalog import plain_sql
 from lotledger.history import queries as history
+from lotledger.history import rebuild
 from lotledger.operators import ordered
 from lotledger.operators.skew import TASK_ROWS_SETTING, Groups
-from tests.support import assert_same_rows, listing, run_sql, settings, splitting, tuples, write_tables
+from lotledger.sources.tables import Tables
+from tests.support import assert_same_rows, listing, moment, plan_of, run_sql, settings, splitting, tuples, write_tables
 
 TASK_ROWS = 200
 
@@ -49,6 +51,21 @@ def test_a_backfill_keeps_its_tasks_small(spark, tmp_path, assets):
     assert_same_rows(written.collect(), run_sql(folder, plain_sql(history.backfill_full_history))[1])
 
 
+@pytest.mark.parametrize("assets", [150, 600])
+def test_merging_late_snapshots_keeps_its_tasks_small(spark, tmp_path, assets):
+    written = history.merge_late_snapshots(spark, write_assets(tmp_path, assets))
+    assert 6 * most_assets_written_by_a_task(written) <= 2 * TASK_ROWS
+    kept = [(moment(2), 90.0, "history"), (moment(3), 80.0, "snapshot"), (moment(6), 70.0, "snapshot")]
+    expected = [(str(number), *row) for number in range(assets) for row in kept]
+    assert_same_rows(tuples(written, "numero_imovel", "observed_at", "preco", "origin"), expected)
+
+
+def test_more_tasks_cost_a_merge_no_second_shuffle(spark, tmp_path):
+    tables = Tables(spark, write_assets(tmp_path, 150))
+    plan = plan_of(rebuild.merge_late_snapshots(tables.history, tables.snapshots))
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
+
+
 def test_tasks_stay_small_beside_a_heavy_group(spark):
     once = spark.range(2000).selectExpr("IF(id < 100, NULL, id div 4) AS key", "id")
     twice = once.union(once)
