@@ -24,7 +24,8 @@ def merge_late_snapshots(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     assets = asset_groups(observations)
     # At equal times the history row sorts first, and the sighting behind it is dropped.
-    ordered = scan(assets.distinct(observations), assets, ["observed_at", "origin"], before=previous("observed_at"))
+    order = ["observed_at", "origin"]
+    ordered = scan(assets.distinct(observations, order), assets, order, before=previous("observed_at"))
     one_per_time = ordered.where(~F.col("observed_at").eqNullSafe(F.col("before.observed_at"))).drop("before")
     return only_changes(one_per_time, assets)
 

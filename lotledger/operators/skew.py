@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.sources.scratch import materialize
@@ -101,14 +101,17 @@ class Groups:
         """Deal ordinary groups out, each whole, among `partitions` tasks. Rows that already lie so do not move."""
         return rows.repartition(self.partitions, *self.keys) if self.partitions else rows
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop copies. If no group is heavy, later steps on these keys reuse the same shuffle."""
-        if not self.partitions:
-            return rows.distinct() if self.heavy else rows.repartition(*self.keys).distinct()
+    def distinct(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Drop copies. If no group is heavy, later steps on these keys reuse the same shuffle and sort.
+
+        That sort is by `order` and then by the other columns, from left to right.
+        """
         if not self.heavy:
-            return self.distribute(rows).distinct()
+            return _sorted_distinct(self.distribute(rows), self.keys, order)
+        if not self.partitions:
+            return rows.distinct()
         ordinary, heavy = self.split(rows)
-        return self.distribute(ordinary).distinct().unionByName(heavy.distinct())
+        return _sorted_distinct(self.distribute(ordinary), self.keys, order).unionByName(heavy.distinct())
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", null_safe: bool = False) -> DataFrame:
         """Join `rows` with a table that has few rows per key, as an inner or any kind of left join.
@@ -206,6 +209,16 @@ def _partitions_for(spark: SparkSession, needed: int) -> int | None:
     return max(needed, configured) if needed > min(configured, spark.sparkContext.defaultParallelism) else None
 
 
+def _sorted_distinct(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows of `rows.distinct()`, found in one sort where Spark would hold them in two hash tables."""
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    window = Window.partitionBy(*keys).orderBy([*order, *others] or list(keys))
+    # Adding zero turns -0.0 into 0.0, so it does not matter which of two equal rows comes first.
+    floats = {name: F.col(name) + F.lit(0).cast(kind) for name, kind in rows.dtypes if kind in ("float", "double")}
+    marked = rows.withColumns(floats).withColumn("_is_copy", F.row_number().over(window) > F.rank().over(window))
+    return marked.where(~F.col("_is_copy")).drop("_is_copy")
+
+
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
 

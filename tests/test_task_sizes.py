@@ -1,11 +1,15 @@
 """A larger table gets more tasks, not larger ones."""
 
+import itertools
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from lotledger.catalog import plain_sql
 from lotledger.history import queries as history
 from lotledger.history import rebuild
+from lotledger.history.timeline import along_timeline
 from lotledger.operators import ordered
 from lotledger.operators.skew import TASK_ROWS_SETTING, Groups
 from lotledger.sources.tables import Tables
@@ -42,6 +46,18 @@ def most_rows_in_a_task(rows):
     return max(rows.rdd.glom().map(len).collect())
 
 
+def memory_taken(rows):
+    """The peak bytes per task of the sorts and hash tables that compute `rows`. Adaptive execution would hide them."""
+    rows.collect()
+    total, operators = 0, [rows._jdf.queryExecution().executedPlan()]
+    while operators:
+        operator = operators.pop()
+        if operator.metrics().contains("peakMemory"):
+            total += operator.metrics().apply("peakMemory").value()
+        operators += [operator.children().apply(index) for index in range(operator.children().size())]
+    return total / rows.rdd.getNumPartitions()
+
+
 @pytest.mark.parametrize("assets", [150, 600])
 def test_a_backfill_keeps_its_tasks_small(spark, tmp_path, assets):
     folder = write_assets(tmp_path, assets)
@@ -66,6 +82,25 @@ def test_more_tasks_cost_a_merge_no_second_shuffle(spark, tmp_path):
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
 
 
+@pytest.mark.parametrize("task_rows", [TASK_ROWS, 1_000_000])
+def test_a_merge_takes_no_more_memory_than_sorting_its_rows(spark, tmp_path, task_rows):
+    tables = Tables(spark, write_assets(tmp_path, 150))
+    observations = tables.history.union(tables.snapshots.select(tables.history.columns))
+    with settings(spark, {TASK_ROWS_SETTING: str(task_rows), "spark.sql.adaptive.enabled": "false"}):
+        one_sort = memory_taken(along_timeline(observations, place=ordered.position()))
+        assert 0 < memory_taken(rebuild.merge_late_snapshots(tables.history, tables.snapshots)) <= one_sort
+
+
+@pytest.mark.parametrize("order", [[], ["text"]])
+def test_groups_drop_the_same_copies_as_spark(spark, any_group_size, order):
+    values = itertools.product([None, 0.0, -0.0, math.nan, 1.5], [None, "", "a"])
+    once = [(key, *pair) for pair in values for key in (None, 0)] + [(key, -0.0, None) for key in range(1, 300)]
+    thrice = spark.createDataFrame(3 * once, "key long, number double, text string")
+    distinct = Groups.measure(thrice, ["key"]).distinct(thrice, order)
+    assert distinct.schema == thrice.schema
+    assert sorted(map(repr, distinct.collect())) == sorted(map(repr, thrice.distinct().collect()))
+
+
 def test_tasks_stay_small_beside_a_heavy_group(spark):
     once = spark.range(2000).selectExpr("IF(id < 100, NULL, id div 4) AS key", "id")
     twice = once.union(once)
