stream_changes: summarise each batch once

Symptom: stream_changes read every micro-batch six times and the stored asset table twice per batch.
Evidence: On 1.45M snapshot rows it read 18.1M rows, 8.7M of them from the inbox. Four passes only sized, sampled or broadcast the keys, the key filter ran after the stored tables' shuffle, and the result scanned all imported history.
Fix: Write one row per sighted asset and take keys, group sizes and the upsert from it. Filter stored tables before merging their folders, merge the asset dates once, and push the change_kind filter to Parquet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 977 -> 808 s, shuffle 2.08 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 3.09 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 697 -> 503 MB; at 6 GB of input CPU 3493 -> 3265 s, shuffle 13.65 -> 15.50 GB, spill 8.13 -> 8.13 GB, read 33.25 -> 18.87 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 955 -> 841 s, shuffle 2.06 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 3.12 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 697 -> 503 MB.

@@ -7,14 +7,18 @@ from lotledger.schema import DESCRIPTIVE, KEY
 
 
 def sighted_assets(snapshots: DataFrame) -> DataFrame:
-    """Asset rows from snapshots alone: the newest description with its time, and the first and last day seen."""
+    """Asset rows from snapshots alone: the newest description with its time, and the first and last day seen.
+
+    `sightings` is the number of the asset's rows, copies included.
+    """
     sighted = snapshots.groupBy(KEY).agg(
         F.max_by(F.struct(*DESCRIPTIVE), "observed_at").alias("newest"),
         F.max("observed_at").alias("observed_at"),
         F.min("observed_date").alias("first_seen"),
         F.max("observed_date").alias("last_seen"),
+        F.count("*").alias("sightings"),
     )
-    return sighted.select(KEY, "newest.*", "observed_at", "first_seen", "last_seen")
+    return sighted.select(KEY, "newest.*", "observed_at", "first_seen", "last_seen", "sightings")
 
 
 def asset_updates(sighted: DataFrame, assets: DataFrame) -> DataFrame:

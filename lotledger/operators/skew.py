@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,6 +75,13 @@ class Groups:
         partitions = _partitions_for(rows.sparkSession, math.ceil((table_rows - total) / task_rows))
         return cls(tuple(keys), heavy, piece_rows, math.ceil(largest / piece_rows), partitions)
 
+    def sized_for(self, spark: SparkSession, row_count: int) -> "Groups":
+        """With the tasks that a table of `row_count` rows needs. If a sample found heavy groups, its sizing stands."""
+        if self.heavy:
+            return self
+        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        return replace(self, partitions=_partitions_for(spark, math.ceil(row_count / task_rows)))
+
     @property
     def fingerprint(self) -> Column:
         """The hash that stands for a row's group in `heavy`."""
@@ -175,18 +182,19 @@ class LookupTable:
         return salted_join(rows, self.rows, keys, how, null_safe)
 
 
-def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def prefilter(keys: DataFrame, are_distinct: bool = False) -> Callable[[DataFrame], DataFrame]:
     """A step that spares a large table's other rows the shuffle of a coming join with these keys.
 
     `keys` has one column. A handful of keys becomes a filter that reaches the scan, so that Parquet skips the row
     groups without them. More keys filter the rows as long as they can be broadcast; beyond that, all rows pass.
+    Keys that are too many lose their repeats and are measured again, unless they `are_distinct` already.
     """
     wanted = LookupTable.measure(keys)
     if wanted.row_count <= _KEY_ROWS_COLLECTED:
         distinct = {key for (key,) in keys.collect()}
         if len(distinct) <= _KEYS_PUSHED_TO_SCAN:
             return lambda rows: rows.where(F.col(*keys.columns).isin(distinct))
-    if not wanted.is_small:
+    if not wanted.is_small and not are_distinct:
         wanted = LookupTable.measure(materialize(keys.distinct()))
     return lambda rows: wanted.join(rows, keys.columns, "left_semi") if wanted.is_small else rows
 

@@ -125,19 +125,27 @@ def append_changes(
     return Outcome(report, totals)
 
 
-def merge_assets(step: Step, snapshots: DataFrame, assets: DataFrame) -> None:
-    """Upsert the sighted assets. Of the stored `assets` only the key and the two dates are read."""
-    step.add(ASSETS, asset_updates(sighted_assets(snapshots), assets))
+def merge_assets(step: Step, snapshots: DataFrame, assets: DataFrame, sighted: DataFrame | None = None) -> None:
+    """Upsert the snapshots' `sighted_assets`, which a caller that already has them passes as `sighted`.
+
+    Of the stored `assets` only the key and the two dates are read.
+    """
+    step.add(ASSETS, asset_updates(sighted_assets(snapshots) if sighted is None else sighted, assets))
 
 
 def apply_snapshots(
-    step: Step, snapshots: DataFrame, state: DataFrame, assets: DataFrame, groups: Groups | None = None
+    step: Step,
+    snapshots: DataFrame,
+    state: DataFrame,
+    assets: DataFrame,
+    groups: Groups | None = None,
+    sighted: DataFrame | None = None,
 ) -> Outcome:
     """Both halves of a tracking run. Each reads only the `known_tables`, so neither waits for the other."""
     outcome, _ = side_by_side(
         step.store.spark,
         lambda: append_changes(step, snapshots, state, assets, groups),
-        lambda: merge_assets(step, snapshots, assets),
+        lambda: merge_assets(step, snapshots, assets, sighted),
     )
     return outcome
 

@@ -64,6 +64,7 @@ class Store:
     spark: SparkSession
     root: str
     pinned_marker: Marker | None = None
+    key_filter: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -89,6 +90,13 @@ class Store:
         """A view that ignores later steps, for reading several tables as of one moment."""
         return Store(self.spark, self.root, self.marker())
 
+    def narrowed(self, key_filter: Callable[[DataFrame], DataFrame]) -> "Store":
+        """A view for reading only the rows that pass `key_filter`, which must go by a table's keys alone.
+
+        It comes before the shuffle that finds each key's newest row. Spark would not move a join there by itself.
+        """
+        return Store(self.spark, self.root, self.pinned_marker, key_filter)
+
     def save_point(self) -> str:
         """Remember which folders make up the tables in this view, and return a name for `at`. No row is copied."""
         name = uuid.uuid4().hex
@@ -226,6 +234,8 @@ def _read_folders(store: Store, table: Table, paths: list[str]) -> DataFrame:
     if not paths:
         return folders.empty_table(store.spark, table.schema)
     rows = store.spark.read.schema(table.schema).option("basePath", f"{store.root}/{table.name}").parquet(*paths)
+    if store.key_filter:
+        rows = store.key_filter(rows)
     if table.keys and len(paths) > 1:
         rows = first_per_key(rows, table.keys, [F.desc("write")])
     return rows.select(table.schema.names)

@@ -5,6 +5,7 @@ checkpoint between them. The result is read from the stored tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.explore.saved_filters import FilterIndex
 from lotledger.plans.tracking import ASSETS, HISTORY, import_tables
@@ -20,7 +21,8 @@ def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = import_tables(Store.scratch(spark), tables.history, tables.assets)
     replay(oldest_first(tables.snapshots), lambda stream: tracking.track_changes(stream, store))
-    return store.read(HISTORY).dropna(subset="change_kind")
+    # Unlike `dropna`, this filter reaches Parquet, which then skips the imported rows.
+    return store.read(HISTORY).where(F.isnotnull("change_kind"))
 
 
 def stream_asset_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from lotledger.history.assets import sighted_assets, unordered_updates
 from lotledger.history.timeline import asset_groups
 from lotledger.ingest.records import read_records
 from lotledger.ingest.snapshots import READING_ORDER, first_listings
-from lotledger.operators.skew import prefilter
+from lotledger.operators.skew import Groups, prefilter
 from lotledger.plans.concurrency import side_by_side
 from lotledger.plans.tracking import ASSETS, apply_snapshots, known_tables
 from lotledger.schema import INT, KEY, LONG, SNAPSHOT_COLUMNS, TEXT, schema_of
@@ -34,10 +34,16 @@ def track_changes(snapshots: DataFrame, store: Store, every: str | None = None)
     """
 
     def apply(step: Step, batch: DataFrame) -> None:
+        # Spark prunes no columns of a micro-batch, so even a pass over its keys would read all of it again.
+        sighted = materialize(sighted_assets(batch))
         only_sighted, groups = side_by_side(
-            store.spark, lambda: prefilter(batch.select(KEY)), lambda: asset_groups(batch)
+            store.spark,
+            lambda: prefilter(sighted.select(KEY), are_distinct=True),
+            lambda: _counted_groups(batch, sighted),
         )
-        apply_snapshots(step, batch, *map(only_sighted, known_tables(step.store)), groups)
+        state, assets = known_tables(step.store.narrowed(only_sighted))
+        seen_dates = materialize(assets.select(KEY, "first_seen", "last_seen"))
+        apply_snapshots(step, batch, state, seen_dates, groups, sighted)
 
     return start_steps(snapshots, store, "changes", apply, every)
 
@@ -73,3 +79,9 @@ def ingest_files(
         step.add(RUN_LISTINGS, contested.where(F.col("kept").isNull() | (place < F.col("kept"))))
 
     return start_steps(fetches, store, "files", apply, every)
+
+
+def _counted_groups(batch: DataFrame, sighted: DataFrame) -> Groups:
+    """The batch's `asset_groups` from the counts in its `sighted_assets`. Only a heavy asset calls for a sample."""
+    most, total = sighted.agg(F.max("sightings"), F.sum("sightings")).first()
+    return asset_groups(batch, at_most=most or 0).sized_for(batch.sparkSession, total or 0)

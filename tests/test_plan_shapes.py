@@ -14,7 +14,8 @@ from lotledger.operators.skew import BROADCAST_BYTES_SETTING, prefilter
 from lotledger.schema import KEY, schema_of
 from lotledger.sources.store import Table
 from lotledger.sources.tables import Tables
-from tests.support import plan_of, settings
+from lotledger.streaming import queries as streaming
+from tests.support import plan_of, settings, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -49,6 +50,20 @@ def test_many_keys_filter_the_history_before_its_shuffle(spark, sample_dir):
     assert "BroadcastHashJoin" in plan_of(known).partition("Exchange hashpartitioning")[2]
 
 
+def test_many_keys_filter_an_upserted_table_before_its_shuffle(spark, store):
+    table = Table("prices", schema_of(KEY, "preco"), keys=(KEY,))
+    for price, count in [(1, 1000), (2, 100)]:
+        with store.step() as step:
+            step.add(table, spark.range(count).selectExpr(f"id AS {KEY}", f"{price} AS preco"))
+    found = store.narrowed(prefilter(spark.range(300).selectExpr(f"string(id) AS {KEY}"))).read(table)
+    assert "BroadcastHashJoin" in plan_of(found).partition("Exchange hashpartitioning")[2]
+    assert tuples(found) == sorted((str(number), 2.0 if number < 100 else 1.0) for number in range(300))
+
+
+def test_appended_changes_are_picked_in_the_scan(spark, messy_dir):
+    assert "PushedFilters: [IsNotNull(change_kind)]" in plan_of(streaming.stream_changes(spark, messy_dir))
+
+
 @pytest.mark.parametrize("limit, passing", [(1_000_000, 300), (5000, 300), (1000, 1000)])
 def test_repeated_keys_filter_as_long_as_the_distinct_ones_can_be_broadcast(spark, limit, passing):
     keys = spark.range(30_000).selectExpr("id % 300 AS id")

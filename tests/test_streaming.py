@@ -7,14 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from lotledger import schema
 from lotledger.catalog import plain_sql
-from lotledger.plans.tracking import ASSETS, HISTORY, TRACKING_LOG, import_tables
+from lotledger.operators.skew import TASK_ROWS_SETTING
+from lotledger.plans.tracking import ASSETS, HISTORY, TRACKING_LOG, apply_snapshots, import_tables
 from lotledger.schema import KEY, SNAPSHOT
 from lotledger.sources.store import Step
 from lotledger.streaming import queries, sessions, tracking
 from lotledger.streaming.arrivals import read_arrivals, replay
 from lotledger.streaming.sink import first_deliveries, partitions_of
 from tests.scenario import CHANGE_DAYS, snapshot_rows
-from tests.support import assert_same_rows, asset, day, frame, listing, moment, run_sql, tuples
+from tests.support import assert_same_rows, asset, day, frame, listing, moment, run_sql, settings, splitting, tuples
 
 
 def deliveries(spark, *batches):
@@ -22,6 +23,43 @@ def deliveries(spark, *batches):
     return frame(spark, schema.schema_of(*SNAPSHOT.names, delivery=schema.INT), rows)
 
 
+def deliver(job, store, inbox, rows):
+    """Run a job on one more batch, and return how many rows it read from the inbox."""
+    frame(store.spark, SNAPSHOT, rows).write.parquet(str(inbox), mode="append")
+    running = job(read_arrivals(store.spark, str(inbox), SNAPSHOT), store)
+    running.awaitTermination()
+    return sum(progress.numInputRows for progress in running.recentProgress)
+
+
+def odd_batches():
+    """Null asset numbers, times and texts, copies, a much sighted asset, and a batch without rows."""
+    undated = {KEY: "undated", "link": "lost"}
+    busy = [listing("busy", seen, preco=float(seen > 20), link=str(seen)) for seen in range(1, 31)]
+    return [
+        [listing(None, 1, preco=1.0), listing("known", 4, link="late"), undated, *busy, *busy],
+        [],
+        [listing(None, 2, preco=1.0), listing("known", 6), listing("known", 6), listing("", 6, link=""), busy[0]],
+    ]
+
+
+ASSETS_AFTER_ODD_BATCHES = [
+    (None, None, day(2), day(2)),
+    ("", "", day(6), day(6)),
+    ("absent", "stored", day(1), day(1)),
+    ("busy", "30", day(1), day(30)),
+    ("known", None, day(3), day(6)),
+    ("undated", None, None, None),
+]
+
+
+def assets_after_odd_batches(job, store, inbox):
+    stored = [asset("known", 3, 5, link="stored"), asset("absent", link="stored")]
+    import_tables(store, assets=frame(store.spark, schema.ASSETS, stored))
+    for rows in odd_batches():
+        deliver(job, store, inbox, rows)
+    return tuples(store.read(ASSETS), KEY, "link", "first_seen", "last_seen")
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -74,6 +112,44 @@ def test_pieces_of_snapshots_in_one_run_and_a_late_one(spark, store, tmp_path):
     assert tuples(store.read(TRACKING_LOG).where("skipped_late > 0"), "observed_at", "skipped_late") == [(moment(2), 6)]
 
 
+@pytest.mark.parametrize("assets", [3, 300])
+def test_each_half_of_tracking_reads_a_batch_once(store, tmp_path, assets, any_group_size):
+    for days in ([1, 2], [3, 4]):
+        rows = [listing(str(number), seen, preco=float(seen)) for number in range(assets) for seen in days]
+        assert deliver(tracking.track_changes, store, tmp_path / "inbox", rows) == 2 * len(rows)
+    assert store.read(HISTORY).count() == 4 * assets
+
+
+@pytest.mark.parametrize("days_of_busy_asset, heavy_assets", [(0, 0), (30, 1)])
+def test_a_large_batch_gets_more_tasks(spark, store, tmp_path, monkeypatch, days_of_busy_asset, heavy_assets):
+    measured = []
+
+    def apply_and_note(step, batch, state, assets, groups, *more):
+        measured.append((groups.partitions, len(groups.heavy)))
+        apply_snapshots(step, batch, state, assets, groups, *more)
+
+    monkeypatch.setattr(tracking, "apply_snapshots", apply_and_note)
+    rows = [listing(str(number), seen) for number in range(100) for seen in (1, 2, 3)]
+    rows += [listing("busy", seen) for seen in range(days_of_busy_asset)]
+    with splitting(spark), settings(spark, {TASK_ROWS_SETTING: "25"}):
+        deliver(tracking.track_changes, store, tmp_path / "inbox", rows)
+    assert measured == [(12, heavy_assets)]
+
+
+def test_tracking_odd_rows(store, tmp_path, any_group_size):
+    assets = assets_after_odd_batches(tracking.track_changes, store, tmp_path / "inbox")
+    assert_same_rows(assets, ASSETS_AFTER_ODD_BATCHES)
+    assert tuples(store.read(HISTORY), KEY, "observed_date", "change_kind") == [
+        ("", day(6), "new"),
+        ("busy", day(1), "new"),
+        ("busy", day(21), "changed"),
+        ("known", day(6), "new"),
+        ("undated", None, "new"),
+        (None, day(1), "new"),
+        (None, day(2), "new"),
+    ]
+
+
 def test_an_older_row_never_overwrites_a_newer_one(spark, store):
     import_tables(store, assets=frame(spark, schema.ASSETS, [asset("known", 3, 5, link="stored")]))
     batches = deliveries(
