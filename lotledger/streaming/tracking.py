stream_asset_upsert: read each batch once

Symptom: stream_asset_upsert read every micro-batch three times and shuffled the whole stored asset table for each batch after the first.
Evidence: On 1.45M snapshot rows it read 8.4M rows, 4.3M of them from the inbox. Two passes only sized and broadcast the keys, repeats included, and that filter ran after the stored tables' shuffle.
Fix: Write one row per sighted asset, take the keys from it, and filter the stored assets and clocks before merging their folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 662 s, shuffle 2.90 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.67 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 554 -> 503 MB; at 6 GB of input CPU 2928 -> 2593 s, shuffle 19.92 -> 21.45 GB, spill 9.17 -> 9.17 GB, read 25.26 -> 15.83 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 740 -> 632 s, shuffle 2.89 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.68 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 558 -> 503 MB.

@@ -56,8 +56,9 @@ def upsert_assets(snapshots: DataFrame, store: Store, every: str | None = None)
     """
 
     def apply(step: Step, batch: DataFrame) -> None:
-        stored = map(prefilter(batch.select(KEY)), map(step.store.read, (ASSETS, ASSET_CLOCKS)))
-        updates = materialize(unordered_updates(sighted_assets(batch), *stored))
+        sighted = materialize(sighted_assets(batch))
+        stored = step.store.narrowed(prefilter(sighted.select(KEY), are_distinct=True))
+        updates = materialize(unordered_updates(sighted, stored.read(ASSETS), stored.read(ASSET_CLOCKS)))
         side_by_side(store.spark, lambda: step.add(ASSETS, updates), lambda: step.add(ASSET_CLOCKS, updates))
 
     return start_steps(snapshots, store, "assets", apply, every)

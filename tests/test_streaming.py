@@ -150,6 +150,19 @@ def test_tracking_odd_rows(store, tmp_path, any_group_size):
     ]
 
 
+@pytest.mark.parametrize("assets", [3, 300])
+def test_the_upsert_reads_a_batch_once(store, tmp_path, assets, any_group_size):
+    for days in ([2, 4], [1, 3]):
+        rows = [listing(str(number), seen, link=str(seen)) for number in range(assets) for seen in days]
+        assert deliver(tracking.upsert_assets, store, tmp_path / "inbox", rows) == len(rows)
+    assert tuples(store.read(ASSETS), "link", "first_seen", "last_seen") == [("4", day(1), day(4))] * assets
+
+
+def test_upserting_odd_rows(store, tmp_path, any_group_size):
+    assets = assets_after_odd_batches(tracking.upsert_assets, store, tmp_path / "inbox")
+    assert_same_rows(assets, ASSETS_AFTER_ODD_BATCHES)
+
+
 def test_an_older_row_never_overwrites_a_newer_one(spark, store):
     import_tables(store, assets=frame(spark, schema.ASSETS, [asset("known", 3, 5, link="stored")]))
     batches = deliveries(
