op3_winnowing: winnow short texts together

Symptom: Fingerprinting spent 229 Python CPU seconds per GB of documents.
Evidence: Every text made dozens of NumPy calls on small arrays, and the search for window minima, which indexed a whole window at every move, took almost half of the profile.
Fix: Hash and winnow the texts that fit in one segment end to end, leaving out the windows that cross a border. Search a window only when its newest hash is not the minimum.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 416 -> 314 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 2570 -> 1651 s, shuffle 6.99 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 275 -> 201 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -21,12 +22,18 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def map_texts(text: Column | str, compute: Callable[[bytes], Any], returns: pa.DataType) -> Column:
-    """A column of what `compute` makes of each whole text's bytes."""
+def map_texts(
+    text: Column | str, compute: Callable[[Any], Any], returns: pa.DataType, together: bool = False
+) -> Column:
+    """A column of what `compute` makes of each whole text's bytes.
+
+    With `together`, `compute` takes an iterator of texts and yields one result for each, in their order.
+    """
+    each = compute if together else partial(map, compute)
 
     def apply(texts: pa.Array) -> pa.Array:
         slices = (texts.slice(start, _SLICE_ROWS) for start in range(0, len(texts) or 1, _SLICE_ROWS))
-        return pa.concat_arrays([pa.array([compute(item.as_py()) for item in part], returns) for part in slices])
+        return pa.concat_arrays([pa.array(list(each(item.as_py() for item in part)), returns) for part in slices])
 
     # The flag keeps the optimizer from copying the call into every filter and column that uses its result.
     return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()(utf8(text))

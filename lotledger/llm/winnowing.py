@@ -5,10 +5,13 @@ kept with its position. So two texts that share `gram + window - 1` characters i
 inside that passage, while passages shorter than `gram` never match.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ _BASE = 0x9E3779B97F4A7C15
 class Winnowing:
     """The defaults find every shared passage of 50 characters and keep about one position in 16.
 
-    A long text is read `segment` windows at a time, which bounds memory and does not change the result.
+    Texts are read `segment` windows at a time, which bounds memory and does not change the result.
     """
 
     gram: int = 20
@@ -40,7 +43,7 @@ def fingerprint(text: Column | str, winnowing: Winnowing = Winnowing()) -> Colum
     Of equal hashes in a window the rightmost is chosen. A text shorter than a window counts as one window, and
     one shorter than a gram as one gram. A null or empty text has no hashes.
     """
-    return map_texts(text, Winnower(winnowing), FINGERPRINT)
+    return map_texts(text, Winnower(winnowing).each, FINGERPRINT, together=True)
 
 
 def with_fingerprints(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
@@ -79,6 +82,28 @@ class Winnower:
             positions.append(fresh + start)
         return np.concatenate(hashes), np.concatenate(positions).astype(np.int32)
 
+    def each(self, texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The fingerprints of many texts. Those that fit in a segment together share its NumPy calls."""
+        one_window = self._settings.gram + self._settings.window - 1
+        for bundle in _bundles(texts, self._reach):
+            if len(bundle) == 1:
+                yield self(bundle[0])
+                continue
+            decoded = [data.decode(errors="replace") for data in bundle]
+            shared = self._together([text for text in decoded if len(text) >= one_window])
+            for data, text in zip(bundle, decoded):
+                yield next(shared) if len(text) >= one_window else self(data)
+
+    def _together(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Winnow texts of a window or more end to end, without the windows that reach from one into the next."""
+        borders = [0, *accumulate(map(len, texts))]
+        overhang = self._settings.gram + self._settings.window - 2
+        rolled = self._rolling_hashes(code_points("".join(texts)))
+        minima = _window_minima(rolled, self._settings.window, [slice(at - overhang, at) for at in borders[1:-1]])
+        hashes, positions, cuts = rolled[minima], minima.astype(np.int32), minima.searchsorted(borders).tolist()
+        for start, first, end in zip(borders, cuts, cuts[1:]):
+            yield hashes[first:end], positions[first:end] - start
+
     def _rolling_hashes(self, characters: np.ndarray) -> np.ndarray:
         """Polynomial hashes modulo 2**64, each the difference of two running sums moved back to position 0."""
         gram = min(self._settings.gram, len(characters))
@@ -87,8 +112,25 @@ class Winnower:
         return scramble((sums[gram:] - sums[:-gram]) * self._inverses[: len(sums) - gram]).view(np.int64)
 
 
-def _window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
-    """The distinct positions that are the rightmost minimum of some window, ascending."""
+def _bundles(texts: Iterable[bytes], most_bytes: int) -> Iterator[list[bytes]]:
+    """Consecutive texts with at most so many bytes in all; a longer text stands alone."""
+    bundle, size = [], 0
+    for data in texts:
+        if bundle and size + len(data) > most_bytes:
+            yield bundle
+            bundle, size = [], 0
+        bundle.append(data)
+        size += len(data)
+    yield bundle
+
+
+def _window_minima(hashes: np.ndarray, window: int, gaps: Sequence[slice] = ()) -> np.ndarray:
+    """The distinct positions that are the rightmost minimum of some window, ascending.
+
+    Windows that start in one of the `gaps` between two texts do not count.
+    """
+    if len(hashes) == window:
+        return window - 1 - hashes[::-1].argmin(keepdims=True)
     lowest, covered = hashes, 1
     while covered < window:
         step = min(covered, window - covered)
@@ -98,5 +140,12 @@ def _window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     moves = hashes[window - 1 :] == lowest
     moves[1:] |= lowest[1:] != lowest[:-1]
     moves[0] = True
-    ends = np.flatnonzero(moves) + (window - 1)
-    return ends - hashes[ends[:, None] - np.arange(window)].argmin(axis=1)
+    for gap in gaps:
+        moves[gap], moves[gap.stop] = False, True
+
+    # A window has to be searched only if its newest hash is not the minimum.
+    starts = np.flatnonzero(moves)
+    chosen = starts + (window - 1)
+    searched = np.flatnonzero(hashes[chosen] != lowest[starts])
+    chosen[searched] -= sliding_window_view(hashes, window)[starts[searched], ::-1].argmin(axis=1)
+    return chosen
