op3_winnowing: get likeness without building unions

Symptom: Comparing fingerprints kept JVM CPU at 147 seconds per GB of documents.
Evidence: The fingerprint stage took 64 s of JVM CPU on 0.51 GB. Its costliest expressions were two array_union calls per row, whose arrays were only counted.
Fix: A fingerprint can now carry its number of distinct hashes, and likeness then takes the union's size from the two counts and the intersection. Plain fingerprints keep their fields.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 416 -> 314 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 2570 -> 1651 s, shuffle 6.99 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 275 -> 201 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lotledger.llm.texts import code_points, map_texts, scramble
 
 FINGERPRINT = pa.struct([("hashes", pa.list_(pa.int64())), ("positions", pa.list_(pa.int32()))])
+COUNTED_FINGERPRINT = pa.struct([*FINGERPRINT, ("n_distinct", pa.int32())])
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -37,13 +38,17 @@ class Winnowing:
             raise ValueError("gram, window and segment must be positive.")
 
 
-def fingerprint(text: Column | str, winnowing: Winnowing = Winnowing()) -> Column:
+def fingerprint(text: Column | str, winnowing: Winnowing = Winnowing(), counted: bool = False) -> Column:
     """A struct of the chosen `hashes` and their ascending `positions`, in code points from 0.
 
     Of equal hashes in a window the rightmost is chosen. A text shorter than a window counts as one window, and
-    one shorter than a gram as one gram. A null or empty text has no hashes.
+    one shorter than a gram as one gram. A null or empty text has no hashes. A `counted` fingerprint also has the
+    number of different hashes, `n_distinct`, which makes its `likeness` cheaper.
     """
-    return map_texts(text, Winnower(winnowing).each, FINGERPRINT, together=True)
+    winnower = Winnower(winnowing)
+    if counted:
+        return map_texts(text, lambda texts: map(_counted, winnower.each(texts)), COUNTED_FINGERPRINT, together=True)
+    return map_texts(text, winnower.each, FINGERPRINT, together=True)
 
 
 def with_fingerprints(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
@@ -51,10 +56,17 @@ def with_fingerprints(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> Da
     return docs.withColumn("fingerprint", fingerprint("text", winnowing))
 
 
-def likeness(left: Column, right: Column) -> Column:
-    """The Jaccard similarity of two fingerprints' sets of hashes; 1 if both are empty."""
+def likeness(left: Column, right: Column, counted: bool = False) -> Column:
+    """The Jaccard similarity of two fingerprints' sets of hashes; 1 if both are empty.
+
+    If both are `counted`, the size of their union is known without building it.
+    """
     shared = F.size(F.array_intersect(left["hashes"], right["hashes"]))
-    return F.coalesce(F.try_divide(shared, F.size(F.array_union(left["hashes"], right["hashes"]))), F.lit(1.0))
+    if counted:
+        either = left["n_distinct"].cast("long") + right["n_distinct"] - shared
+    else:
+        either = F.size(F.array_union(left["hashes"], right["hashes"]))
+    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
 class Winnower:
@@ -124,6 +136,11 @@ def _bundles(texts: Iterable[bytes], most_bytes: int) -> Iterator[list[bytes]]:
     yield bundle
 
 
+def _counted(chosen: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
+    ordered = np.sort(chosen[0])
+    return *chosen, len(ordered) - np.count_nonzero(ordered[1:] == ordered[:-1])
+
+
 def _window_minima(hashes: np.ndarray, window: int, gaps: Sequence[slice] = ()) -> np.ndarray:
     """The distinct positions that are the rightmost minimum of some window, ascending.
 
